@@ -1,0 +1,148 @@
+"""The command line: ``python -m tripatlas COMMAND ...``."""
+
+import argparse
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripatlas.operators.lookup import lookup
+from tripatlas.operators.requests import REQUEST_RANGES, Request
+from tripatlas.plans import answers, builds, loads
+from tripatlas.queries.catalog import all_queries
+from tripatlas.session import open_session
+from tripatlas.sources.index_text import FORMS, read_index_text
+from tripatlas.sources.tables import read_index_table, write_index_table, write_table
+from tripatlas.sources.text_lines import read_lines
+
+_BUILDS = {"csv": builds.build_index_from_csv, "sql": builds.build_index_sql, "pair": builds.build_index_pair}
+_REQUEST_OPTIONS = dict(zip(("--weekday", "--hour", "--pickup", "--dropoff"), REQUEST_RANGES, strict=True))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "list":
+        for query in all_queries().values():
+            print(f"{query.name:30}{query.purpose}")
+        return
+    if "weekday_number" in options:
+        try:
+            options.request = Request(*(getattr(options, name) for name in REQUEST_RANGES))
+        except ValueError as error:
+            parser.error(str(error))
+    result = options.run(open_session(options.master), options)
+    if result is not None:
+        result.show(options.rows, truncate=False)
+
+
+def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build a text index from raw trip files."""
+    _BUILDS[options.builder](spark, options.source, options.target, strict=options.strict, header=options.header)
+
+
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Build all three text indexes and answer the example requests from each."""
+    return builds.rebuild_and_lookup(spark, options.source, options.target, header=options.header)
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer one request from a saved index."""
+    if options.form == "table":
+        return lookup(read_index_table(spark, options.source), options.request)
+    return answers.lookup_saved(spark, options.source, options.request, FORMS[options.form])
+
+
+def _lookup_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer one request through a SQL view of a text index."""
+    return answers.lookup_saved_sql(spark, options.source, options.request, FORMS[options.form])
+
+
+def _matches(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer one request from a text index and save the hits as CSV."""
+    return answers.lookup_to_matches(spark, options.source, options.target, options.request, FORMS[options.form])
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load raw trip files into a typed table."""
+    loads.ingest_trips(spark, options.source, options.target, strict=options.strict)
+
+
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the trip lines that cannot be loaded to a table, and count them by reason."""
+    return loads.quarantine_trip_lines(read_lines(spark, options.source), options.target).groupBy("reason").count()
+
+
+def _sample(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save a sample of raw trip files that covers every weekday and hour."""
+    loads.save_trip_sample(read_lines(spark, options.source), options.target, options.one_in, options.seed)
+
+
+def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a text index in the other text form, or as a Parquet table for fast lookups."""
+    form = FORMS[options.form]
+    if options.to == "table":
+        write_index_table(read_index_text(spark, options.source, form), options.target, replace=True)
+    else:
+        loads.convert_index(spark, options.source, options.target, form, FORMS[options.to])
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a named query on a folder of tables."""
+    result = all_queries()[options.name].run(spark, options.data_dir)
+    return write_table(result, options.output, replace=options.replace) if options.output else result
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tripatlas", description="Build and query an index of taxi trips.")
+    parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run, *paths: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        meanings = {"source": "file, folder or glob to read", "target": "folder to write or replace"}
+        for path in paths:
+            subparser.add_argument(path, help=meanings[path])
+        return subparser
+
+    build = command("build", _build, "source", "target")
+    build.add_argument("--builder", choices=_BUILDS, default="csv")
+    build.add_argument("--strict", action="store_true", help="fail at a bad line instead of dropping it")
+    _add_header_options(build)
+    _add_header_options(command("rebuild", _rebuild, "source", "target"))
+
+    _add_request_options(command("lookup", _lookup, "source"), ["tuple", "pair", "table"])
+    _add_request_options(command("lookup-sql", _lookup_sql, "source"), ["tuple", "pair"])
+    _add_request_options(command("matches", _matches, "source", "target"), ["pair", "tuple"])
+
+    ingest = command("ingest", _ingest, "source", "target")
+    ingest.add_argument("--strict", action="store_true", help="fail at a bad line instead of dropping it")
+    command("quarantine", _quarantine, "source", "target")
+    sample = command("sample", _sample, "source", "target")
+    sample.add_argument("--one-in", type=int, default=100)
+    sample.add_argument("--seed", type=int, default=0)
+    convert = command("convert", _convert, "source", "target")
+    convert.add_argument("--form", choices=FORMS, default="pair", help="form of the source")
+    convert.add_argument("--to", choices=[*FORMS, "table"], default="tuple")
+
+    commands.add_parser("list", help="List the named queries.")
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("data_dir", help="folder that holds the input tables")
+    query.add_argument("--output", help="folder in which to save the result as Parquet")
+    query.add_argument("--replace", action="store_true", help="replace an earlier result there")
+    return parser
+
+
+def _add_header_options(parser: argparse.ArgumentParser) -> None:
+    header = parser.add_mutually_exclusive_group()
+    header.add_argument("--header", default=True, help="text of the header; by default each file's first line")
+    header.add_argument("--no-header", dest="header", action="store_false", help="the files have no header")
+
+
+def _add_request_options(parser: argparse.ArgumentParser, forms: list[str]) -> None:
+    parser.add_argument("--form", choices=forms, default=forms[0], help="how the index is saved")
+    for option, name in _REQUEST_OPTIONS.items():
+        lowest, highest = REQUEST_RANGES[name]
+        parser.add_argument(option, dest=name, type=int, required=True, help=f"{lowest} to {highest}")
