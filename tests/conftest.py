@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from tests.samples import odd_tables, write_data_folder
 from tripatlas.session import open_session
+from tripatlas.sources.data_folder import DataFolder
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,28 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["tiny_dir", "odd_dir"])
+def data(request, spark):
+    """Realistic tables, then tables of odd rows."""
+    return DataFolder(spark, request.getfixturevalue(request.param))
+
+
+@pytest.fixture(params=["tiny_dir", "small_dir"])
+def city(request, spark):
+    """Realistic tables of two sizes."""
+    return DataFolder(spark, request.getfixturevalue(request.param))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -4,10 +4,30 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from tripatlas.queries.catalog import all_queries
+from tripatlas.session import BROADCAST_BYTES, LINES_PER_PIECE, ROWS_PER_SALT
 
+QUERIES = [pytest.param(query, id=name) for name, query in all_queries().items()]
 WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if query.sql]
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_on_city_data(spark, small_dir, query):
-    assert_matches_sql(query.run(spark, small_dir), query.sql, small_dir)
+def test_on_city_data(spark, tiny_dir, query):
+    assert_matches_sql(query.run(spark, tiny_dir), query.sql, tiny_dir)
+
+
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_dir, configure, query):
+    configure(BROADCAST_BYTES.name, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(ROWS_PER_SALT.name, 10)
+    configure(LINES_PER_PIECE.name, 20)
+    assert_matches_sql(query.run(spark, odd_dir), query.sql, odd_dir)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_empty_tables(spark, empty_dir, query):
+    result = query.run(spark, empty_dir)
+    if query.sql:
+        assert_matches_sql(result, query.sql, empty_dir)
+    else:
+        assert result.collect() == []

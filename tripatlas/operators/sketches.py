@@ -67,8 +67,10 @@ def approx_hot_requests(requests: DataFrame, share: float = 1 / 2000) -> DataFra
         )
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(entries))
+    # Grouped by a constant because an ungrouped merge fails where a task has no sketch to merge.
     return (
-        partial.agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
         .select("rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))))
         .where(F.col("count") >= F.col("rows") * share * 0.75)
         .select(*_key_columns(F.col("item")), F.col("count").alias("estimated_count"))

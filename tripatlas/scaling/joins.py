@@ -51,9 +51,11 @@ def _salted_join(
 ) -> DataFrame:
     """Give each hot key as many salts as its facts need, and repeat only those keys' table rows."""
     rows_per_salt = ROWS_PER_SALT.get(facts.sparkSession)
+    # A hash, unlike the key itself, has a fixed size and also matches where the key holds nulls.
+    key_hash = F.xxhash64(*key).alias("_key_hash")
     # Materialized so that both sides of the join see the same list.
     hot_keys = materialize(
-        facts.groupBy(*key)
+        facts.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
@@ -62,7 +64,8 @@ def _salted_join(
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), key, "left").withColumn("_salt", salt).drop("_salts")
+        with_salts = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return with_salts.select(*side.columns, salt.alias("_salt"))
 
     spread = salted(facts, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -129,13 +129,14 @@ def parse_body(lines: DataFrame) -> DataFrame:
 def project_trips(lines: DataFrame, rules: LineRules = EXACT_FIELDS, *, strict: bool = False) -> DataFrame:
     """The typed trip of each good line. A bad line is dropped, or fails the job if ``strict``."""
     origin = [name for name in LINE_ID if name in lines.columns]
-    fault = rules.fault()
-    good = fault.isNull()
-    if strict:
-        # Raised from the filter because Spark would prune a column that nothing reads.
-        message = F.concat_ws(": ", F.lit("bad trip line"), fault, *origin, "line_text")
-        good = F.when(good, True).otherwise(F.raise_error(message))
-    return parse_body(lines).where(good).select(*origin, *TRIP_VALUES)
+    parsed, fault = parse_body(lines), rules.fault()
+    if not strict:
+        return parsed.where(fault.isNull()).select(*origin, *TRIP_VALUES)
+    # The check must produce the values. As a filter or column of its own, Spark could run a later filter
+    # first or prune it, and a bad line would pass unnoticed.
+    failure = F.raise_error(F.concat_ws(": ", F.lit("bad trip line"), fault, *origin, "line_text"))
+    checked = F.when(fault.isNull(), F.array(F.struct(*TRIP_VALUES))).otherwise(failure)
+    return parsed.select(*origin, F.inline(checked))
 
 
 def bad_lines(lines: DataFrame, rules: LineRules = EXACT_FIELDS) -> DataFrame:
