@@ -84,7 +84,7 @@ def test_a_strict_build_names_the_bad_line_and_keeps_the_earlier_index(spark, cl
     target = str(tmp_path / "index")
     builds.build_index_from_csv(spark, clean_source, target)
     damaged = write_files(tmp_path / "damaged", {"bad.csv": [HEADER, line(), line(amount="void")]})
-    with pytest.raises(Exception, match="bad trip line: amount: bad.csv: 3"):
+    with pytest.raises(Exception, match="bad trip line: amount: .*/bad.csv: 1,.*,void"):
         builds.build_index_from_csv(spark, damaged, target, strict=True)
     assert_rows(read_index_text(spark, target), CLEAN_INDEX)
 
@@ -99,7 +99,7 @@ def test_the_strict_pair_build_fails_only_at_unreadable_values(spark, tmp_path):
     unreadable = write_files(tmp_path / "b", {"trips.csv": [HEADER, line(pickup_id="n/a")]})
     with pytest.raises(Exception, match="bad trip line: pickup_id"):
         builds.build_index_pair(spark, unreadable, target, strict=True)
-    with pytest.raises(Exception, match="bad trip line: field_count"):
+    with pytest.raises(Exception, match="bad trip line: field_count: trips.csv: 3: cut,short"):
         loads.ingest_trips(spark, wrong_length, str(tmp_path / "trips"), strict=True)
 
 
@@ -142,4 +142,5 @@ def test_formatted_records_are_python_literals_of_the_index(spark, odd_dir):
 
 def test_means_are_identical_in_any_partitioning(spark, tiny_dir):
     trips = DataFolder(spark, tiny_dir).trips()
-    assert sorted(tripatlas.build_index(trips).collect()) == sorted(tripatlas.build_index(trips.repartition(7)).collect())
+    whole, scattered = (sorted(tripatlas.build_index(rows).collect()) for rows in (trips, trips.repartition(7)))
+    assert whole == scattered

@@ -1,6 +1,8 @@
+from datetime import timedelta
+
 import pytest
 
-from tests.samples import CLEAN_LINES, write_files
+from tests.samples import CLEAN_LINES, MONDAY, line, lines_frame, requests_frame, ride, trips_frame, write_files
 from tripatlas.cli import main
 
 REQUEST = ["--weekday", "1", "--hour", "2", "--pickup", "246", "--dropoff", "239"]
@@ -23,6 +25,20 @@ def source(tmp_path):
     return write_files(tmp_path / "raw", {"trips.csv": [*CLEAN_LINES, "cut,short"]})
 
 
+@pytest.fixture
+def tables(spark, tmp_path):
+    """A folder of small tables and a text index, all about the request's key."""
+    frames = {
+        "trips": trips_frame(spark, [ride(246, 239, MONDAY + timedelta(hours=2), minutes=30, amount=20)]),
+        "requests": requests_frame(spark, [(7, 1, 2, 246, 239, MONDAY)]),
+        "lines": lines_frame(spark, {"trips.csv": [line()]}),
+    }
+    for name, frame in frames.items():
+        frame.write.parquet(str(tmp_path / name))
+    write_files(tmp_path / "index", {"part-0": ["(('monday', '02', '246', '239'), (11.0, 15.0))"]})
+    return tmp_path
+
+
 def test_build_convert_and_look_up(run, source, tmp_path):
     answer = ["monday 2 246 239 11.0 15.0"]
     run("build", source, tmp_path / "pair", "--builder", "pair")
@@ -39,12 +55,52 @@ def test_rebuild(run, source, tmp_path):
 
 
 def test_ingest_quarantine_and_sample(spark, run, source, tmp_path):
+    assert run("audit", source)[0].startswith("trips.csv 13 1 2 9 1 ")
     assert run("quarantine", source, tmp_path / "bad") == ["field_count 1"]
     run("sample", source, tmp_path / "sample")
     run("ingest", tmp_path / "sample", tmp_path / "trips", "--strict")
     assert spark.read.parquet(str(tmp_path / "trips")).count() == 5
 
 
+def test_index_typed_trips_and_answer_a_table(run, tables):
+    run("index", tables / "trips", tables / "table")
+    with pytest.raises(FileExistsError):
+        run("index", tables / "trips", tables / "table")
+    answers = run("answer", tables / "table", tables / "requests", tables / "answers", "--form", "table")
+    assert answers == ["7 monday 2 246 239 30.0 20.0"]
+
+
+@pytest.mark.parametrize("kind", ["merge", "refresh", "stream-index"])
+def test_a_stored_index_can_be_published(run, tables, kind):
+    run(kind, tables / "trips", tables / "store", *(["--start-from", tables / "index"] if kind == "refresh" else []))
+    run("publish", kind, tables / "store", tables / "table")
+    assert run("lookup", tables / "table", "--form", "table", *REQUEST) == ["monday 2 246 239 30.0 20.0"]
+
+
+def test_track_and_retract(run, source, tmp_path):
+    write_files(tmp_path / "raw", {"wrong.csv": CLEAN_LINES[:4]})
+    run("track", source, tmp_path / "store")
+    assert run("retract", f"{source}/wrong.csv", tmp_path / "store") == ["2 9"]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "backfill trips",
+        "stream-ingest lines",
+        "stream-distinct trips",
+        "stream-windows trips",
+        "stream-demand requests trips",
+        "stream-answers index requests",
+        "stream-alerts index trips",
+    ],
+)
+def test_a_job_fills_its_store(spark, run, tables, command):
+    name, *inputs = command.split()
+    run(name, *(tables / table for table in inputs), tables / "store")
+    assert spark.read.parquet(*map(str, (tables / "store").rglob("part-*.parquet"))).count() > 0
+
+
 def test_named_queries(run, capsys, tiny_dir, tmp_path):
     main(["list"])
     assert "preview_index" in capsys.readouterr().out

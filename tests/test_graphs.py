@@ -35,7 +35,8 @@ def test_earliest_arrivals_match_dijkstra(spark, data):
 
 
 def test_waiting_can_beat_boarding_and_can_take_until_next_week(spark):
-    rides = [ride(1, 2, minutes=120), ride(1, 2, MONDAY + timedelta(hours=1), 5), ride(2, 3, minutes=2), ride(2, 3, minutes=3)]
+    rides = [ride(1, 2, minutes=120), ride(1, 2, MONDAY + timedelta(hours=1), 5)]
+    rides += [ride(2, 3, minutes=2), ride(2, 3, minutes=3)]
     arrivals = earliest_arrival(trips_frame(spark, rides), weekday_number=1, start=time(0, 59))
     assert_rows(arrivals, [(1, 2, 6), (2, 3, 3), (1, 3, 7 * 24 * 60 - 59 + 3)])
 
@@ -71,7 +72,8 @@ def test_no_move_or_merge_improves_the_communities(spark, data):
     rows = networks.zone_communities(spark, data.path).collect()
     trips = data.trips().dropna().where("pickup_id != dropoff_id").collect()
     routes = Counter((trip.pickup_id, trip.dropoff_id) for trip in trips)
-    assert {row.zone_id: row.trip_ends for row in rows} == Counter(zone for route in routes.elements() for zone in route)
+    ends = Counter(zone for route in routes.elements() for zone in route)
+    assert {row.zone_id: row.trip_ends for row in rows} == ends
 
     found = {row.zone_id: row.community_id for row in rows}
     members = brute_force.grouped(found, found.get)
@@ -84,7 +86,7 @@ def test_no_move_or_merge_improves_the_communities(spark, data):
     assert all(brute_force.modularity(routes, changed) <= best + 1e-4 for changed in (*moves, *merges))
 
 
-@pytest.mark.parametrize("district_of", [lambda zone: str(zone), lambda zone: str(zone % 2), lambda zone: str(zone // 2)])
+@pytest.mark.parametrize("district_of", [str, lambda zone: str(zone % 2), lambda zone: str(zone // 2)])
 def test_two_busy_areas_are_found_whatever_the_districts(spark, district_of):
     areas = [range(0, 6), range(10, 16)]
     rides = [ride(*pair) for area in areas for pair in combinations(area, 2)] * 3 + [ride(5, 10)]

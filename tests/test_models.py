@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import grouped, key_of, minutes_of
 from tests.comparison import assert_rows
-from tests.samples import MONDAY, odd_tables, ride, trips_frame, write_data_folder
+from tests.samples import MONDAY, odd_tables, ride, trips_frame, write_data_folder, zones_frame
+from tripatlas.models import quotes
 from tripatlas.models.anomalies import score_unusual_trips
 from tripatlas.models.clusters import cluster_zones
 from tripatlas.operators.index import build_index
@@ -51,6 +52,18 @@ def test_price_ranges_hold_four_in_five_and_are_narrow(spark, city):
     assert (high - low).mean() <= 0.6 * (ninetieth - tenth)
 
 
+def test_a_flat_fare_is_quoted_more_tightly_than_a_metered_one(spark, tmp_path):
+    rides = [ride(1, 2, amount=52)] * 800 + [ride(3, 4, amount=30 + step % 40) for step in range(800)]
+    zones, model = zones_frame(spark, {1: "North"}), str(tmp_path / "model")
+    for coverage in (0.5, 0.8):
+        quotes.train_amount_model(trips_frame(spark, rides), zones, model, coverage)
+    asked = trips_frame(spark, [ride(1, 2), ride(3, 4), ride(900, 901)])
+    flat, metered, unseen = (row[2:] for row in sorted(quotes.predict_amount_range(asked, zones, model).collect()))
+    assert flat[0] <= 52 <= flat[1] < flat[0] + 0.5
+    assert metered == pytest.approx((34, 66), abs=2.5)
+    assert 0 < unseen[0] < unseen[1]
+
+
 def test_estimates_for_lacking_keys_beat_the_median(spark, small_dir):
     data = DataFolder(spark, small_dir)
     completed = predictions.complete_index(spark, small_dir)
@@ -71,9 +84,11 @@ def test_the_forecast_beats_the_eight_week_mean(spark, city):
     )
     rows = predictions.forecast_zone_pickups(spark, city.path).collect()
     week = [datetime(2018, 3, 25) + timedelta(hours=hour) for hour in range(168)]
-    assert sorted(row[:3] for row in rows) == [(zone, hour, hours[zone, hour]) for zone in range(1, 266) for hour in week]
+    counted = [(zone, hour, hours[zone, hour]) for zone in range(1, 266) for hour in week]
+    assert sorted(row[:3] for row in rows) == counted
     actual, forecast = np.array([row[2:] for row in rows]).T
-    baseline = [sum(hours[row.zone_id, row.hour_start - timedelta(weeks=back)] for back in range(1, 9)) / 8 for row in rows]
+    history = [timedelta(weeks=back) for back in range(1, 9)]
+    baseline = [sum(hours[row.zone_id, row.hour_start - back] for back in history) / 8 for row in rows]
     assert forecast.min() >= 0
     assert np.linalg.norm(actual - forecast) < np.linalg.norm(actual - baseline)
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from tripatlas.queries.catalog import all_queries
-from tripatlas.session import BROADCAST_BYTES, LINES_PER_PIECE, ROWS_PER_SALT
+from tripatlas.session import BROADCAST_BYTES, HOT_KEY_ROWS, LINES_PER_PIECE
 
 QUERIES = [pytest.param(query, id=name) for name, query in all_queries().items()]
 WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if query.sql]
@@ -19,7 +19,7 @@ def test_on_city_data(spark, tiny_dir, query):
 def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_dir, configure, query):
     configure(BROADCAST_BYTES.name, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(ROWS_PER_SALT.name, 10)
+    configure(HOT_KEY_ROWS.name, 3)
     configure(LINES_PER_PIECE.name, 20)
     assert_matches_sql(query.run(spark, odd_dir), query.sql, odd_dir)
 

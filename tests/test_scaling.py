@@ -10,7 +10,7 @@ from tests.brute_force import grouped
 from tests.comparison import assert_rows
 from tripatlas.scaling.joins import LookupTable
 from tripatlas.scaling.ordered import exact_percentiles, running_totals
-from tripatlas.session import BROADCAST_BYTES, ROWS_PER_SALT
+from tripatlas.session import BROADCAST_BYTES, HOT_KEY_ROWS
 
 
 @pytest.fixture
@@ -27,10 +27,10 @@ def largest_share(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_equals_a_plain_one(spark, configure, fixed_partitions, how):
     configure(BROADCAST_BYTES.name, 100)
-    configure(ROWS_PER_SALT.name, 20)
+    configure(HOT_KEY_ROWS.name, 20)
     facts = spark.range(6_000).selectExpr("id", "CASE WHEN id < 2000 THEN 7 WHEN id < 4000 THEN id % 500 END AS key")
     table = spark.range(400).selectExpr("id AS key", "string(id * 2) AS value")
-    joined = LookupTable.of(table, ["key"]).join_to(facts, how, spread_by=["id"])
+    joined = LookupTable.of(table, ["key"]).join_to(facts, how)
     assert_rows(joined, facts.join(table, "key", how).collect())
     assert largest_share(joined) < 0.25
 
@@ -61,7 +61,8 @@ def test_exact_percentiles_at_every_rank(spark):
         for size in (1, 2, 3, 10, 99, 100, 101, 700)
     }
     groups[4] = [-(2**63), 2**63 - 3, 2**63 - 2, 2**63 - 1]
-    values = spark.createDataFrame([(size, value) for size in groups for value in groups[size]], "size int, value bigint")
+    rows = [(size, value) for size in groups for value in groups[size]]
+    values = spark.createDataFrame(rows, "size int, value bigint")
     percents = (1, 7, 25, 50, 90, 99, 100)
 
     def percentile(ordered, percent):

@@ -26,7 +26,8 @@ def assert_percentiles_are_close(estimates, trips):
         values = sorted(durations[row[:2]])
         assert row.trip_count == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
-            first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), len(values) / 100 + 1
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            slack = len(values) / 100 + 1
             assert first <= last
             assert first - slack <= share * len(values) <= last + slack
 

@@ -32,7 +32,7 @@ def test_replaced_output_is_kept_where_readers_do_not_look(spark, tmp_path):
         spark.sql("SELECT 'new'").write.text(folder)
     assert [part.read_text() for part in tmp_path.glob("_aside/*/part-*")] == ["old\n"]
     for path in (tmp_path / "out", tmp_path, tmp_path / "*"):
-        assert_rows(scan_text(spark, str(path)), [("new",)])
+        assert_rows(scan_text(spark, str(path)).select("line_text"), [("new",)])
 
 
 def test_only_job_output_is_ever_replaced(spark, tmp_path):
@@ -70,8 +70,8 @@ def test_compaction_and_replays_change_no_result(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").sum("total").toDF("key", "total")
 
-    table = BatchTable(spark, str(tmp_path), "key string, total bigint", add_up, compact_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+    table = BatchTable(spark, str(tmp_path), "key string, total bigint", add_up, fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5):
         table.write(spark.sql(f"SELECT 'a' AS key, {10**batch_id}L AS total"), batch_id)
         assert_rows(table.read(), [("a", int("1" * (batch_id + 1)))])
     assert len(table.read().inputFiles()) == 2

@@ -5,8 +5,8 @@ import pytest
 from tests.comparison import assert_rows
 from tests.samples import line_rows, lines_frame, write_files
 from tripatlas.schema import LINES_SCHEMA
-from tripatlas.session import LINES_PER_PIECE
-from tripatlas.sources.text_lines import mark_headers, read_lines, write_lines
+from tripatlas.session import LINES_PER_PIECE, SMALL_FILE_BYTES
+from tripatlas.sources.text_lines import mark_file_headers, mark_headers, read_lines, write_lines
 
 FILES = {
     "a b+c%41.csv": ["head", *(f"line {number} " + "é" * (number % 40) for number in range(400)), "head", ""],
@@ -14,6 +14,10 @@ FILES = {
 }
 
 
+def read_marked(spark, path):
+    return mark_file_headers(read_lines(spark, path), path).drop("file_path")
+
+
 def with_header_marks(files):
     return [(name, number, text, text == files[name][0]) for name, number, text in line_rows(files)]
 
@@ -22,26 +26,36 @@ def with_header_marks(files):
 def test_lines_are_numbered_however_files_are_split(spark, configure, tmp_path, split_bytes):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     configure("spark.sql.files.openCostInBytes", 1)
-    assert_rows(read_lines(spark, write_files(tmp_path, FILES)), with_header_marks(FILES))
+    configure(SMALL_FILE_BYTES.name, split_bytes)
+    assert_rows(read_marked(spark, write_files(tmp_path, FILES)), with_header_marks(FILES))
 
 
 def test_a_file_and_a_glob_can_be_read(spark, tmp_path):
     folder = write_files(tmp_path, FILES)
     expected = with_header_marks({"other.csv": FILES["other.csv"]})
-    assert_rows(read_lines(spark, f"{folder}/other.csv"), expected)
-    assert_rows(read_lines(spark, f"{folder}/o*.csv"), expected)
+    assert_rows(read_marked(spark, f"{folder}/other.csv"), expected)
+    assert_rows(read_marked(spark, f"{folder}/o*.csv"), expected)
 
 
 def test_files_of_one_name_in_two_folders_keep_their_own_headers(spark, tmp_path):
     write_files(tmp_path / "january", {"trips.csv": ["one", "two"]})
     write_files(tmp_path / "february", {"trips.csv": ["two", "one"]})
-    headers = read_lines(spark, str(tmp_path)).where("is_header").select("line_no", "line_text")
+    headers = read_marked(spark, str(tmp_path)).where("is_header").select("line_no", "line_text")
     assert_rows(headers, [(1, "one"), (1, "two")])
 
 
+@pytest.mark.parametrize("small_bytes", [0, 14, 1000])
+def test_each_of_many_files_has_its_own_header(spark, configure, tmp_path, small_bytes):
+    configure(SMALL_FILE_BYTES.name, small_bytes)
+    configure("spark.sql.files.maxPartitionNum", 2)
+    files = {f"{number}.csv": [f"head {number}", f"head {number + 1}"] for number in range(20)}
+    assert_rows(read_marked(spark, write_files(tmp_path, {**files, "empty.csv": []})), with_header_marks(files))
+
+
 def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "trips.gz").write_bytes(gzip.compress(b"head\r\nwith\rreturn\r\n\r\nhead"))
-    assert_rows(read_lines(spark, str(tmp_path)), with_header_marks({"trips.gz": ["head", "with\rreturn", "", "head"]}))
+    expected = with_header_marks({"trips.gz": ["head", "with\rreturn", "", "head"]})
+    assert_rows(read_marked(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("piece_length", [70, 1000])
@@ -49,7 +63,7 @@ def test_written_lines_read_back_exactly(spark, configure, tmp_path, piece_lengt
     configure(LINES_PER_PIECE.name, piece_length)
     files = {**FILES, "_dir/ü*:=.csv": ["x", "y"]}
     write_lines(lines_frame(spark, files).repartition(5), str(tmp_path / "out"))
-    assert_rows(read_lines(spark, str(tmp_path / "out")), with_header_marks(files))
+    assert_rows(read_marked(spark, str(tmp_path / "out")), with_header_marks(files))
     longest = max(len(piece.read_bytes().splitlines()) for piece in tmp_path.rglob("part-*"))
     assert longest <= piece_length
 
@@ -60,5 +74,5 @@ def test_lines_keep_their_numbers_across_gaps(spark, configure, tmp_path):
     lines = spark.createDataFrame(rows, LINES_SCHEMA)
     write_lines(lines, str(tmp_path / "out"))
     expected = [(*row, False) for row in rows]
-    assert_rows(read_lines(spark, str(tmp_path / "out")).where("line_text != ''"), expected)
+    assert_rows(read_marked(spark, str(tmp_path / "out")).where("line_text != ''"), expected)
     assert_rows(mark_headers(lines), expected)

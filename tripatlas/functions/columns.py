@@ -43,16 +43,35 @@ def or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
+
+
 def whole_quotient(number: ColumnOrName, divisor: int) -> Column:
     """Integer division toward zero, exact for every bigint."""
     return F.call_function("div", as_column(number), F.lit(divisor))
 
 
+def fill_template(template: str, *values: ColumnOrName) -> Column:
+    """A template with each ``{}`` replaced by the next value, without parsing it anew for every row."""
+    first, *texts = template.split("{}")
+    parts = [F.lit(first)]
+    for value, text in zip(values, texts, strict=True):
+        parts += [as_column(value).cast("string"), F.lit(text)]
+    return F.concat(*parts)
+
+
 def random_draw(seed: int, *identity: str) -> Column:
     """A uniform number in [0, 1) fixed by the seed and the row's identity, so a retried task repeats it."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
 
 
+def opens_partition() -> Column:
+    """Whether a row is the first of its partition."""
+    # The low 33 bits of this id count the rows of a partition.
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read their values instead of evaluating them again.
 

@@ -4,7 +4,7 @@ Spark's casts alone are too forgiving: they take ``2018-1-1T0:20``, ``1d`` and n
 parser therefore checks the spelling first.
 """
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,8 +48,7 @@ def parse_amount(text: ColumnOrName) -> Column:
 
 def parse_finite(text: ColumnOrName) -> Column:
     """A finite double; ``nan``, ``inf``, ``None`` and ``1e999`` are all null."""
-    number = _cast_if_spelt(text, _NUMBER, "double")
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    return F.nullif(F.nullif(_cast_if_spelt(text, _NUMBER, "double"), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def _cast_if_spelt(text: ColumnOrName, pattern: str, data_type: str) -> Column:

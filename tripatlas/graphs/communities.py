@@ -7,23 +7,30 @@ from pyspark.sql import functions as F
 
 from tripatlas.operators.index import complete_trips
 from tripatlas.schema import ROUTE
-from tripatlas.storage.workspace import materialize_and_measure
+from tripatlas.storage.workspace import StepTables, materialize, step_tables
+
+
+# Below this modularity a grouping says next to nothing about the traffic.
+_WEAK_MODULARITY = 0.05
 
 
 def zone_communities(trips: DataFrame, zones: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """Each zone with its ``trip_ends`` and, as ``community_id``, the smallest zone of its community.
 
-    The search starts from the districts. It moves zones and merges communities, keeping only steps that raise
-    modularity, until no single move or merge would raise it by more than ``tolerance``.
+    The search moves zones and merges communities, keeping only steps that raise modularity, until no single
+    move or merge would raise it by more than ``tolerance``. It starts from the districts, which takes few
+    steps. If they lead nowhere, it also starts from single zones, and the better result wins.
     """
     if tolerance <= 0:
         raise ValueError(f"tolerance must be above 0, not {tolerance}")
-    network = _Network(trips)
-    district = F.concat(F.lit("district "), F.col("district"))
-    grouping = network.assess(network.zones.join(zones, "zone_id", "left"), F.coalesce(district, F.lit("none")))
-    while better := network.move_zones(grouping, tolerance) or network.merge_communities(grouping, tolerance):
-        grouping = better
-    return grouping.zones.select("zone_id", "trip_ends", "community_id")
+    district = F.coalesce(F.concat(F.lit("district "), F.col("district")), F.lit("none"))
+    with step_tables(trips.sparkSession) as steps:
+        network = _Network(trips, tolerance, steps)
+        found = [network.search(network.zones.join(zones, "zone_id", "left"), district)]
+        if found[0].modularity < _WEAK_MODULARITY:
+            found.append(network.search(network.zones, F.col("zone_id")))
+        best = max(found, key=lambda grouping: grouping.modularity)
+        return materialize(best.zones.select("zone_id", "trip_ends", "community_id"))
 
 
 @dataclass(frozen=True)
@@ -39,15 +46,24 @@ class _Grouping:
 class _Network:
     """The undirected trip counts between different zones, held once in each direction."""
 
-    def __init__(self, trips: DataFrame):
+    def __init__(self, trips: DataFrame, tolerance: float, steps: StepTables):
+        self.tolerance = tolerance
+        self.steps = steps
         routes = complete_trips(trips).where(F.col("pickup_id") != F.col("dropoff_id")).groupBy(*ROUTE).count()
         both_ways = routes.select(F.stack(F.lit(2), *ROUTE, *reversed(ROUTE)), "count")
-        self.edges, measured = materialize_and_measure(
+        self.edges, measured = self.steps.save_and_measure(
             both_ways.toDF("zone_id", "neighbour", "trips"), ends=F.sum("trips")
         )
         self.all_ends = float(measured["ends"] or 1)
         self.zones = self.edges.groupBy("zone_id").agg(F.sum("trips").alias("trip_ends"))
 
+    def search(self, zones: DataFrame, label: Column) -> _Grouping:
+        """Climb from the grouping by this label until no step is worthwhile."""
+        grouping = self.assess(zones, label)
+        while better := self.move_zones(grouping) or self.merge_communities(grouping):
+            grouping = better
+        return grouping
+
     def assess(self, zones: DataFrame, label: Column) -> _Grouping:
         """Group zones by a label, a null one standing alone, and work out every zone's best move."""
         labelled = zones.select("zone_id", "trip_ends", label.alias("label"))
@@ -75,7 +91,7 @@ class _Network:
             )
         )
         home_pull = F.col("home_tie") - share * (F.col("volume") - share)
-        moves, measured = materialize_and_measure(
+        moves, measured = self.steps.save_and_measure(
             options.select(
                 *members.columns,
                 "best.target",
@@ -88,15 +104,15 @@ class _Network:
         )
         return _Grouping(moves, **measured)
 
-    def move_zones(self, grouping: _Grouping, tolerance: float) -> _Grouping | None:
+    def move_zones(self, grouping: _Grouping) -> _Grouping | None:
         """Make many moves at once. They can spoil each other, so fall back to fewer, and at last to one."""
-        if grouping.best_gain <= tolerance:
+        if grouping.best_gain <= self.tolerance:
             return None
 
         def moved(chosen: Column) -> _Grouping:
             return self.assess(grouping.zones, F.when(chosen, F.col("target")).otherwise(F.col("community_id")))
 
-        worthwhile = F.col("gain") > tolerance
+        worthwhile = F.col("gain") > self.tolerance
         # With all moves going one way, no two zones can swap places.
         downward = F.col("target") < F.col("community_id")
         for chosen in (worthwhile, worthwhile & downward):
@@ -105,16 +121,16 @@ class _Network:
                 return trial
         return moved(F.col("zone_id") == grouping.best_zone)
 
-    def merge_communities(self, grouping: _Grouping, tolerance: float) -> _Grouping | None:
+    def merge_communities(self, grouping: _Grouping) -> _Grouping | None:
         """Merge every two communities that are each other's best partner. Their gains simply add up."""
         gain = 2 * (F.col("tie") - F.col("volume") * F.col("target_volume"))
         pair = [F.least("community_id", "target").alias("low"), F.greatest("community_id", "target").alias("high")]
-        merges, measured = materialize_and_measure(
+        merges, measured = self.steps.save_and_measure(
             self._ties(grouping.zones)
             .join(grouping.zones.select("zone_id", "community_id", "volume"), "zone_id")
             .groupBy("community_id", "volume", "target", "target_volume")
             .agg(self._tie())
-            .where((F.col("community_id") != F.col("target")) & (gain > tolerance))
+            .where((F.col("community_id") != F.col("target")) & (gain > self.tolerance))
             .groupBy("community_id")
             .agg(F.max(F.struct(gain, *pair)).alias("choice"))
             .groupBy("choice.low", "choice.high")

@@ -9,7 +9,7 @@ from tripatlas.graphs.hourly import NODE, NODE_SCHEMA, nodes_of, solve_hourly_gr
 from tripatlas.graphs.matrices import strong_components
 from tripatlas.scaling.joins import LookupTable
 from tripatlas.schema import KEY, SLOT
-from tripatlas.storage.workspace import materialize, materialize_and_measure
+from tripatlas.storage.workspace import StepTables
 
 
 def zone_components(trips: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def zone_components(trips: DataFrame) -> DataFrame:
     return solve_hourly_graphs(trips, strong_components, _components_with_joins, schema)
 
 
-def _components_with_joins(links: DataFrame) -> DataFrame:
+def _components_with_joins(links: DataFrame, steps: StepTables) -> DataFrame:
     """Peel off components by the smallest zone upstream and downstream of each zone.
 
     Where the two are the same zone, it names the component. All zones of any other component agree on both,
@@ -27,12 +27,12 @@ def _components_with_joins(links: DataFrame) -> DataFrame:
     nodes, found = nodes_of(links), []
     settled = F.col("upstream") == F.col("downstream")
     while True:
-        labels, left = materialize_and_measure(_smallest_connected(nodes, links), zones=F.count_if(~settled))
+        labels, left = steps.save_and_measure(_smallest_connected(nodes, links, steps), zones=F.count_if(~settled))
         found.append(labels.where(settled).select(*NODE, F.col("upstream").alias("component_id")))
         if not left["zones"]:
             break
         nodes = labels.where(~settled)
-        links = materialize(
+        links = steps.save(
             links.join(nodes.withColumnRenamed("zone_id", "pickup_id"), [*SLOT, "pickup_id"])
             .join(
                 nodes.withColumnRenamed("zone_id", "dropoff_id"),
@@ -44,16 +44,16 @@ def _components_with_joins(links: DataFrame) -> DataFrame:
     members = reduce(DataFrame.union, found)
     component = [*SLOT, "component_id"]
     sizes = LookupTable.of(members.groupBy(*component).agg(F.count("*").alias("component_size")), component)
-    return sizes.join_to(members, spread_by=["zone_id"])
+    return sizes.join_to(members)
 
 
-def _smallest_connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _smallest_connected(nodes: DataFrame, links: DataFrame, steps: StepTables) -> DataFrame:
     """For each zone, the smallest zone that reaches it (``upstream``) and that it reaches (``downstream``)."""
     sides = {"upstream": ("pickup_id", "dropoff_id"), "downstream": ("dropoff_id", "pickup_id")}
     arcs = links.select(
         *SLOT, F.stack(F.lit(2), *(part for side, ends in sides.items() for part in (F.lit(side), *ends)))
     ).toDF(*SLOT, "side", "zone_id", "neighbour")
-    labels = materialize(
+    labels = steps.save(
         nodes.select(
             *NODE,
             F.explode(F.lit(list(sides))).alias("side"),
@@ -65,7 +65,7 @@ def _smallest_connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
         offers = arcs.join(labels.where("changed"), [*NODE, "side"]).select(
             *SLOT, "neighbour", "side", "label", F.lit(None)
         )
-        labels, step = materialize_and_measure(
+        labels, step = steps.save_and_measure(
             labels.select(*NODE, "side", "label", F.col("label").alias("before"))
             .union(offers)
             .groupBy(*NODE, "side")

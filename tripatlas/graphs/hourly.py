@@ -10,7 +10,7 @@ from tripatlas.functions.clock import hour_of_week
 from tripatlas.operators.index import totals_by
 from tripatlas.schema import KEY, ROUTE, SLOT
 from tripatlas.session import MATRIX_ZONES, shuffle_partitions
-from tripatlas.storage.workspace import materialize
+from tripatlas.storage.workspace import StepTables, materialize, step_tables
 
 NODE = (*SLOT, "zone_id")
 NODE_SCHEMA = "weekday string, hour int, zone_id bigint"
@@ -31,7 +31,7 @@ def apply_per_hour(routes: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFra
 def solve_hourly_graphs(
     trips: DataFrame,
     in_task: Callable[[pd.DataFrame], pd.DataFrame],
-    with_joins: Callable[[DataFrame], DataFrame],
+    with_joins: Callable[[DataFrame, StepTables], DataFrame],
     schema: str,
 ) -> DataFrame:
     """Reduce trips to counted links, and solve each hour's graph in the way that its size allows.
@@ -46,5 +46,6 @@ def solve_hourly_graphs(
     if not large_hours:
         return apply_per_hour(links, in_task, schema)
     is_large = hour_of_week().isin(large_hours)
-    small = apply_per_hour(links.where(~is_large), in_task, schema)
-    return small.unionByName(with_joins(links.where(is_large)))
+    with step_tables(trips.sparkSession) as steps:
+        large = materialize(with_joins(steps.save(links.where(is_large)), steps))
+    return apply_per_hour(links.where(~is_large), in_task, schema).unionByName(large)

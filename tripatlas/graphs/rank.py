@@ -1,5 +1,7 @@
 """Where cabs end up when they follow fare after fare: PageRank for each weekday and hour."""
 
+from functools import partial
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tripatlas.graphs.hourly import NODE, NODE_SCHEMA, nodes_of, solve_hourly_graphs
 from tripatlas.graphs.matrices import long_run_shares
 from tripatlas.schema import SLOT
-from tripatlas.storage.workspace import materialize, materialize_and_measure
+from tripatlas.storage.workspace import StepTables
 
 # Every zone starts with one visit, so stopping at this many more bounds the relative error as well.
 _NEGLIGIBLE_VISITS = 1e-10
@@ -25,16 +27,15 @@ def zone_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     def in_task(links: pd.DataFrame) -> pd.DataFrame:
         return long_run_shares(links, damping)
 
-    return solve_hourly_graphs(
-        trips, in_task, lambda links: _rank_with_joins(links, damping), f"{NODE_SCHEMA}, score double"
-    )
+    with_joins = partial(_rank_with_joins, damping=damping)
+    return solve_hourly_graphs(trips, in_task, with_joins, f"{NODE_SCHEMA}, score double")
 
 
-def _rank_with_joins(links: DataFrame, damping: float) -> DataFrame:
+def _rank_with_joins(links: DataFrame, steps: StepTables, damping: float) -> DataFrame:
     """Start a cab in every zone and add up the visits they make before their first jump."""
     origin = [*SLOT, "pickup_id"]
-    leaving = materialize(links.groupBy(*origin).agg(F.sum("trip_count").alias("leaving")))
-    steps = materialize(
+    leaving = steps.save(links.groupBy(*origin).agg(F.sum("trip_count").alias("leaving")))
+    fares = steps.save(
         links.join(leaving, origin).select(
             *SLOT,
             F.col("pickup_id").alias("zone_id"),
@@ -42,11 +43,11 @@ def _rank_with_joins(links: DataFrame, damping: float) -> DataFrame:
             (F.col("trip_count") / F.col("leaving") * damping).alias("chance"),
         )
     )
-    zones = materialize(nodes_of(links).withColumns({"visits": F.lit(1.0), "moving": F.lit(1.0)}))
+    zones = steps.save(nodes_of(links).withColumns({"visits": F.lit(1.0), "moving": F.lit(1.0)}))
     while True:
         arriving = F.col("moving") * F.col("chance")
-        arrivals = steps.join(zones, list(NODE)).select(*SLOT, "dropoff_id", arriving, arriving)
-        zones, step = materialize_and_measure(
+        arrivals = fares.join(zones, list(NODE)).select(*SLOT, "dropoff_id", arriving, arriving)
+        zones, step = steps.save_and_measure(
             zones.withColumn("moving", F.lit(0.0))
             .union(arrivals)
             .groupBy(*NODE)

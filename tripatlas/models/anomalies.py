@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripatlas.models.effects import EffectsModel
+from tripatlas.functions.columns import clamp
+from tripatlas.models.effects import EffectsModel, summarize
 from tripatlas.operators.index import measured_trips
 from tripatlas.scaling.joins import LookupTable
 from tripatlas.schema import KEY, MEASURES, ROUTE, SLOT
@@ -25,23 +26,15 @@ def score_unusual_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ``time`` of the week are travelled.
     """
     keyed = measured_trips(trips)
-    expectations = EffectsModel.fit(keyed, zones).predict(_rarity_by_key(keyed), zones)
-    scored = LookupTable.of(expectations, KEY).join_to(keyed, spread_by=["trip_id"])
+    summary = summarize(keyed)
+    expectations = EffectsModel.fit_summary(summary, zones).predict(_rarity_by_key(summary), zones)
+    deviations = {
+        f"{name}_deviation": _soft_log(F.col(name)) - _soft_log(F.col(f"typical_{name}")) for name in MEASURES
+    }
+    compared = LookupTable.of(expectations, KEY).join_to(keyed).withColumns(deviations)
+    scored = compared.withColumns(_deviation_surprises(compared))
 
-    # asinh acts like a logarithm but also takes zero minutes and refunds.
-    duration, amount = (F.asinh(name) - F.asinh(f"typical_{name}") for name in MEASURES)
-    ordinary = (F.abs(duration) < 1) & (F.abs(amount) < 1)
-    (slope,) = scored.where(ordinary).agg(F.try_divide(F.sum(amount * duration), F.sum(duration**2))).first()
-    deviations = {"duration": duration, "amount": amount, "fare": amount - duration * (slope or 0.0)}
-    medians = scored.agg(*(F.percentile_approx(F.abs(off), 0.5, 1_000) for off in deviations.values())).first()
-    scored = scored.withColumns(
-        {
-            f"{name}_surprise": _surprise(deviation, median or 0.0)
-            for (name, deviation), median in zip(deviations.items(), medians, strict=True)
-        }
-    )
-
-    surprises = {name: F.col(f"{name}_surprise") for name in (*deviations, "route", "time")}
+    surprises = {name: F.col(f"{name}_surprise") for name in (*MEASURES, "fare", "route", "time")}
     largest = F.greatest(*surprises.values())
     return scored.select(
         "trip_id",
@@ -54,18 +47,42 @@ def score_unusual_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _rarity_by_key(keyed: DataFrame) -> DataFrame:
+def _rarity_by_key(summary: DataFrame) -> DataFrame:
     """For each key, how much rarer its route and its hour of the week are than those of the average trip."""
-    counts = materialize(keyed.groupBy(*KEY).count())
-    keys = counts.select(*KEY)
+    keys = summary.select(*KEY)
     for name, group in (("route", ROUTE), ("time", SLOT)):
-        groups = LookupTable.of(counts.groupBy(*group).agg(F.sum("count").alias("trips")), group)
+        groups = LookupTable.of(summary.groupBy(*group).agg(F.sum("examples").alias("trips")), group)
         (usual,) = groups.rows.agg(F.sum(F.col("trips") * F.log("trips")) / F.sum("trips")).first()
         surprise = F.greatest(F.lit(usual) - F.log("trips"), F.lit(0.0))
-        keys = groups.join_to(keys, spread_by=KEY).withColumn(f"{name}_surprise", surprise).drop("trips")
+        keys = groups.join_to(keys).withColumn(f"{name}_surprise", surprise).drop("trips")
     return keys
 
 
+def _deviation_surprises(compared: DataFrame) -> dict[str, Column]:
+    """Learn how far trips usually deviate, and how much of the amount's deviation the duration's explains.
+
+    The trips are read once, into a grid of at most 201 x 201 counts.
+    """
+    names = [f"{name}_deviation" for name in MEASURES]
+    cells = ((F.rint(clamp(F.col(name), -1, 1) * 100) / 100).alias(name) for name in names)
+    grid = materialize(compared.groupBy(*cells).count())
+    duration, amount, trips = map(F.col, grid.columns)
+    ordinary = grid.where((F.abs(duration) < 1) & (F.abs(amount) < 1))
+    (slope,) = ordinary.agg(F.try_divide(F.sum(trips * amount * duration), F.sum(trips * duration**2))).first()
+    deviations = {"duration": duration, "amount": amount, "fare": amount - duration * (slope or 0.0)}
+    medians = grid.agg(*(F.percentile(F.abs(deviation), 0.5, trips) for deviation in deviations.values())).first()
+    return {
+        f"{name}_surprise": _surprise(deviation, median or 0.0)
+        for (name, deviation), median in zip(deviations.items(), medians, strict=True)
+    }
+
+
 def _surprise(deviation: Column, median_deviation: float) -> Column:
     spread = max(median_deviation / _MEDIAN_DEVIATION, _SMALLEST_SPREAD)
     return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((deviation / spread) ** 2 / _DEGREES_OF_FREEDOM)
+
+
+def _soft_log(value: Column) -> Column:
+    """Like a logarithm, but defined for zero minutes and refunds too."""
+    number = value.cast("double")
+    return F.signum(number) * F.log1p(F.abs(number))

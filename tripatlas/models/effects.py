@@ -22,6 +22,8 @@ from tripatlas.storage.workspace import materialize
 # Only values in these ranges are learnt from: no refunds, and no meters left running.
 PLAUSIBLE = {"duration": (1, 180), "amount": (0.01, 1_000)}
 
+_EFFECTS = "part=effects"
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -34,6 +36,11 @@ class _Level:
     def cell(self) -> Column:
         return F.xxhash64(F.lit(self.name), *self.features)
 
+    def effect(self, measure: str) -> Column:
+        """The aggregate that gives a cell's shrunken mean logarithm."""
+        weight = F.sum(f"{measure}_count") + self.prior_trips
+        return F.try_divide(F.sum(f"{measure}_log_sum"), weight).alias(f"{measure}_effect")
+
 
 _LEVELS = (
     _Level("city", (), 0),
@@ -45,6 +52,15 @@ _LEVELS = (
 )
 
 
+def summarize(examples: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Each key's number of ``examples``, and per measure the count and log sum of its plausible values."""
+    totals = [F.count("*").alias("examples")]
+    for name in measures:
+        logarithm = F.when(F.col(name).between(*PLAUSIBLE[name]), F.log(name))
+        totals += [F.count(logarithm).alias(f"{name}_count"), F.sum(logarithm).alias(f"{name}_log_sum")]
+    return materialize(examples.groupBy(*KEY).agg(*totals))
+
+
 @dataclass(frozen=True)
 class EffectsModel:
     """A table with a row per ``level`` and ``cell``, holding a ``<measure>_effect`` for each measure."""
@@ -54,28 +70,23 @@ class EffectsModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, zones: DataFrame, measures: Sequence[str] = MEASURES) -> Self:
-        """Learn from rows that have a key and the measures. They are read once and reduced to one per key."""
-        totals = []
-        for name in measures:
-            logarithm = F.when(F.col(name).between(*PLAUSIBLE[name]), F.log(name))
-            totals += [F.count(logarithm).alias(f"{name}_count"), F.sum(logarithm).alias(f"{name}_left")]
-        keys = materialize(_with_features(examples.groupBy(*KEY).agg(*totals), zones))
+        """Learn from rows that have a key and the measures. They are read once."""
+        return cls.fit_summary(summarize(examples, measures), zones, measures)
+
+    @classmethod
+    def fit_summary(cls, summary: DataFrame, zones: DataFrame, measures: Sequence[str] = MEASURES) -> Self:
+        """Learn from the result of ``summarize``."""
+        keys = _with_features(summary, zones)
+        unexplained = {
+            f"{name}_log_sum": F.col(f"{name}_log_sum") - F.col(f"{name}_count") * F.col(f"{name}_effect")
+            for name in measures
+        }
         tables = []
         for level in _LEVELS:
             keys = keys.withColumn("cell", level.cell())
-            shrunk_means = (
-                F.try_divide(F.sum(f"{name}_left"), F.sum(f"{name}_count") + level.prior_trips).alias(
-                    f"{name}_effect"
-                )
-                for name in measures
-            )
-            effects = LookupTable.of(keys.groupBy("cell").agg(*shrunk_means), ["cell"])
+            effects = LookupTable.of(keys.groupBy("cell").agg(*map(level.effect, measures)), ["cell"])
             tables.append(effects.rows.select(F.lit(level.name).alias("level"), "*"))
-            unexplained = {
-                f"{name}_left": F.col(f"{name}_left") - F.col(f"{name}_count") * F.col(f"{name}_effect")
-                for name in measures
-            }
-            keys = effects.join_to(keys, spread_by=KEY).withColumns(unexplained).select(keys.columns)
+            keys = effects.join_to(keys).withColumns(unexplained).select(keys.columns)
         return cls(reduce(DataFrame.union, tables), tuple(measures))
 
     def predict(self, keys: DataFrame, zones: DataFrame) -> DataFrame:
@@ -88,26 +99,26 @@ class EffectsModel:
         }
         for level in _LEVELS:
             in_cells = rows.withColumn("cell", level.cell())
-            rows = effects.join_to(in_cells, "left", spread_by=KEY).withColumns(added).select(rows.columns)
+            rows = effects.join_to(in_cells, "left").withColumns(added).select(rows.columns)
         typical = (F.exp(f"{name}_log").alias(f"typical_{name}") for name in self.measures)
         return rows.select(*keys.columns, *typical)
 
     def predict_trips(self, keyed: DataFrame, zones: DataFrame) -> DataFrame:
         """``predict`` for keyed trips, working out each key once."""
         per_key = self.predict(keyed.select(*KEY).distinct(), zones)
-        return LookupTable.of(per_key, KEY).join_to(keyed, spread_by=["trip_id"])
+        return LookupTable.of(per_key, KEY).join_to(keyed)
 
-    def save(self, path: str) -> None:
-        self.effects.write.parquet(path)
+    def save(self, folder: str) -> None:
+        self.effects.write.parquet(f"{folder}/{_EFFECTS}")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, measures: Sequence[str]) -> Self:
-        columns = ", ".join(f"{name}_effect double" for name in measures)
-        return cls(spark.read.schema(f"level string, cell bigint, {columns}").parquet(path), tuple(measures))
+    def load(cls, spark: SparkSession, folder: str, measures: Sequence[str]) -> Self:
+        schema = ", ".join(["level string", "cell bigint", *(f"{name}_effect double" for name in measures)])
+        return cls(spark.read.schema(schema).parquet(f"{folder}/{_EFFECTS}"), tuple(measures))
 
 
 def _with_features(keys: DataFrame, zones: DataFrame) -> DataFrame:
-    return attach_districts(keys, zones, KEY).withColumns(
+    return attach_districts(keys, zones).withColumns(
         {
             "weekend": F.col("weekday").isin(*WEEKDAYS[5:]),
             "within_zone": F.col("pickup_id") == F.col("dropoff_id"),

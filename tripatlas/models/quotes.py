@@ -2,17 +2,26 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import random_draw
+from tripatlas.functions.columns import clamp, random_draw
 from tripatlas.models.effects import EffectsModel
 from tripatlas.operators.index import build_index, measured_trips
-from tripatlas.schema import KEY, MEANS, MEASURES
+from tripatlas.scaling.joins import LookupTable
+from tripatlas.schema import KEY, MEANS, MEASURES, ROUTE
 from tripatlas.storage import files
+from tripatlas.storage.workspace import materialize
 
 # The share of training trips that is kept out of the fit, to measure how far real amounts stray from it.
 _CALIBRATION_SHARE = 0.25
+# A route needs this many of those trips for a price range of its own.
+_BUSY_ROUTE_TRIPS = 100
+_RATIO_STEP = 0.002
+
+_ROUTE_FACTORS = "part=route_factors"
+_ROUTE_FACTORS_SCHEMA = "pickup_id bigint, dropoff_id bigint, low_factor double, high_factor double"
+_SHARED_FACTORS = "_shared_factors.json"
 
 
 def train_duration_model(trips: DataFrame, zones: DataFrame, path: str) -> None:
@@ -29,36 +38,51 @@ def predict_duration(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame
     return predicted.select("trip_id", "duration", F.col("typical_duration").alias("predicted_duration"))
 
 
-def train_amount_model(trips: DataFrame, zones: DataFrame, path: str, tail_percent: int = 10) -> None:
-    """Learn a price range per key that ``tail_percent`` of trips fall below and as many above, and save it.
+def train_amount_model(trips: DataFrame, zones: DataFrame, path: str, coverage: float = 0.8) -> None:
+    """Learn a price range per key that holds for this share of trips, and save it in place of an earlier one.
 
     This is split conformal prediction. The range is the key's typical amount times two factors: percentiles
-    of the ratio of actual to typical amount, among trips that the fit has not seen.
+    of the ratio of actual to typical amount, among trips that the fit has not seen. A busy route gets factors
+    of its own, so a flat fare is quoted tightly. The others share a pair, in which no route outweighs the rest.
     """
-    if not 0 < tail_percent < 50:
-        raise ValueError(f"tail_percent must be above 0 and below 50, not {tail_percent}")
+    if not 0 < coverage < 1:
+        raise ValueError(f"coverage must be above 0 and below 1, not {coverage}")
     keyed = measured_trips(trips)
     held_out = random_draw(0, "trip_id") < _CALIBRATION_SHARE
     model = EffectsModel.fit(keyed.where(~held_out), zones, ["amount"])
-    tails = F.percentile_approx(
-        F.col("amount") / F.col("typical_amount"), [tail_percent / 100, 1 - tail_percent / 100], 1_000
+    # Ratios are counted in at most 10,001 steps, which bounds the memory of their exact percentiles.
+    ratio = F.rint(clamp(F.col("amount") / F.col("typical_amount"), 0, 20) / _RATIO_STEP) * _RATIO_STEP
+    ratios = materialize(
+        model.predict_trips(keyed.where(held_out), zones)
+        .groupBy(*ROUTE, ratio.alias("ratio"))
+        .count()
+        .withColumn("route_trips", F.sum("count").over(Window.partitionBy(*ROUTE)))
     )
-    (factors,) = model.predict_trips(keyed.where(held_out), zones).agg(tails).first()
+
+    def factors(weight: Column) -> list[Column]:
+        """Both tails, each moved out to the edge of its step."""
+        return [
+            (F.percentile("ratio", (1 + side * coverage) / 2, weight) + side * _RATIO_STEP / 2).alias(name)
+            for name, side in (("low_factor", -1), ("high_factor", 1))
+        ]
+
+    own = ratios.where(F.col("route_trips") >= _BUSY_ROUTE_TRIPS).groupBy(*ROUTE).agg(*factors(F.col("count")))
+    capped_weight = F.ceil(F.col("count") / F.greatest("route_trips", F.lit(_BUSY_ROUTE_TRIPS)) * 1_000_000)
+    shared = ratios.agg(*factors(capped_weight)).fillna(1.0).first()
     with files.publishing(trips.sparkSession, path, replace=True) as folder:
         model.save(folder)
-        files.write_note(trips.sparkSession, f"{folder}/_factors.json", json.dumps(factors or [1.0, 1.0]))
+        own.write.parquet(f"{folder}/{_ROUTE_FACTORS}")
+        files.write_note(trips.sparkSession, f"{folder}/{_SHARED_FACTORS}", json.dumps(shared.asDict()))
 
 
 def predict_amount_range(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Each complete trip's own ``amount`` and the ``low_amount`` and ``high_amount`` of the saved model."""
     spark = trips.sparkSession
-    low, high = json.loads(files.read_note(spark, f"{path}/_factors.json"))
-    typical = F.col("typical_amount")
-    return (
-        EffectsModel.load(spark, path, ["amount"])
-        .predict_trips(measured_trips(trips), zones)
-        .select("trip_id", "amount", (typical * low).alias("low_amount"), (typical * high).alias("high_amount"))
-    )
+    typical = EffectsModel.load(spark, path, ["amount"]).predict_trips(measured_trips(trips), zones)
+    own = spark.read.schema(_ROUTE_FACTORS_SCHEMA).parquet(f"{path}/{_ROUTE_FACTORS}")
+    shared = json.loads(files.read_note(spark, f"{path}/{_SHARED_FACTORS}"))
+    bounds = ((F.col("typical_amount") * F.col(f"{end}_factor")).alias(f"{end}_amount") for end in ("low", "high"))
+    return LookupTable.of(own, ROUTE).join_to(typical, "left").fillna(shared).select("trip_id", "amount", *bounds)
 
 
 def complete_index(index: DataFrame, zones: DataFrame, trips: DataFrame) -> DataFrame:

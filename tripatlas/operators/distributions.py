@@ -1,4 +1,8 @@
-"""What lies behind a mean: value lists, spread, percentiles and outliers."""
+"""What lies behind a mean: value lists, spread, percentiles and outliers.
+
+Lists and percentiles need a group's values in order. Groups are counted first. The values of an ordinary
+one are simply gathered and sorted; those of a hot one are reduced to counts of distinct values.
+"""
 
 from collections.abc import Sequence
 
@@ -7,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tripatlas.functions.totals import mean_of_list, means, trip_totals
 from tripatlas.operators.index import measured_trips
-from tripatlas.scaling.joins import LookupTable
-from tripatlas.scaling.ordered import exact_percentiles
+from tripatlas.scaling.joins import LookupTable, mark_hot_keys
+from tripatlas.scaling.ordered import exact_percentiles, percentile_rank
 from tripatlas.schema import AMOUNT_TYPE, KEY, MEASURES, ROUTE
 
 _MEASURE_TYPES = {"duration": "bigint", "amount": AMOUNT_TYPE}
@@ -19,20 +23,19 @@ def value_counts(trips: DataFrame, group: Sequence[str] = KEY) -> DataFrame:
 
     This holds all that ``collect_values`` does, in rows that stay small however many trips a group has.
     """
-    measures = measured_trips(trips).select(*group, F.col("duration").cast(AMOUNT_TYPE), "amount")
-    values = measures.unpivot(list(group), list(MEASURES), "measure", "value")
-    return values.groupBy(*group, "measure", "value").count()
+    return _count_values(measured_trips(trips), group)
 
 
 def collect_values(trips: DataFrame) -> DataFrame:
     """Each key's ``durations`` and ``amounts``, each sorted, with one element per trip, beside their means.
 
-    Only distinct values and their counts are shuffled, gathered and sorted; they are repeated to full length
-    as the output row is written. That row must still fit Spark's 2 GB limit, which allows about 100 million
-    trips for one key. Use ``value_counts`` beyond that.
+    Of a hot key only the distinct values and their counts are shuffled and sorted; they are repeated to full
+    length as the output row is written. That row must still fit Spark's 2 GB limit, which allows about 100
+    million trips for one key. Use ``value_counts`` beyond that.
     """
+    ordinary, hot = _split_by_size(trips, KEY)
     aggregates = [F.sum(_only("duration", F.col("count"))).alias("trip_count")]
-    lists = []
+    lists = {}
     for measure, data_type in _MEASURE_TYPES.items():
         value = F.col("value").cast(data_type)
         run = F.struct(value.alias("value"), F.col("count").cast("int").alias("length"))
@@ -41,8 +44,10 @@ def collect_values(trips: DataFrame) -> DataFrame:
             F.sum(_only(measure, value * F.col("count"))).alias(f"{measure}_sum"),
         ]
         repeated = F.transform(f"{measure}_runs", lambda run: F.array_repeat(run["value"], run["length"]))
-        lists.append(F.flatten(repeated).alias(f"{measure}s"))
-    return value_counts(trips).groupBy(*KEY).agg(*aggregates).select(*KEY, *lists, *means())
+        lists[f"{measure}s"] = F.flatten(repeated)
+    from_runs = _count_values(hot, KEY).groupBy(*KEY).agg(*aggregates).withColumns(lists)
+    columns = [*KEY, *lists, *means()]
+    return _sorted_lists(ordinary, KEY).select(columns).union(from_runs.select(columns))
 
 
 def mean_of_lists(lists: DataFrame) -> DataFrame:
@@ -70,15 +75,17 @@ def measure_percentiles(
     trips: DataFrame, group: Sequence[str] = KEY, percents: Sequence[int] = (50, 90)
 ) -> DataFrame:
     """Each group's ``trip_count`` and exact percentiles, as ``p<percent>_duration`` and ``p<percent>_amount``."""
-    by_measure = exact_percentiles(value_counts(trips, group), [*group, "measure"], percents)
-    return by_measure.groupBy(*group).agg(
-        F.max("value_count").alias("trip_count"),
-        *(
-            F.max(_only(measure, F.col(f"p{percent}"))).cast(data_type).alias(f"p{percent}_{measure}")
-            for measure, data_type in _MEASURE_TYPES.items()
-            for percent in percents
-        ),
-    )
+    ordinary, hot = _split_by_size(trips, group)
+    picked, pivoted = [], []
+    for measure, data_type in _MEASURE_TYPES.items():
+        for percent in percents:
+            name = f"p{percent}_{measure}"
+            rank = percentile_rank(F.col("trip_count"), percent).cast("int")
+            picked.append(F.element_at(f"{measure}s", rank).alias(name))
+            pivoted.append(F.max(_only(measure, F.col(f"p{percent}"))).cast(data_type).alias(name))
+    by_measure = exact_percentiles(_count_values(hot, group), [*group, "measure"], percents)
+    from_counts = by_measure.groupBy(*group).agg(F.max("value_count"), *pivoted)
+    return _sorted_lists(ordinary, group).select(*group, "trip_count", *picked).union(from_counts)
 
 
 def trip_outliers(trips: DataFrame, min_trips: int = 10, fence: int = 3) -> DataFrame:
@@ -94,11 +101,29 @@ def trip_outliers(trips: DataFrame, min_trips: int = 10, fence: int = 3) -> Data
 
     return (
         LookupTable.of(quartiles, ROUTE)
-        .join_to(measured_trips(trips), spread_by=["trip_id"])
+        .join_to(measured_trips(trips))
         .select("trip_id", *ROUTE, *MEASURES, *map(far_out, MEASURES))
         .where(F.col("far_duration") | F.col("far_amount"))
     )
 
 
+def _split_by_size(trips: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The measured trips of ordinary groups, and those of hot ones."""
+    marked = mark_hot_keys(measured_trips(trips), group)
+    return marked.where(~F.col("is_hot")), marked.where("is_hot")
+
+
+def _sorted_lists(keyed: DataFrame, group: Sequence[str]) -> DataFrame:
+    lists = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in MEASURES)
+    # Lists do not shrink by being built in parts, so the rows are shuffled as they are.
+    return keyed.repartition(*group).groupBy(*group).agg(*trip_totals(), *lists)
+
+
+def _count_values(keyed: DataFrame, group: Sequence[str]) -> DataFrame:
+    measures = keyed.select(*group, F.col("duration").cast(AMOUNT_TYPE), "amount")
+    values = measures.unpivot(list(group), list(MEASURES), "measure", "value")
+    return values.groupBy(*group, "measure", "value").count()
+
+
 def _only(measure: str, column: Column) -> Column:
     return F.when(F.col("measure") == measure, column)

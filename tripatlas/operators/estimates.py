@@ -100,7 +100,7 @@ def lookup_as_of(trips: DataFrame, requests: DataFrame) -> DataFrame:
     along it hour by hour. No request is ever paired with a trip.
     """
     asked = LookupTable.of(requested_keys(requests), KEY)
-    arrivals = asked.join_to(measured_trips(trips), "left_semi", spread_by=["trip_id"]).select(
+    arrivals = asked.join_to(measured_trips(trips), "left_semi").select(
         *KEY, "received_at", F.lit(1), *MEASURES
     )
     questions = valid_rows(requests).select(*KEY, "requested_at", F.lit(0), F.lit(0), F.lit(0))
@@ -119,4 +119,4 @@ def _hand_out(answers: DataFrame, requests: DataFrame, *extra_key: str) -> DataF
     """Give each valid request the answer to its question, if there is one."""
     question = [*KEY, *extra_key]
     asking = valid_requests(requests, *extra_key)
-    return LookupTable.of(answers, question).join_to(asking, spread_by=["request_id"]).drop(*question)
+    return LookupTable.of(answers, question).join_to(asking).drop(*question)

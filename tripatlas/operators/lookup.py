@@ -67,7 +67,7 @@ def lookup_in_sql(index: DataFrame, request: Request) -> DataFrame:
 
 def lookup_batch(index: DataFrame, requests: DataFrame) -> DataFrame:
     """One answer for each valid request whose key the index holds. The index must have each key once."""
-    hits = LookupTable.of(index, KEY).join_to(valid_requests(requests), spread_by=["request_id"])
+    hits = LookupTable.of(index, KEY).join_to(valid_requests(requests))
     return project_matches(hits, "request_id")
 
 
@@ -80,7 +80,7 @@ def answering_table(index: DataFrame) -> LookupTable:
 def answer_requests(answers: LookupTable, requests: DataFrame) -> DataFrame:
     """Add to every request its ``status`` (invalid, hit or miss) and a hit's ``duration`` and ``amount``."""
     status = F.when(~is_valid(), "invalid").when(F.col("saved"), "hit").otherwise("miss")
-    joined = answers.join_to(key_requests(requests), "left", spread_by=["request_id"])
+    joined = answers.join_to(key_requests(requests), "left")
     return joined.select(*requests.columns, status.alias("status"), *MEASURES)
 
 

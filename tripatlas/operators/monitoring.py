@@ -71,7 +71,7 @@ def index_backtest(trips: DataFrame, cutoff: date) -> DataFrame:
     errors = (F.avg(F.abs(F.col(name) - F.col(f"average_{name}"))).alias(f"{name}_error") for name in MEASURES)
     return (
         LookupTable.of(build_index(earlier), KEY)
-        .join_to(measured_trips(later), "left", spread_by=["trip_id"])
+        .join_to(measured_trips(later), "left")
         .groupBy(date_of("pickup_datetime").alias("pickup_date"))
         .agg(F.count("*").alias("test_count"), F.count("average_duration").alias("answered_count"), *errors)
     )
@@ -86,7 +86,7 @@ def expected_durations(index: DataFrame) -> LookupTable:
 def slow_trips(expected: LookupTable, trips: DataFrame, factor: float = 2.0) -> DataFrame:
     """The trips that took more than ``factor`` times their key's expected duration."""
     return (
-        expected.join_to(measured_trips(trips), spread_by=["trip_id"])
+        expected.join_to(measured_trips(trips))
         .where(F.col("duration") > F.col("expected_duration") * factor)
         .select("trip_id", *KEY, "duration", "expected_duration")
     )

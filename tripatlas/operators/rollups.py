@@ -39,7 +39,7 @@ def index_rollup(trips: DataFrame) -> DataFrame:
 
 def district_index(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The index between districts instead of zones."""
-    return counted_means(totals_by(attach_districts(trips, zones, ["trip_id"]), [*SLOT, *DISTRICTS]))
+    return counted_means(totals_by(attach_districts(trips, zones), [*SLOT, *DISTRICTS]))
 
 
 def rolling_index(trips: DataFrame, weeks: int = 4) -> DataFrame:

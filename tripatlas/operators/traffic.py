@@ -31,7 +31,7 @@ def busiest_routes(trips: DataFrame, zones: DataFrame, places: int = 10) -> Data
         .withColumn("place", F.row_number().over(by_traffic))
         .where(F.col("place") <= places)
     )
-    named = attach_to_ends(leaders, zone_table(zones, F.col("zone_name")), "name", KEY)
+    named = attach_to_ends(leaders, zone_table(zones, F.col("zone_name")), "name")
     return named.select(*KEY, "place", "pickup_name", "dropoff_name", "trip_count", *MEANS)
 
 

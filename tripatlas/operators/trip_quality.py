@@ -29,7 +29,7 @@ def trip_quality_by_day(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "clock_ahead": pickup > F.col("received_at"),
     }
     return (
-        attach_to_ends(trips, zone_table(zones, F.lit(True)), "listed", ["trip_id"])
+        attach_to_ends(trips, zone_table(zones, F.lit(True)), "listed")
         .groupBy(date_of("received_at").alias("received_date"))
         .agg(F.count("*").alias("trip_count"), *(F.count_if(met).alias(name) for name, met in faults.items()))
     )
@@ -59,7 +59,7 @@ def refunded_trips(trips: DataFrame) -> DataFrame:
     """
     unsigned = complete_trips(trips).withColumns({"is_refund": F.col("amount") < 0, "amount": F.abs("amount")})
     refunded = LookupTable.of(unsigned.where("is_refund").select(*TRIP_VALUES).distinct(), TRIP_VALUES)
-    involved = refunded.join_to(unsigned, "left_semi", spread_by=["trip_id"]).select(
+    involved = refunded.join_to(unsigned, "left_semi").select(
         *TRIP_VALUES, "is_refund", "trip_id", F.lit(1).alias("turn")
     )
     block = F.shiftright("trip_id", _ID_BLOCK_BITS)

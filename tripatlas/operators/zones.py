@@ -1,7 +1,5 @@
 """Attaching what the zone list says to both ends of a route."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +14,14 @@ def zone_table(zones: DataFrame, value: Column) -> LookupTable:
     return LookupTable.of(zones.select("zone_id", value.alias("value")), ["zone_id"])
 
 
-def attach_to_ends(rows: DataFrame, table: LookupTable, name: str, spread_by: Sequence[str]) -> DataFrame:
+def attach_to_ends(rows: DataFrame, table: LookupTable, name: str) -> DataFrame:
     """Add a zone table's value as ``pickup_<name>`` and ``dropoff_<name>``, null for an unlisted zone."""
     for end in ("pickup", "dropoff"):
-        rows = table.renamed(zone_id=f"{end}_id", value=f"{end}_{name}").join_to(
-            rows, "left", spread_by=spread_by
-        )
+        rows = table.renamed(zone_id=f"{end}_id", value=f"{end}_{name}").join_to(rows, "left")
     return rows
 
 
-def attach_districts(rows: DataFrame, zones: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def attach_districts(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``pickup_district`` and ``dropoff_district``, ``unknown`` where the zone list has none."""
-    with_districts = attach_to_ends(rows, zone_table(zones, F.col("district")), "district", spread_by)
+    with_districts = attach_to_ends(rows, zone_table(zones, F.col("district")), "district")
     return with_districts.fillna(UNKNOWN_DISTRICT, list(DISTRICTS))

@@ -50,9 +50,7 @@ class MonthlyIndex:
     def read(self) -> DataFrame:
         """The finished months. A filter on ``pickup_month`` reads only that month's folder."""
         folders = [self._folder(month) for month in self.finished_months()]
-        if not folders:
-            return files.no_rows(self._spark, _SCHEMA)
-        table = self._spark.read.schema(_SCHEMA).option("basePath", self._path).parquet(*folders)
+        table = files.read_folders(self._spark, _SCHEMA, folders, basePath=self._path)
         return table.select(_MONTH, *KEY, "trip_count", *MEANS)
 
     def _folder(self, month: str) -> str:

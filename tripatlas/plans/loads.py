@@ -8,13 +8,14 @@ from tripatlas.operators.sampling import sample_trip_lines
 from tripatlas.sources.index_text import TUPLE, TextForm, parse_records, read_index_text, write_index_text
 from tripatlas.sources.tables import write_table
 from tripatlas.sources.text_lines import read_lines
-from tripatlas.sources.trip_csv import bad_lines, project_trips, write_trip_files
+from tripatlas.sources.trip_csv import bad_lines, project_trips, read_trip_lines, write_trip_files
 from tripatlas.storage.workspace import materialize
 
 
 def ingest_trips(spark: SparkSession, source: str, target: str, *, strict: bool = False) -> DataFrame:
     """Load raw trip files into a typed table, each trip with the file and line it came from."""
-    return write_table(project_trips(read_lines(spark, source), strict=strict), target, replace=True)
+    lines = read_trip_lines(spark, source, numbered=True)
+    return write_table(project_trips(lines, strict=strict), target, replace=True)
 
 
 def quarantine_trip_lines(lines: DataFrame, target: str) -> DataFrame:

@@ -71,7 +71,9 @@ class IncrementalIndex:
         return True
 
     def _totals_in(self, version: Version | None) -> DataFrame:
-        return version.table("totals", self._SCHEMA) if version else files.no_rows(self._spark, self._SCHEMA)
+        if version is None:
+            return files.read_folders(self._spark, self._SCHEMA, [])
+        return version.table("totals", self._SCHEMA)
 
     @staticmethod
     def _batches_in(version: Version | None) -> list[str]:
@@ -99,7 +101,7 @@ class RetractableIndex:
         """
         base = self._folder.require_current()
         before, held_files = base.table("totals", _KEY_TOTALS_SCHEMA), base.table("files", self._FILES_SCHEMA)
-        withdrawn = LookupTable.of(held_files, ["file_name"]).join_to(lines, "left_semi", spread_by=["line_no"])
+        withdrawn = LookupTable.of(held_files, ["file_name"]).join_to(lines, "left_semi")
         negated = totals_by(project_trips(withdrawn)).withColumns({name: -F.col(name) for name in TOTALS})
         tables = {
             "totals": before.union(negated).groupBy(*KEY).agg(*summed_totals()).where(F.col("trip_count") > 0),

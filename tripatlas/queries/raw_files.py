@@ -46,7 +46,7 @@ def sample_trip_lines(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of trip files read as numbered lines."""
-    return read_lines(spark, unpack(DataFolder(spark, data_dir).trip_lines())).drop("is_header")
+    return read_lines(spark, unpack(DataFolder(spark, data_dir).trip_lines())).drop("file_path")
 
 
 SCAN_LINES_SQL = "SELECT file_name, line_no, line_text FROM trip_lines"

@@ -7,7 +7,7 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripatlas.session import BROADCAST_BYTES, ROWS_PER_SALT
+from tripatlas.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tripatlas.storage.workspace import materialize, materialize_and_measure
 
 JoinType = Literal["inner", "left", "left_semi"]
@@ -34,23 +34,33 @@ class LookupTable:
         key = tuple(names.get(column, column) for column in self.key)
         return type(self)(self.rows.withColumnsRenamed(names), key, self.size_bytes)
 
-    def join_to(self, facts: DataFrame, how: JoinType = "inner", *, spread_by: Sequence[str]) -> DataFrame:
+    def join_to(self, facts: DataFrame, how: JoinType = "inner") -> DataFrame:
         """``facts`` joined to this table.
 
         A table within ``spark.tripatlas.broadcastBytes`` is broadcast and the facts stay where they are.
-        A larger one is shuffled, with each hot key's facts spread over tasks by the ``spread_by`` columns,
-        which should tell the facts of one key apart.
+        A larger one is shuffled, with each hot key's facts spread over many tasks.
         """
         if self.size_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), list(self.key), how)
-        return _salted_join(facts, self.rows, list(self.key), how, spread_by)
+        return _salted_join(facts, self.rows, list(self.key), how)
 
 
-def _salted_join(
-    facts: DataFrame, table: DataFrame, key: list[str], how: JoinType, spread_by: Sequence[str]
-) -> DataFrame:
+def mark_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``is_hot``: whether a row's key has more than ``spark.tripatlas.hotKeyRows`` rows.
+
+    If no key has, the column is a constant, and Spark drops whatever is planned for hot rows.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(*key))
+    sizes = hashed.groupBy("_group").agg(F.count("*").alias("_rows"))
+    hot = LookupTable.of(sizes.where(F.col("_rows") > HOT_KEY_ROWS.get(rows.sparkSession)), ["_group"])
+    if not hot.size_bytes:
+        return rows.withColumn("is_hot", F.lit(False))
+    return hot.join_to(hashed, "left").select(*rows.columns, F.isnotnull("_rows").alias("is_hot"))
+
+
+def _salted_join(facts: DataFrame, table: DataFrame, key: list[str], how: JoinType) -> DataFrame:
     """Give each hot key as many salts as its facts need, and repeat only those keys' table rows."""
-    rows_per_salt = ROWS_PER_SALT.get(facts.sparkSession)
+    rows_per_salt = HOT_KEY_ROWS.get(facts.sparkSession)
     # A hash, unlike the key itself, has a fixed size and also matches where the key holds nulls.
     key_hash = F.xxhash64(*key).alias("_key_hash")
     # Materialized so that both sides of the join see the same list.
@@ -67,7 +77,9 @@ def _salted_join(
         with_salts = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return with_salts.select(*side.columns, salt.alias("_salt"))
 
-    spread = salted(facts, F.pmod(F.xxhash64(*spread_by), salts))
+    # A retried task must give each row the same salt, so it comes from the row's exact columns.
+    exact_columns = [name for name, data_type in facts.dtypes if data_type not in ("float", "double")]
+    spread = salted(facts, F.pmod(F.xxhash64(*exact_columns), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
 

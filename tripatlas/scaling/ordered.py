@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripatlas.functions.columns import whole_quotient
-from tripatlas.scaling.joins import LookupTable
+from tripatlas.scaling.joins import LookupTable, mark_hot_keys
 
 # Percentile blocks grow with the values, each about 6% wide, so all bigints need under 1,500 of them.
 _BLOCKS_PER_E_FOLD = 16
@@ -22,15 +22,22 @@ _BLOCKS_PER_E_FOLD = 16
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: str, block: Column, columns: Sequence[str]
 ) -> DataFrame:
-    """Replace each of ``columns`` by its sum over the group's rows up to and including this one."""
-    rows = rows.withColumn("_block", block)
-    subtotals = rows.groupBy(*group, "_block").agg(*(F.sum(name).alias(name) for name in columns))
+    """Replace each of ``columns`` by its sum over the group's rows up to and including this one.
+
+    ``order`` must be unique within a group. Only hot groups are cut into blocks.
+    """
+    blocked = mark_hot_keys(rows, group).withColumn("_block", F.when(F.col("is_hot"), block))
+    place = [*group, "_block"]
+    subtotals = blocked.where("is_hot").groupBy(*place).agg(*(F.sum(name).alias(name) for name in columns))
     offsets = subtotals.select(
-        *group, "_block", *(_in_earlier_blocks(name, group).alias(f"_before_{name}") for name in columns)
+        *place, *(_in_earlier_blocks(name, group).alias(f"_before_{name}") for name in columns)
     )
-    within = _so_far([*group, "_block"], [order])
-    totals = {name: F.col(f"_before_{name}") + F.sum(name).over(within) for name in columns}
-    return rows.join(offsets, [*group, "_block"]).withColumns(totals).select(rows.columns).drop("_block")
+    totals = {
+        name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(_so_far(place, [order]))
+        for name in columns
+    }
+    joined = LookupTable.of(offsets, place).join_to(blocked, "left")
+    return joined.withColumns(totals).select(rows.columns)
 
 
 def first_rows(
@@ -53,25 +60,29 @@ def first_rows(
     position = F.col("_before") + F.row_number().over(_so_far([*group, "_block"], order))
     return (
         LookupTable.of(blocks, [*group, "_block"])
-        .join_to(rows, spread_by=order)
+        .join_to(rows)
         .withColumn("position", position)
         .where(F.col("position") <= F.col("_quota"))
         .drop("_block", "_before", "_quota")
     )
 
 
+def percentile_rank(size: Column, percent: int) -> Column:
+    """The position, from 1, of the smallest of ``size`` values that at least ``percent``% do not exceed."""
+    return whole_quotient(size * percent + 99, 100)
+
+
 def exact_percentiles(histogram: DataFrame, group: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Each group's ``value_count`` and, as ``p<percent>``, its exact, uninterpolated percentiles.
 
-    ``histogram`` has a row per group and distinct ``value``, with the ``count`` of that value. The pth
-    percentile is the smallest value that at least p% of the group does not exceed. Only the blocks that
-    hold a wanted rank are sorted.
+    ``histogram`` has a row per group and distinct ``value``, with the ``count`` of that value. Only the
+    blocks that hold a wanted rank are sorted.
     """
     value = F.col("value").cast("double")
     histogram = histogram.withColumn(
         "_block", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_E_FOLD)
     )
-    ranks = {percent: whole_quotient(F.col("_total") * percent + 99, 100) for percent in percents}
+    ranks = {percent: percentile_rank(F.col("_total"), percent) for percent in percents}
     blocks = _block_positions(histogram, group, F.sum("count")).where(
         F.exists(F.array(*ranks.values()), lambda rank: (rank - F.col("_before")).between(1, F.col("_size")))
     )

@@ -19,16 +19,19 @@ class Setting:
 
 # The largest lookup table that is broadcast, as measured after computing it.
 BROADCAST_BYTES = Setting("spark.tripatlas.broadcastBytes", 128 << 20)
-# How many rows of one hot key a shuffled join sends to the same task.
-ROWS_PER_SALT = Setting("spark.tripatlas.rowsPerSalt", 250_000)
+# A key with more rows than this is hot, and its rows are not brought together in one task.
+HOT_KEY_ROWS = Setting("spark.tripatlas.hotKeyRows", 50_000)
 # How many lines of one text file are written by the same task.
-LINES_PER_PIECE = Setting("spark.tripatlas.linesPerPiece", 250_000)
+LINES_PER_PIECE = Setting("spark.tripatlas.linesPerPiece", 100_000)
+# A text file up to this size is read to its end when only its first line is wanted.
+SMALL_FILE_BYTES = Setting("spark.tripatlas.smallFileBytes", 16 << 20)
 # The most zones that one hour's graph may have to be solved as a matrix inside a task.
 MATRIX_ZONES = Setting("spark.tripatlas.matrixZones", 1024)
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,5 +45,15 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs from ``spark`` in these settings, which stay out of its other queries."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

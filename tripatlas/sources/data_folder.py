@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripatlas.schema import LINES_SCHEMA, REQUESTS_SCHEMA, TRIPS_SCHEMA, ZONES_SCHEMA
 from tripatlas.sources.index_text import TUPLE, TextForm, first_per_key, parse_records
-from tripatlas.sources.tables import read_stream
+from tripatlas.sources.tables import read_stream, read_table
 from tripatlas.sources.text_lines import write_lines
 from tripatlas.storage.workspace import new_path, scratch_folder
 
@@ -56,7 +56,7 @@ class DataFolder:
         return read_stream(self.spark, f"{self.path}/{{{table}.parquet}}", TABLES[table])
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}.parquet")
+        return read_table(self.spark, f"{self.path}/{name}.parquet", TABLES[name])
 
 
 @contextmanager

@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripatlas.functions.clock import two_digits
-from tripatlas.functions.columns import compute_once, none_null
-from tripatlas.functions.parsing import parse_finite, split_fields
+from tripatlas.functions.columns import compute_once, fill_template, none_null
+from tripatlas.functions.parsing import parse_finite
 from tripatlas.schema import KEY, LINE_ID, MEANS, ROUTE, WEEKDAYS
+from tripatlas.sources.text_lines import read_lines, scan_text
 from tripatlas.storage.files import publishing
-from tripatlas.sources.text_lines import scan_text
 
-# Four groups capture the key. Each mean has two, of which one matches: wrapped as NumPy prints it, or bare.
-_KEY = rf"\('({'|'.join(WEEKDAYS)})', '([01]\d|2[0-3])', '(-?\d+)', '(-?\d+)'\)"
-_MEAN = r"(?:np\.float64\(([^,()]+)\)|([^,()]+))"
-_CAPTURED_FIELDS = "$1,$2,$3,$4,$5$6,$7$8"
+_KEY = rf"\('(?:{'|'.join(WEEKDAYS)})', '(?:[01]\d|2[0-3])', '-?\d++', '-?\d++'\)"
+# A mean is wrapped as NumPy prints it, or bare.
+_MEAN = r"(?:np\.float64\([^,()]++\)|[^,()]++)"
 
 _MATCHES_SCHEMA = (
     "weekday string, hour string, pu_id bigint, do_id bigint, duration double, amount double, marker int"
@@ -32,9 +31,9 @@ class TextForm:
 
 
 # (('monday', '02', '246', '239'), (11.0, 15.0))
-TUPLE = TextForm("tuple", "(('%s', '%s', '%s', '%s'), (%s, %s))", rf"\A\({_KEY}, \({_MEAN}, {_MEAN}\)\)\s*\z")
+TUPLE = TextForm("tuple", "(('{}', '{}', '{}', '{}'), ({}, {}))", rf"\A\({_KEY}, \({_MEAN}, {_MEAN}\)\)\s*\z")
 # ('monday', '02', '246', '239') (11.0, 15.0)
-PAIR = TextForm("pair", "('%s', '%s', '%s', '%s') (%s, %s)", rf"\A{_KEY} \({_MEAN}, {_MEAN}\)\s*\z")
+PAIR = TextForm("pair", "('{}', '{}', '{}', '{}') ({}, {})", rf"\A{_KEY} \({_MEAN}, {_MEAN}\)\s*\z")
 
 FORMS = {form.name: form for form in (TUPLE, PAIR)}
 
@@ -49,18 +48,19 @@ def parse_records(lines: DataFrame, form: TextForm) -> DataFrame:
 
     Zones are read as integers, so ``041`` is 41. A mean that is no finite number is null.
     """
-    fields = split_fields(F.regexp_replace("line_text", form.pattern, _CAPTURED_FIELDS))
-    weekday, hour, pickup, dropoff, duration, amount = (F.get("fields", position) for position in range(6))
-    records = compute_once(filter_index_lines(lines, form), fields=fields).select(
+    # Cut at its quotes, a record has the key in pieces 1, 3, 5 and 7, and both means in the rest.
+    pieces = F.col("pieces")
+    duration, amount = (F.substring_index(F.get(pieces, 8), ",", from_end) for from_end in (-2, -1))
+    records = compute_once(filter_index_lines(lines, form), pieces=F.split("line_text", "'", 9)).select(
         *(name for name in LINE_ID if name in lines.columns),
-        weekday.alias("weekday"),
-        hour.try_cast("int").alias("hour"),
-        pickup.try_cast("bigint").alias("pickup_id"),
-        dropoff.try_cast("bigint").alias("dropoff_id"),
-        parse_finite(duration).alias("average_duration"),
-        parse_finite(amount).alias("average_amount"),
+        F.get(pieces, 1).alias("weekday"),
+        F.get(pieces, 3).try_cast("int").alias("hour"),
+        F.get(pieces, 5).try_cast("bigint").alias("pickup_id"),
+        F.get(pieces, 7).try_cast("bigint").alias("dropoff_id"),
+        _innermost(F.substring_index(duration, ",", 1)).alias("average_duration"),
+        _innermost(amount).alias("average_amount"),
     )
-    return records.where(none_null(*ROUTE))
+    return records.where(none_null(*ROUTE)).withColumns({name: parse_finite(name) for name in MEANS})
 
 
 def first_per_key(records: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def first_per_key(records: DataFrame) -> DataFrame:
 def format_record(form: TextForm) -> Column:
     """An index row as a line. Means keep their exact value, and a null one is written ``None``."""
     means = (F.coalesce(F.col(name).cast("string"), F.lit("None")) for name in MEANS)
-    return F.format_string(form.template, "weekday", two_digits("hour"), *ROUTE, *means)
+    return fill_template(form.template, "weekday", two_digits("hour"), *ROUTE, *means)
 
 
 def read_index_text(spark: SparkSession, path: str, form: TextForm = TUPLE) -> DataFrame:
@@ -80,6 +80,11 @@ def read_index_text(spark: SparkSession, path: str, form: TextForm = TUPLE) -> D
     return parse_records(scan_text(spark, path), form)
 
 
+def read_saved_index(spark: SparkSession, path: str, form: TextForm = TUPLE) -> DataFrame:
+    """A text index with each key once, as joins need it."""
+    return first_per_key(parse_records(read_lines(spark, path), form))
+
+
 def write_index_text(index: DataFrame, path: str, form: TextForm = TUPLE, *, replace: bool = False) -> None:
     """Save an index as a folder of text files."""
     with publishing(index.sparkSession, path, replace=replace) as folder:
@@ -101,3 +106,8 @@ def write_matches(matches: DataFrame, path: str, *, replace: bool = False) -> No
 def read_matches(spark: SparkSession, path: str) -> DataFrame:
     """The hits saved by ``write_matches``, with the hour as written."""
     return spark.read.schema(_MATCHES_SCHEMA).csv(path)
+
+
+def _innermost(text: Column) -> Column:
+    """What stands between the last opening bracket and the next closing one, as far as there are any."""
+    return F.substring_index(F.substring_index(text, "(", -1), ")", 1)

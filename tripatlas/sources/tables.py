@@ -6,6 +6,11 @@ from tripatlas.schema import INDEX_SCHEMA, KEY, MEANS, ROUTE
 from tripatlas.storage.files import publishing
 
 
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file, folder or glob."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_stream(spark: SparkSession, path: str, schema: str, max_batch_bytes: int = 256 << 30) -> DataFrame:
     """The Parquet files that arrive in a folder or match a glob.
 
@@ -36,4 +41,4 @@ def write_index_table(index: DataFrame, path: str, *, replace: bool = False) ->
 
 
 def read_index_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INDEX_SCHEMA).parquet(path).select(*KEY, *MEANS)
+    return read_table(spark, path, INDEX_SCHEMA).select(*KEY, *MEANS)

@@ -1,72 +1,95 @@
-"""Text files as a table of ``file_name``, ``line_no`` and ``line_text``, and back.
+"""Text files as a table of lines, and back.
 
 Files of any size are split among tasks in both directions. ``write_lines`` stores a file as pieces,
 ``file=<name>/from_line=<n>/part-*``, and the readers here present those pieces as one file again.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import whole_quotient
+from tripatlas.functions.columns import opens_partition, whole_quotient
 from tripatlas.scaling.joins import LookupTable
-from tripatlas.session import LINES_PER_PIECE, shuffle_partitions
+from tripatlas.schema import LINE_ID
+from tripatlas.session import LINES_PER_PIECE, SMALL_FILE_BYTES, session_with, shuffle_partitions
 
-_PIECE_PATH = r"^(.*/file=([^/]*))/from_line=(\d+)/[^/]*$"
+_PIECE_PATH = r"/file=([^/]*)/from_line=(\d+)/[^/]*$"
 _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+}
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of every line of a file, folder or glob, in one pass. Lines end in LF or CRLF."""
+    """The ``file_path`` and ``line_text`` of every line of a file, folder or glob. Lines end in LF or CRLF."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return text.select(F.rtrim("value", F.lit("\r")).alias("line_text"))
+    return text.selectExpr("_metadata.file_path", r"trim(TRAILING '\r' FROM value) AS line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its ``file_name``, its ``line_no`` from 1 and whether it ``is_header``.
+    """``scan_text`` with each line's ``file_name`` and its ``line_no`` from 1.
 
-    A header is a line equal to line 1 of its own file. A task cannot know how many lines precede its
-    split of a file, so a first pass counts the lines of each split. Joining those counts back numbers the
-    lines without shuffling or sorting them.
+    A task cannot know how many lines precede its split of a file, so a first pass counts the lines of each
+    split. Joining those counts back numbers the lines without shuffling or sorting them.
     """
     # Both passes must cut the files alike. Left unset, the split size follows the number of live executors.
     if spark.conf.get(_MIN_PARTITIONS, None) is None:
         spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
-    lines = scan_text(spark, path).select(
-        "line_text",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split_id"),
-        F.monotonically_increasing_id().alias("row_id"),
+    lines = scan_text(spark, path).withColumns(
+        {
+            "split_start": F.col("_metadata.file_block_start"),
+            "split_id": F.xxhash64("file_path", "_metadata.file_block_start"),
+            "row_id": F.monotonically_increasing_id(),
+        }
     )
     splits = LookupTable.of(_describe_splits(lines), ["split_id"])
     within_split = F.col("row_id") - F.col("first_row_id")
     line_no = F.when(within_split.between(0, F.col("line_count") - 1), F.col("first_line_no") + within_split)
-    is_header = (F.octet_length("line_text") == F.col("header_bytes")) & (
-        F.xxhash64("line_text") == F.col("header_hash")
+    return (
+        splits.join_to(lines, "left")
+        .withColumn("line_no", line_no.otherwise(F.raise_error("the input files changed while they were read")))
+        .select("file_path", *LINE_ID, "line_text")
     )
-    return splits.join_to(lines, "left", spread_by=["row_id"]).select(
-        "file_name",
-        line_no.otherwise(F.raise_error("the input files changed while they were read")).alias("line_no"),
-        "line_text",
-        is_header.alias("is_header"),
+
+
+def mark_file_headers(lines: DataFrame, path: str) -> DataFrame:
+    """Add ``is_header`` to lines read from ``path``: whether a line equals the first line of its file.
+
+    Each file is opened by a task of its own. In a large file that task stops after one line, so finding the
+    headers costs no pass over the data. Stopping takes a Python worker, which a small file is not worth.
+    """
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(0, 1) for batch in islice(batches, 1))
+
+    file_id = F.xxhash64(F.substring_index("file_path", "/from_line=", 1)).alias("file_id")
+    header = [file_id, F.col("line_text").alias("header")]
+    is_large = F.col("_metadata.file_size") > SMALL_FILE_BYTES.get(lines.sparkSession)
+    starts_file = F.col("file_path").contains("/from_line=1/") | ~F.col("file_path").contains("/from_line=")
+    beginnings = scan_text(session_with(lines.sparkSession, _ONE_FILE_PER_TASK), path).where(
+        starts_file & (F.col("_metadata.file_block_start") == 0)
     )
+    of_large = beginnings.where(is_large).select(header).mapInArrow(first_line, "file_id bigint, header string")
+    headers = of_large.union(beginnings.where(~is_large).where(opens_partition()).select(header))
+    return _compare_to_headers(lines.select("*", file_id), headers, "file_id").drop("file_id")
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
-    """Add ``is_header`` to a table of lines that lacks it: whether a line equals line 1 of its file."""
+    """Add ``is_header`` to numbered lines, unless they have it: whether a line equals line 1 of its file."""
     if "is_header" in lines.columns:
         return lines
-    first_lines = lines.where(F.col("line_no") == 1).select("file_name", F.col("line_text").alias("header"))
-    return (
-        LookupTable.of(first_lines, ["file_name"])
-        .join_to(lines, "left", spread_by=["line_no"])
-        .withColumn("is_header", F.col("line_text").eqNullSafe(F.col("header")))
-        .drop("header")
-    )
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line_text").alias("header"))
+    return _compare_to_headers(lines, headers, "file_name")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Unpack a table of lines into text files in a new folder. A missing line number becomes an empty line."""
+    """Unpack numbered lines into text files in a new folder. A missing number becomes an empty line."""
     spark = lines.sparkSession
     piece_length = LINES_PER_PIECE.get(spark)
     piece = ("file", "from_line")
@@ -88,39 +111,27 @@ def write_lines(lines: DataFrame, path: str) -> None:
     )
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """One row for each file split: where its lines start, and a fingerprint of its file's first line.
+def _compare_to_headers(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
+    joined = LookupTable.of(headers, [file]).join_to(lines, "left")
+    return joined.select(*lines.columns, F.col("line_text").eqNullSafe(F.col("header")).alias("is_header"))
 
-    The fingerprint is a length and a 64-bit hash. Aggregating the text itself would make Spark sort the lines.
-    """
-    splits = lines.groupBy("split_id", "path", "split_start").agg(
-        F.count("*").alias("line_count"),
-        F.min("row_id").alias("first_row_id"),
-        F.min_by(F.octet_length("line_text"), "row_id").alias("first_bytes"),
-        F.min_by(F.xxhash64("line_text"), "row_id").alias("first_hash"),
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """One row for each split of a file, with the file's name and where the split's lines start."""
+    splits = lines.groupBy("split_id", "file_path", "split_start").agg(
+        F.count("*").alias("line_count"), F.min("row_id").alias("first_row_id")
     )
-    is_piece = F.col("path").rlike(_PIECE_PATH)
-    folder, piece_name, from_line = (F.regexp_extract("path", _PIECE_PATH, part) for part in (1, 2, 3))
-    whole_file = F.when(is_piece, folder).otherwise(F.col("path"))
-    from_line = F.when(is_piece, from_line.cast("bigint")).otherwise(1)
     # A piece's name is escaped three times: by write_lines, as a partition folder and as a URI.
-    file_name = F.when(is_piece, F.url_decode(_unescape(_unescape(piece_name)))).otherwise(
-        _unescape(F.substring_index("path", "/", -1))
-    )
-    splits = splits.withColumns({"whole_file": whole_file, "from_line": from_line})
-    in_file = Window.partitionBy("whole_file").orderBy("from_line", "split_start")
-    in_piece = Window.partitionBy("whole_file", "from_line").orderBy("split_start")
-    earlier_lines = F.sum("line_count").over(in_piece) - F.col("line_count")
-    return splits.repartition("whole_file").select(
+    piece_name = F.url_decode(_unescape(_unescape(F.regexp_extract("file_path", _PIECE_PATH, 1))))
+    own_name = _unescape(F.substring_index("file_path", "/", -1))
+    from_line = F.coalesce(F.regexp_extract("file_path", _PIECE_PATH, 2).try_cast("bigint"), F.lit(1))
+    lines_so_far = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split_start"))
+    return splits.select(
         "split_id",
-        file_name.alias("file_name"),
+        F.when(F.col("file_path").rlike(_PIECE_PATH), piece_name).otherwise(own_name).alias("file_name"),
         "line_count",
         "first_row_id",
-        (F.col("from_line") + earlier_lines).alias("first_line_no"),
-        F.first(F.when(F.col("from_line") == 1, F.col("first_bytes")).otherwise(-1))
-        .over(in_file)
-        .alias("header_bytes"),
-        F.first("first_hash").over(in_file).alias("header_hash"),
+        (from_line + lines_so_far - F.col("line_count")).alias("first_line_no"),
     )
 
 

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import compute_once, first_failure
+from tripatlas.functions.columns import compute_once, first_failure, opens_partition
 from tripatlas.functions.parsing import parse_amount, parse_integer, parse_timestamp, split_fields
 from tripatlas.schema import LINE_ID, TRIP_VALUES
+from tripatlas.sources.text_lines import mark_file_headers, mark_headers, read_lines, scan_text
 from tripatlas.storage.files import publishing
-from tripatlas.sources.text_lines import mark_headers, read_lines, scan_text
 
 # The fields of a trip line, in order. Only the five in _PARSERS are ever read.
 FIELDS = (
@@ -68,16 +68,18 @@ EXTRA_FIELDS = LineRules(extra_fields=True)
 OPTIONAL_AMOUNT = LineRules(extra_fields=True, missing_amount=True)
 
 
-def read_trip_lines(spark: SparkSession, path: str, header: bool | str = True) -> DataFrame:
+def read_trip_lines(
+    spark: SparkSession, path: str, header: bool | str = True, *, numbered: bool = False
+) -> DataFrame:
     """The lines of a trip file, folder or glob, with ``is_header`` marked.
 
-    By default each file's own first line is its header. Passing the header's text, or ``False`` for files
-    without one, saves the pass that finds it; the lines then carry no ``file_name`` and ``line_no``.
+    By default each file's own first line is its header. ``header`` may instead be the header's text, or
+    ``False`` for files without one. ``numbered`` adds ``file_name`` and ``line_no``, for a second pass.
     """
+    lines = read_lines(spark, path) if numbered else scan_text(spark, path)
     if header is True:
-        return read_lines(spark, path)
-    is_header = F.col("line_text") == header if header else F.lit(False)
-    return scan_text(spark, path).withColumn("is_header", is_header)
+        return mark_file_headers(lines, path)
+    return lines.withColumn("is_header", F.col("line_text") == header if header else F.lit(False))
 
 
 def read_trips(
@@ -134,7 +136,8 @@ def project_trips(lines: DataFrame, rules: LineRules = EXACT_FIELDS, *, strict:
         return parsed.where(fault.isNull()).select(*origin, *TRIP_VALUES)
     # The check must produce the values. As a filter or column of its own, Spark could run a later filter
     # first or prune it, and a bad line would pass unnoticed.
-    failure = F.raise_error(F.concat_ws(": ", F.lit("bad trip line"), fault, *origin, "line_text"))
+    place = origin or [name for name in lines.columns if name == "file_path"]
+    failure = F.raise_error(F.concat_ws(": ", F.lit("bad trip line"), fault, *place, "line_text"))
     checked = F.when(fault.isNull(), F.array(F.struct(*TRIP_VALUES))).otherwise(failure)
     return parsed.select(*origin, F.inline(checked))
 
@@ -147,8 +150,7 @@ def bad_lines(lines: DataFrame, rules: LineRules = EXACT_FIELDS) -> DataFrame:
 
 def write_trip_files(lines: DataFrame, path: str, *, replace: bool = False) -> None:
     """Save ``line_text`` unchanged as trip CSV files, each starting with the header."""
-    # The low 33 bits of this id count the rows of a partition, and each partition becomes one file.
-    opens_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
-    text = F.concat_ws("\n", F.when(opens_file, HEADER), "line_text")
+    # Each partition becomes one file.
+    text = F.concat_ws("\n", F.when(opens_partition(), HEADER), "line_text")
     with publishing(lines.sparkSession, path, replace=replace) as folder:
         lines.select(text).write.option("maxRecordsPerFile", 0).text(folder)

@@ -1,6 +1,6 @@
 """A table that a stream writes exactly once, with a Parquet folder per micro-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +10,12 @@ _COMMIT = "_COMMITTED"
 
 
 class BatchTable:
-    """Holds ``batch-<id>`` folders. A batch that is replayed after a stop replaces its own folder.
+    """Holds ``batches-<first>-<last>`` folders. A batch that is replayed after a stop replaces its own.
 
     Without ``combine`` the table is the rows of all batches. With it, a batch holds changes, and ``combine``
-    folds any number of them into one row per key, of the same schema. Writing then costs only as much as
-    the batch. Every ``compact_every`` batches the folded rows are saved as ``upto-<id>``, after which readers
-    no longer open the earlier folders.
+    folds any number of them into one row per key, of the same schema. Every ``fan_in`` batches are folded
+    into one folder, every ``fan_in`` of those into another, and so on. Readers open only the widest folders,
+    and no write has to go over the whole history at a fixed interval.
     """
 
     def __init__(
@@ -24,35 +24,46 @@ class BatchTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = 100,
+        fan_in: int = 32,
     ):
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, not {fan_in}")
         self.spark = spark
         self.path = path
         self.schema = schema
         self.combine = combine
-        self.compact_every = compact_every
+        self.fan_in = fan_in
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, f"batch-{batch_id:012d}")
-        if self.combine and (batch_id + 1) % self.compact_every == 0:
-            self._commit(self.read(), f"upto-{batch_id:012d}")
+        self._commit(rows, batch_id, batch_id)
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if self.combine and span > 1:
+            first = batch_id + 1 - span
+            self._commit(self._read_from(first), first, batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the batches that are committed now."""
-        compacted = self._committed("upto")
-        covered = max(compacted, default=-1)
-        folders = [compacted[covered]] if compacted else []
-        folders += [folder for batch_id, folder in self._committed("batch").items() if batch_id > covered]
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read_from(0)
+
+    def _read_from(self, first_batch: int) -> DataFrame:
+        folders = []
+        for first, last, folder in sorted(self._committed(), key=lambda span: (span[0], -span[1])):
+            if first >= first_batch:
+                folders.append(folder)
+                first_batch = last + 1
+        rows = files.read_folders(self.spark, self.schema, folders)
         return self.combine(rows) if self.combine and len(folders) > 1 else rows
 
-    def _commit(self, rows: DataFrame, name: str) -> None:
-        path = f"{self.path}/{name}"
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        path = f"{self.path}/batches-{first:09d}-{last:09d}"
         with files.publishing(self.spark, path, replace=True) as folder:
             rows.write.parquet(folder)
         files.write_note(self.spark, f"{path}/{_COMMIT}")
 
-    def _committed(self, kind: str) -> dict[int, str]:
-        marks = files.find(self.spark, f"{self.path}/{kind}-*/{_COMMIT}")
-        folders = (mark.removesuffix(f"/{_COMMIT}") for mark in marks)
-        return {int(folder.rsplit("-", 1)[1]): folder for folder in folders}
+    def _committed(self) -> Iterator[tuple[int, int, str]]:
+        for mark in files.find(self.spark, f"{self.path}/batches-*/{_COMMIT}"):
+            folder = mark.removesuffix(f"/{_COMMIT}")
+            _, first, last = folder.rsplit("-", 2)
+            yield int(first), int(last), folder

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -29,9 +29,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """A table that nothing has been written to yet."""
-    return spark.read.schema(schema).parquet().limit(0)
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str], **options: str) -> DataFrame:
+    """The rows of any number of Parquet folders, even of none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -4,13 +4,17 @@ Nothing that a later step needs lives only on an executor, so executors may be l
 """
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tripatlas.storage import files
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -43,8 +47,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> Measured:
     """``materialize``, also returning the named aggregates of all rows at no extra pass."""
+    return _measure(rows, aggregates, materialize)
+
+
+class StepTables:
+    """Keeps the states of a loop as Parquet tables.
+
+    A checkpoint inherits Spark's guess of its size, and every join multiplies the guesses. In a loop they soon
+    have millions of digits, and planning grinds to a halt. A table is known by its true size.
+    """
+
+    def __init__(self, folder: str):
+        self._paths = (f"{folder}/step-{number}" for number in count())
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        path = next(self._paths)
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def save_and_measure(self, rows: DataFrame, **aggregates: Column) -> Measured:
+        return _measure(rows, aggregates, self.save)
+
+
+@contextmanager
+def step_tables(spark: SparkSession) -> Iterator[StepTables]:
+    """Tables that last for one ``with`` block; ``materialize`` the loop's result before it ends."""
+    with scratch_folder(spark, "steps") as folder:
+        yield StepTables(folder)
+
+
+def _measure(rows: DataFrame, aggregates: dict[str, Column], keep: Callable[[DataFrame], DataFrame]) -> Measured:
     observation = Observation()
     observed = rows.observe(observation, *(column.alias(name) for name, column in aggregates.items()))
-    return materialize(observed), observation.get
+    return keep(observed), observation.get

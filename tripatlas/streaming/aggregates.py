@@ -14,14 +14,13 @@ from tripatlas.operators.index import complete_trips, counted_means, measured_tr
 from tripatlas.operators.requests import valid_rows
 from tripatlas.schema import KEY, KEY_SCHEMA, ROUTE
 from tripatlas.storage.batches import BatchTable
+from tripatlas.streaming.dedup import first_arrivals
 from tripatlas.streaming.job import StreamJob
 
 
 class LiveIndex(StreamJob):
     """Keeps the index of all trips so far. Each batch upserts only the keys that it changed."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = f"{KEY_SCHEMA}, {TOTALS_SCHEMA}, batch_id bigint"
@@ -79,7 +78,7 @@ class DemandByHour(StreamJob):
         self.table = BatchTable(spark, f"{self.path}/hours", schema, self._add_up)
 
     def transform(self, requests: DataFrame, trips: DataFrame) -> DataFrame:
-        new_requests = valid_rows(requests).dropDuplicates(["request_id"])
+        new_requests = first_arrivals(valid_rows(requests).select("request_id", "requested_at", "pickup_id"))
         asked = new_requests.select(hour_start("requested_at"), "pickup_id", F.lit(1), F.lit(0))
         ridden = complete_trips(trips).select(hour_start("pickup_datetime"), "pickup_id", F.lit(0), F.lit(1))
         return asked.union(ridden).toDF(*self._KEY, *self._COUNTS)

@@ -7,6 +7,7 @@ from tripatlas.operators.index import complete_trips
 from tripatlas.schema import LINE_ID, LINE_ID_SCHEMA, LINES_SCHEMA, TRIP_VALUES, TRIP_VALUES_SCHEMA
 from tripatlas.sources.trip_csv import EXACT_FIELDS, parse_lines
 from tripatlas.storage.batches import BatchTable
+from tripatlas.streaming.dedup import first_arrivals
 from tripatlas.streaming.job import StreamJob, cached
 
 
@@ -49,7 +50,7 @@ class DistinctTrips(StreamJob):
         self.table = BatchTable(spark, f"{self.path}/trips", TRIP_VALUES_SCHEMA)
 
     def transform(self, trips: DataFrame) -> DataFrame:
-        return complete_trips(trips).select(*TRIP_VALUES).dropDuplicates()
+        return first_arrivals(complete_trips(trips).select(*TRIP_VALUES))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(batch, batch_id)

@@ -13,6 +13,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -22,14 +23,12 @@ class StreamJob(ABC):
     Starting a job on the folder of a stopped one resumes it, with no row lost or doubled.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The part of the job that runs as a stream and may keep state; by default none."""
+        """The part of the job that runs as a stream, in update mode, and may keep state; by default none."""
         (stream,) = streams
         return stream
 
@@ -46,7 +45,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/_checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.write_batch)

@@ -6,6 +6,7 @@ from tripatlas.operators.lookup import answer_requests, answering_table
 from tripatlas.operators.monitoring import expected_durations, slow_trips
 from tripatlas.schema import KEY_SCHEMA, MEASURES
 from tripatlas.storage.batches import BatchTable
+from tripatlas.streaming.dedup import first_arrivals
 from tripatlas.streaming.job import StreamJob, cached
 
 
@@ -20,7 +21,7 @@ class RequestAnswers(StreamJob):
         self._answers = answering_table(index)
 
     def transform(self, requests: DataFrame) -> DataFrame:
-        return requests.dropDuplicates(["request_id"])
+        return first_arrivals(requests)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
