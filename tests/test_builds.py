@@ -16,6 +16,7 @@ from tests.samples import (
     lines_frame,
     write_files,
 )
+from tripatlas.operators.distributions import collect_values, mean_of_lists
 from tripatlas.plans import builds, loads
 from tripatlas.queries.builds import build_index
 from tripatlas.queries.conversions import format_records
@@ -140,6 +141,11 @@ def test_formatted_records_are_python_literals_of_the_index(spark, odd_dir):
         assert ast.literal_eval(row.pair_line.replace(") (", "), (")) == (key, index[row[:4]])
 
 
+def test_the_means_of_the_collected_lists_are_the_index(spark, odd_dir):
+    lists = collect_values(DataFolder(spark, odd_dir).trips())
+    assert_rows(mean_of_lists(lists), build_index(spark, odd_dir).collect())
+
+
 def test_means_are_identical_in_any_partitioning(spark, tiny_dir):
     trips = DataFolder(spark, tiny_dir).trips()
     whole, scattered = (sorted(tripatlas.build_index(rows).collect()) for rows in (trips, trips.repartition(7)))

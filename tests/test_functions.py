@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tripatlas.functions import clock, parsing
 from tripatlas.functions.sql import register_sql_functions
-from tripatlas.functions.totals import mean_of_list
+from tripatlas.functions.totals import sum_of_list
 
 
 def apply(spark, function, values, data_type="string"):
@@ -82,6 +82,6 @@ def test_numbers_may_be_padded_and_signed(spark):
     assert amounts == [Decimal("9.8"), Decimal("-0.5"), 5, 100]
 
 
-def test_mean_of_list_keeps_all_six_decimals(spark):
+def test_sum_of_list_keeps_all_six_decimals(spark):
     lists = [[Decimal("0.000001"), Decimal("0.000002")], []]
-    assert apply(spark, mean_of_list, lists, "array<decimal(18,6)>") == [1.5e-6, None]
+    assert apply(spark, sum_of_list, lists, "array<decimal(18,6)>") == [Decimal("0.000003"), 0]

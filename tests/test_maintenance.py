@@ -84,6 +84,8 @@ def test_a_file_is_retracted_once_and_only_if_it_was_indexed(spark, tmp_path, st
     with pytest.raises(FileNotFoundError):
         index.retract(withdrawn)
     index.build(kept.union(withdrawn))
+    with pytest.raises(ValueError, match="withdrawn is not the file that was indexed"):
+        index.retract(withdrawn.where("line_no < 3"))
 
     stop_at_commit(1)
     with pytest.raises(Stopped):

@@ -46,9 +46,8 @@ def means(names: Sequence[str] = MEANS) -> list[Column]:
     return [mean("duration_sum").alias(duration), mean("amount_sum").alias(amount)]
 
 
-def mean_of_list(values: ColumnOrName) -> Column:
-    """The mean of an array of minutes or amounts, from its exact sum."""
+def sum_of_list(values: ColumnOrName) -> Column:
+    """The exact sum of an array of minutes or amounts."""
     # One digit short of the widest decimal, so that an addition never has to give up scale.
     sum_type = "decimal(37,6)"
-    total = F.aggregate(values, F.lit(0).cast(sum_type), lambda so_far, value: (so_far + value).cast(sum_type))
-    return mean(total, F.size(values))
+    return F.aggregate(values, F.lit(0).cast(sum_type), lambda so_far, value: (so_far + value).cast(sum_type))

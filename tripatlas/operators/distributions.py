@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripatlas.functions.totals import mean_of_list, means, trip_totals
+from tripatlas.functions.totals import mean, means, sum_of_list, trip_totals
 from tripatlas.operators.index import measured_trips
 from tripatlas.scaling.joins import LookupTable, mark_hot_keys
-from tripatlas.scaling.ordered import exact_percentiles, percentile_rank
+from tripatlas.scaling.ordered import exact_percentiles, id_block, percentile_rank
 from tripatlas.schema import AMOUNT_TYPE, KEY, MEASURES, ROUTE
 
 _MEASURE_TYPES = {"duration": "bigint", "amount": AMOUNT_TYPE}
@@ -50,9 +50,18 @@ def collect_values(trips: DataFrame) -> DataFrame:
     return _sorted_lists(ordinary, KEY).select(columns).union(from_runs.select(columns))
 
 
+def value_pages(trips: DataFrame) -> DataFrame:
+    """Sorted ``durations`` and ``amounts`` for each key and ``page`` of trip ids, so that no list is long."""
+    paged = measured_trips(trips).withColumn("page", id_block("trip_id"))
+    return _sorted_lists(paged, [*KEY, "page"]).select(*KEY, "page", "durations", "amounts")
+
+
 def mean_of_lists(lists: DataFrame) -> DataFrame:
-    """The index of a table that holds ``durations`` and ``amounts`` as lists."""
-    return lists.select(*KEY, *(mean_of_list(f"{name}s").alias(f"average_{name}") for name in MEASURES))
+    """The index of a table that holds each key's ``durations`` and ``amounts`` as lists, in one row or many."""
+    list_means = {
+        f"average_{name}": mean(F.sum(sum_of_list(f"{name}s")), F.sum(F.size(f"{name}s"))) for name in MEASURES
+    }
+    return lists.groupBy(*KEY).agg(*(column.alias(name) for name, column in list_means.items()))
 
 
 def index_spread(trips: DataFrame) -> DataFrame:

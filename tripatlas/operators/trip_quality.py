@@ -8,13 +8,10 @@ from tripatlas.functions.columns import any_of, none_null
 from tripatlas.operators.index import complete_trips
 from tripatlas.operators.zones import attach_to_ends, zone_table
 from tripatlas.scaling.joins import LookupTable
-from tripatlas.scaling.ordered import exact_percentiles, running_totals
+from tripatlas.scaling.ordered import exact_percentiles, id_block, running_totals
 from tripatlas.schema import TRIP_VALUES
 from tripatlas.storage.workspace import materialize
 
-# Copies of one trip are numbered in blocks of 2^16 consecutive trip ids.
-_ID_BLOCK_BITS = 16
-
 
 def trip_quality_by_day(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """For each day of loading, how many trips show each kind of fault. A trip may show several."""
@@ -62,7 +59,7 @@ def refunded_trips(trips: DataFrame) -> DataFrame:
     involved = refunded.join_to(unsigned, "left_semi").select(
         *TRIP_VALUES, "is_refund", "trip_id", F.lit(1).alias("turn")
     )
-    block = F.shiftright("trip_id", _ID_BLOCK_BITS)
+    block = id_block("trip_id")
     numbered = running_totals(materialize(involved), [*TRIP_VALUES, "is_refund"], "trip_id", block, ["turn"])
     refunds = numbered.where("is_refund").withColumnRenamed("trip_id", "refund_id")
     charges = numbered.where(~F.col("is_refund")).withColumnRenamed("trip_id", "charge_id")

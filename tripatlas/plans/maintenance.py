@@ -81,16 +81,16 @@ class IncrementalIndex:
 
 
 class RetractableIndex:
-    """An index of raw trip files that knows which files it holds and can take one back out."""
+    """An index of raw trip files that knows, by name and checksum, which it holds and can take one back out."""
 
-    _FILES_SCHEMA = "file_name string"
+    _FILES_SCHEMA = "file_name string, checksum bigint"
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = VersionedFolder(spark, path)
 
     def build(self, lines: DataFrame) -> None:
         """Store the index of these files, in place of whatever was stored."""
-        tables = {"totals": totals_by(project_trips(lines)), "files": lines.select("file_name").distinct()}
+        tables = {"totals": totals_by(project_trips(lines)), "files": self._checksums(lines)}
         self._folder.commit(self._folder.current(), tables)
 
     def retract(self, lines: DataFrame) -> DataFrame:
@@ -100,21 +100,34 @@ class RetractableIndex:
         before with its ``removed_count`` and the count and means of its remaining trips.
         """
         base = self._folder.require_current()
-        before, held_files = base.table("totals", _KEY_TOTALS_SCHEMA), base.table("files", self._FILES_SCHEMA)
-        withdrawn = LookupTable.of(held_files, ["file_name"]).join_to(lines, "left_semi")
-        negated = totals_by(project_trips(withdrawn)).withColumns({name: -F.col(name) for name in TOTALS})
+        before, held = base.table("totals", _KEY_TOTALS_SCHEMA), base.table("files", self._FILES_SCHEMA)
+        withdrawn = self._held_files_among(lines, held)
+        removed = totals_by(project_trips(withdrawn.join_to(lines, "left_semi")))
+        changes = before.union(removed.withColumns({name: -F.col(name) for name in TOTALS}))
         tables = {
-            "totals": before.union(negated).groupBy(*KEY).agg(*summed_totals()).where(F.col("trip_count") > 0),
-            "files": held_files.subtract(lines.select("file_name").distinct()),
+            "totals": changes.groupBy(*KEY).agg(*summed_totals()).where(F.col("trip_count") > 0),
+            "files": held.join(withdrawn.rows, "file_name", "left_anti"),
         }
         after = self._folder.commit(base, tables).table("totals", _KEY_TOTALS_SCHEMA)
         both = before.select(*KEY, F.col("trip_count").alias("count_before")).join(after, list(KEY), "left")
-        removed = F.col("count_before") - or_zero("trip_count")
-        return both.select(*KEY, removed.alias("removed_count"), or_zero("trip_count"), *means())
+        removed_count = F.col("count_before") - or_zero("trip_count")
+        return both.select(*KEY, removed_count.alias("removed_count"), or_zero("trip_count"), *means())
 
     def read(self) -> DataFrame:
         return counted_means(self._folder.require_current().table("totals", _KEY_TOTALS_SCHEMA))
 
+    def _held_files_among(self, lines: DataFrame, held: DataFrame) -> LookupTable:
+        """Subtracting other lines than were added would silently corrupt the totals, so that is refused."""
+        offered = self._checksums(lines).withColumnRenamed("checksum", "offered_checksum")
+        common = LookupTable.of(held.join(offered, "file_name"), ["file_name"])
+        if changed := common.rows.where(F.col("checksum") != F.col("offered_checksum")).first():
+            raise ValueError(f"{changed.file_name} is not the file that was indexed under that name")
+        return common
+
+    @staticmethod
+    def _checksums(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("file_name").agg(F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum"))
+
 
 class RefreshableIndex:
     """An index that has means but no counts, so that newer trips replace a key's means instead of adding."""

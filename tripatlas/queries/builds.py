@@ -151,7 +151,7 @@ COLLECT_VALUES_SQL = f"""
 
 def mean_of_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index recovered from each key's lists of values."""
-    return distributions.mean_of_lists(collect_values(spark, data_dir))
+    return distributions.mean_of_lists(distributions.value_pages(DataFolder(spark, data_dir).trips()))
 
 
 MEAN_OF_LISTS_SQL = BUILD_INDEX_SQL

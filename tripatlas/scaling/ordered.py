@@ -19,6 +19,11 @@ from tripatlas.scaling.joins import LookupTable, mark_hot_keys
 _BLOCKS_PER_E_FOLD = 16
 
 
+def id_block(unique_id: str) -> Column:
+    """Blocks of 65,536 consecutive ids, and so of at most that many rows."""
+    return F.shiftright(unique_id, 16)
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: str, block: Column, columns: Sequence[str]
 ) -> DataFrame:
