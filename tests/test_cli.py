@@ -64,7 +64,7 @@ def test_ingest_quarantine_and_sample(spark, run, source, tmp_path):
 
 def test_index_typed_trips_and_answer_a_table(run, tables):
     run("index", tables / "trips", tables / "table")
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="already exists"):
         run("index", tables / "trips", tables / "table")
     answers = run("answer", tables / "table", tables / "requests", tables / "answers", "--form", "table")
     assert answers == ["7 monday 2 246 239 30.0 20.0"]
@@ -105,10 +105,22 @@ def test_named_queries(run, capsys, tiny_dir, tmp_path):
     main(["list"])
     assert "preview_index" in capsys.readouterr().out
     assert len(run("query", "preview_index", tiny_dir, "--output", tmp_path / "preview")) == 10
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="already exists"):
         run("query", "preview_index", tiny_dir, "--output", tmp_path / "preview")
 
 
+def test_mistakes_are_reported_in_one_line(run, source, tmp_path):
+    with pytest.raises(SystemExit, match=r"^tripatlas: error: .*bad trip line: field_count: .*cut,short.*$"):
+        run("build", source, tmp_path / "index", "--strict")
+    with pytest.raises(SystemExit, match=r"^tripatlas: error: .*does not exist.*$"):
+        run("build", tmp_path / "nothing", tmp_path / "index")
+
+
+def test_reading_an_index_in_the_wrong_form_warns(tables, capsys):
+    main(["lookup", str(tables / "index"), "--form", "pair", *REQUEST])
+    assert "no pair-form records" in capsys.readouterr().err
+
+
 def test_a_request_out_of_range_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["lookup", "nowhere", *REQUEST, "--hour", "24"])

@@ -5,7 +5,7 @@ import pytest
 from tests.comparison import assert_rows
 from tests.samples import line_rows, lines_frame, write_files
 from tripatlas.schema import LINES_SCHEMA
-from tripatlas.session import LINES_PER_PIECE, SMALL_FILE_BYTES
+from tripatlas.session import LINES_PER_PIECE
 from tripatlas.sources.text_lines import mark_file_headers, mark_headers, read_lines, write_lines
 
 FILES = {
@@ -26,7 +26,6 @@ def with_header_marks(files):
 def test_lines_are_numbered_however_files_are_split(spark, configure, tmp_path, split_bytes):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     configure("spark.sql.files.openCostInBytes", 1)
-    configure(SMALL_FILE_BYTES.name, split_bytes)
     assert_rows(read_marked(spark, write_files(tmp_path, FILES)), with_header_marks(FILES))
 
 
@@ -44,9 +43,12 @@ def test_files_of_one_name_in_two_folders_keep_their_own_headers(spark, tmp_path
     assert_rows(headers, [(1, "one"), (1, "two")])
 
 
-@pytest.mark.parametrize("small_bytes", [0, 14, 1000])
-def test_each_of_many_files_has_its_own_header(spark, configure, tmp_path, small_bytes):
-    configure(SMALL_FILE_BYTES.name, small_bytes)
+def test_a_file_of_several_splits_has_one_header(spark, tmp_path):
+    folder = write_files(tmp_path, {"long.csv": ["head", *["x" * 9_999] * 7_000, "head"]})
+    assert_rows(read_marked(spark, folder).groupBy("is_header").count(), [(True, 2), (False, 7_000)])
+
+
+def test_each_of_many_files_has_its_own_header(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionNum", 2)
     files = {f"{number}.csv": [f"head {number}", f"head {number + 1}"] for number in range(20)}
     assert_rows(read_marked(spark, write_files(tmp_path, {**files, "empty.csv": []})), with_header_marks(files))

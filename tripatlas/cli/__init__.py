@@ -3,11 +3,16 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
+
 from tripatlas.cli import building, serving, upkeep
 from tripatlas.operators.requests import REQUEST_RANGES, Request
 from tripatlas.queries.catalog import all_queries
 from tripatlas.session import open_session
 
+# Missing or occupied paths, refused updates, and bad lines in strict mode.
+_INPUT_ERRORS = (FileExistsError, FileNotFoundError, ValueError, AnalysisException, SparkRuntimeException)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -21,15 +26,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options.request = Request(*(getattr(options, name) for name in REQUEST_RANGES))
         except ValueError as error:
             parser.error(str(error))
-    result = options.run(open_session(options.master), options)
-    if result is not None:
-        result.show(options.rows, truncate=False)
+    try:
+        result = options.run(open_session(options.master), options)
+        if result is not None:
+            result.show(options.rows, truncate=False)
+    except _INPUT_ERRORS as error:
+        if options.traceback:
+            raise
+        raise SystemExit(f"{parser.prog}: error: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripatlas", description="Build and query an index of taxi trips.")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
+    parser.add_argument("--traceback", action="store_true", help="show where an error in the input was found")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for group in (building, serving, upkeep):
         group.commands.add_to(subparsers)

@@ -1,5 +1,6 @@
 """Commands that answer questions."""
 
+import sys
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tripatlas.operators.lookup import lookup, lookup_batch
 from tripatlas.plans import answers
 from tripatlas.queries.catalog import all_queries
 from tripatlas.schema import REQUESTS_SCHEMA
-from tripatlas.sources.index_text import FORMS
+from tripatlas.sources.index_text import FORMS, read_index_text
 from tripatlas.sources.tables import read_index_table, read_table, write_table
 
 commands = Commands()
@@ -21,18 +22,21 @@ def look_up(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer one request from a saved index."""
     if options.form == "table":
         return lookup(read_index_table(spark, options.index), options.request)
+    _warn_if_no_records(spark, options)
     return answers.lookup_saved(spark, options.index, options.request, FORMS[options.form])
 
 
 @commands.add("lookup-sql", args.INDEX, args.form_option("tuple", "pair"), *args.REQUEST)
 def look_up_in_sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer one request through a SQL view of a text index."""
+    _warn_if_no_records(spark, options)
     return answers.lookup_saved_sql(spark, options.index, options.request, FORMS[options.form])
 
 
 @commands.add("matches", args.INDEX, args.TARGET, args.form_option("pair", "tuple"), *args.REQUEST)
 def matches(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer one request from a text index and save the hits as CSV."""
+    _warn_if_no_records(spark, options)
     return answers.lookup_to_matches(spark, options.index, options.target, options.request, FORMS[options.form])
 
 
@@ -55,3 +59,9 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on a folder of tables."""
     result = all_queries()[options.name].run(spark, options.data_dir)
     return write_table(result, options.output, replace=options.replace) if options.output else result
+
+
+def _warn_if_no_records(spark: SparkSession, options: Namespace) -> None:
+    """An index read in the wrong form would otherwise look like a plain miss."""
+    if read_index_text(spark, options.index, FORMS[options.form]).isEmpty():
+        print(f"warning: {options.index} has no {options.form}-form records; check --form", file=sys.stderr)

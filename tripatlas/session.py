@@ -23,8 +23,6 @@ BROADCAST_BYTES = Setting("spark.tripatlas.broadcastBytes", 128 << 20)
 HOT_KEY_ROWS = Setting("spark.tripatlas.hotKeyRows", 50_000)
 # How many lines of one text file are written by the same task.
 LINES_PER_PIECE = Setting("spark.tripatlas.linesPerPiece", 100_000)
-# A text file up to this size is read to its end when only its first line is wanted.
-SMALL_FILE_BYTES = Setting("spark.tripatlas.smallFileBytes", 16 << 20)
 # The most zones that one hour's graph may have to be solved as a matrix inside a task.
 MATRIX_ZONES = Setting("spark.tripatlas.matrixZones", 1024)
 

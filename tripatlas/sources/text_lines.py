@@ -4,32 +4,30 @@ Files of any size are split among tasks in both directions. ``write_lines`` stor
 ``file=<name>/from_line=<n>/part-*``, and the readers here present those pieces as one file again.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripatlas.functions.columns import opens_partition, whole_quotient
 from tripatlas.scaling.joins import LookupTable
 from tripatlas.schema import LINE_ID
-from tripatlas.session import LINES_PER_PIECE, SMALL_FILE_BYTES, session_with, shuffle_partitions
+from tripatlas.session import LINES_PER_PIECE, session_with, shuffle_partitions
 
 _PIECE_PATH = r"/file=([^/]*)/from_line=(\d+)/[^/]*$"
 _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
-_ONE_FILE_PER_TASK = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
+# With opening a file priced as a whole split, no two splits share a partition.
+_ONE_SPLIT_PER_PARTITION = {
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "64m",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
 }
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path`` and ``line_text`` of every line of a file, folder or glob. Lines end in LF or CRLF."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path", r"trim(TRAILING '\r' FROM value) AS line_text")
+    # Trimming decodes the whole line, so it is done only where there is something to trim.
+    line_text = r"if(endswith(value, '\r'), trim(TRAILING '\r' FROM value), value) AS line_text"
+    return text.selectExpr("_metadata.file_path", line_text)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,22 +59,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def mark_file_headers(lines: DataFrame, path: str) -> DataFrame:
     """Add ``is_header`` to lines read from ``path``: whether a line equals the first line of its file.
 
-    Each file is opened by a task of its own. In a large file that task stops after one line, so finding the
-    headers costs no pass over the data. Stopping takes a Python worker, which a small file is not worth.
+    The first lines are found by a parallel pass that parses and shuffles nothing.
     """
-
-    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.slice(0, 1) for batch in islice(batches, 1))
-
     file_id = F.xxhash64(F.substring_index("file_path", "/from_line=", 1)).alias("file_id")
-    header = [file_id, F.col("line_text").alias("header")]
-    is_large = F.col("_metadata.file_size") > SMALL_FILE_BYTES.get(lines.sparkSession)
     starts_file = F.col("file_path").contains("/from_line=1/") | ~F.col("file_path").contains("/from_line=")
-    beginnings = scan_text(session_with(lines.sparkSession, _ONE_FILE_PER_TASK), path).where(
-        starts_file & (F.col("_metadata.file_block_start") == 0)
+    headers = (
+        scan_text(session_with(lines.sparkSession, _ONE_SPLIT_PER_PARTITION), path)
+        .where(starts_file & (F.col("_metadata.file_block_start") == 0))
+        .where(opens_partition())
+        .select(file_id, F.col("line_text").alias("header"))
     )
-    of_large = beginnings.where(is_large).select(header).mapInArrow(first_line, "file_id bigint, header string")
-    headers = of_large.union(beginnings.where(~is_large).where(opens_partition()).select(header))
     return _compare_to_headers(lines.select("*", file_id), headers, "file_id").drop("file_id")
 
 

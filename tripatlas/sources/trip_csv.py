@@ -73,8 +73,9 @@ def read_trip_lines(
 ) -> DataFrame:
     """The lines of a trip file, folder or glob, with ``is_header`` marked.
 
-    By default each file's own first line is its header. ``header`` may instead be the header's text, or
-    ``False`` for files without one. ``numbered`` adds ``file_name`` and ``line_no``, for a second pass.
+    By default each file's own first line is its header. Passing the header's text instead, or ``False`` for
+    files without one, saves the pass that finds it. ``numbered`` adds ``file_name`` and ``line_no``, which
+    takes one more pass.
     """
     lines = read_lines(spark, path) if numbered else scan_text(spark, path)
     if header is True:
