@@ -125,7 +125,7 @@ CLEAN_INDEX = [
     ("wednesday", 9, 300, 24, 1500.0, 0.0),
 ]
 
-# Each damaged line with the first check that it fails.
+# Made-up damaged lines, each with the first check that it fails.
 DAMAGED_LINES = {
     "   ": "field_count",
     line().rpartition(",")[0]: "field_count",
@@ -171,6 +171,7 @@ UNTIDY_LINES = [
     line("2016-02-29 23:59:59", "1969-12-31 23:59:59", 2**40, 0, "-0"),
 ]
 
+# Made-up lines that are records in neither form.
 _JUNK_INDEX_LINES = [
     "",
     ",1",

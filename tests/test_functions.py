@@ -70,6 +70,7 @@ def test_hours_of_the_week_convert_both_ways(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_unreadable_text_is_null_and_never_throws(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
+    # Made-up damage.
     junk = ["", " ", ".", "-", "nan", "1e-999999999x", "1e999999999", "0x10", "1_000", "9" * 5000, None]
     for parse in (parsing.parse_timestamp, parsing.parse_integer, parsing.parse_amount, parsing.parse_finite):
         assert apply(spark, parse, junk) == [None] * len(junk)

@@ -5,7 +5,8 @@ import pytest
 from tests.comparison import assert_rows
 from tests.samples import CLEAN_INDEX, MONDAY, index_frame, numbered, requests_frame, ride, trips_frame
 from tripatlas.operators import estimates
-from tripatlas.operators.lookup import lookup, lookup_batch, lookup_in_sql
+from tripatlas.operators.index import build_minute_index
+from tripatlas.operators.lookup import lookup, lookup_batch, lookup_in_sql, lookup_minute
 from tripatlas.operators.requests import Request, validate_requests
 
 
@@ -38,6 +39,7 @@ def test_all_three_lookups_agree(spark, question, expected):
         ((1, 24, 41, 24), "pickup_hour"),
         ((1, 0.5, 41, 24), "pickup_hour"),
         ((3, 9, 300, 24), "pickup_id"),
+        # A made-up attempt at SQL injection.
         ((1, 0, "41' OR '1' = '1", 24), "pickup_id"),
         ((1, 0, 41, None), "dropoff_id"),
     ],
@@ -54,6 +56,17 @@ def test_invalid_requests_are_named_and_never_answered(spark):
     assert_rows(lookup_batch(index_frame(spark, CLEAN_INDEX), requests), [(1, *CLEAN_INDEX[0])])
 
 
+def test_a_minute_is_answered_from_its_quarter_or_else_its_hour(spark):
+    rides = [ride(minutes=10)] * 3 + [ride(start=MONDAY + timedelta(minutes=29), minutes=30)]
+    index = build_minute_index(trips_frame(spark, rides))
+    key, request = ("monday", 0, 41, 24), Request(1, 0, 41, 24)
+    assert_rows(lookup_minute(index, request, 15), [(*key, "step", 1, 30.0, 10.0)])
+    assert_rows(lookup_minute(index, request, 30), [(*key, "hour", 4, 15.0, 10.0)])
+    assert_rows(lookup_minute(index, Request(1, 1, 41, 24), 0), [])
+    with pytest.raises(ValueError, match="minute"):
+        lookup_minute(index, request, 60)
+
+
 def test_nearest_hour_wraps_around_the_week_and_prefers_earlier(spark):
     index = index_frame(
         spark, [("sunday", 23, 1, 2, 1.0, None), ("monday", 1, 1, 2, 2.0, 2.0), ("monday", 0, 3, 4, 3.0, 3.0)]

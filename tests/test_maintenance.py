@@ -125,5 +125,7 @@ def test_a_stopped_backfill_redoes_only_unfinished_months(spark, tmp_path, three
 def test_months_can_be_replaced_alone(spark, tmp_path, three_months):
     index = MonthlyIndex(spark, str(tmp_path))
     index.backfill(three_months)
+    with pytest.raises(ValueError, match="yyyy-MM"):
+        index.rebuild(three_months, ["2018-2"])
     index.rebuild(trips_frame(spark, [ride(start=day, minutes=7) for day in MONDAYS[:2]]), ["2018-02", "2018-03"])
     assert_rows(index.read().select("pickup_month", "average_duration"), [("2018-01", 10.0), ("2018-02", 7.0)])

@@ -73,10 +73,10 @@ def opens_partition() -> Column:
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters read their values instead of evaluating them again.
+    """Add costly columns so that later steps read their values instead of evaluating them again.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it, once for each
-    mention. It does not push one below the generator that produces the columns it reads.
+    Spark copies a projected expression into each filter or lambda that mentions it. It does not do so with
+    the output of a generator.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripatlas.functions.clock import hour_of_week
+from tripatlas.functions.columns import compute_once
 from tripatlas.operators.index import measured_trips
 from tripatlas.schema import HOURS_PER_WEEK
 from tripatlas.storage.workspace import materialize
@@ -41,10 +42,10 @@ def cluster_zones(trips: DataFrame, clusters: int = 4) -> DataFrame:
 
 def _zone_profiles(trips: DataFrame) -> DataFrame:
     hourly = measured_trips(trips).groupBy(F.col("pickup_id").alias("zone_id"), "weekday", "hour").count()
-    zones = hourly.groupBy("zone_id").agg(
-        F.sum("count").alias("trip_count"),
-        F.map_from_entries(F.collect_list(F.struct(hour_of_week(), "count"))).alias("by_hour"),
+    gathered = hourly.groupBy("zone_id").agg(
+        F.sum("count").alias("trip_count"), F.collect_list(F.struct(hour_of_week(), "count")).alias("hours")
     )
+    zones = compute_once(gathered, by_hour=F.map_from_entries("hours"))
     week = F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))
     counts = F.transform(week, lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)))
     return zones.select("zone_id", "trip_count", counts.alias("counts")).withColumn(

@@ -44,7 +44,7 @@ def forecast_zone_pickups(
     # A count varies about its expectation e by e from chance, and by dispersion x e^2 from real differences.
     grid, fitted = materialize_and_measure(
         grid.join(rhythm, "week_hour").withColumn("expected", zone_volume * F.col("share")),
-        dispersion=F.try_divide(F.sum((seen - expected) ** 2 - expected), F.sum(expected**2)),
+        dispersion=F.try_divide(F.sum(F.try_divide((seen - expected) ** 2, expected) - 1), F.sum(expected)),
     )
     dispersion = max(fitted["dispersion"] or 0.0, 0.0)
     estimate = expected * (1 + seen * dispersion) / (1 + expected * dispersion)

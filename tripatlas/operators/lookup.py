@@ -1,6 +1,6 @@
 """Exact answers from an index: one request, a table of requests, or one route's week."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripatlas.functions.clock import slot_columns
@@ -48,10 +48,28 @@ def lookup(index: DataFrame, *requests: Request) -> DataFrame:
 
     This is a filter, so nothing is shuffled, and an index table is read only where the keys can be.
     """
-    matches = (
-        all_of(F.col(name) == value for name, value in request.key.items()) for request in requests
+    return project_matches(index.where(any_of(map(_matches, requests))))
+
+
+def lookup_minute(minute_index: DataFrame, request: Request, minute: int, step_minutes: int = 15) -> DataFrame:
+    """Answer a request that also names a minute, from a ``build_minute_index`` of the same step.
+
+    ``basis`` is ``step`` if that part of the hour has trips, else ``hour``. A key without any gives no row.
+    """
+    if not 0 <= minute <= 59:
+        raise ValueError(f"minute must be from 0 to 59, not {minute}")
+    of_key = minute_index.where(_matches(request))
+    in_step = F.col("start_minute") == minute - minute % step_minutes
+    step_known = F.bool_or(in_step).over(Window.partitionBy(*KEY))
+    trips = F.col("trip_count")
+    weighted = ((F.sum(F.col(mean) * trips) / F.sum(trips)).alias(name) for mean, name in _ANSWER_NAMES.items())
+    return (
+        of_key.withColumn("basis", F.when(step_known, "step").otherwise("hour"))
+        .where(in_step | (F.col("basis") == "hour"))
+        .groupBy(*KEY, "basis")
+        .agg(F.sum(trips).alias("trip_count"), *weighted)
+        .withColumnsRenamed(_MATCH_NAMES)
     )
-    return project_matches(index.where(any_of(matches)))
 
 
 def register_index_view(index: DataFrame) -> None:
@@ -90,3 +108,7 @@ def route_week(index: DataFrame, pickup_id: int, dropoff_id: int) -> DataFrame:
     known = filter_route(index, pickup_id, dropoff_id).withColumnsRenamed(_ANSWER_NAMES)
     indexed = F.col("pickup_id").isNotNull().alias("indexed")
     return week.join(known, list(SLOT), "left").select(*SLOT, indexed, *MEASURES)
+
+
+def _matches(request: Request) -> Column:
+    return all_of(F.col(name) == value for name, value in request.key.items())

@@ -1,5 +1,7 @@
 """One index per month of pick-up, built by a run that can be stopped and resumed."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ class MonthlyIndex:
 
     def rebuild(self, trips: DataFrame, months: list[str]) -> None:
         """Replace these months, given as ``yyyy-MM``, finished or not. Other months are not touched."""
+        if malformed := [month for month in months if not re.fullmatch(r"\+?\d{4,}-(0[1-9]|1[0-2])", month)]:
+            raise ValueError(f"months must be written yyyy-MM, not {malformed}")
         chosen = trips.withColumn(_MONTH, month_name("pickup_datetime")).where(F.col(_MONTH).isin(months))
         # Drafted inside the table's folder, from where moving a month into place is a rename.
         with files.temporary_folder(self._spark, self._path, "_step") as step:

@@ -52,6 +52,22 @@ def lookup_index_table(spark: SparkSession, data_dir: str, request: Request = SM
 LOOKUP_INDEX_TABLE_SQL = f"WITH {sql.BUILT} SELECT {sql.MATCH_COLUMNS} FROM built WHERE {sql.SMALL_HOURS_RIDE}"
 
 
+def lookup_quarter_hour(
+    spark: SparkSession, data_dir: str, request: Request = MIDNIGHT_RIDE, minute: int = 21
+) -> DataFrame:
+    """One request that names a minute, answered from its quarter hour or, failing that, its whole hour."""
+    return lookups.lookup_minute(index.build_minute_index(DataFolder(spark, data_dir).trips()), request, minute)
+
+
+LOOKUP_QUARTER_HOUR_SQL = f"""
+    WITH {sql.KEYED}, options AS (
+        SELECT 'step' AS basis, * FROM keyed WHERE minute(pickup_datetime) BETWEEN 15 AND 29
+        UNION ALL SELECT 'hour', * FROM keyed)
+    SELECT weekday, hour, pickup_id AS pu_id, dropoff_id AS do_id, basis, count(*) AS trip_count,
+           {sql.MEAN_DURATION} AS duration, {sql.MEAN_AMOUNT} AS amount
+    FROM options WHERE {sql.MIDNIGHT_RIDE} GROUP BY ALL ORDER BY basis DESC LIMIT 1"""
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged request with the first of its values that is missing or out of range."""
     return requests.validate_requests(DataFolder(spark, data_dir).requests())

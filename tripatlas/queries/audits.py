@@ -25,7 +25,7 @@ AUDIT_TRIP_FILES_SQL = f"""
            count(*) FILTER (kind = 'good') AS good_lines, count(*) FILTER (kind = 'bad') AS bad_lines,
            min(pickup_datetime) FILTER (kind = 'good') AS first_pickup,
            max(pickup_datetime) FILTER (kind = 'good') AS last_pickup,
-           sum(amount) FILTER (kind = 'good') AS total_amount
+           CAST(sum(amount) FILTER (kind = 'good') AS DECIMAL(28, 6)) AS total_amount
     FROM classed GROUP BY file_name"""
 
 

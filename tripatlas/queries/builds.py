@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripatlas.functions import clock
 from tripatlas.functions.sql import register_sql_functions
-from tripatlas.operators import distributions, index
+from tripatlas.operators import distributions, index, trip_quality
 from tripatlas.plans import builds
 from tripatlas.queries import shared_sql as sql
 from tripatlas.schema import KEY, MEASURES
@@ -108,6 +108,22 @@ BUILD_INDEX_CLEAN_SQL = f"""
     SELECT {sql.KEY}, {sql.COUNTED_MEANS} FROM kept GROUP BY ALL"""
 
 
+def build_index_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of the fares that stood, with each refund and the charge it cancels left out."""
+    return index.counted_means(index.totals_by(trip_quality.drop_refunded(DataFolder(spark, data_dir).trips())))
+
+
+BUILD_INDEX_NET_SQL = f"""
+    WITH {sql.KEYED}, fares AS (
+        SELECT {sql.KEY}, pickup_datetime, dropoff_datetime, duration, abs(amount) AS fare,
+               sum(if(amount < 0, -1, 1)) AS standing
+        FROM keyed GROUP BY ALL HAVING standing > 0)
+    SELECT {sql.KEY}, CAST(sum(standing) AS BIGINT) AS trip_count,
+           CAST(sum(duration * standing) AS DOUBLE) / trip_count AS average_duration,
+           CAST(sum(fare * standing) AS DOUBLE) / trip_count AS average_amount
+    FROM fares GROUP BY {sql.KEY}"""
+
+
 def build_index_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index by quarter hour, for riders who know the minute they leave."""
     return index.build_minute_index(DataFolder(spark, data_dir).trips())

@@ -57,10 +57,9 @@ class BatchTable:
         return self.combine(rows) if self.combine and len(folders) > 1 else rows
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        path = f"{self.path}/batches-{first:09d}-{last:09d}"
-        with files.publishing(self.spark, path, replace=True) as folder:
+        with files.publishing(self.spark, f"{self.path}/batches-{first:09d}-{last:09d}", replace=True) as folder:
             rows.write.parquet(folder)
-        files.write_note(self.spark, f"{path}/{_COMMIT}")
+            files.write_note(self.spark, f"{folder}/{_COMMIT}")
 
     def _committed(self) -> Iterator[tuple[int, int, str]]:
         for mark in files.find(self.spark, f"{self.path}/batches-*/{_COMMIT}"):
