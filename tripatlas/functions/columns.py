@@ -47,6 +47,12 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
 
 
+def signed_log(value: ColumnOrName) -> Column:
+    """Like a logarithm, and as order-preserving, but defined for zero and negative values too."""
+    number = as_column(value).cast("double")
+    return F.signum(number) * F.log1p(F.abs(number))
+
+
 def whole_quotient(number: ColumnOrName, divisor: int) -> Column:
     """Integer division toward zero, exact for every bigint."""
     return F.call_function("div", as_column(number), F.lit(divisor))

@@ -1,20 +1,26 @@
-"""Areas whose zones mostly exchange trips among themselves, found by raising modularity."""
+"""Areas whose zones mostly exchange trips among themselves, found by raising modularity.
+
+All weights are shares of all trip ends. A community's *volume* is the share that lies in it, and a zone's
+*tie* to a community the share that lies in the zone and leads there. Modularity is the sum over zones of the
+tie to their own community, less what chance would give: the zone's share times that community's volume.
+"""
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripatlas.functions.columns import random_draw
 from tripatlas.operators.index import complete_trips
 from tripatlas.schema import ROUTE
 from tripatlas.storage.workspace import StepTables, materialize, step_tables
 
-
 # Below this modularity a grouping says next to nothing about the traffic.
-_WEAK_MODULARITY = 0.05
+_WEAK_MODULARITY = 0.02
 
 
-def zone_communities(trips: DataFrame, zones: DataFrame, tolerance: float = 1e-5) -> DataFrame:
+def zone_communities(trips: DataFrame, zones: DataFrame, tolerance: float = 5e-5) -> DataFrame:
     """Each zone with its ``trip_ends`` and, as ``community_id``, the smallest zone of its community.
 
     The search moves zones and merges communities, keeping only steps that raise modularity, until no single
@@ -25,10 +31,10 @@ def zone_communities(trips: DataFrame, zones: DataFrame, tolerance: float = 1e-5
         raise ValueError(f"tolerance must be above 0, not {tolerance}")
     district = F.coalesce(F.concat(F.lit("district "), F.col("district")), F.lit("none"))
     with step_tables(trips.sparkSession) as steps:
-        network = _Network(trips, tolerance, steps)
-        found = [network.search(network.zones.join(zones, "zone_id", "left"), district)]
+        search = _Search(trips, tolerance, steps)
+        found = [search.climb(search.zones.join(zones, "zone_id", "left"), district)]
         if found[0].modularity < _WEAK_MODULARITY:
-            found.append(network.search(network.zones, F.col("zone_id")))
+            found.append(search.climb(search.zones, F.col("zone_id")))
         best = max(found, key=lambda grouping: grouping.modularity)
         return materialize(best.zones.select("zone_id", "trip_ends", "community_id"))
 
@@ -43,110 +49,112 @@ class _Grouping:
     best_zone: int | None
 
 
-class _Network:
-    """The undirected trip counts between different zones, held once in each direction."""
+class _Search:
+    """Improves groupings of a network: the trip counts between different zones, held in both directions."""
 
     def __init__(self, trips: DataFrame, tolerance: float, steps: StepTables):
-        self.tolerance = tolerance
-        self.steps = steps
+        self._tolerance = tolerance
+        self._steps = steps
+        self._seeds = count()
+        self._moving_share = 1.0
         routes = complete_trips(trips).where(F.col("pickup_id") != F.col("dropoff_id")).groupBy(*ROUTE).count()
-        both_ways = routes.select(F.stack(F.lit(2), *ROUTE, *reversed(ROUTE)), "count")
-        self.edges, measured = self.steps.save_and_measure(
-            both_ways.toDF("zone_id", "neighbour", "trips"), ends=F.sum("trips")
-        )
-        self.all_ends = float(measured["ends"] or 1)
-        self.zones = self.edges.groupBy("zone_id").agg(F.sum("trips").alias("trip_ends"))
-
-    def search(self, zones: DataFrame, label: Column) -> _Grouping:
-        """Climb from the grouping by this label until no step is worthwhile."""
-        grouping = self.assess(zones, label)
-        while better := self.move_zones(grouping) or self.merge_communities(grouping):
+        both_ways = routes.select(F.stack(F.lit(2), *ROUTE, *reversed(ROUTE)).alias("zone_id", "neighbour"), "count")
+        self._edges, measured = steps.save_and_measure(both_ways, ends=F.sum("count"))
+        self._all_ends = float(measured["ends"] or 1)
+        self.zones = self._edges.groupBy("zone_id").agg(F.sum("count").alias("trip_ends"))
+
+    def climb(self, zones: DataFrame, label: Column) -> _Grouping:
+        """Improve the grouping by this label until no step is worthwhile."""
+        grouping = self._assess(zones, label)
+        while better := self._move_zones(grouping) or self._merge_communities(grouping):
             grouping = better
         return grouping
 
-    def assess(self, zones: DataFrame, label: Column) -> _Grouping:
-        """Group zones by a label, a null one standing alone, and work out every zone's best move."""
-        labelled = zones.select("zone_id", "trip_ends", label.alias("label"))
-        communities = labelled.groupBy("label").agg(
-            F.min("zone_id").alias("smallest"), F.sum("trip_ends").alias("total_ends")
+    def _move_zones(self, grouping: _Grouping) -> _Grouping | None:
+        """Make the best move along with a random share of the other worthwhile ones.
+
+        Moves can spoil each other, so the share is halved until they gain enough, as the best alone would.
+        """
+        if grouping.best_gain <= self._tolerance:
+            return None
+        while True:
+            drawn = random_draw(next(self._seeds), "zone_id") < self._moving_share
+            moves = (F.col("zone_id") == grouping.best_zone) | (drawn & (F.col("gain") > self._tolerance))
+            trial = self._assess(grouping.zones, F.when(moves, F.col("target")).otherwise(F.col("community_id")))
+            if trial.modularity >= grouping.modularity + grouping.best_gain / 2:
+                self._moving_share = min(2 * self._moving_share, 1.0)
+                return trial
+            self._moving_share /= 2
+
+    def _merge_communities(self, grouping: _Grouping) -> _Grouping | None:
+        """Merge every two communities that are each other's best partner. Their gains simply add up."""
+        gain = 2 * (F.col("trips") / self._all_ends - F.col("volume") * F.col("target_volume"))
+        pair = [F.least("community_id", "target").alias("low"), F.greatest("community_id", "target").alias("high")]
+        best_partners = (
+            self._trips_to_communities(grouping.zones.select("zone_id", "community_id", "volume"))
+            .groupBy("community_id", "volume", "target", "target_volume")
+            .agg(F.sum("trips").alias("trips"))
+            .where((F.col("community_id") != F.col("target")) & (gain > self._tolerance))
+            .groupBy("community_id")
+            .agg(F.max(F.struct(gain, *pair)).alias("choice"))
         )
-        members = labelled.join(communities, "label", "left").select(
-            "zone_id",
-            "trip_ends",
-            F.coalesce("smallest", "zone_id").alias("community_id"),
-            (F.coalesce("total_ends", "trip_ends") / self.all_ends).alias("volume"),
+        mutual = best_partners.groupBy("choice.low", "choice.high").count().where(F.col("count") == 2)
+        merges, measured = self._steps.save_and_measure(
+            mutual.select(F.col("high").alias("community_id"), "low"), pairs=F.count("*")
         )
-        share, at_home = F.col("trip_ends") / self.all_ends, F.col("target") == F.col("community_id")
-        # Joining a community adds twice the zone's pull toward it to modularity; going alone adds nothing.
-        pull = F.col("tie") - share * F.col("target_volume")
-        options = (
-            self._ties(members)
-            .groupBy("zone_id", "target", "target_volume")
-            .agg(self._tie())
-            .join(members, "zone_id")
+        if not measured["pairs"]:
+            return None
+        return self._assess(grouping.zones.join(merges, "community_id", "left"), F.coalesce("low", "community_id"))
+
+    def _assess(self, zones: DataFrame, label: Column) -> _Grouping:
+        """Group zones by a label and work out the modularity and every zone's best move."""
+        members = self._members(zones, label)
+        share, tie = F.col("trip_ends") / self._all_ends, F.col("trips") / self._all_ends
+        at_home = F.col("target") == F.col("community_id")
+        # A lone zone that joins a community adds twice its pull toward it to modularity.
+        pull = tie - share * F.col("target_volume")
+        home_pull = F.col("home_tie") - share * (F.col("volume") - share)
+        moves = (
+            self._trips_to_communities(members)
             .groupBy(*members.columns)
             .agg(
-                F.coalesce(F.max(F.when(at_home, F.col("tie"))), F.lit(0.0)).alias("home_tie"),
+                F.max(F.when(at_home, tie).otherwise(0.0)).alias("home_tie"),
                 F.max(F.when(~at_home & (pull > 0), F.struct(pull.alias("pull"), "target"))).alias("best"),
             )
-        )
-        home_pull = F.col("home_tie") - share * (F.col("volume") - share)
-        moves, measured = self.steps.save_and_measure(
-            options.select(
+            .select(
                 *members.columns,
+                "home_tie",
                 "best.target",
                 (2 * (F.coalesce("best.pull", F.lit(0.0)) - home_pull)).alias("gain"),
-                (F.col("home_tie") - share * F.col("volume")).alias("contribution"),
-            ),
-            modularity=F.coalesce(F.sum("contribution"), F.lit(0.0)),
+            )
+        )
+        moves, measured = self._steps.save_and_measure(
+            moves,
+            modularity=F.coalesce(F.sum(F.col("home_tie") - share * F.col("volume")), F.lit(0.0)),
             best_gain=F.coalesce(F.max("gain"), F.lit(0.0)),
             best_zone=F.max(F.struct("gain", "zone_id"))["zone_id"],
         )
         return _Grouping(moves, **measured)
 
-    def move_zones(self, grouping: _Grouping) -> _Grouping | None:
-        """Make many moves at once. They can spoil each other, so fall back to fewer, and at last to one."""
-        if grouping.best_gain <= self.tolerance:
-            return None
-
-        def moved(chosen: Column) -> _Grouping:
-            return self.assess(grouping.zones, F.when(chosen, F.col("target")).otherwise(F.col("community_id")))
-
-        worthwhile = F.col("gain") > self.tolerance
-        # With all moves going one way, no two zones can swap places.
-        downward = F.col("target") < F.col("community_id")
-        for chosen in (worthwhile, worthwhile & downward):
-            trial = moved(chosen)
-            if trial.modularity >= grouping.modularity + grouping.best_gain / 2:
-                return trial
-        return moved(F.col("zone_id") == grouping.best_zone)
-
-    def merge_communities(self, grouping: _Grouping) -> _Grouping | None:
-        """Merge every two communities that are each other's best partner. Their gains simply add up."""
-        gain = 2 * (F.col("tie") - F.col("volume") * F.col("target_volume"))
-        pair = [F.least("community_id", "target").alias("low"), F.greatest("community_id", "target").alias("high")]
-        merges, measured = self.steps.save_and_measure(
-            self._ties(grouping.zones)
-            .join(grouping.zones.select("zone_id", "community_id", "volume"), "zone_id")
-            .groupBy("community_id", "volume", "target", "target_volume")
-            .agg(self._tie())
-            .where((F.col("community_id") != F.col("target")) & (gain > self.tolerance))
-            .groupBy("community_id")
-            .agg(F.max(F.struct(gain, *pair)).alias("choice"))
-            .groupBy("choice.low", "choice.high")
-            .count()
-            .where(F.col("count") == 2)
-            .select(F.col("high").alias("community_id"), "low"),
-            pairs=F.count("*"),
+    def _members(self, zones: DataFrame, label: Column) -> DataFrame:
+        """Each zone with the smallest zone and the volume of those with its label. A null label stands alone."""
+        labelled = zones.select("zone_id", "trip_ends", label.alias("label"))
+        communities = labelled.groupBy("label").agg(
+            F.min("zone_id").alias("smallest"), F.sum("trip_ends").alias("total_ends")
+        )
+        return labelled.join(communities, "label", "left").select(
+            "zone_id",
+            "trip_ends",
+            F.coalesce("smallest", "zone_id").alias("community_id"),
+            (F.coalesce("total_ends", "trip_ends") / self._all_ends).alias("volume"),
         )
-        if not measured["pairs"]:
-            return None
-        return self.assess(grouping.zones.join(merges, "community_id", "left"), F.coalesce("low", "community_id"))
 
-    def _ties(self, members: DataFrame) -> DataFrame:
-        """Each edge with the community at its far end, as ``target``, and that community's volume."""
+    def _trips_to_communities(self, members: DataFrame) -> DataFrame:
+        """Each member with every ``target`` community that it has ``trips`` with, and that one's volume."""
         far_ends = members.select("zone_id", "community_id", "volume").toDF("neighbour", "target", "target_volume")
-        return self.edges.join(far_ends, "neighbour")
-
-    def _tie(self) -> Column:
-        return (F.sum("trips") / self.all_ends).alias("tie")
+        return (
+            self._edges.join(far_ends, "neighbour")
+            .groupBy("zone_id", "target", "target_volume")
+            .agg(F.sum("count").alias("trips"))
+            .join(members, "zone_id")
+        )

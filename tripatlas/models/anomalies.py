@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import clamp
+from tripatlas.functions.columns import clamp, signed_log
 from tripatlas.models.effects import EffectsModel, summarize
 from tripatlas.operators.index import measured_trips
 from tripatlas.scaling.joins import LookupTable
@@ -28,9 +28,7 @@ def score_unusual_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     keyed = measured_trips(trips)
     summary = summarize(keyed)
     expectations = EffectsModel.fit_summary(summary, zones).predict(_rarity_by_key(summary), zones)
-    deviations = {
-        f"{name}_deviation": _soft_log(F.col(name)) - _soft_log(F.col(f"typical_{name}")) for name in MEASURES
-    }
+    deviations = {f"{name}_deviation": signed_log(name) - signed_log(f"typical_{name}") for name in MEASURES}
     compared = LookupTable.of(expectations, KEY).join_to(keyed).withColumns(deviations)
     scored = compared.withColumns(_deviation_surprises(compared))
 
@@ -80,9 +78,3 @@ def _deviation_surprises(compared: DataFrame) -> dict[str, Column]:
 def _surprise(deviation: Column, median_deviation: float) -> Column:
     spread = max(median_deviation / _MEDIAN_DEVIATION, _SMALLEST_SPREAD)
     return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((deviation / spread) ** 2 / _DEGREES_OF_FREEDOM)
-
-
-def _soft_log(value: Column) -> Column:
-    """Like a logarithm, but defined for zero minutes and refunds too."""
-    number = value.cast("double")
-    return F.signum(number) * F.log1p(F.abs(number))

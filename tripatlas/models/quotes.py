@@ -50,29 +50,11 @@ def train_amount_model(trips: DataFrame, zones: DataFrame, path: str, coverage:
     keyed = measured_trips(trips)
     held_out = random_draw(0, "trip_id") < _CALIBRATION_SHARE
     model = EffectsModel.fit(keyed.where(~held_out), zones, ["amount"])
-    # Ratios are counted in at most 10,001 steps, which bounds the memory of their exact percentiles.
-    ratio = F.rint(clamp(F.col("amount") / F.col("typical_amount"), 0, 20) / _RATIO_STEP) * _RATIO_STEP
-    ratios = materialize(
-        model.predict_trips(keyed.where(held_out), zones)
-        .groupBy(*ROUTE, ratio.alias("ratio"))
-        .count()
-        .withColumn("route_trips", F.sum("count").over(Window.partitionBy(*ROUTE)))
-    )
-
-    def factors(weight: Column) -> list[Column]:
-        """Both tails, each moved out to the edge of its step."""
-        return [
-            (F.percentile("ratio", (1 + side * coverage) / 2, weight) + side * _RATIO_STEP / 2).alias(name)
-            for name, side in (("low_factor", -1), ("high_factor", 1))
-        ]
-
-    own = ratios.where(F.col("route_trips") >= _BUSY_ROUTE_TRIPS).groupBy(*ROUTE).agg(*factors(F.col("count")))
-    capped_weight = F.ceil(F.col("count") / F.greatest("route_trips", F.lit(_BUSY_ROUTE_TRIPS)) * 1_000_000)
-    shared = ratios.agg(*factors(capped_weight)).fillna(1.0).first()
+    own, shared = _calibrate(model.predict_trips(keyed.where(held_out), zones), coverage)
     with files.publishing(trips.sparkSession, path, replace=True) as folder:
         model.save(folder)
         own.write.parquet(f"{folder}/{_ROUTE_FACTORS}")
-        files.write_note(trips.sparkSession, f"{folder}/{_SHARED_FACTORS}", json.dumps(shared.asDict()))
+        files.write_note(trips.sparkSession, f"{folder}/{_SHARED_FACTORS}", json.dumps(shared))
 
 
 def predict_amount_range(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
@@ -94,3 +76,25 @@ def complete_index(index: DataFrame, zones: DataFrame, trips: DataFrame) -> Data
     lacking = build_index(trips).join(index, list(KEY), "left_anti")
     names = {f"typical_{name}": f"estimated_{name}" for name in MEASURES}
     return model.predict(lacking, zones).withColumnsRenamed(names)
+
+
+def _calibrate(predicted: DataFrame, coverage: float) -> tuple[DataFrame, dict[str, float]]:
+    """The ``low_factor`` and ``high_factor`` of each busy route, and those that all other routes share."""
+    # Ratios are counted in at most 10,001 steps, which bounds the memory of their exact percentiles.
+    ratio = F.rint(clamp(F.col("amount") / F.col("typical_amount"), 0, 20) / _RATIO_STEP) * _RATIO_STEP
+    ratios = materialize(
+        predicted.groupBy(*ROUTE, ratio.alias("ratio"))
+        .count()
+        .withColumn("route_trips", F.sum("count").over(Window.partitionBy(*ROUTE)))
+    )
+
+    def factors(weight: Column) -> list[Column]:
+        """Both tails, each moved out to the edge of its step."""
+        return [
+            (F.percentile("ratio", (1 + side * coverage) / 2, weight) + side * _RATIO_STEP / 2).alias(name)
+            for name, side in (("low_factor", -1), ("high_factor", 1))
+        ]
+
+    own = ratios.where(F.col("route_trips") >= _BUSY_ROUTE_TRIPS).groupBy(*ROUTE).agg(*factors(F.col("count")))
+    capped_weight = F.ceil(F.col("count") / F.greatest("route_trips", F.lit(_BUSY_ROUTE_TRIPS)) * 1_000_000)
+    return own, ratios.agg(*factors(capped_weight)).fillna(1.0).first().asDict()

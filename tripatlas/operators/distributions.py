@@ -34,20 +34,8 @@ def collect_values(trips: DataFrame) -> DataFrame:
     million trips for one key. Use ``value_counts`` beyond that.
     """
     ordinary, hot = _split_by_size(trips, KEY)
-    aggregates = [F.sum(_only("duration", F.col("count"))).alias("trip_count")]
-    lists = {}
-    for measure, data_type in _MEASURE_TYPES.items():
-        value = F.col("value").cast(data_type)
-        run = F.struct(value.alias("value"), F.col("count").cast("int").alias("length"))
-        aggregates += [
-            F.sort_array(F.collect_list(_only(measure, run))).alias(f"{measure}_runs"),
-            F.sum(_only(measure, value * F.col("count"))).alias(f"{measure}_sum"),
-        ]
-        repeated = F.transform(f"{measure}_runs", lambda run: F.array_repeat(run["value"], run["length"]))
-        lists[f"{measure}s"] = F.flatten(repeated)
-    from_runs = _count_values(hot, KEY).groupBy(*KEY).agg(*aggregates).withColumns(lists)
-    columns = [*KEY, *lists, *means()]
-    return _sorted_lists(ordinary, KEY).select(columns).union(from_runs.select(columns))
+    lists = _sorted_lists(ordinary, KEY).unionByName(_lists_from_counts(_count_values(hot, KEY), KEY))
+    return lists.select(*KEY, "durations", "amounts", *means())
 
 
 def value_pages(trips: DataFrame) -> DataFrame:
@@ -67,11 +55,7 @@ def mean_of_lists(lists: DataFrame) -> DataFrame:
 def index_spread(trips: DataFrame) -> DataFrame:
     """Each key's trip count and the mean, range and sample standard deviation of both measures."""
     statistics = {"min": F.min, "max": F.max, "stddev": F.stddev_samp}
-    spread = {
-        f"{name}_{measure}": statistic(measure)
-        for measure in MEASURES
-        for name, statistic in statistics.items()
-    }
+    spread = {f"{name}_{measure}": function(measure) for measure in MEASURES for name, function in statistics.items()}
     return (
         measured_trips(trips)
         .groupBy(*KEY)
@@ -98,8 +82,9 @@ def measure_percentiles(
 
 
 def trip_outliers(trips: DataFrame, min_trips: int = 10, fence: int = 3) -> DataFrame:
-    """The trips whose duration or amount lies over ``fence`` interquartile ranges outside their route's
-    quartiles. Routes with fewer than ``min_trips`` trips are not judged.
+    """The trips whose duration or amount lies over ``fence`` interquartile ranges outside their route's quartiles.
+
+    Routes with fewer than ``min_trips`` trips are not judged.
     """
     quartiles = measure_percentiles(trips, ROUTE, (25, 75)).where(F.col("trip_count") >= min_trips)
 
@@ -128,6 +113,20 @@ def _sorted_lists(keyed: DataFrame, group: Sequence[str]) -> DataFrame:
     return keyed.repartition(*group).groupBy(*group).agg(*trip_totals(), *lists)
 
 
+def _lists_from_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """What ``_sorted_lists`` gives, made from the result of ``_count_values``."""
+    aggregates = [F.sum(_only("duration", F.col("count"))).alias("trip_count")]
+    for measure, data_type in _MEASURE_TYPES.items():
+        value = F.col("value").cast(data_type)
+        runs = F.sort_array(F.collect_list(_only(measure, F.struct(value.alias("value"), "count"))))
+        repeated = F.transform(runs, lambda run: F.array_repeat(run["value"], run["count"].cast("int")))
+        aggregates += [
+            F.flatten(repeated).alias(f"{measure}s"),
+            F.sum(_only(measure, value * F.col("count"))).alias(f"{measure}_sum"),
+        ]
+    return counts.groupBy(*group).agg(*aggregates)
+
+
 def _count_values(keyed: DataFrame, group: Sequence[str]) -> DataFrame:
     measures = keyed.select(*group, F.col("duration").cast(AMOUNT_TYPE), "amount")
     values = measures.unpivot(list(group), list(MEASURES), "measure", "value")

@@ -4,7 +4,7 @@ A window sends a whole group to one task. Here each group is cut into *blocks*:
 given by an expression that never decreases along that order. One window runs over a group's block
 subtotals and another inside each block, so no task ever sorts a whole group.
 
-The input is read twice and must be deterministic. Group columns must not be null.
+The input is read more than once and must be deterministic. Group columns must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import whole_quotient
+from tripatlas.functions.columns import signed_log, whole_quotient
 from tripatlas.scaling.joins import LookupTable, mark_hot_keys
 
 # Percentile blocks grow with the values, each about 6% wide, so all bigints need under 1,500 of them.
@@ -37,10 +37,8 @@ def running_totals(
     offsets = subtotals.select(
         *place, *(_in_earlier_blocks(name, group).alias(f"_before_{name}") for name in columns)
     )
-    totals = {
-        name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(_so_far(place, [order]))
-        for name in columns
-    }
+    within = _so_far(place, [order])
+    totals = {name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(within) for name in columns}
     joined = LookupTable.of(offsets, place).join_to(blocked, "left")
     return joined.withColumns(totals).select(rows.columns)
 
@@ -83,10 +81,7 @@ def exact_percentiles(histogram: DataFrame, group: Sequence[str], percents: Sequ
     ``histogram`` has a row per group and distinct ``value``, with the ``count`` of that value. Only the
     blocks that hold a wanted rank are sorted.
     """
-    value = F.col("value").cast("double")
-    histogram = histogram.withColumn(
-        "_block", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_E_FOLD)
-    )
+    histogram = histogram.withColumn("_block", F.floor(signed_log("value") * _BLOCKS_PER_E_FOLD))
     ranks = {percent: percentile_rank(F.col("_total"), percent) for percent in percents}
     blocks = _block_positions(histogram, group, F.sum("count")).where(
         F.exists(F.array(*ranks.values()), lambda rank: (rank - F.col("_before")).between(1, F.col("_size")))

@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-# What Spark and Hadoop jobs leave in an output folder: part files, partition folders and hidden files.
-_JOB_OUTPUT = re.compile(r"part-.*|\w+=.*|[_.].*")
+# What Spark and Hadoop jobs leave in an output folder: part files, partition folders, markers and checksums.
+_JOB_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
