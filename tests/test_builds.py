@@ -1,6 +1,7 @@
 """Raw trip files to saved indexes and typed tables, against results worked out by hand."""
 
 import ast
+import json
 
 import pytest
 
@@ -19,7 +20,8 @@ from tests.samples import (
 from tripatlas.operators.distributions import collect_values, mean_of_lists
 from tripatlas.plans import builds, loads
 from tripatlas.queries.builds import build_index
-from tripatlas.queries.conversions import format_records
+from tripatlas.queries.conversions import format_records, nest_index
+from tripatlas.schema import KEY, MEANS
 from tripatlas.sources.data_folder import DataFolder
 from tripatlas.sources.index_text import PAIR, TUPLE, read_index_text, write_index_text
 from tripatlas.sources.trip_csv import HEADER, bad_lines, project_trips
@@ -141,6 +143,12 @@ def test_formatted_records_are_python_literals_of_the_index(spark, odd_dir):
         assert ast.literal_eval(row.pair_line.replace(") (", "), (")) == (key, index[row[:4]])
 
 
+def test_nested_pairs_hold_the_index(spark, odd_dir):
+    pairs = [(json.loads(row.key), json.loads(row.value)) for row in nest_index(spark, odd_dir).collect()]
+    assert {(tuple(key), tuple(value)) for key, value in pairs} == {(KEY, MEANS)}
+    assert_rows(build_index(spark, odd_dir), [key | value for key, value in pairs])
+
+
 def test_the_means_of_the_collected_lists_are_the_index(spark, odd_dir):
     lists = collect_values(DataFolder(spark, odd_dir).trips())
     assert_rows(mean_of_lists(lists), build_index(spark, odd_dir).collect())

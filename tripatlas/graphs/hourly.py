@@ -9,23 +9,31 @@ from pyspark.sql import functions as F
 from tripatlas.functions.clock import hour_of_week
 from tripatlas.operators.index import totals_by
 from tripatlas.schema import KEY, ROUTE, SLOT
-from tripatlas.session import MATRIX_ZONES, shuffle_partitions
+from tripatlas.session import MATRIX_ZONES
 from tripatlas.storage.workspace import StepTables, materialize, step_tables
 
 NODE = (*SLOT, "zone_id")
 NODE_SCHEMA = "weekday string, hour int, zone_id bigint"
 
+# A cluster may still be starting its executors, and there are only a few hundred hours or zones to share out.
+_FEWEST_TASKS = 8
+_MOST_TASKS = 256
+
 
 def nodes_of(links: DataFrame) -> DataFrame:
     """The zones at either end of each hour's links."""
     return links.select(*SLOT, F.explode(F.array(*ROUTE)).alias("zone_id")).distinct()
 
 
+def spread_over_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partition a table that is small but costly per row, which adaptive execution would merge into few tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(max(cores, _FEWEST_TASKS), _MOST_TASKS), *columns)
+
+
 def apply_per_hour(routes: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Hand each hour's routes to a task. The caller must have bounded their number."""
-    # The work per row is high, so adaptive execution is kept from merging these small partitions.
-    spread = routes.repartition(shuffle_partitions(routes.sparkSession), *SLOT)
-    return spread.groupBy(*SLOT).applyInPandas(solve, schema)
+    return spread_over_cores(routes, *SLOT).groupBy(*SLOT).applyInPandas(solve, schema)
 
 
 def solve_hourly_graphs(

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tripatlas.functions.clock import hour_of_week
 from tripatlas.functions.columns import route_in_range, whole_quotient
 from tripatlas.functions.totals import mean
-from tripatlas.graphs.hourly import apply_per_hour
+from tripatlas.graphs.hourly import apply_per_hour, spread_over_cores
 from tripatlas.graphs.matrices import cheapest_chains
 from tripatlas.operators.index import totals_by
 from tripatlas.operators.requests import requested_keys, require_in_range
 from tripatlas.schema import HOURS_PER_WEEK, KEY, KEY_SCHEMA, ROUTE
-from tripatlas.session import shuffle_partitions
 from tripatlas.storage.workspace import materialize, materialize_and_measure
 
 
@@ -83,7 +82,6 @@ def _timetable(trips: DataFrame) -> DataFrame:
         _leg_totals(trips)
         .where(F.col("duration_sum") > 0)
         .select(*ROUTE, hour_of_week().alias("week_hour"), F.ceil(mean("duration_sum")).alias("ride"))
-        .repartition(shuffle_partitions(trips.sparkSession), *ROUTE)
     )
     route = Window.partitionBy(*ROUTE)
     later_legs = route.orderBy(F.desc("week_hour")).rowsBetween(Window.unboundedPreceding, -1)
@@ -91,7 +89,8 @@ def _timetable(trips: DataFrame) -> DataFrame:
     def next_smallest(value: Column, week_length: int) -> Column:
         return F.least(F.min(value).over(later_legs), F.min(value).over(route) + week_length)
 
-    return legs.withColumns(
+    # With all legs into a zone in one task, each step picks the best arrival there before it shuffles.
+    return spread_over_cores(legs, "dropoff_id").withColumns(
         {
             "next_hour": next_smallest(F.col("week_hour"), HOURS_PER_WEEK),
             "later_arrival": next_smallest(F.col("week_hour") * 60 + F.col("ride"), HOURS_PER_WEEK * 60),

@@ -1,6 +1,7 @@
 """Reading, writing and converting saved indexes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripatlas.functions import parsing
 from tripatlas.operators import index, lookup
@@ -93,13 +94,9 @@ def format_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of the typed trips as pairs of a key and a value."""
-    return index.nest_index(index.build_index(DataFolder(spark, data_dir).trips()))
-
-
-NEST_INDEX_SQL = f"""
-    WITH {sql.BUILT}
-    SELECT struct_pack({sql.KEY}) AS key, struct_pack(average_duration, average_amount) AS value FROM built"""
+    """The index of the typed trips as pairs of a JSON key and a JSON value, as key-value stores take them."""
+    nested = index.nest_index(index.build_index(DataFolder(spark, data_dir).trips()))
+    return nested.select(*(F.to_json(name).alias(name) for name in nested.columns))
 
 
 def _load(spark: SparkSession, data_dir: str, form: TextForm) -> DataFrame:
