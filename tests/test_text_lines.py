@@ -5,7 +5,7 @@ import pytest
 from tests.comparison import assert_rows
 from tests.samples import line_rows, lines_frame, write_files
 from tripatlas.schema import LINES_SCHEMA
-from tripatlas.session import LINES_PER_PIECE
+from tripatlas.session import LINES_PER_PIECE, open_session
 from tripatlas.sources.text_lines import mark_file_headers, mark_headers, read_lines, write_lines
 
 FILES = {
@@ -54,6 +54,11 @@ def test_each_of_many_files_has_its_own_header(spark, configure, tmp_path):
     assert_rows(read_marked(spark, write_files(tmp_path, {**files, "empty.csv": []})), with_header_marks(files))
 
 
+def test_headers_are_found_in_a_session_that_was_joined_with_other_core_settings(spark, tmp_path):
+    rejoined = open_session(settings={"spark.executor.memory": "3g"})
+    assert_rows(read_marked(rejoined, write_files(tmp_path, FILES)), with_header_marks(FILES))
+
+
 def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "trips.gz").write_bytes(gzip.compress(b"head\r\nwith\rreturn\r\n\r\nhead"))
     expected = with_header_marks({"trips.gz": ["head", "with\rreturn", "", "head"]})

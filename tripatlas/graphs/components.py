@@ -63,11 +63,11 @@ def _smallest_connected(nodes: DataFrame, links: DataFrame, steps: StepTables) -
     )
     while True:
         offers = arcs.join(labels.where("changed"), [*NODE, "side"]).select(
-            *SLOT, "neighbour", "side", "label", F.lit(None)
+            *SLOT, F.col("neighbour").alias("zone_id"), "side", "label"
         )
         labels, step = steps.save_and_measure(
             labels.select(*NODE, "side", "label", F.col("label").alias("before"))
-            .union(offers)
+            .unionByName(offers, allowMissingColumns=True)
             .groupBy(*NODE, "side")
             .agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("changed")),
             changes=F.count_if("changed"),

@@ -1,5 +1,6 @@
-"""Journeys of several rides. Legs run between zones 1 to 265, which bounds every table after the first
-aggregation, whatever the number of trips.
+"""Journeys of several rides.
+
+Legs run between zones 1 to 265, which bounds every table after the first aggregation, whatever the number of trips.
 """
 
 from datetime import time
@@ -60,11 +61,11 @@ def earliest_arrival(trips: DataFrame, weekday_number: int = 1, start: time = ti
         )
         arrival = F.least(minute + F.col("ride_now"), minute - minute % 60 + F.col("ride_later"))
         offers = options.join(frontier, ["target_id", "week_hour"]).select(
-            "origin_id", "dropoff_id", arrival, F.lit(None)
+            "origin_id", F.col("dropoff_id").alias("target_id"), arrival.alias("minute")
         )
         arrivals, step = materialize_and_measure(
             arrivals.select("origin_id", "target_id", minute, minute.alias("before"))
-            .union(offers)
+            .unionByName(offers, allowMissingColumns=True)
             .groupBy("origin_id", "target_id")
             .agg(F.min(minute).alias("minute"), (~F.min(minute).eqNullSafe(F.min("before"))).alias("improved")),
             improvements=F.count_if("improved"),

@@ -11,7 +11,7 @@ from tripatlas.graphs.matrices import long_run_shares
 from tripatlas.schema import SLOT
 from tripatlas.storage.workspace import StepTables
 
-# Every zone starts with one visit, so stopping at this many more bounds the relative error as well.
+# The walk ends when no zone gains this many visits in a step. Each has at least one to begin with.
 _NEGLIGIBLE_VISITS = 1e-10
 
 
@@ -44,12 +44,14 @@ def _rank_with_joins(links: DataFrame, steps: StepTables, damping: float) -> Dat
         )
     )
     zones = steps.save(nodes_of(links).withColumns({"visits": F.lit(1.0), "moving": F.lit(1.0)}))
+    arriving = F.col("moving") * F.col("chance")
     while True:
-        arriving = F.col("moving") * F.col("chance")
-        arrivals = fares.join(zones, list(NODE)).select(*SLOT, "dropoff_id", arriving, arriving)
+        arrivals = fares.join(zones, list(NODE)).select(
+            *SLOT, F.col("dropoff_id").alias("zone_id"), arriving.alias("visits"), arriving.alias("moving")
+        )
         zones, step = steps.save_and_measure(
             zones.withColumn("moving", F.lit(0.0))
-            .union(arrivals)
+            .unionByName(arrivals)
             .groupBy(*NODE)
             .agg(F.sum("visits").alias("visits"), F.sum("moving").alias("moving")),
             most_moving=F.max("moving"),

@@ -1,4 +1,4 @@
-"""Reports on routes and zones. All start from per-key totals, so their windows never see single trips."""
+"""Reports on routes and zones. Their windows run over per-key totals, never over single trips."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,5 +1,6 @@
-"""From text files to typed tables and other text files. Each job replaces its earlier output and returns
-what it wrote.
+"""From text files to typed tables and other text files.
+
+Each job replaces its earlier output and returns what it wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,14 +1,16 @@
 """The Spark session used by the command line, and the library's own session settings."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Setting:
-    """A size limit that can be changed with ``--conf`` or ``spark.conf.set``. None alters a result."""
+    """A size limit that can be changed with ``--conf`` or ``spark.conf.set``. It alters plans, not results."""
 
     name: str
     default: int
@@ -26,7 +28,7 @@ LINES_PER_PIECE = Setting("spark.tripatlas.linesPerPiece", 100_000)
 # The most zones that one hour's graph may have to be solved as a matrix inside a task.
 MATRIX_ZONES = Setting("spark.tripatlas.matrixZones", 1024)
 
-_DEFAULTS = {
+_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.checkpoint.compress": "true",
@@ -38,7 +40,7 @@ _DEFAULTS = {
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("tripatlas").config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("tripatlas").config(map={**_SESSION_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -48,9 +50,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A second session that differs from ``spark`` in these settings, which stay out of its other queries."""
     other = spark.newSession()
     inherited = other.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            other.conf.set(name, value)
+            # Joining a running session can leave it with core settings, which have no effect and cannot be set.
+            with suppress(AnalysisException):
+                other.conf.set(name, value)
+    for name, value in settings.items():
+        other.conf.set(name, value)
     return other
 
 

@@ -16,9 +16,7 @@ _KEY = rf"\('(?:{'|'.join(WEEKDAYS)})', '(?:[01]\d|2[0-3])', '-?\d++', '-?\d++'\
 # A mean is wrapped as NumPy prints it, or bare.
 _MEAN = r"(?:np\.float64\([^,()]++\)|[^,()]++)"
 
-_MATCHES_SCHEMA = (
-    "weekday string, hour string, pu_id bigint, do_id bigint, duration double, amount double, marker int"
-)
+_MATCHES_SCHEMA = "weekday string, hour string, pu_id bigint, do_id bigint, duration double, amount double, marker int"
 
 
 @dataclass(frozen=True)
@@ -50,15 +48,15 @@ def parse_records(lines: DataFrame, form: TextForm) -> DataFrame:
     """
     # Cut at its quotes, a record has the key in pieces 1, 3, 5 and 7, and both means in the rest.
     pieces = F.col("pieces")
-    duration, amount = (F.substring_index(F.get(pieces, 8), ",", from_end) for from_end in (-2, -1))
+    both_means = F.substring_index(F.get(pieces, 8), ",", -2)
     records = compute_once(filter_index_lines(lines, form), pieces=F.split("line_text", "'", 9)).select(
         *(name for name in LINE_ID if name in lines.columns),
         F.get(pieces, 1).alias("weekday"),
         F.get(pieces, 3).try_cast("int").alias("hour"),
         F.get(pieces, 5).try_cast("bigint").alias("pickup_id"),
         F.get(pieces, 7).try_cast("bigint").alias("dropoff_id"),
-        _innermost(F.substring_index(duration, ",", 1)).alias("average_duration"),
-        _innermost(amount).alias("average_amount"),
+        _innermost(F.substring_index(both_means, ",", 1)).alias("average_duration"),
+        _innermost(F.substring_index(both_means, ",", -1)).alias("average_amount"),
     )
     return records.where(none_null(*ROUTE)).withColumns({name: parse_finite(name) for name in MEANS})
 
@@ -96,9 +94,7 @@ def write_matches(matches: DataFrame, path: str, *, replace: bool = False) -> No
 
     The last field is always 1, and a null mean is an empty field.
     """
-    fields = matches.select(
-        "weekday", two_digits("hour").alias("hour"), "pu_id", "do_id", "duration", "amount", F.lit(1)
-    )
+    fields = matches.select("weekday", two_digits("hour"), "pu_id", "do_id", "duration", "amount", F.lit(1))
     with publishing(matches.sparkSession, path, replace=replace) as folder:
         fields.write.csv(folder)
 

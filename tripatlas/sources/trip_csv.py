@@ -68,9 +68,7 @@ EXTRA_FIELDS = LineRules(extra_fields=True)
 OPTIONAL_AMOUNT = LineRules(extra_fields=True, missing_amount=True)
 
 
-def read_trip_lines(
-    spark: SparkSession, path: str, header: bool | str = True, *, numbered: bool = False
-) -> DataFrame:
+def read_trip_lines(spark: SparkSession, path: str, header: bool | str = True, *, numbered: bool = False) -> DataFrame:
     """The lines of a trip file, folder or glob, with ``is_header`` marked.
 
     By default each file's own first line is its header. Passing the header's text instead, or ``False`` for
