@@ -12,8 +12,8 @@ from tripatlas.operators.requests import requested_keys, valid_rows
 from tripatlas.schema import FIRST_ZONE, KEY, LAST_ZONE, ROUTE
 
 _ZONES = LAST_ZONE - FIRST_ZONE + 1
-# 2^14 HyperLogLog registers give a standard error of 0.8%.
-_REGISTER_BITS = 14
+# 2^16 HyperLogLog registers take 32 KB and give a standard error of 0.4%.
+_REGISTER_BITS = 16
 # The tasks' frequency sketches are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
 
@@ -38,7 +38,7 @@ def approx_index_size(trips: DataFrame) -> DataFrame:
         .groupBy(F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("month"))
         .agg(F.count("*").alias("trip_count"), sketch(KEY).alias("keys"), sketch(ROUTE).alias("routes"))
     )
-    # One row of a few kilobytes per calendar month, however many trips there are.
+    # This window is unpartitioned, but sees one sketch per calendar month however many trips there are.
     so_far = F.hll_union_agg("keys").over(Window.orderBy("month"))
     return months.select(
         month_name("month").alias("pickup_month"),

@@ -55,15 +55,17 @@ def first_rows(
     Blocks that start beyond the quota are left out before any row is shuffled or sorted.
     """
     rows = rows.withColumn("_block", block)
-    blocks = (
+    blocks = LookupTable.of(
         _block_positions(rows, group, F.count("*"))
         .select(*group, "_block", "_before", quota(F.col("_total")).alias("_quota"))
-        .where(F.col("_before") < F.col("_quota"))
+        .where(F.col("_before") < F.col("_quota")),
+        [*group, "_block"],
     )
+    # The join implies this filter, but Spark can apply a filter before the work that produces the rows.
+    (last_block,) = blocks.rows.agg(F.max("_block")).first()
     position = F.col("_before") + F.row_number().over(_so_far([*group, "_block"], order))
     return (
-        LookupTable.of(blocks, [*group, "_block"])
-        .join_to(rows)
+        blocks.join_to(rows.where(F.col("_block") <= F.lit(last_block)))
         .withColumn("position", position)
         .where(F.col("position") <= F.col("_quota"))
         .drop("_block", "_before", "_quota")
