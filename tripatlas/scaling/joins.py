@@ -16,6 +16,45 @@ JoinType = Literal["inner", "left", "left_semi"]
 _MOST_SALTED_KEYS = 10_000
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys whose facts are too many for one task, each with the number of tasks that it needs."""
+
+    salts: DataFrame | None
+
+    @classmethod
+    def among(cls, sizes: DataFrame, key: Sequence[str], count: str = "count") -> Self:
+        """From a table with a row per key, whose ``count`` column says how many facts that key has."""
+        rows_per_salt = HOT_KEY_ROWS.get(sizes.sparkSession)
+        hottest = (
+            sizes.where(F.col(count) > rows_per_salt)
+            .select(_key_hash(key), F.ceil(F.col(count) / rows_per_salt).alias("_salts"))
+            .orderBy(F.desc("_salts"))
+            .limit(_MOST_SALTED_KEYS)
+        )
+        # Materialized so that both sides of a join see the same list.
+        salts, found = materialize_and_measure(
+            hottest.groupBy("_key_hash").agg(F.sum("_salts").alias("_salts")), keys=F.count("*")
+        )
+        return cls(salts if found["keys"] else None)
+
+    def join(self, facts: DataFrame, table: DataFrame, key: Sequence[str], how: JoinType = "inner") -> DataFrame:
+        """A shuffle join that spreads each hot key's facts over its salts and repeats only those keys' table rows."""
+        if self.salts is None:
+            return facts.join(table, list(key), how)
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            with_salts = side.select("*", _key_hash(key)).join(F.broadcast(self.salts), "_key_hash", "left")
+            return with_salts.select(*side.columns, salt.alias("_salt"))
+
+        # A retried task must give each row the same salt, so it comes from the row's exact columns.
+        exact_columns = [name for name, data_type in facts.dtypes if data_type not in ("float", "double")]
+        spread = salted(facts, F.pmod(F.xxhash64(*exact_columns), salts))
+        repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """Rows with unique keys, computed once and measured, to be joined to facts of any size and skew."""
@@ -34,15 +73,18 @@ class LookupTable:
         key = tuple(names.get(column, column) for column in self.key)
         return type(self)(self.rows.withColumnsRenamed(names), key, self.size_bytes)
 
-    def join_to(self, facts: DataFrame, how: JoinType = "inner") -> DataFrame:
+    def join_to(self, facts: DataFrame, how: JoinType = "inner", sizes: DataFrame | None = None) -> DataFrame:
         """``facts`` joined to this table.
 
         A table within ``spark.tripatlas.broadcastBytes`` is broadcast and the facts stay where they are.
-        A larger one is shuffled, with each hot key's facts spread over many tasks.
+        A larger one is shuffled, with each hot key's facts spread over many tasks. Finding those keys takes a
+        pass over the facts, unless ``sizes`` already gives the ``count`` of facts for each key.
         """
         if self.size_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), list(self.key), how)
-        return _salted_join(facts, self.rows, list(self.key), how)
+        if sizes is None:
+            sizes = facts.groupBy(*self.key).agg(F.count("*").alias("count"))
+        return HotKeys.among(sizes, self.key).join(facts, self.rows, self.key, how)
 
 
 def mark_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -58,30 +100,9 @@ def mark_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return hot.join_to(hashed, "left").select(*rows.columns, F.isnotnull("_rows").alias("is_hot"))
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, key: list[str], how: JoinType) -> DataFrame:
-    """Give each hot key as many salts as its facts need, and repeat only those keys' table rows."""
-    rows_per_salt = HOT_KEY_ROWS.get(facts.sparkSession)
-    # A hash, unlike the key itself, has a fixed size and also matches where the key holds nulls.
-    key_hash = F.xxhash64(*key).alias("_key_hash")
-    # Materialized so that both sides of the join see the same list.
-    hot_keys = materialize(
-        facts.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MOST_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_salts = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return with_salts.select(*side.columns, salt.alias("_salt"))
-
-    # A retried task must give each row the same salt, so it comes from the row's exact columns.
-    exact_columns = [name for name, data_type in facts.dtypes if data_type not in ("float", "double")]
-    spread = salted(facts, F.pmod(F.xxhash64(*exact_columns), salts))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
+def _key_hash(key: Sequence[str]) -> Column:
+    """A hash, unlike the key itself, has a fixed size and also matches where the key holds nulls."""
+    return F.xxhash64(*key).alias("_key_hash")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -23,6 +23,11 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system, which means the same in every process."""
+    return _locate(spark, path)[1].toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     file_system, location = _locate(spark, path)
@@ -46,13 +51,13 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+def write_note(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Create a small file that appears whole or not at all."""
     draft = f"{path}.{unique_name('draft')}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
     _rename(spark, draft, path)
