@@ -18,13 +18,13 @@ import numpy as np
 # Pairs of a length and its number of copies, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-_PRICINGS = 24
-_STEPS_PER_PRICING = 40
+_PRICINGS = 20
+_STEPS_PER_PRICING = 120
 # The exponent of a price's update, and of the further correction that keeps uses and prices from circling.
-_PRICE_RATE = 0.05
-_DAMPING = 0.5
+_PRICE_RATE = 0.003
+_DAMPING = 0.7
 # Values that differ by about this share of a sequence count as equal when new configurations are drawn.
-_NEARLY_EQUAL = 1e-3
+_NEARLY_EQUAL = 6e-3
 # A configuration that covers less than this share of each of its lengths is forgotten.
 _NEGLIGIBLE = 2e-3
 # Cheap lengths converge slowly, so rounding leaves sequences with more than this share empty to best fit.
