@@ -27,10 +27,11 @@ ENCODINGS = {
 }
 
 # The most random that a made-up name is taken to be: the chance that two of its symbols are equal (or twice
-# that of a random token, if more), its runs as a share of a random token's, and its serial correlation.
+# that of a random token, if more), its runs as a share of a random token's, and its serial correlation. With
+# these, about one long identifier in a hundred in Python source code gets a p-value below 0.01, as it should.
 _NAME_COINCIDENCE = 0.05
-_NAME_RUNS = 0.6
-_NAME_CORRELATION = 0.2
+_NAME_RUNS = 0.5
+_NAME_CORRELATION = 0.3
 
 _SIZES = np.array([len(alphabet) for alphabet in ENCODINGS.values()])
 _VALUES = np.array([[alphabet.find(chr(code)) for code in range(128)] for alphabet in ENCODINGS.values()], np.int8)
@@ -79,9 +80,13 @@ def _uniformity(token: np.ndarray, values: np.ndarray, lengths: np.ndarray, size
     cells, counts = np.unique(token * _SIZES.max() + values, return_counts=True)
     squares = np.bincount(cells // _SIZES.max(), counts**2, len(lengths))
     chi_squared, freedom = sizes * squares / lengths - lengths, sizes - 1
-    # The cube root of a chi-squared variable is nearly normal (Wilson and Hilferty).
-    variance = 2 / (9 * freedom)
-    orderly = (np.cbrt(chi_squared / freedom) - 1 + variance) / np.sqrt(variance)
+    # With few symbols to a cell the statistic is more skewed than usual, so it is held against the chi-squared
+    # distribution that has its first three moments. The cube root of that is nearly normal (Wilson and Hilferty).
+    variance = 2 * freedom * (1 - 1 / lengths)
+    third_moment = variance * (4 + 2 * (sizes - 6) / lengths)
+    matched = 8 * variance**3 / third_moment**2
+    ratio, spread = 1 + (chi_squared - freedom) * np.sqrt(2 / (matched * variance)), np.sqrt(2 / (9 * matched))
+    orderly = (np.cbrt(ratio) - 1) / spread + spread
     excess = (lengths - 1) * np.maximum(sizes * _NAME_COINCIDENCE - 1, 1)
     return orderly, (freedom + excess - chi_squared) / np.sqrt(2 * freedom + 4 * excess)
 
@@ -91,7 +96,7 @@ def _runs(token: np.ndarray, classes: np.ndarray, lengths: np.ndarray, shares: n
     same, thrice = (shares**2).sum(axis=1), (shares**3).sum(axis=1)
     spread = np.sqrt(gaps * same * (1 - same) + 2 * (gaps - 1) * (thrice - same**2))
     expected = gaps * (1 - same)
-    return np.abs(changes - expected) / spread, (changes - _NAME_RUNS * expected) / spread
+    return (expected - changes) / spread, (np.minimum(changes, expected + spread) - _NAME_RUNS * expected) / spread
 
 
 def _serial_correlation(token: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> Scores:

@@ -38,7 +38,7 @@ _CANDIDATE_FIELDS = ("start", "end", "stratum", "level", "covered")
 _CANDIDATES = "array<struct<start: int, end: int, stratum: int, level: int, covered: boolean>>"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, min_length: int = 16) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_length: int = 16) -> DataFrame:
     """For every row its ``doc_id`` and the ``spans`` of its secrets, by start.
 
     A span's kind is that of one of the ``RULES``, or ``random`` for a token of ``min_length`` symbols or more
