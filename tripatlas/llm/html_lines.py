@@ -41,6 +41,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes that describe a state or a subject, such as "has-sidebar" or "tag-cookies", and not the element's part.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits. Nine are as far beyond any character.
+_ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{100})0*([0-9]*)")
 
 
 @dataclass(eq=False, slots=True)
@@ -70,7 +72,7 @@ class Line:
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """A page's visible lines and its blocks, both in page order. The first block stands for the whole page."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub(lambda match: f"&#0{match[1][:9]}", html))
     reader.close()
     return reader.lines, reader.blocks
 
