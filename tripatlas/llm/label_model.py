@@ -14,6 +14,8 @@ _STEPS = 100
 _TOLERANCE = 1e-6
 # Imagined documents added to each cell of each table of counts.
 _SMOOTHING = 0.05
+# Weaker dependencies are left out, or they would explain agreement that is due to the class.
+_LEAST_CORRELATION = 0.2
 
 
 @dataclass(frozen=True)
@@ -63,19 +65,18 @@ class LabelModel:
         counts = tallies.reshape(2, len(voters), 2, len(voters), 2).swapaxes(2, 3) + _SMOOTHING
         joint = counts / counts.sum(axis=(3, 4), keepdims=True)
         independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
+        shares = (weights.sum(axis=0) + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
+        covariances = np.tensordot(shares, (joint - independent)[..., 1, 1], 1)
+        correlations = covariances / np.sqrt(np.outer(np.diag(covariances), np.diag(covariances)))
         # A dependency adds two parameters, and must gain more likelihood than they cost by Schwarz's criterion.
         gains = (counts * np.log(joint / independent)).sum(axis=(0, 3, 4)) - np.log(max(weights.sum(), 2))
-        parents = _spanning_forest(gains)
+        parents = _spanning_forest(gains * (np.abs(correlations) >= _LEAST_CORRELATION))
 
         alone = joint[:, voters, voters].sum(axis=3).swapaxes(0, 1)[:, :, None, :]
         given_parent = counts[:, parents, voters].swapaxes(0, 1) + alone
         given_parent /= given_parent.sum(axis=3, keepdims=True)
         chances = np.where((parents >= 0)[:, None, None, None], given_parent, alone)
-
-        shares = (weights.sum(axis=0) + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
         cast = counts[:, voters, voters, 1, 1]
-        spread = np.sqrt(independent[..., 0, 0] * independent[..., 1, 1])
-        correlations = np.tensordot(shares, (joint - independent)[..., 1, 1], 1) / np.tensordot(shares, spread, 1)
         return cls(shares[1], parents, chances, cast[polarity.astype(int), voters] / cast.sum(axis=0), correlations)
 
 
