@@ -1,5 +1,6 @@
 """Lexicons of a corpus's own abusive words and stems, mined from its labelled documents."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -16,6 +17,8 @@ from tripatlas.llm.words import Words, count_pairs
 _MOST_USES = 3
 # The log-likelihood that a term must gain to be more than the luckiest of some ten thousand.
 _LEAST_GAIN = 9.0
+# Abusive texts use several terms, so the toxic documents are explained this many times over, by different ones.
+_COVERS = 3
 # The mined lexicons, each with the least share of a term's documents that must be toxic.
 _TIERS = {"mined sure": 0.97, "mined likely": 0.8, "mined possible": 0.0}
 
@@ -42,8 +45,10 @@ def telling_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[str
     return [row.term for row in ranked.collect()]
 
 
-def mine_lexicons(counts: Sparse, labels: np.ndarray, explained: np.ndarray) -> dict[str, np.ndarray]:
-    """Lexicons by reliability, as masks of the columns of ``counts``. A label is 1, 0, or -1 if unknown.
+def mine_lexicons(
+    terms: Sequence[str], counts: Sparse, labels: np.ndarray, explained: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Lexicons by reliability, as masks of the terms that head ``counts``. A label is 1, 0, or -1 if unknown.
 
     The best term is taken, its documents count as ``explained``, and the rest are weighed again. A word that merely
     shares documents with abuse, as all words of a much copied text do, thus has nothing left to explain.
@@ -52,19 +57,25 @@ def mine_lexicons(counts: Sparse, labels: np.ndarray, explained: np.ndarray) ->
     presence = replace(uses, value=np.ones(len(uses.value)))
     is_toxic, is_clean = labels == 1, labels == 0
     share = (is_toxic.sum() + 0.5) / (is_toxic.sum() + is_clean.sum() + 1)
-    lexicons = {name: np.zeros(counts.shape[1], bool) for name in _TIERS}
-    left = ~explained
-    while True:
-        toxic, clean = uses.times(is_toxic & left), uses.times(is_clean & left)
-        toxic_documents = presence.times(is_toxic & left)
-        telling = (toxic_documents >= 2) & (toxic > max(share, 0.5) * (toxic + clean))
-        gains = _gain(toxic, clean, share, np.log) * telling
-        best = gains.argmax()
-        if gains[best] < _LEAST_GAIN:
-            return lexicons
-        precision = toxic_documents[best] / presence.times((is_toxic | is_clean) & left)[best]
-        lexicons[next(name for name, least in _TIERS.items() if precision >= least)][best] = True
-        left[counts.row[counts.column == best]] = False
+    tiers, free = np.full(len(terms), "", object), np.ones(len(terms), bool)
+    for _ in range(_COVERS):
+        left = ~explained
+        while True:
+            toxic, clean = uses.times(is_toxic & left), uses.times(is_clean & ~explained)
+            toxic_documents = presence.times(is_toxic & left)
+            telling = free & (toxic_documents >= 2) & (toxic > max(share, 0.5) * (toxic + clean))
+            gains = _gain(toxic, clean, share, np.log) * telling
+            if gains.max() < _LEAST_GAIN:
+                break
+            # Of equally good stems, the longest is the least likely to match harmless words elsewhere.
+            best = max(np.flatnonzero(gains == gains.max()), key=lambda column: len(terms[column]))
+            # A stem takes the place of the terms that it covers, so that no word counts twice.
+            covered = np.char.startswith(terms, terms[best][:-1]) if terms[best].endswith("*") else best
+            tiers[covered], free[covered] = "", False
+            precision = toxic_documents[best] / presence.times((is_toxic & left) | (is_clean & ~explained))[best]
+            tiers[best] = next(name for name, least in _TIERS.items() if precision >= least)
+            left[counts.row[counts.column == best]] = False
+    return {name: tiers == name for name in _TIERS}
 
 
 def _gain(toxic, clean, share: float, log):

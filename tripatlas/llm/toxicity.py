@@ -54,7 +54,8 @@ class ToxicityModel:
             )
             panel = Panel.seeded(telling_terms(sample, measured["share"] or 0, max_terms))
             evidence, known = _collect_evidence(sample, panel)
-        panel = panel.joined_by(mine_lexicons(evidence.counts, known, panel.abuse(evidence) > 0))
+        mined = mine_lexicons(panel.vocabulary.to_pylist(), evidence.counts, known, panel.abuse(evidence) > 0)
+        panel = panel.joined_by(mined)
         votes = panel.votes(evidence)
         label_model = _fit_label_model(docs, panel, votes, known)
         # Where the class was observed, that is its posterior.
@@ -156,10 +157,10 @@ def _fit_label_model(docs: DataFrame, panel: Panel, sample_votes: np.ndarray, kn
 
 
 def _features(evidence: Evidence, panel: Panel) -> Sparse:
-    """Damped counts of terms, then the votes, the damped count of all abuse, the length if abusive, and a constant."""
-    abuse = panel.abuse(evidence)
-    length = (abuse > 0) * np.log10(1 + evidence.n_words / 100)
-    overall = np.column_stack([panel.votes(evidence), np.log1p(abuse), length, np.ones(len(abuse))])
+    """Damped counts of terms and of lexicons, the length beside each lexicon that occurs, the votes and a constant."""
+    hits = panel.lexicon_counts(evidence)
+    lengths = (hits > 0) * np.log1p(evidence.n_words / 500)[:, None]
+    overall = np.column_stack([np.log1p(hits), lengths, panel.votes(evidence), np.ones(len(hits))])
     return replace(evidence.counts, value=np.log1p(evidence.counts.value)).beside(overall)
 
 

@@ -38,8 +38,8 @@ TOXIC_PATTERNS = {
     "outburst": r"[!?]{3}",
 }
 STEM_LENGTHS = range(3, 9)
-# A text with an abusive term in fewer words than this is dense with abuse.
-_DENSE_WORDS = 60
+# Voters for texts that have, after their first abusive term, more than one in so many words.
+_DENSITIES = {"some abuse": 250, "much abuse": 100, "dense abuse": 40}
 
 
 def term_forms(words: pa.StringArray) -> Iterator[pa.StringArray]:
@@ -73,7 +73,7 @@ class Evidence:
 
 @dataclass(frozen=True)
 class Panel:
-    """The voters: one for each lexicon, one for each pattern, and three that pool the toxic lexicons.
+    """The voters: one for each lexicon, one for each pattern, and some that pool the toxic lexicons.
 
     ``toxic`` and ``civil`` give each lexicon as a mask of the ``vocabulary``.
     """
@@ -97,7 +97,7 @@ class Panel:
 
     @property
     def names(self) -> list[str]:
-        return [*self.toxic, *TOXIC_PATTERNS, "any abuse", "repeated abuse", "dense abuse", *self.civil]
+        return [*self.toxic, *TOXIC_PATTERNS, "any abuse", "repeated abuse", *_DENSITIES, *self.civil]
 
     @property
     def polarity(self) -> np.ndarray:
@@ -108,12 +108,16 @@ class Panel:
         """Each text's number of terms from the toxic lexicons."""
         return evidence.counts.times(np.any(list(self.toxic.values()), axis=0))
 
+    def lexicon_counts(self, evidence: Evidence) -> np.ndarray:
+        """Each text's number of terms from each toxic lexicon."""
+        return np.column_stack([evidence.counts.times(mask) for mask in self.toxic.values()])
+
     def votes(self, evidence: Evidence) -> np.ndarray:
         """For each text, which voters vote, in the order of ``names``."""
-        toxic, civil = ([evidence.counts.times(mask) > 0 for mask in side.values()] for side in (self.toxic, self.civil))
         abuse = self.abuse(evidence)
-        pooled = [abuse > 0, abuse > 1, abuse * _DENSE_WORDS > evidence.n_words]
-        return np.column_stack([*toxic, evidence.patterns, *pooled, *civil])
+        pooled = [abuse > 0, abuse > 1, *((abuse - 1) * words > evidence.n_words for words in _DENSITIES.values())]
+        civil = [evidence.counts.times(mask) > 0 for mask in self.civil.values()]
+        return np.column_stack([self.lexicon_counts(evidence) > 0, evidence.patterns, *pooled, *civil])
 
 
 def _pattern_matches(texts: pa.Array) -> np.ndarray:
