@@ -67,7 +67,8 @@ class LabelModel:
         independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
         shares = (weights.sum(axis=0) + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
         covariances = np.tensordot(shares, (joint - independent)[..., 1, 1], 1)
-        correlations = covariances / np.sqrt(np.outer(np.diag(covariances), np.diag(covariances)))
+        variances = shares @ independent[:, voters, voters, 0, 1]
+        correlations = covariances / np.sqrt(np.outer(variances, variances))
         # A dependency adds two parameters, and must gain more likelihood than they cost by Schwarz's criterion.
         gains = (counts * np.log(joint / independent)).sum(axis=(0, 3, 4)) - np.log(max(weights.sum(), 2))
         parents = _spanning_forest(gains * (np.abs(correlations) >= _LEAST_CORRELATION))

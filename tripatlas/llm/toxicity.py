@@ -29,9 +29,11 @@ from tripatlas.storage.shipping import ship_package
 from tripatlas.storage.workspace import step_tables
 
 _UNKNOWN = -1
-# Single terms are many and rare, so their weights are held back far more than those of the votes.
+# Single terms are many and rare, so their weights are held back the most. That a lexicon occurs at all is held
+# back the least, so that counts and densities matter only for lexicons that also occur in clean texts.
 _TERM_PENALTY = 4.0
-_VOTE_PENALTY = 0.05
+_SIGNAL_PENALTY = 0.2
+_PRESENCE_PENALTY = 0.005
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,8 @@ class ToxicityModel:
         # Where the class was observed, that is its posterior.
         targets = np.where(known == _UNKNOWN, label_model.posterior(votes), known)
         features = _features(evidence, panel)
-        penalties = np.where(np.arange(features.shape[1]) < len(panel.vocabulary), _TERM_PENALTY, _VOTE_PENALTY)
+        penalties = np.full(features.shape[1], _SIGNAL_PENALTY)
+        penalties[: len(panel.vocabulary)], penalties[-len(panel.toxic) - 1 :] = _TERM_PENALTY, _PRESENCE_PENALTY
         return cls(panel, label_model, fit_logistic(features, targets, penalties))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -157,10 +160,10 @@ def _fit_label_model(docs: DataFrame, panel: Panel, sample_votes: np.ndarray, kn
 
 
 def _features(evidence: Evidence, panel: Panel) -> Sparse:
-    """Damped counts of terms and of lexicons, the length beside each lexicon that occurs, the votes and a constant."""
+    """Damped counts of terms; the votes; each lexicon's damped count, text length and presence; and a constant."""
     hits = panel.lexicon_counts(evidence)
     lengths = (hits > 0) * np.log1p(evidence.n_words / 500)[:, None]
-    overall = np.column_stack([np.log1p(hits), lengths, panel.votes(evidence), np.ones(len(hits))])
+    overall = np.column_stack([panel.votes(evidence), np.log1p(hits), lengths, hits > 0, np.ones(len(hits))])
     return replace(evidence.counts, value=np.log1p(evidence.counts.value)).beside(overall)
 
 
