@@ -53,6 +53,7 @@ def open_index(spark: SparkSession, path: str, form: str) -> DataFrame:
 
 
 RAW_FILES = Argument("source", help="raw trip CSV file, folder or glob")
+ROOT = Argument("--root", help="folder under which files are named; by default the one that holds the source")
 TRIPS = Argument("trips", help="Parquet table of typed trips")
 REQUESTS = Argument("requests", help="Parquet table of requests")
 INDEX = Argument("index", help="saved index")

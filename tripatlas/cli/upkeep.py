@@ -76,16 +76,18 @@ def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return index.read().groupBy("outcome").count().orderBy("outcome")
 
 
-@commands.add("track", args.RAW_FILES, args.STORE)
+@commands.add("track", args.RAW_FILES, args.STORE, args.ROOT)
 def track(spark: SparkSession, options: Namespace) -> None:
     """Store the index of raw trip files in a way that lets files be retracted later."""
-    RetractableIndex(spark, options.store).build(read_trip_lines(spark, options.source, numbered=True))
+    lines = read_trip_lines(spark, options.source, numbered=True, root=options.root)
+    RetractableIndex(spark, options.store).build(lines)
 
 
-@commands.add("retract", args.RAW_FILES, args.STORE)
+@commands.add("retract", args.RAW_FILES, args.STORE, args.ROOT)
 def retract(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Take withdrawn trip files back out of a tracked index."""
-    report = RetractableIndex(spark, options.store).retract(read_trip_lines(spark, options.source, numbered=True))
+    """Take withdrawn trip files back out of a tracked index. Name them under the root that they were tracked under."""
+    lines = read_trip_lines(spark, options.source, numbered=True, root=options.root)
+    report = RetractableIndex(spark, options.store).retract(lines)
     return report.groupBy().sum("removed_count", "trip_count").toDF("removed_trips", "remaining_trips")
 
 

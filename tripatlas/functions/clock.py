@@ -5,14 +5,19 @@ zone, which shifts any time inside an hour that the zone skips. Nothing here doe
 same in every session.
 """
 
+import re
+from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import ColumnOrName, as_column, whole_quotient
+from tripatlas.functions.columns import ColumnOrName, any_of, as_column, whole_quotient
 from tripatlas.schema import WEEKDAYS
 
+MONTH_NAME = re.compile(r"\+?\d{4,}-(0[1-9]|1[0-2])")
+
 
 def date_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
@@ -43,6 +48,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (_zoneless(end) - _zoneless(start)).cast("bigint")
 
 
+def exact_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Wall-clock seconds from ``start`` to ``end``, to the microsecond."""
+    return (_zoneless(end) - _zoneless(start)).cast("decimal(20,6)")
+
+
 def trip_minutes(pickup: ColumnOrName, dropoff: ColumnOrName, time_zone: str | None = None) -> Column:
     """Whole minutes from pick-up to drop-off, truncated toward zero: 119 s is 1 and -90 s is -1.
 
@@ -86,6 +96,11 @@ def hour_start(time: ColumnOrName) -> Column:
     return date_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=hour_of(time))
 
 
+def minute_start(time: ColumnOrName) -> Column:
+    """The full minute that a time falls in."""
+    return hour_start(time) + F.make_dt_interval(mins=F.minute(_zoneless(time)))
+
+
 def week_start(time: ColumnOrName) -> Column:
     """The Monday of a time's week."""
     return F.date_sub(date_of(time), F.weekday(date_of(time)))
@@ -96,6 +111,20 @@ def month_name(time: ColumnOrName) -> Column:
     return F.substring_index(date_of(time).cast("string"), "-", 2)
 
 
+def month_bounds(month: str) -> tuple[Column, Column]:
+    """The first moment of a month named by ``month_name``, and of the next. Parquet can skip by such a range."""
+    first_day = F.lit(f"{month}-01").cast("date")
+    return _zoneless(first_day), _zoneless(F.add_months(first_day, 1))
+
+
+def in_months(time: ColumnOrName, months: Iterable[str]) -> Column:
+    """Whether a time lies in one of these months, as one range for each unbroken run of them."""
+    numbered = sorted((int(month[:-3]) * 12 + int(month[-2:]), month) for month in set(months))
+    runs = ([month for _, (_, month) in run] for _, run in groupby(enumerate(numbered), lambda at: at[1][0] - at[0]))
+    time = as_column(time)
+    return any_of((time >= month_bounds(run[0])[0]) & (time < month_bounds(run[-1])[1]) for run in runs)
+
+
 def _zoneless(time: ColumnOrName) -> Column:
     return as_column(time).cast("timestamp_ntz")
 

@@ -43,16 +43,22 @@ def or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
-
-
 def signed_log(value: ColumnOrName) -> Column:
     """Like a logarithm, and as order-preserving, but defined for zero and negative values too."""
     number = as_column(value).cast("double")
     return F.signum(number) * F.log1p(F.abs(number))
 
 
+def signed_exp(value: ColumnOrName) -> Column:
+    """The inverse of ``signed_log``."""
+    return F.signum(value) * F.expm1(F.abs(value))
+
+
+def to_step(value: Column, step: float) -> Column:
+    """The nearest multiple of ``step``."""
+    return F.rint(value / step) * step
+
+
 def whole_quotient(number: ColumnOrName, divisor: int) -> Column:
     """Integer division toward zero, exact for every bigint."""
     return F.call_function("div", as_column(number), F.lit(divisor))
@@ -72,10 +78,10 @@ def random_draw(seed: int, *identity: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
 
 
-def opens_partition() -> Column:
-    """Whether a row is the first of its partition."""
+def place_in_partition() -> Column:
+    """How many rows of its partition come before a row."""
     # The low 33 bits of this id count the rows of a partition.
-    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

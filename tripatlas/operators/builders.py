@@ -34,8 +34,8 @@ BUILDERS = (
 )
 
 
-def build_all(lines: DataFrame) -> DataFrame:
-    """Every builder's ``<name>_trips``, ``<name>_duration`` and ``<name>_amount`` per key, in one pass."""
+def build_all(parsed: DataFrame) -> DataFrame:
+    """Every builder's ``<name>_trips``, ``<name>_duration`` and ``<name>_amount`` per key, from ``parse_body``."""
     aggregates = []
     for builder in BUILDERS:
         accepted = builder.rules.fault().isNull()
@@ -43,7 +43,7 @@ def build_all(lines: DataFrame) -> DataFrame:
         for measure in MEASURES:
             value = F.when(accepted, F.col(measure))
             aggregates.append(mean(F.sum(value), F.count(value)).alias(f"{builder.name}_{measure}"))
-    usable = parse_body(lines).where(BUILDERS[-1].rules.fault().isNull())
+    usable = parsed.where(BUILDERS[-1].rules.fault().isNull())
     return key_trips(usable).groupBy(*KEY).agg(*aggregates)
 
 
@@ -51,7 +51,7 @@ def compare_builders(lines: DataFrame) -> DataFrame:
     """The keys for which the builders accept different numbers of lines, with what each makes of them."""
     names = [builder.name for builder in BUILDERS]
     return (
-        build_all(lines)
+        build_all(parse_body(lines))
         .where(F.col("pair_trips") != F.col("sql_trips"))
         .select(
             *KEY,

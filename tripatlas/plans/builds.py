@@ -1,10 +1,11 @@
 """From raw trip CSV files to saved text indexes.
 
 ``source`` is a file, folder or glob, and ``header`` is as for ``read_trip_lines``. A rerun replaces the
-earlier output, and a failed one leaves it in place.
+earlier output, and a failed one leaves it in place. A build reads the text once. A ``strict`` one must tell
+headers from bad lines as it goes, so it finds them first unless it is given the header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +20,24 @@ from tripatlas.sources.trip_csv import (
     EXACT_FIELDS,
     EXTRA_FIELDS,
     OPTIONAL_AMOUNT,
+    LineRules,
     filter_field_count,
     project_trips,
     read_trip_lines,
     read_trips,
+    total_trip_files,
 )
-from tripatlas.storage.workspace import materialize
 
 
 def build_index_from_csv(
     spark: SparkSession, source: str, target: str, *, strict: bool = False, header: bool | str = True
 ) -> None:
     """Save the tuple-form index of the lines with at least 17 fields. ``strict`` fails at any bad line."""
-    trips = read_trips(spark, source, EXTRA_FIELDS, strict=strict, header=header)
-    write_index_text(build_index(trips), target, TUPLE, replace=True)
+    if strict:
+        index = build_index(read_trips(spark, source, EXTRA_FIELDS, strict=True, header=header))
+    else:
+        index = _index_of_good_lines(spark, source, header, EXTRA_FIELDS, build_index)
+    write_index_text(index, target, TUPLE, replace=True)
 
 
 def build_index_sql(
@@ -42,8 +47,11 @@ def build_index_sql(
 
     The ``trip_fields`` view and the ``trip_*`` functions stay registered for the session's own statements.
     """
-    trips = read_trips(spark, source, OPTIONAL_AMOUNT, strict=strict, header=header)
-    write_index_text(build_index_in_sql(trips), target, TUPLE, replace=True)
+    if strict:
+        index = build_index_in_sql(read_trips(spark, source, OPTIONAL_AMOUNT, strict=True, header=header))
+    else:
+        index = _index_of_good_lines(spark, source, header, OPTIONAL_AMOUNT, build_index_in_sql)
+    write_index_text(index, target, TUPLE, replace=True)
 
 
 def build_index_pair(
@@ -53,9 +61,11 @@ def build_index_pair(
 
     Lines of another length are always skipped; ``strict`` fails only at an unreadable value.
     """
-    lines = read_trip_lines(spark, source, header)
-    trips = project_trips(filter_field_count(lines) if strict else lines, EXACT_FIELDS, strict=strict)
-    write_index_text(build_index(trips), target, PAIR, replace=True)
+    if strict:
+        index = build_index(project_trips(filter_field_count(read_trip_lines(spark, source, header)), strict=True))
+    else:
+        index = _index_of_good_lines(spark, source, header, EXACT_FIELDS, build_index)
+    write_index_text(index, target, PAIR, replace=True)
 
 
 def rebuild_and_lookup(
@@ -70,7 +80,7 @@ def rebuild_and_lookup(
 
     They go to the folders ``csv``, ``sql`` and ``pair`` of ``target``, and the pair-form hits to ``matches``.
     """
-    builds = materialize(build_all(read_trip_lines(spark, source, header)))
+    builds = total_trip_files(spark, source, build_all, header)
     answers = []
     for builder in BUILDERS:
         folder = f"{target}/{builder.name}"
@@ -80,3 +90,9 @@ def rebuild_and_lookup(
             write_matches(hits, f"{target}/matches", replace=True)
         answers.append(hits.select(F.lit(builder.name).alias("builder"), "*"))
     return reduce(DataFrame.union, answers)
+
+
+def _index_of_good_lines(
+    spark: SparkSession, source: str, header: bool | str, rules: LineRules, build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    return total_trip_files(spark, source, lambda parsed: build(parsed.where(rules.fault().isNull())), header)

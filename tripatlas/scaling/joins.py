@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripatlas.session import BROADCAST_BYTES, HOT_KEY_ROWS
-from tripatlas.storage.workspace import materialize, materialize_and_measure
+from tripatlas.storage.workspace import materialize_and_measure
 
-JoinType = Literal["inner", "left", "left_semi"]
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # Bounds the broadcast list of hot keys. A key that is not on it holds under 1/10,000 of the rows.
 _MOST_SALTED_KEYS = 10_000

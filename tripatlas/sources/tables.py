@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripatlas.schema import INDEX_SCHEMA, KEY, MEANS, ROUTE
-from tripatlas.storage.files import publishing
+from tripatlas.storage.files import publishing, readable
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file, folder or glob."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(readable(spark, path))
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_batch_bytes: int = 256 << 30) -> DataFrame:

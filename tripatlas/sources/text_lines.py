@@ -7,52 +7,67 @@ Files of any size are split among tasks in both directions. ``write_lines`` stor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import opens_partition, whole_quotient
+from tripatlas.functions.columns import place_in_partition, whole_quotient
 from tripatlas.scaling.joins import LookupTable
 from tripatlas.schema import LINE_ID
 from tripatlas.session import LINES_PER_PIECE, session_with, shuffle_partitions
+from tripatlas.storage import files
 
 _PIECE_PATH = r"/file=([^/]*)/from_line=(\d+)/[^/]*$"
-_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
-# With opening a file priced as a whole split, no two splits share a partition.
-_ONE_SPLIT_PER_PARTITION = {
-    "spark.sql.files.maxPartitionBytes": "64m",
-    "spark.sql.files.openCostInBytes": "64m",
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-}
+_FILE_SYSTEM = "^[^/]*:(//[^/]*)?"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_MOST_PARTITIONS = "spark.sql.files.maxPartitionNum"
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path`` and ``line_text`` of every line of a file, folder or glob. Lines end in LF or CRLF."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.text(files.readable(spark, path), lineSep="\n", recursiveFileLookup=True)
     # Trimming decodes the whole line, so it is done only where there is something to trim.
     line_text = r"if(endswith(value, '\r'), trim(TRAILING '\r' FROM value), value) AS line_text"
     return text.selectExpr("_metadata.file_path", line_text)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``scan_text`` with each line's ``file_name`` and its ``line_no`` from 1.
+def scan_splits(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_text`` with each line's ``split_start`` and ``place`` in that split, and whether it ``opens_file``."""
+    # With opening a file priced as a whole split, no two splits share a partition, and every pass cuts the files
+    # alike however many executors are alive. A scan keeps the settings of the session that it was declared in.
+    reader = session_with(spark, {_OPEN_COST: spark.conf.get(_SPLIT_SIZE), _MOST_PARTITIONS: str(2**31 - 1)})
+    start = F.col("_metadata.file_block_start").alias("split_start")
+    placed = scan_text(reader, path).select("*", start, place_in_partition().alias("place"))
+    first_piece = F.col("file_path").contains("/from_line=1/") | ~F.col("file_path").contains("/from_line=")
+    opens_file = (F.col("place") == 0) & (F.col("split_start") == 0) & first_piece
+    # A union belongs to the session of its first part.
+    in_own_session = spark.sql("SELECT '', '', 0L, 0L LIMIT 0").toDF(*placed.columns).union(placed)
+    return in_own_session.withColumn("opens_file", opens_file)
+
+
+def file_id() -> Column:
+    """A hash of ``file_path`` that all pieces of one file share."""
+    return F.xxhash64(F.substring_index("file_path", "/from_line=", 1)).alias("file_id")
+
+
+def read_lines(spark: SparkSession, path: str, *, root: str | None = None, headers: bool = False) -> DataFrame:
+    """``scan_text`` with each line's ``file_name`` and ``line_no`` from 1, and with ``headers`` also ``is_header``.
+
+    A file's name is its path under the folder ``root``, so ``jan/trips.csv`` and ``feb/trips.csv`` stay apart. By
+    default that is the folder that ``path`` names, or the one that holds the file or glob.
 
     A task cannot know how many lines precede its split of a file, so a first pass counts the lines of each
-    split. Joining those counts back numbers the lines without shuffling or sorting them.
+    split and notes the first. Joining that back numbers the lines without shuffling or sorting them.
     """
-    # Both passes must cut the files alike. Left unset, the split size follows the number of live executors.
-    if spark.conf.get(_MIN_PARTITIONS, None) is None:
-        spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
-    lines = scan_text(spark, path).withColumns(
-        {
-            "split_start": F.col("_metadata.file_block_start"),
-            "split_id": F.xxhash64("file_path", "_metadata.file_block_start"),
-            "row_id": F.monotonically_increasing_id(),
-        }
-    )
-    splits = LookupTable.of(_describe_splits(lines), ["split_id"])
-    within_split = F.col("row_id") - F.col("first_row_id")
-    line_no = F.when(within_split.between(0, F.col("line_count") - 1), F.col("first_line_no") + within_split)
+    folder = files.root_folder(spark, files.readable(spark, path))
+    root = files.root_folder(spark, root) if root else folder
+    if not folder.startswith(root):
+        raise ValueError(f"{path} does not lie under {root}")
+    lines = scan_splits(spark, path).withColumn("split_id", F.xxhash64("file_path", "split_start"))
+    splits = LookupTable.of(_describe_splits(lines, root), ["split_id"])
+    line_no = F.when(F.col("place") < F.col("count"), F.col("first_line_no") + F.col("place"))
+    is_header = F.xxhash64("line_text").eqNullSafe(F.col("header_hash")).alias("is_header")
     return (
-        splits.join_to(lines, "left")
+        splits.join_to(lines, "left", sizes=splits.rows)
         .withColumn("line_no", line_no.otherwise(F.raise_error("the input files changed while they were read")))
-        .select("file_path", *LINE_ID, "line_text")
+        .select("file_path", *LINE_ID, "line_text", *([is_header] if headers else []))
     )
 
 
@@ -61,15 +76,9 @@ def mark_file_headers(lines: DataFrame, path: str) -> DataFrame:
 
     The first lines are found by a parallel pass that parses and shuffles nothing.
     """
-    file_id = F.xxhash64(F.substring_index("file_path", "/from_line=", 1)).alias("file_id")
-    starts_file = F.col("file_path").contains("/from_line=1/") | ~F.col("file_path").contains("/from_line=")
-    headers = (
-        scan_text(session_with(lines.sparkSession, _ONE_SPLIT_PER_PARTITION), path)
-        .where(starts_file & (F.col("_metadata.file_block_start") == 0))
-        .where(opens_partition())
-        .select(file_id, F.col("line_text").alias("header"))
-    )
-    return _compare_to_headers(lines.select("*", file_id), headers, "file_id").drop("file_id")
+    first_lines = scan_splits(lines.sparkSession, path).where("opens_file")
+    headers = first_lines.select(file_id(), F.col("line_text").alias("header"))
+    return _compare_to_headers(lines.select("*", file_id()), headers, "file_id").drop("file_id")
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
@@ -108,22 +117,22 @@ def _compare_to_headers(lines: DataFrame, headers: DataFrame, file: str) -> Data
     return joined.select(*lines.columns, F.col("line_text").eqNullSafe(F.col("header")).alias("is_header"))
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """One row for each split of a file, with the file's name and where the split's lines start."""
+def _describe_splits(lines: DataFrame, root: str) -> DataFrame:
+    """One row for each split of a file, with the file's name and header and where the split's lines start."""
     splits = lines.groupBy("split_id", "file_path", "split_start").agg(
-        F.count("*").alias("line_count"), F.min("row_id").alias("first_row_id")
+        F.count("*").alias("count"), F.max(F.when(F.col("opens_file"), F.xxhash64("line_text"))).alias("header_hash")
     )
     # A piece's name is escaped three times: by write_lines, as a partition folder and as a URI.
     piece_name = F.url_decode(_unescape(_unescape(F.regexp_extract("file_path", _PIECE_PATH, 1))))
-    own_name = _unescape(F.substring_index("file_path", "/", -1))
+    own_name = F.substr(_unescape(F.regexp_replace("file_path", _FILE_SYSTEM, "")), F.lit(len(root) + 1))
     from_line = F.coalesce(F.regexp_extract("file_path", _PIECE_PATH, 2).try_cast("bigint"), F.lit(1))
-    lines_so_far = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split_start"))
+    lines_so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("split_start"))
     return splits.select(
         "split_id",
         F.when(F.col("file_path").rlike(_PIECE_PATH), piece_name).otherwise(own_name).alias("file_name"),
-        "line_count",
-        "first_row_id",
-        (from_line + lines_so_far - F.col("line_count")).alias("first_line_no"),
+        "count",
+        F.max("header_hash").over(Window.partitionBy(file_id())).alias("header_hash"),
+        (from_line + lines_so_far - F.col("count")).alias("first_line_no"),
     )
 
 

@@ -4,16 +4,19 @@ Spark's CSV reader is not used. It honours quotes, which mean nothing in this fo
 recur inside a file, and stops counting fields once columns are pruned.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import compute_once, first_failure, opens_partition
+from tripatlas.functions.columns import compute_once, first_failure, place_in_partition
 from tripatlas.functions.parsing import parse_amount, parse_integer, parse_timestamp, split_fields
+from tripatlas.scaling.joins import LookupTable
 from tripatlas.schema import LINE_ID, TRIP_VALUES
-from tripatlas.sources.text_lines import mark_file_headers, mark_headers, read_lines, scan_text
+from tripatlas.sources.text_lines import file_id, mark_file_headers, mark_headers, read_lines, scan_splits, scan_text
 from tripatlas.storage.files import publishing
+from tripatlas.storage.workspace import materialize
 
 # The fields of a trip line, in order. Only the five in _PARSERS are ever read.
 FIELDS = (
@@ -68,14 +71,18 @@ EXTRA_FIELDS = LineRules(extra_fields=True)
 OPTIONAL_AMOUNT = LineRules(extra_fields=True, missing_amount=True)
 
 
-def read_trip_lines(spark: SparkSession, path: str, header: bool | str = True, *, numbered: bool = False) -> DataFrame:
+def read_trip_lines(
+    spark: SparkSession, path: str, header: bool | str = True, *, numbered: bool = False, root: str | None = None
+) -> DataFrame:
     """The lines of a trip file, folder or glob, with ``is_header`` marked.
 
     By default each file's own first line is its header. Passing the header's text instead, or ``False`` for
-    files without one, saves the pass that finds it. ``numbered`` adds ``file_name`` and ``line_no``, which
-    takes one more pass.
+    files without one, saves the pass that finds it. ``numbered`` adds ``file_name`` and ``line_no`` as
+    ``read_lines`` does under ``root``; one pass serves both.
     """
-    lines = read_lines(spark, path) if numbered else scan_text(spark, path)
+    if header is True and numbered:
+        return read_lines(spark, path, root=root, headers=True)
+    lines = read_lines(spark, path, root=root) if numbered else scan_text(spark, path)
     if header is True:
         return mark_file_headers(lines, path)
     return lines.withColumn("is_header", F.col("line_text") == header if header else F.lit(False))
@@ -93,6 +100,32 @@ def read_trips(
     return project_trips(read_trip_lines(spark, path, header), rules, strict=strict)
 
 
+def total_trip_files(
+    spark: SparkSession, path: str, total: Callable[[DataFrame], DataFrame], header: bool | str = True
+) -> DataFrame:
+    """``total`` of the ``parse_body`` of a trip file, folder or glob, computed now, in one pass over the text.
+
+    ``total`` must ignore lines that are no trips under any rules. A header then makes no difference unless it
+    reads as a trip, so the pass only watches for files that open with one. If there are such, it is repeated
+    without their first lines.
+    """
+    if header is not True:
+        return materialize(total(parse_body(read_trip_lines(spark, path, header))))
+    lines = scan_splits(spark, path).select("file_path", "line_text", "opens_file")
+    in_its_file, seen = F.xxhash64(file_id(), "line_text"), Observation()
+    values = ("field_count", *TRIP_VALUES)
+    usable = parse_lines(lines).where(OPTIONAL_AMOUNT.fault().isNull())
+    watched = usable.select(*values, F.when(F.col("opens_file"), in_its_file).alias("header"))
+    # At most eight bytes a file, far less than Spark's own listing of them.
+    totals = total(watched.observe(seen, F.collect_set("header").alias("headers")))
+    # Spark reports an observation that lies behind a SQL view only to a DataFrame derived from the statement's.
+    totals = materialize(totals.select("*"))
+    if not (headers := seen.get.get("headers")):
+        return totals
+    skipped = LookupTable.of(spark.createDataFrame(zip(headers), "header bigint"), ["header"])
+    return materialize(total(skipped.join_to(usable.select(*values, in_its_file.alias("header")), "left_anti")))
+
+
 def drop_header(lines: DataFrame) -> DataFrame:
     """Drop each file's first line and every later copy of it."""
     return mark_headers(lines).where(~F.col("is_header")).drop("is_header")
@@ -150,6 +183,6 @@ def bad_lines(lines: DataFrame, rules: LineRules = EXACT_FIELDS) -> DataFrame:
 def write_trip_files(lines: DataFrame, path: str, *, replace: bool = False) -> None:
     """Save ``line_text`` unchanged as trip CSV files, each starting with the header."""
     # Each partition becomes one file.
-    text = F.concat_ws("\n", F.when(opens_partition(), HEADER), "line_text")
+    text = F.concat_ws("\n", F.when(place_in_partition() == 0, HEADER), "line_text")
     with publishing(lines.sparkSession, path, replace=replace) as folder:
         lines.select(text).write.option("maxRecordsPerFile", 0).text(folder)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # What Spark and Hadoop jobs leave in an output folder: part files, partition folders, markers and checksums.
 _JOB_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc")
+_GLOB = re.compile(r"[*?\[{\\]")
+_OUTGOING = "outgoing"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -82,13 +84,14 @@ def publishing(spark: SparkSession, path: str, *, replace: bool) -> Iterator[str
     Earlier output is refused unless ``replace`` is set. It stays readable while its successor is written
     beside it, and survives a failure. See ``swap_in`` for where it goes afterwards.
     """
+    _settle_swap(spark, path)
     if not exists(spark, path):
         yield path
         return
     if not replace:
         raise FileExistsError(f"{path} already exists; ask for it to be replaced")
     _require_job_output(spark, path)
-    draft = _aside(spark, path, "draft")
+    draft = _aside(spark, path, unique_name("draft"))
     yield draft
     swap_in(spark, draft, path)
 
@@ -97,17 +100,41 @@ def swap_in(spark: SparkSession, draft: str, path: str) -> None:
     """Move a finished folder to ``path``.
 
     What was there is never deleted. It is kept in the sibling folder ``_aside``, as
-    ``_<name>.replaced-<time>-<id>``, so that a bad rebuild can be undone.
+    ``_<name>.replaced-<time>-<id>``, so that a bad rebuild can be undone. A swap takes more than one rename. If it
+    is stopped half way, ``readable`` still finds the earlier folder and the next writer puts it back.
     """
+    _settle_swap(spark, path)
     if exists(spark, path):
-        _rename(spark, path, _aside(spark, path, "replaced"))
+        _rename(spark, path, _aside(spark, path, _OUTGOING))
     _rename(spark, draft, path)
+    _settle_swap(spark, path)
+
+
+def readable(spark: SparkSession, path: str) -> str:
+    """``path``, or where its contents lie while a swap has moved them out and put nothing in their place."""
+    if not _GLOB.search(path) and not exists(spark, path) and exists(spark, outgoing := _aside(spark, path, _OUTGOING)):
+        return outgoing
+    return path
+
+
+def root_folder(spark: SparkSession, path: str) -> str:
+    """The deepest folder that holds all that a file, folder or glob names, without its file system's address."""
+    file_system, location = _locate(spark, path)
+    while _GLOB.search(location.toUri().getPath()) or file_system.isFile(location):
+        location = location.getParent()
+    return location.toUri().getPath().rstrip("/") + "/"
 
 
 def unique_name(label: str) -> str:
     return f"{label}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def _settle_swap(spark: SparkSession, path: str) -> None:
+    """Finish a swap whose new folder is in place, or undo one that stopped before that."""
+    if exists(spark, outgoing := _aside(spark, path, _OUTGOING)):
+        _rename(spark, outgoing, _aside(spark, path, unique_name("replaced")) if exists(spark, path) else path)
+
+
 def _require_job_output(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     for status in file_system.listStatus(location):
@@ -120,7 +147,7 @@ def _aside(spark: SparkSession, path: str, role: str) -> str:
     """A path near ``path`` that Spark's readers skip, even when given a glob of its parent."""
     _, location = _locate(spark, path)
     parent = location.getParent().toString().rstrip("/")
-    return f"{parent}/_aside/_{location.getName()}.{unique_name(role)}"
+    return f"{parent}/_aside/_{location.getName()}.{role}"
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
