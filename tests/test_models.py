@@ -14,14 +14,51 @@ from tests.samples import MONDAY, odd_tables, ride, trips_frame, write_data_fold
 from tripatlas.models import quotes
 from tripatlas.models.anomalies import score_unusual_trips
 from tripatlas.models.clusters import cluster_zones
+from tripatlas.models.forecast import forecast_zone_pickups
 from tripatlas.operators.index import build_index
 from tripatlas.operators.monitoring import split_by_pickup
 from tripatlas.queries import predictions
+from tripatlas.schema import AMOUNT_TYPE, LINE_ID
 from tripatlas.sources.data_folder import DataFolder
+from tripatlas.sources.index_text import TUPLE, format_record
 
 CUTOFF = date(2018, 3, 1)
 
 
+def rescaled(spark, source, target, minutes, money):
+    """The same city with durations and amounts in other units."""
+    data = DataFolder(spark, source)
+    pickup = F.col("pickup_datetime")
+    changes = {
+        "dropoff_datetime": pickup + (F.col("dropoff_datetime") - pickup) * minutes,
+        "amount": (F.col("amount") * money).cast(AMOUNT_TYPE),
+    }
+    records = data.index_records().withColumns(
+        {"average_duration": F.col("average_duration") * minutes, "average_amount": F.col("average_amount") * money}
+    )
+    tables = {
+        "trips": data.trips().withColumns(changes),
+        "zones": data.zones(),
+        "index_tuple_lines": records.select(*LINE_ID, format_record(TUPLE).alias("line_text")),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{target}/{name}.parquet")
+    return DataFolder(spark, str(target))
+
+
+@pytest.fixture(params=[(1, 1), (30, 100), (1, 1_000)], ids=str)
+def any_units(request, spark, small_dir, tmp_path):
+    return rescaled(spark, small_dir, tmp_path, *request.param)
+
+
+@pytest.fixture(
+    params=[("tiny_dir", 1, 1), ("small_dir", 1, 1), ("small_dir", 30, 100), ("tiny_dir", 30, 1_000)], ids=str
+)
+def any_city(request, spark, tmp_path):
+    folder, *units = request.param
+    return rescaled(spark, request.getfixturevalue(folder), tmp_path, *units)
+
+
 def training_and_tests(data):
     return (part.dropna().collect() for part in split_by_pickup(data.trips(), CUTOFF))
 
@@ -33,18 +70,18 @@ def assert_one_finite_answer_per_key(rows, tests):
     assert len({(keys[row.trip_id], row[2:]) for row in rows}) == len(set(keys.values()))
 
 
-def test_predicted_durations_beat_the_median(spark, city):
-    training, tests = training_and_tests(city)
-    rows = predictions.predict_duration(spark, city.path).collect()
+def test_predicted_durations_beat_the_median(spark, any_city):
+    training, tests = training_and_tests(any_city)
+    rows = predictions.predict_duration(spark, any_city.path).collect()
     assert_one_finite_answer_per_key(rows, tests)
     actual, predicted = np.array([row[1:] for row in rows if 1 <= row.duration <= 180]).T
     median = np.median([minutes_of(trip) for trip in training])
     assert np.abs(actual - predicted).mean() <= 0.7 * np.abs(actual - median).mean()
 
 
-def test_price_ranges_hold_four_in_five_and_are_narrow(spark, city):
-    training, tests = training_and_tests(city)
-    rows = predictions.predict_amount_range(spark, city.path).collect()
+def test_price_ranges_hold_four_in_five_and_are_narrow(spark, any_city):
+    training, tests = training_and_tests(any_city)
+    rows = predictions.predict_amount_range(spark, any_city.path).collect()
     assert_one_finite_answer_per_key(rows, tests)
     amount, low, high = np.array([row[1:] for row in rows], dtype=float).T
     assert 0.74 <= ((low <= amount) & (amount <= high)).mean() <= 0.86
@@ -64,9 +101,9 @@ def test_a_flat_fare_is_quoted_more_tightly_than_a_metered_one(spark, tmp_path):
     assert 0 < unseen[0] < unseen[1]
 
 
-def test_estimates_for_lacking_keys_beat_the_median(spark, small_dir):
-    data = DataFolder(spark, small_dir)
-    completed = predictions.complete_index(spark, small_dir)
+def test_estimates_for_lacking_keys_beat_the_median(spark, any_units):
+    data = any_units
+    completed = predictions.complete_index(spark, data.path)
     saved = data.saved_index().collect()
     saved_keys = {row[:4] for row in saved}
     lacking = [row for row in build_index(data.trips()).collect() if row[:4] not in saved_keys]
@@ -93,6 +130,14 @@ def test_the_forecast_beats_the_eight_week_mean(spark, city):
     assert np.linalg.norm(actual - forecast) < np.linalg.norm(actual - baseline)
 
 
+def test_the_forecast_learns_from_old_weeks_but_not_from_empty_ones(spark):
+    rides = [ride(1, start=MONDAY - timedelta(weeks=back)) for back in range(20, 30)] * 40
+    rides += [ride(1, start=MONDAY - timedelta(weeks=900))]
+    forecast = forecast_zone_pickups(trips_frame(spark, rides), zones_frame(spark, {1: "North"}), MONDAY)
+    (busy,) = forecast.where("forecast_pickups > 0").collect()
+    assert (busy.hour_start, busy.forecast_pickups) == (MONDAY, pytest.approx(40, rel=1e-3))
+
+
 @pytest.mark.parametrize(
     ("query", "observed"),
     [

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import clamp, signed_log
+from tripatlas.functions.columns import signed_log, to_step
 from tripatlas.models.effects import EffectsModel, summarize
 from tripatlas.operators.index import measured_trips
 from tripatlas.scaling.joins import LookupTable
@@ -27,9 +27,11 @@ def score_unusual_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     keyed = measured_trips(trips)
     summary = summarize(keyed)
-    expectations = EffectsModel.fit_summary(summary, zones).predict(_rarity_by_key(summary), zones)
+    sizes = summary.where(F.col("measure") == "duration").groupBy(*KEY).agg(F.sum("examples").alias("count"))
+    sizes = materialize(sizes)
+    expectations = EffectsModel.fit_summary(summary, zones).predict(_rarity_by_key(sizes), zones)
     deviations = {f"{name}_deviation": signed_log(name) - signed_log(f"typical_{name}") for name in MEASURES}
-    compared = LookupTable.of(expectations, KEY).join_to(keyed).withColumns(deviations)
+    compared = LookupTable.of(expectations, KEY).join_to(keyed, sizes=sizes).withColumns(deviations)
     scored = compared.withColumns(_deviation_surprises(compared))
 
     surprises = {name: F.col(f"{name}_surprise") for name in (*MEASURES, "fare", "route", "time")}
@@ -45,11 +47,11 @@ def score_unusual_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _rarity_by_key(summary: DataFrame) -> DataFrame:
+def _rarity_by_key(sizes: DataFrame) -> DataFrame:
     """For each key, how much rarer its route and its hour of the week are than those of the average trip."""
-    keys = summary.select(*KEY)
+    keys = sizes.select(*KEY)
     for name, group in (("route", ROUTE), ("time", SLOT)):
-        groups = LookupTable.of(summary.groupBy(*group).agg(F.sum("examples").alias("trips")), group)
+        groups = LookupTable.of(sizes.groupBy(*group).agg(F.sum("count").alias("trips")), group)
         (usual,) = groups.rows.agg(F.sum(F.col("trips") * F.log("trips")) / F.sum("trips")).first()
         surprise = F.greatest(F.lit(usual) - F.log("trips"), F.lit(0.0))
         keys = groups.join_to(keys).withColumn(f"{name}_surprise", surprise).drop("trips")
@@ -59,14 +61,15 @@ def _rarity_by_key(summary: DataFrame) -> DataFrame:
 def _deviation_surprises(compared: DataFrame) -> dict[str, Column]:
     """Learn how far trips usually deviate, and how much of the amount's deviation the duration's explains.
 
-    The trips are read once, into a grid of at most 201 x 201 counts.
+    The trips are read once, into a grid of counts whose cells widen outward, under 400 to a side.
     """
     names = [f"{name}_deviation" for name in MEASURES]
-    cells = ((F.rint(clamp(F.col(name), -1, 1) * 100) / 100).alias(name) for name in names)
+    cells = ((F.sinh(to_step(F.asinh(F.col(name) * 4), 0.04)) / 4).alias(name) for name in names)
     grid = materialize(compared.groupBy(*cells).count())
     duration, amount, trips = map(F.col, grid.columns)
-    ordinary = grid.where((F.abs(duration) < 1) & (F.abs(amount) < 1))
-    (slope,) = ordinary.agg(F.try_divide(F.sum(trips * amount * duration), F.sum(trips * duration**2))).first()
+    # A median of the trips' own slopes, in which no trip counts more than once however far out it lies.
+    say = F.ceil(trips * F.tanh(F.abs(duration)) * 100)
+    (slope,) = grid.agg(F.percentile(F.try_divide(amount, duration), 0.5, say)).first()
     deviations = {"duration": duration, "amount": amount, "fare": amount - duration * (slope or 0.0)}
     medians = grid.agg(*(F.percentile(F.abs(deviation), 0.5, trips) for deviation in deviations.values())).first()
     return {

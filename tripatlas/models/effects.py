@@ -4,6 +4,9 @@ The logarithm of a measure is a sum of effects, from coarse to fine: the city, t
 hour, each zone toward the other end's district, and the pair of zones. An effect is the mean of what the
 coarser ones leave unexplained, shrunk toward zero where it rests on few trips. A key that was never seen
 simply lacks the finer effects.
+
+Every value is learnt from, in whatever unit. Refunds and meters left running are not left out but weigh
+little: a value's weight falls with its distance from what is expected, measured in the data's own spread.
 """
 
 from collections.abc import Sequence
@@ -14,13 +17,16 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripatlas.functions.columns import signed_exp, signed_log, to_step
 from tripatlas.operators.zones import DISTRICTS, attach_districts
 from tripatlas.scaling.joins import LookupTable
 from tripatlas.schema import KEY, MEASURES, ROUTE, WEEKDAYS
 from tripatlas.storage.workspace import materialize
 
-# Only values in these ranges are learnt from: no refunds, and no meters left running.
-PLAUSIBLE = {"duration": (1, 180), "amount": (0.01, 1_000)}
+# A key's values within this step of their logarithm share one weight. Their sum stays exact.
+_LOG_STEP = 0.05
+# A value has half the weight at this many median deviations. That loses 5% of efficiency on normal data.
+_HALF_WEIGHT_AT = 3.5
 
 _EFFECTS = "part=effects"
 
@@ -36,11 +42,6 @@ class _Level:
     def cell(self) -> Column:
         return F.xxhash64(F.lit(self.name), *self.features)
 
-    def effect(self, measure: str) -> Column:
-        """The aggregate that gives a cell's shrunken mean logarithm."""
-        weight = F.sum(f"{measure}_count") + self.prior_trips
-        return F.try_divide(F.sum(f"{measure}_log_sum"), weight).alias(f"{measure}_effect")
-
 
 _LEVELS = (
     _Level("city", (), 0),
@@ -53,12 +54,15 @@ _LEVELS = (
 
 
 def summarize(examples: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Each key's number of ``examples``, and per measure the count and log sum of its plausible values."""
-    totals = [F.count("*").alias("examples")]
-    for name in measures:
-        logarithm = F.when(F.col(name).between(*PLAUSIBLE[name]), F.log(name))
-        totals += [F.count(logarithm).alias(f"{name}_count"), F.sum(logarithm).alias(f"{name}_log_sum")]
-    return materialize(examples.groupBy(*KEY).agg(*totals))
+    """For each key, ``measure`` and step of its logarithm: the number of ``examples`` and their mean ``log``."""
+    logs = examples.select(*KEY, *(signed_log(name).alias(name) for name in measures))
+    return materialize(
+        logs.unpivot(list(KEY), list(measures), "measure", "log")
+        .where(F.isnotnull("log"))
+        .groupBy(*KEY, "measure", to_step(F.col("log"), _LOG_STEP).alias("step"))
+        .agg(F.count("*").alias("examples"), F.avg("log").alias("log"))
+        .drop("step")
+    )
 
 
 @dataclass(frozen=True)
@@ -75,22 +79,14 @@ class EffectsModel:
 
     @classmethod
     def fit_summary(cls, summary: DataFrame, zones: DataFrame, measures: Sequence[str] = MEASURES) -> Self:
-        """Learn from the result of ``summarize``."""
-        keys = _with_features(summary, zones)
-        unexplained = {
-            f"{name}_log_sum": F.col(f"{name}_log_sum") - F.col(f"{name}_count") * F.col(f"{name}_effect")
-            for name in measures
-        }
-        tables = []
-        for level in _LEVELS:
-            keys = keys.withColumn("cell", level.cell())
-            effects = LookupTable.of(keys.groupBy("cell").agg(*map(level.effect, measures)), ["cell"])
-            tables.append(effects.rows.select(F.lit(level.name).alias("level"), "*"))
-            keys = effects.join_to(keys).withColumns(unexplained).select(keys.columns)
-        return cls(reduce(DataFrame.union, tables), tuple(measures))
+        """Learn from the result of ``summarize``: weigh values by the city's median, fit, and do both again."""
+        values = materialize(_with_features(summary, zones).withColumn("residual", F.col("log")))
+        _, residuals = _fit_levels(_weighed(values), measures)
+        effects, _ = _fit_levels(_weighed(materialize(residuals)), measures)
+        return cls(effects, tuple(measures))
 
     def predict(self, keys: DataFrame, zones: DataFrame) -> DataFrame:
-        """Add a finite, positive ``typical_<measure>`` for each measure to rows with distinct keys."""
+        """Add a finite ``typical_<measure>`` for each measure to rows with distinct keys."""
         effects = LookupTable.of(self.effects.drop("level"), ["cell"])
         rows = _with_features(keys, zones).withColumns({f"{name}_log": F.lit(0.0) for name in self.measures})
         added = {
@@ -100,13 +96,13 @@ class EffectsModel:
         for level in _LEVELS:
             in_cells = rows.withColumn("cell", level.cell())
             rows = effects.join_to(in_cells, "left").withColumns(added).select(rows.columns)
-        typical = (F.exp(f"{name}_log").alias(f"typical_{name}") for name in self.measures)
+        typical = (signed_exp(f"{name}_log").alias(f"typical_{name}") for name in self.measures)
         return rows.select(*keys.columns, *typical)
 
     def predict_trips(self, keyed: DataFrame, zones: DataFrame) -> DataFrame:
         """``predict`` for keyed trips, working out each key once."""
-        per_key = self.predict(keyed.select(*KEY).distinct(), zones)
-        return LookupTable.of(per_key, KEY).join_to(keyed)
+        sizes = materialize(keyed.groupBy(*KEY).count())
+        return LookupTable.of(self.predict(sizes.select(*KEY), zones), KEY).join_to(keyed, sizes=sizes)
 
     def save(self, folder: str) -> None:
         self.effects.write.parquet(f"{folder}/{_EFFECTS}")
@@ -117,6 +113,36 @@ class EffectsModel:
         return cls(spark.read.schema(schema).parquet(f"{folder}/{_EFFECTS}"), tuple(measures))
 
 
+def _weighed(values: DataFrame) -> DataFrame:
+    """Add Cauchy's ``weight`` for how far each ``residual`` lies from the median of its measure."""
+    # Logarithms in steps have few distinct values, which bounds the memory of their exact quartiles.
+    quartiles = F.percentile(to_step(F.col("residual"), _LOG_STEP / 10), [0.25, 0.5, 0.75], F.col("examples"))
+    distance = F.lit(0.0)
+    for measure, (low, median, high) in values.groupBy("measure").agg(quartiles).collect():
+        scale = _HALF_WEIGHT_AT * max((high - low) / 2, _LOG_STEP / 2)
+        distance = F.when(F.col("measure") == measure, (F.col("residual") - median) / scale).otherwise(distance)
+    return values.withColumn("weight", F.col("examples") / (1 + distance**2))
+
+
+def _fit_levels(values: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The effects of all levels, and the weighed values with the ``residual`` that those leave."""
+
+    def shrunken_mean(name: str, prior_trips: float) -> Column:
+        weight = F.when(F.col("measure") == name, F.col("weight"))
+        return F.try_divide(F.sum(weight * F.col("residual")), F.sum(weight) + prior_trips).alias(f"{name}_effect")
+
+    own_effect = F.coalesce(*(F.when(F.col("measure") == name, F.col(f"{name}_effect")) for name in measures))
+    values, tables = values.withColumn("residual", F.col("log")), []
+    for level in _LEVELS:
+        values = values.withColumn("cell", level.cell())
+        means = (shrunken_mean(name, level.prior_trips) for name in measures)
+        effects = LookupTable.of(values.groupBy("cell").agg(*means, F.count("*").alias("count")), ["cell"])
+        tables.append(effects.rows.select(F.lit(level.name).alias("level"), "*").drop("count"))
+        explained = effects.join_to(values, sizes=effects.rows)
+        values = explained.withColumn("residual", F.col("residual") - own_effect).select(values.columns)
+    return reduce(DataFrame.union, tables), values
+
+
 def _with_features(keys: DataFrame, zones: DataFrame) -> DataFrame:
     return attach_districts(keys, zones).withColumns(
         {

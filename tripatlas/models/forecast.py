@@ -2,34 +2,40 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripatlas.functions.clock import seconds_between, wall_clock
-from tripatlas.functions.columns import whole_quotient
+from tripatlas.functions.clock import exact_seconds_between, wall_clock
 from tripatlas.operators.index import complete_trips
 from tripatlas.schema import HOURS_PER_WEEK
-from tripatlas.storage.workspace import materialize_and_measure
+from tripatlas.storage.workspace import materialize, materialize_and_measure
 
 
 def forecast_zone_pickups(
-    trips: DataFrame, zones: DataFrame, week_start: datetime, history_weeks: int = 8
+    trips: DataFrame, zones: DataFrame, week_start: datetime, fading_weeks: float = 10
 ) -> DataFrame:
     """Each listed zone's ``forecast_pickups`` and ``actual_pickups`` for the 168 hours from ``week_start``.
 
-    The forecast rests on the weeks before alone. It starts from the zone's volume spread over the week as the
-    whole city's is, and moves toward the zone's own record for that hour as far as the counts can bear it: a
-    gamma-Poisson estimate, with the variation between zones measured from the data.
+    The forecast rests on all earlier trips and on nothing else. A week counts for less the older it is, and for
+    half at ``fading_weeks``. The forecast starts from the zone's volume spread over the week as the whole city's
+    is, and moves toward the zone's own record for that hour as far as the counts can bear it: a gamma-Poisson
+    estimate, with the variation between zones measured from the data.
     """
-    history_start = week_start - timedelta(weeks=history_weeks)
-    pickup = F.col("pickup_datetime")
-    week_hour = whole_quotient(seconds_between(wall_clock(history_start), pickup), 3_600) % HOURS_PER_WEEK
-    is_history = pickup < wall_clock(week_start)
-    counts = (
+    hours_ahead = F.floor(exact_seconds_between(wall_clock(week_start), "pickup_datetime") / 3_600).cast("bigint")
+    counts = materialize(
         complete_trips(trips)
-        .where((pickup >= wall_clock(history_start)) & (pickup < wall_clock(week_start + timedelta(weeks=1))))
-        .groupBy(F.col("pickup_id").alias("zone_id"), week_hour.alias("week_hour"))
-        .agg(F.count_if(is_history).alias("seen"), F.count_if(~is_history).alias("actual_pickups"))
+        .where(F.col("pickup_datetime") < wall_clock(week_start + timedelta(weeks=1)))
+        .groupBy(
+            F.col("pickup_id").alias("zone_id"),
+            F.pmod(hours_ahead, F.lit(HOURS_PER_WEEK)).alias("week_hour"),
+            (-F.floor(hours_ahead / HOURS_PER_WEEK)).alias("age"),
+        )
+        .count()
+    )
+    weight, weeks = _weigh_history(counts.where(F.col("age") > 0), fading_weeks)
+    counts = counts.groupBy("zone_id", "week_hour").agg(
+        F.sum(F.when(F.col("age") > 0, F.col("count") * weight)).alias("seen"),
+        F.sum(F.when(F.col("age") == 0, F.col("count"))).alias("actual_pickups"),
     )
     hours = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("week_hour")
     grid, city = materialize_and_measure(
@@ -52,5 +58,21 @@ def forecast_zone_pickups(
         "zone_id",
         (wall_clock(week_start) + F.make_dt_interval(hours=F.col("week_hour"))).alias("hour_start"),
         "actual_pickups",
-        (estimate / history_weeks).alias("forecast_pickups"),
+        (estimate / weeks).alias("forecast_pickups"),
     )
+
+
+def _weigh_history(history: DataFrame, fading_weeks: float) -> tuple[Column, float]:
+    """The weight of a trip by its ``age`` in weeks, and how many ordinary weeks all weighted trips amount to."""
+    fading, trips = 1 / (1 + (F.col("age") / fading_weeks) ** 2), F.col("trips")
+    by_week = history.groupBy("age").agg(F.sum("count").alias("trips"))
+    total, variance, squares = by_week.agg(
+        F.sum(fading * trips), F.sum(fading**2 * trips), F.sum(fading * trips**2)
+    ).first()
+    if not total:
+        return fading, 1.0
+    # An ordinary week is that of the average trip, so weeks that hold only a few misdated trips have no say.
+    ordinary_week = squares / total
+    # At this scale a weighted count varies by chance as much as a plain count of that size does.
+    scale = total / variance
+    return fading * scale, total * scale / ordinary_week

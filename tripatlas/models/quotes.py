@@ -2,10 +2,11 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import clamp, random_draw
+from tripatlas.functions.columns import random_draw, signed_exp, signed_log, to_step
 from tripatlas.models.effects import EffectsModel
 from tripatlas.operators.index import build_index, measured_trips
 from tripatlas.scaling.joins import LookupTable
@@ -15,13 +16,15 @@ from tripatlas.storage.workspace import materialize
 
 # The share of training trips that is kept out of the fit, to measure how far real amounts stray from it.
 _CALIBRATION_SHARE = 0.25
-# A route needs this many of those trips for a price range of its own.
-_BUSY_ROUTE_TRIPS = 100
-_RATIO_STEP = 0.002
+# What all routes have in common counts in each one's range as this many of those trips, spread over more points.
+_SHARED_TRIPS = 20
+_POINTS_PER_TRIP = 5
+_RESIDUAL_STEP = 0.002
 
-_ROUTE_FACTORS = "part=route_factors"
-_ROUTE_FACTORS_SCHEMA = "pickup_id bigint, dropoff_id bigint, low_factor double, high_factor double"
-_SHARED_FACTORS = "_shared_factors.json"
+_ENDS = {"low": -1, "high": 1}
+_ROUTE_OFFSETS = "part=route_offsets"
+_ROUTE_OFFSETS_SCHEMA = "pickup_id bigint, dropoff_id bigint, low_offset double, high_offset double"
+_SHARED_OFFSETS = "_shared_offsets.json"
 
 
 def train_duration_model(trips: DataFrame, zones: DataFrame, path: str) -> None:
@@ -35,15 +38,16 @@ def predict_duration(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame
     """Each complete trip's own ``duration`` and the ``predicted_duration`` of the saved model."""
     model = EffectsModel.load(trips.sparkSession, path, ["duration"])
     predicted = model.predict_trips(measured_trips(trips), zones)
-    return predicted.select("trip_id", "duration", F.col("typical_duration").alias("predicted_duration"))
+    minutes = F.greatest("typical_duration", F.lit(0.0))
+    return predicted.select("trip_id", "duration", minutes.alias("predicted_duration"))
 
 
 def train_amount_model(trips: DataFrame, zones: DataFrame, path: str, coverage: float = 0.8) -> None:
     """Learn a price range per key that holds for this share of trips, and save it in place of an earlier one.
 
-    This is split conformal prediction. The range is the key's typical amount times two factors: percentiles
-    of the ratio of actual to typical amount, among trips that the fit has not seen. A busy route gets factors
-    of its own, so a flat fare is quoted tightly. The others share a pair, in which no route outweighs the rest.
+    This is split conformal prediction. The range is the key's typical amount, moved on a log scale by two
+    percentiles of the residuals of trips that the fit has not seen. A route's residuals are pooled with those of
+    all routes, and count for more the more it has, so that a busy flat fare is quoted tightly.
     """
     if not 0 < coverage < 1:
         raise ValueError(f"coverage must be above 0 and below 1, not {coverage}")
@@ -53,17 +57,18 @@ def train_amount_model(trips: DataFrame, zones: DataFrame, path: str, coverage:
     own, shared = _calibrate(model.predict_trips(keyed.where(held_out), zones), coverage)
     with files.publishing(trips.sparkSession, path, replace=True) as folder:
         model.save(folder)
-        own.write.parquet(f"{folder}/{_ROUTE_FACTORS}")
-        files.write_note(trips.sparkSession, f"{folder}/{_SHARED_FACTORS}", json.dumps(shared))
+        own.write.parquet(f"{folder}/{_ROUTE_OFFSETS}")
+        files.write_note(trips.sparkSession, f"{folder}/{_SHARED_OFFSETS}", json.dumps(shared))
 
 
 def predict_amount_range(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Each complete trip's own ``amount`` and the ``low_amount`` and ``high_amount`` of the saved model."""
     spark = trips.sparkSession
     typical = EffectsModel.load(spark, path, ["amount"]).predict_trips(measured_trips(trips), zones)
-    own = spark.read.schema(_ROUTE_FACTORS_SCHEMA).parquet(f"{path}/{_ROUTE_FACTORS}")
-    shared = json.loads(files.read_note(spark, f"{path}/{_SHARED_FACTORS}"))
-    bounds = ((F.col("typical_amount") * F.col(f"{end}_factor")).alias(f"{end}_amount") for end in ("low", "high"))
+    own = spark.read.schema(_ROUTE_OFFSETS_SCHEMA).parquet(f"{path}/{_ROUTE_OFFSETS}")
+    shared = json.loads(files.read_note(spark, f"{path}/{_SHARED_OFFSETS}"))
+    middle = signed_log("typical_amount")
+    bounds = (signed_exp(middle + F.col(f"{end}_offset")).alias(f"{end}_amount") for end in _ENDS)
     return LookupTable.of(own, ROUTE).join_to(typical, "left").fillna(shared).select("trip_id", "amount", *bounds)
 
 
@@ -79,22 +84,25 @@ def complete_index(index: DataFrame, zones: DataFrame, trips: DataFrame) -> Data
 
 
 def _calibrate(predicted: DataFrame, coverage: float) -> tuple[DataFrame, dict[str, float]]:
-    """The ``low_factor`` and ``high_factor`` of each busy route, and those that all other routes share."""
-    # Ratios are counted in at most 10,001 steps, which bounds the memory of their exact percentiles.
-    ratio = F.rint(clamp(F.col("amount") / F.col("typical_amount"), 0, 20) / _RATIO_STEP) * _RATIO_STEP
-    ratios = materialize(
-        predicted.groupBy(*ROUTE, ratio.alias("ratio"))
-        .count()
-        .withColumn("route_trips", F.sum("count").over(Window.partitionBy(*ROUTE)))
+    """The ``low_offset`` and ``high_offset`` of each route that has trips, and those of any other."""
+    # On a log scale all amounts that fit the type lie within 60,000 steps, which bounds an exact percentile's memory.
+    residual = to_step(signed_log("amount") - signed_log("typical_amount"), _RESIDUAL_STEP)
+    counts = materialize(predicted.groupBy(*ROUTE, residual.alias("residual")).count())
+
+    # A route's say in the shared residuals levels off as it gets busy.
+    say = F.col("count") / (F.sum("count").over(Window.partitionBy(*ROUTE)) + _SHARED_TRIPS)
+    n_points = _SHARED_TRIPS * _POINTS_PER_TRIP
+    shares = [(point + 0.5) / n_points for point in range(n_points)]
+    weighed = counts.withColumn("say", F.ceil(say * 1_000_000))
+    points = weighed.agg(F.percentile("residual", shares, F.col("say"))).first()[0] or [0.0]
+
+    pooled = counts.withColumn("count", F.col("count") * _POINTS_PER_TRIP).union(
+        counts.select(*ROUTE).distinct().select(*ROUTE, F.explode(F.lit(points)), F.lit(1))
     )
-
-    def factors(weight: Column) -> list[Column]:
-        """Both tails, each moved out to the edge of its step."""
-        return [
-            (F.percentile("ratio", (1 + side * coverage) / 2, weight) + side * _RATIO_STEP / 2).alias(name)
-            for name, side in (("low_factor", -1), ("high_factor", 1))
-        ]
-
-    own = ratios.where(F.col("route_trips") >= _BUSY_ROUTE_TRIPS).groupBy(*ROUTE).agg(*factors(F.col("count")))
-    capped_weight = F.ceil(F.col("count") / F.greatest("route_trips", F.lit(_BUSY_ROUTE_TRIPS)) * 1_000_000)
-    return own, ratios.agg(*factors(capped_weight)).fillna(1.0).first().asDict()
+    own, shared = [], {}
+    for end, side in _ENDS.items():
+        # Each end moves out to the edge of its step.
+        share, edge = (1 + side * coverage) / 2, side * _RESIDUAL_STEP / 2
+        own.append((F.percentile("residual", share, F.col("count")) + edge).alias(f"{end}_offset"))
+        shared[f"{end}_offset"] = float(np.quantile(points, share)) + edge
+    return pooled.groupBy(*ROUTE).agg(*own), shared
