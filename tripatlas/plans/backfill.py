@@ -1,12 +1,10 @@
 """One index per month of pick-up, built by a run that can be stopped and resumed."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripatlas.functions.clock import month_name
-from tripatlas.operators.index import complete_trips, counted_means, totals_by
+from tripatlas.functions.clock import MONTH_NAME, in_months, month_name
+from tripatlas.operators.index import counted_means, totals_by
 from tripatlas.schema import KEY, KEY_SCHEMA, MEANS
 from tripatlas.storage import files
 
@@ -29,19 +27,20 @@ class MonthlyIndex:
     def backfill(self, trips: DataFrame, months_per_step: int = 12) -> list[str]:
         """Build every month that has trips and is not finished, and return those months.
 
-        A step reads the trips once and finishes ``months_per_step`` months. A stop loses one step at most.
+        The months are listed from the pick-up times alone. A step then reads only its own ``months_per_step``
+        months, as far as Parquet can skip the others. A stop loses one step at most.
         """
-        months = complete_trips(trips).select(month_name("pickup_datetime")).distinct()
-        pending = sorted({month for (month,) in months.collect()} - set(self.finished_months()))
+        unfinished = trips.where(F.isnotnull("pickup_datetime") & ~in_months("pickup_datetime", self.finished_months()))
+        pending = sorted(month for (month,) in unfinished.select(month_name("pickup_datetime")).distinct().collect())
         for start in range(0, len(pending), months_per_step):
             self.rebuild(trips, pending[start : start + months_per_step])
         return pending
 
     def rebuild(self, trips: DataFrame, months: list[str]) -> None:
         """Replace these months, given as ``yyyy-MM``, finished or not. Other months are not touched."""
-        if malformed := [month for month in months if not re.fullmatch(r"\+?\d{4,}-(0[1-9]|1[0-2])", month)]:
+        if malformed := [month for month in months if not MONTH_NAME.fullmatch(month)]:
             raise ValueError(f"months must be written yyyy-MM, not {malformed}")
-        chosen = trips.withColumn(_MONTH, month_name("pickup_datetime")).where(F.col(_MONTH).isin(months))
+        chosen = trips.where(in_months("pickup_datetime", months)).withColumn(_MONTH, month_name("pickup_datetime"))
         # Drafted inside the table's folder, from where moving a month into place is a rename.
         with files.temporary_folder(self._spark, self._path, "_step") as step:
             counted_means(totals_by(chosen, [_MONTH, *KEY])).write.partitionBy(_MONTH).parquet(f"{step}/months")

@@ -7,10 +7,10 @@ Each update commits the new index together with the record of what it contains,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripatlas.functions.clock import month_name
-from tripatlas.functions.columns import or_zero
-from tripatlas.functions.totals import TOTALS, TOTALS_SCHEMA, means, summed_totals
-from tripatlas.operators.index import build_index, counted_means, totals_by, upsert_means
+from tripatlas.functions.clock import MONTH_NAME, in_months, month_bounds, month_name
+from tripatlas.functions.columns import all_of, or_zero
+from tripatlas.functions.totals import TOTALS, TOTALS_SCHEMA, means, summed_totals, trip_totals
+from tripatlas.operators.index import build_index, counted_means, measured_trips, totals_by, upsert_means
 from tripatlas.scaling.joins import LookupTable
 from tripatlas.schema import INDEX_SCHEMA, KEY, KEY_SCHEMA, MEANS
 from tripatlas.sources.trip_csv import project_trips
@@ -35,40 +35,55 @@ class IncrementalIndex:
 
     def merge(self, batch: str, trips: DataFrame) -> bool:
         """Add a batch's trips. Returns False, having read nothing, if a batch of that name is already in."""
-        return self._merge_totals(batch, totals_by(trips))
+        if batch in self.merged_batches():
+            return False
+        self._merge_totals(batch, totals_by(trips), {})
+        return True
 
     def merge_by_month(self, trips: DataFrame) -> list[str]:
-        """Merge, in time order, each month of ``received_at`` that is not in yet, and return their names.
+        """Merge, in time order, each month's trips by ``received_at`` that are not in yet, and name those months.
 
-        The trips are read once for all months. A merged month is closed, so pass only months that are over.
+        Each month is committed with its latest trip, by time of loading and then id. A month that is still open can
+        therefore be merged again and again. The trips are read once, and Parquet skips those that are in.
         """
-        new_trips = trips.withColumn("batch", month_name("received_at")).where(
-            ~F.col("batch").isin(self.merged_batches())
-        )
+        latest = F.max(F.struct("received_at", "trip_id"))
+        new_trips = measured_trips(self.unmerged(trips)).withColumn("batch", month_name("received_at"))
+        totals = new_trips.groupBy("batch", *KEY).agg(*trip_totals(), latest.alias("latest"))
         with scratch_folder(self._spark, "monthly-totals") as scratch:
-            totals_by(new_trips, ["batch", *KEY]).write.partitionBy("batch").parquet(f"{scratch}/totals")
-            folders = {path.rsplit("=", 1)[1]: path for path in files.find(self._spark, f"{scratch}/totals/*=*")}
-            for batch, folder in folders.items():
-                self._merge_totals(batch, self._spark.read.schema(_KEY_TOTALS_SCHEMA).parquet(folder))
-        return list(folders)
+            totals.write.partitionBy("batch").parquet(f"{scratch}/totals")
+            totals = self._spark.read.schema(totals.schema).parquet(f"{scratch}/totals")
+            ends = totals.groupBy("batch").agg(F.max("latest").cast("struct<time: string, trip_id: bigint>"))
+            reached = dict(sorted(ends.collect()))
+            for batch, end in reached.items():
+                self._merge_totals(batch, totals.where(F.col("batch") == batch).select(*KEY, *TOTALS), {batch: end})
+        return list(reached)
+
+    def unmerged(self, trips: DataFrame) -> DataFrame:
+        """The trips that ``merge_by_month`` would add. A month that was merged by name is taken to be complete."""
+        current, received = self._folder.current(), F.col("received_at")
+        reached = self._reached_in(current)
+        whole = [name for name in self._batches_in(current) if MONTH_NAME.fullmatch(name) and name not in reached]
+        new = [~in_months(received, whole)]
+        for month, (time, trip_id) in reached.items():
+            end = F.lit(time).cast("timestamp_ntz")
+            after = (received > end) | ((received == end) & (F.col("trip_id") > trip_id))
+            new.append((received < month_bounds(month)[0]) | after)
+        return trips.where(all_of(new))
 
     def read(self) -> DataFrame:
         """Each key's trip count and means, and the latest batch that had a trip of it."""
         return self._totals_in(self._folder.current()).select(*KEY, "trip_count", *means(), "last_batch")
 
-    def _merge_totals(self, batch: str, totals: DataFrame) -> bool:
+    def _merge_totals(self, batch: str, totals: DataFrame, reached: dict[str, tuple[str, int]]) -> None:
         base = self._folder.current()
-        merged = self._batches_in(base)
-        if batch in merged:
-            return False
         updated = (
             self._totals_in(base)
             .unionByName(totals.withColumn("last_batch", F.lit(batch)))
             .groupBy(*KEY)
             .agg(*summed_totals(), F.max("last_batch").alias("last_batch"))
         )
-        self._folder.commit(base, {"totals": updated}, batches=[*merged, batch])
-        return True
+        batches = list(dict.fromkeys([*self._batches_in(base), batch]))
+        self._folder.commit(base, {"totals": updated}, batches=batches, reached=self._reached_in(base) | reached)
 
     def _totals_in(self, version: Version | None) -> DataFrame:
         if version is None:
@@ -79,6 +94,10 @@ class IncrementalIndex:
     def _batches_in(version: Version | None) -> list[str]:
         return version.notes["batches"] if version else []
 
+    @staticmethod
+    def _reached_in(version: Version | None) -> dict[str, tuple[str, int]]:
+        return version.notes.get("reached", {}) if version else {}
+
 
 class RetractableIndex:
     """An index of raw trip files that knows, by name and checksum, which it holds and can take one back out."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripatlas.functions.clock import month_name
+from tripatlas.functions.clock import in_months
 from tripatlas.operators.index import build_index
 from tripatlas.plans.backfill import MonthlyIndex
 from tripatlas.plans.maintenance import IncrementalIndex, RefreshableIndex, RetractableIndex
@@ -29,7 +29,7 @@ def merge_index_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = DataFolder(spark, data_dir).trips()
     index = IncrementalIndex(spark, new_path(spark, "incremental-index"))
     if merged := index.merge_by_month(trips):
-        index.merge(merged[-1], trips.where(month_name("received_at") == merged[-1]))
+        index.merge(merged[-1], trips.where(in_months("received_at", merged[-1:])))
     return index.read()
 
 
