@@ -14,6 +14,7 @@ from tripatlas.graphs.rank import zone_rank
 from tripatlas.operators.requests import requested_keys
 from tripatlas.queries import networks
 from tripatlas.session import MATRIX_ZONES
+from tripatlas.sources.data_folder import DataFolder
 
 
 def test_cheapest_connections_match_dijkstra(spark, data):
@@ -57,6 +58,12 @@ def test_large_hours_are_ranked_with_joins(tangle):
     assert_rows(zone_rank(tangle, damping=0.4), brute_force.zone_rank(tangle.collect(), 0.4))
 
 
+def test_a_city_is_ranked_alike_with_joins(spark, tiny_dir, configure):
+    configure(MATRIX_ZONES.name, 0)
+    trips = DataFolder(spark, tiny_dir).trips()
+    assert_rows(zone_rank(trips), brute_force.zone_rank(trips.dropna().collect(), 0.85))
+
+
 def test_large_hours_find_components_with_joins(tangle):
     components = [(0, [5, 6, 7]), (0, [3, 4]), (0, [1]), (0, [2]), (0, [9]), (0, [-1]), (1, [1]), (1, [2])]
     expected = [("monday", hour, zone, zones[0], len(zones)) for hour, zones in components for zone in zones]

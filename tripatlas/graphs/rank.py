@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tripatlas.graphs.hourly import NODE, NODE_SCHEMA, nodes_of, solve_hourly_graphs
 from tripatlas.graphs.matrices import long_run_shares
-from tripatlas.schema import SLOT
+from tripatlas.schema import KEY, SLOT
 from tripatlas.storage.workspace import StepTables
 
-# The walk ends when no zone gains this many visits in a step. Each has at least one to begin with.
-_NEGLIGIBLE_VISITS = 1e-10
+# The walk ends when a saved table adds less than this share to every zone's visits, allowing for all later steps.
+_TOLERANCE = 1e-9
+# Steps in between are recomputed if an executor is lost.
+_STEPS_PER_TABLE = 8
 
 
 def zone_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -32,32 +34,32 @@ def zone_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def _rank_with_joins(links: DataFrame, steps: StepTables, damping: float) -> DataFrame:
-    """Start a cab in every zone and add up the visits they make before their first jump."""
-    origin = [*SLOT, "pickup_id"]
-    leaving = steps.save(links.groupBy(*origin).agg(F.sum("trip_count").alias("leaving")))
-    fares = steps.save(
-        links.join(leaving, origin).select(
-            *SLOT,
-            F.col("pickup_id").alias("zone_id"),
-            "dropoff_id",
-            (F.col("trip_count") / F.col("leaving") * damping).alias("chance"),
-        )
+    """Start a cab in every zone and add up the visits they make before their first jump.
+
+    Rides within a zone are summed as a geometric series, so only rides between zones take steps.
+    """
+    origin, stays = [*SLOT, "pickup_id"], F.col("pickup_id") == F.col("dropoff_id")
+    staying = F.sum(F.when(stays, F.col("trip_count")).otherwise(0)) / F.sum("trip_count")
+    origins = steps.save(
+        links.groupBy(*origin).agg(F.sum("trip_count").alias("leaving"), (1 / (1 - damping * staying)).alias("stops"))
     )
-    zones = steps.save(nodes_of(links).withColumns({"visits": F.lit(1.0), "moving": F.lit(1.0)}))
-    arriving = F.col("moving") * F.col("chance")
+    chance = F.col("stops") * F.col("trip_count") / F.col("leaving") * damping
+    fares = steps.save(links.where(~stays).join(origins, origin).select(*KEY, chance.alias("chance")))
+    zones = steps.save(nodes_of(links).withColumn("arrivals", F.lit(1.0)))
+    fading = damping**_STEPS_PER_TABLE
     while True:
-        arrivals = fares.join(zones, list(NODE)).select(
-            *SLOT, F.col("dropoff_id").alias("zone_id"), arriving.alias("visits"), arriving.alias("moving")
-        )
-        zones, step = steps.save_and_measure(
-            zones.withColumn("moving", F.lit(0.0))
-            .unionByName(arrivals)
-            .groupBy(*NODE)
-            .agg(F.sum("visits").alias("visits"), F.sum("moving").alias("moving")),
-            most_moving=F.max("moving"),
-        )
-        if step["most_moving"] < _NEGLIGIBLE_VISITS:
+        starts = zones.select(*NODE, F.lit(1.0).alias("arrivals"), F.col("arrivals").alias("before"))
+        for _ in range(_STEPS_PER_TABLE):
+            moves = fares.join(zones.withColumnRenamed("zone_id", "pickup_id").hint("shuffle_hash"), origin).select(
+                *SLOT, "dropoff_id", F.col("arrivals") * F.col("chance"), F.lit(0.0)
+            )
+            zones = starts.union(moves).groupBy(*NODE).sum("arrivals", "before").toDF(*starts.columns)
+        zones, step = steps.save_and_measure(zones, gain=F.max(1 - F.col("before") / F.col("arrivals")))
+        if step["gain"] * fading / (1 - fading) < _TOLERANCE:
             break
+    zones = zones.join(origins.withColumnRenamed("pickup_id", "zone_id"), list(NODE), "left").withColumn(
+        "visits", F.col("arrivals") * F.coalesce("stops", F.lit(1.0))
+    )
     # At most 168 rows.
     totals = F.broadcast(zones.groupBy(*SLOT).agg(F.sum("visits").alias("all_visits")))
     return zones.join(totals, list(SLOT)).select(*NODE, (F.col("visits") / F.col("all_visits")).alias("score"))
