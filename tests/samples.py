@@ -14,6 +14,14 @@ MONDAY = datetime(2018, 1, 1)
 
 _TIME = pa.timestamp("us")
 _LINES = {"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string()}
+_REQUESTS = {
+    "request_id": pa.int64(),
+    "weekday_number": pa.int32(),
+    "pickup_hour": pa.int32(),
+    "pickup_id": pa.int64(),
+    "dropoff_id": pa.int64(),
+    "requested_at": _TIME,
+}
 _ARROW_TYPES = {
     "trips": {
         "trip_id": pa.int64(),
@@ -24,14 +32,8 @@ _ARROW_TYPES = {
         "amount": pa.decimal128(18, 6),
         "received_at": _TIME,
     },
-    "requests": {
-        "request_id": pa.int64(),
-        "weekday_number": pa.int32(),
-        "pickup_hour": pa.int32(),
-        "pickup_id": pa.int64(),
-        "dropoff_id": pa.int64(),
-        "requested_at": _TIME,
-    },
+    "requests": _REQUESTS,
+    "minute_requests": {**_REQUESTS, "pickup_minute": pa.int32()},
     "zones": {
         "zone_id": pa.int64(),
         "district": pa.string(),
@@ -256,6 +258,7 @@ def odd_tables(seed=7):
     return {
         "trips": [(trip_id * 70_001 - 9_000_000, *row) for trip_id, *row in numbered(rides)],
         "requests": requests + chance.choices(requests, k=50) + requests[:1] * 200,
+        "minute_requests": [(*row, (0, 14, 15, 29, 30, 59, 60, -1, None)[row[0] % 9]) for row in requests * 2],
         "zones": [
             (41, "North", "Park", "core"),
             (24, "north ", "Park", None),

@@ -1,7 +1,6 @@
 """Raw trip files to saved indexes and typed tables, against results worked out by hand."""
 
 import ast
-import json
 
 import pytest
 
@@ -144,7 +143,7 @@ def test_formatted_records_are_python_literals_of_the_index(spark, odd_dir):
 
 
 def test_nested_pairs_hold_the_index(spark, odd_dir):
-    pairs = [(json.loads(row.key), json.loads(row.value)) for row in nest_index(spark, odd_dir).collect()]
+    pairs = [(row.key.asDict(), row.value.asDict()) for row in nest_index(spark, odd_dir).collect()]
     assert {(tuple(key), tuple(value)) for key, value in pairs} == {(KEY, MEANS)}
     assert_rows(build_index(spark, odd_dir), [key | value for key, value in pairs])
 

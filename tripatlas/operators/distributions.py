@@ -14,6 +14,7 @@ from tripatlas.operators.index import measured_trips
 from tripatlas.scaling.joins import LookupTable, mark_hot_keys
 from tripatlas.scaling.ordered import exact_percentiles, id_block, percentile_rank
 from tripatlas.schema import AMOUNT_TYPE, KEY, MEASURES, ROUTE
+from tripatlas.storage.workspace import materialize
 
 _MEASURE_TYPES = {"duration": "bigint", "amount": AMOUNT_TYPE}
 
@@ -54,7 +55,7 @@ def mean_of_lists(lists: DataFrame) -> DataFrame:
 
 def index_spread(trips: DataFrame) -> DataFrame:
     """Each key's trip count and the mean, range and sample standard deviation of both measures."""
-    statistics = {"min": F.min, "max": F.max, "stddev": F.stddev_samp}
+    statistics = {"min": F.min, "max": F.max, "stddev": _standard_deviation}
     spread = {f"{name}_{measure}": function(measure) for measure in MEASURES for name, function in statistics.items()}
     return (
         measured_trips(trips)
@@ -69,24 +70,23 @@ def measure_percentiles(
 ) -> DataFrame:
     """Each group's ``trip_count`` and exact percentiles, as ``p<percent>_duration`` and ``p<percent>_amount``."""
     ordinary, hot = _split_by_size(trips, group)
-    picked, pivoted = [], []
-    for measure, data_type in _MEASURE_TYPES.items():
-        for percent in percents:
-            name = f"p{percent}_{measure}"
-            rank = percentile_rank(F.col("trip_count"), percent).cast("int")
-            picked.append(F.element_at(f"{measure}s", rank).alias(name))
-            pivoted.append(F.max(_only(measure, F.col(f"p{percent}"))).cast(data_type).alias(name))
-    by_measure = exact_percentiles(_count_values(hot, group), [*group, "measure"], percents)
-    from_counts = by_measure.groupBy(*group).agg(F.max("value_count"), *pivoted)
-    return _sorted_lists(ordinary, group).select(*group, "trip_count", *picked).union(from_counts)
+    picked = (
+        F.element_at(f"{measure}s", percentile_rank(F.col("trip_count"), percent).cast("int"))
+        for measure in MEASURES
+        for percent in percents
+    )
+    from_lists = _sorted_lists(ordinary, group).select(*group, "trip_count", *picked)
+    return _percentiles_from_counts(_count_values(hot, group), group, percents).union(from_lists)
 
 
 def trip_outliers(trips: DataFrame, min_trips: int = 10, fence: int = 3) -> DataFrame:
     """The trips whose duration or amount lies over ``fence`` interquartile ranges outside their route's quartiles.
 
-    Routes with fewer than ``min_trips`` trips are not judged.
+    Routes with fewer than ``min_trips`` trips are not judged. The trips are read twice: into a histogram
+    of each route's values, and to be held against its quartiles.
     """
-    quartiles = measure_percentiles(trips, ROUTE, (25, 75)).where(F.col("trip_count") >= min_trips)
+    by_route = _percentiles_from_counts(materialize(value_counts(trips, ROUTE)), ROUTE, (25, 75))
+    quartiles = LookupTable.of(by_route.where(F.col("trip_count") >= min_trips), ROUTE)
 
     def far_out(measure: str) -> Column:
         lower, upper = F.col(f"p25_{measure}"), F.col(f"p75_{measure}")
@@ -94,13 +94,28 @@ def trip_outliers(trips: DataFrame, min_trips: int = 10, fence: int = 3) -> Data
         return (~F.col(measure).between(lower - reach, upper + reach)).alias(f"far_{measure}")
 
     return (
-        LookupTable.of(quartiles, ROUTE)
-        .join_to(measured_trips(trips))
+        quartiles.join_to(measured_trips(trips), sizes=quartiles.rows.withColumnRenamed("trip_count", "count"))
         .select("trip_id", *ROUTE, *MEASURES, *map(far_out, MEASURES))
         .where(F.col("far_duration") | F.col("far_amount"))
     )
 
 
+def _standard_deviation(measure: str) -> Column:
+    """Exactly 0 for several equal values, where merging partial results can leave a rounding error."""
+    return F.when((F.count("*") > 1) & (F.min(measure) == F.max(measure)), 0.0).otherwise(F.stddev_samp(measure))
+
+
+def _percentiles_from_counts(counts: DataFrame, group: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """What ``measure_percentiles`` gives, made from the result of ``_count_values``."""
+    pivoted = (
+        F.max(_only(measure, F.col(f"p{percent}"))).cast(data_type).alias(f"p{percent}_{measure}")
+        for measure, data_type in _MEASURE_TYPES.items()
+        for percent in percents
+    )
+    by_measure = exact_percentiles(counts, [*group, "measure"], percents)
+    return by_measure.groupBy(*group).agg(F.max("value_count").alias("trip_count"), *pivoted)
+
+
 def _split_by_size(trips: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The measured trips of ordinary groups, and those of hot ones."""
     marked = mark_hot_keys(measured_trips(trips), group)

@@ -7,11 +7,12 @@ much-requested key costs no more than a rare one.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripatlas.functions.clock import hour_of_week, hour_start
+from tripatlas.functions.clock import hour_of_week, minute_start
 from tripatlas.functions.columns import or_zero, route_in_range
 from tripatlas.functions.totals import MEAN_TOLERANCE, TOTALS, means, summed_totals
-from tripatlas.operators.index import build_index, measured_trips, totals_by
+from tripatlas.operators.index import build_index, measured_trips, minute_totals, totals_by
 from tripatlas.operators.requests import requested_keys, valid_requests, valid_rows
+from tripatlas.operators.sketches import mark_summarized, summarize_keys
 from tripatlas.scaling.joins import LookupTable
 from tripatlas.scaling.ordered import running_totals
 from tripatlas.schema import HOURS_PER_WEEK, KEY, MEANS, MEASURES, ROUTE, SLOT
@@ -93,22 +94,50 @@ def lookup_via_transfer(trips: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def lookup_quarter_hour_batch(trips: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each valid request that names a ``pickup_minute`` from its quarter hour, or else its whole hour.
+
+    ``basis`` is ``quarter_hour``, ``hour`` or ``none``. A key's four answers are worked out from its own totals, so
+    the trips are read once and the requests joined once.
+    """
+    quarters = range(0, 60, 15)
+    totals = F.struct(*TOTALS)
+    by_key = (
+        minute_totals(trips.where(route_in_range()), quarters.step)
+        .groupBy(*KEY)
+        .agg(*summed_totals(), F.map_from_entries(F.collect_list(F.struct("start_minute", totals))).alias("quarters"))
+    )
+    own = F.try_element_at("quarters", F.col("start_minute"))
+    answers = by_key.withColumn("start_minute", F.explode(F.lit(list(quarters)))).select(
+        *KEY,
+        "start_minute",
+        F.when(own.isNull(), "hour").otherwise("quarter_hour").alias("basis"),
+        *(F.coalesce(own[name], name).alias(name) for name in TOTALS),
+    )
+    minute = F.col("pickup_minute")
+    in_range = requests.where(minute.between(0, 59)).withColumn("start_minute", minute - minute % quarters.step)
+    answered = LookupTable.of(answers, [*KEY, "start_minute"]).join_to(valid_requests(in_range, "start_minute"), "left")
+    return answered.fillna({"basis": "none"}).select(
+        "request_id", "start_minute", "basis", or_zero("trip_count"), *means(MEASURES)
+    )
+
+
 def lookup_as_of(trips: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each valid request from the trips of its key that had been received when it was asked.
 
     Trips and requests are merged into one timeline per key, with a row per distinct moment, and totals run
-    along it hour by hour. No request is ever paired with a trip.
+    along it minute by minute. No request is ever paired with a trip, and a bitmap leaves out the trips of keys
+    that nobody asked for before anything is shuffled.
     """
-    asked = LookupTable.of(requested_keys(requests), KEY)
-    arrivals = asked.join_to(measured_trips(trips), "left_semi").select(
-        *KEY, "received_at", F.lit(1), *MEASURES
-    )
+    asked_keys = summarize_keys(valid_rows(requests))
+    marked = mark_summarized(asked_keys, measured_trips(trips).where(route_in_range()), "asked")
+    arrivals = marked.where("asked").select(*KEY, "received_at", F.lit(1), *MEASURES)
     questions = valid_rows(requests).select(*KEY, "requested_at", F.lit(0), F.lit(0), F.lit(0))
     events = arrivals.union(questions).toDF(*KEY, "moment", *TOTALS)
     timeline = events.groupBy(*KEY, "moment").agg(
         *summed_totals(), F.bool_or(F.col("trip_count") == 0).alias("asked")
     )
-    known = running_totals(materialize(timeline), KEY, "moment", hour_start("moment"), TOTALS)
+    known = running_totals(materialize(timeline), KEY, "moment", minute_start("moment"), TOTALS)
     answers = known.where("asked").select(
         *KEY, F.col("moment").alias("requested_at"), "trip_count", *means(MEASURES)
     )

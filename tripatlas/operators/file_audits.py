@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripatlas.functions.columns import none_null, route_in_range
-from tripatlas.schema import KEY, MEANS, MEASURES
-from tripatlas.sources.index_text import TextForm, parse_records
+from tripatlas.functions.columns import all_of, none_null
+from tripatlas.schema import FIRST_ZONE, KEY, LAST_ZONE, MEANS, MEASURES, ROUTE
+from tripatlas.sources.index_text import TextForm, parse_all_records
 from tripatlas.sources.text_lines import mark_headers
 from tripatlas.sources.trip_csv import EXACT_FIELDS, parse_lines
 
@@ -65,13 +65,17 @@ def _audit_index(lines: DataFrame, form: TextForm) -> DataFrame:
     # All of a key's records are repeats but one, which lies in the first file that has the key.
     in_first_file = F.row_number().over(Window.partitionBy(*KEY).orderBy("file_name")) == 1
     counts = ("record_lines", "null_means", "bad_zones", "repeated_keys")
+    # Zones stay text, without leading zeros, so that those of any size can be compared.
+    plain_zones = {zone: F.regexp_replace(zone, "^-?0+$|^(-?)0+", "$1") for zone in ROUTE}
+    in_range = all_of(F.col(zone).try_cast("bigint").between(FIRST_ZONE, LAST_ZONE) for zone in ROUTE)
     records = (
-        parse_records(lines, form)
+        parse_all_records(lines, form, zones_as="string")
+        .withColumns(plain_zones)
         .groupBy("file_name", *KEY)
         .agg(
             F.count("*").alias("record_lines"),
             F.count_if(~none_null(*MEANS)).alias("null_means"),
-            F.count_if(~route_in_range()).alias("bad_zones"),
+            F.count_if(~in_range.eqNullSafe(True)).alias("bad_zones"),
         )
         .withColumn("repeated_keys", F.col("record_lines") - in_first_file.cast("int"))
         .groupBy("file_name")

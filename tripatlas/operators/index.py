@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripatlas.functions.clock import hour_of, trip_minutes, weekday_name
 from tripatlas.functions.columns import ColumnOrName, none_null, route_in_range
 from tripatlas.functions.sql import register_sql_functions
-from tripatlas.functions.totals import means, trip_totals
+from tripatlas.functions.totals import TOTALS, means, trip_totals
 from tripatlas.schema import KEY, MEANS, TRIP_VALUES
 
 TRIP_VIEW = "trip_fields"
@@ -90,12 +90,29 @@ def build_clean_index(trips: DataFrame, min_minutes: int = 1, max_minutes: int =
     return counted_means(totals_by(plausible.select(*TRIP_VALUES).distinct()))
 
 
+def build_net_index(trips: DataFrame) -> DataFrame:
+    """The index without refunds, and without the charges of equal times, zones and size that they cancel."""
+    standing = F.sum(F.when(F.col("amount") < 0, -1).otherwise(1)).alias("standing")
+    fares = complete_trips(trips).groupBy(*TRIP_VALUES[:-1], F.abs("amount").alias("amount")).agg(standing)
+    totals = (
+        key_trips(fares.where(F.col("standing") > 0))
+        .groupBy(*KEY)
+        .agg(*(F.sum(F.col("standing") * value) for value in (1, F.col("duration"), F.col("amount"))))
+    )
+    return counted_means(totals.toDF(*KEY, *TOTALS))
+
+
 def build_minute_index(trips: DataFrame, step_minutes: int = 15) -> DataFrame:
     """The index with each hour cut into steps, which ``start_minute`` names."""
+    return counted_means(minute_totals(trips, step_minutes))
+
+
+def minute_totals(trips: DataFrame, step_minutes: int = 15) -> DataFrame:
+    """The totals behind ``build_minute_index``."""
     if not 1 <= step_minutes <= 60:
         raise ValueError(f"step_minutes must be 1 to 60, not {step_minutes}")
     minute = F.minute("pickup_datetime")
-    return counted_means(totals_by(trips, [*KEY, (minute - minute % step_minutes).alias("start_minute")]))
+    return totals_by(trips, [*KEY, (minute - minute % step_minutes).alias("start_minute")])
 
 
 def nest_index(index: DataFrame) -> DataFrame:

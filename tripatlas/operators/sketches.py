@@ -89,11 +89,16 @@ def summarize_keys(index: DataFrame) -> DataFrame:
 
 def screen_requests(summary: DataFrame, requests: DataFrame) -> DataFrame:
     """For each requested key, whether it is ``maybe_saved``, judged by ``summarize_keys`` alone."""
+    return mark_summarized(summary, requested_keys(requests), "maybe_saved")
+
+
+def mark_summarized(summary: DataFrame, keyed: DataFrame, name: str) -> DataFrame:
+    """Add a column that says whether ``summarize_keys`` saw each row's key. The zones must be in range."""
     word, bit = _bitmap_position()
     is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
     # The range of valid keys bounds the summary, so it can always be broadcast.
-    screened = requested_keys(requests).withColumn("word", word).join(F.broadcast(summary), "word", "left")
-    return screened.select(*KEY, is_set.alias("maybe_saved"))
+    screened = keyed.withColumn("word", word).join(F.broadcast(summary), "word", "left")
+    return screened.select(*keyed.columns, is_set.alias(name))
 
 
 def _key_number() -> Column:

@@ -67,13 +67,6 @@ def refunded_trips(trips: DataFrame) -> DataFrame:
     return pairs.select("refund_id", "charge_id", (-F.col("amount")).alias("amount"))
 
 
-def drop_refunded(trips: DataFrame) -> DataFrame:
-    """The trips without the refunds and without the charges that they cancel."""
-    cancelled = refunded_trips(trips).select(F.explode(F.array("refund_id", "charge_id")).alias("trip_id"))
-    # Trip ids are unique, so this join cannot be skewed.
-    return trips.join(cancelled.dropna(), "trip_id", "left_anti")
-
-
 def late_arrivals(trips: DataFrame) -> DataFrame:
     """For each day of drop-off, how many seconds its trips took to be loaded."""
     delays = materialize(

@@ -6,7 +6,7 @@ Each job replaces its earlier output and returns what it wrote.
 from pyspark.sql import DataFrame, SparkSession
 
 from tripatlas.operators.sampling import sample_trip_lines
-from tripatlas.sources.index_text import TUPLE, TextForm, parse_records, read_index_text, write_index_text
+from tripatlas.sources.index_text import TUPLE, TextForm, parse_all_records, read_index_text, write_index_text
 from tripatlas.sources.tables import write_table
 from tripatlas.sources.text_lines import read_lines
 from tripatlas.sources.trip_csv import bad_lines, project_trips, read_trip_lines, write_trip_files
@@ -33,7 +33,7 @@ def save_trip_sample(lines: DataFrame, target: str, one_in: int = 100, seed: int
 
 def load_index(spark: SparkSession, source: str, target: str, form: TextForm = TUPLE) -> DataFrame:
     """Load a text index into a typed table, each record with the file and line it came from."""
-    return write_table(parse_records(read_lines(spark, source), form), target, replace=True)
+    return write_table(parse_all_records(read_lines(spark, source), form), target, replace=True)
 
 
 def convert_index(

@@ -68,6 +68,29 @@ LOOKUP_QUARTER_HOUR_SQL = f"""
     FROM options WHERE {sql.MIDNIGHT_RIDE} GROUP BY ALL ORDER BY basis DESC LIMIT 1"""
 
 
+def lookup_quarter_hour_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid request that names a minute, answered from its quarter hour or, failing that, its whole hour."""
+    data = DataFolder(spark, data_dir)
+    return estimates.lookup_quarter_hour_batch(data.trips(), data.minute_requests())
+
+
+LOOKUP_QUARTER_HOUR_BATCH_SQL = f"""
+    WITH {sql.BUILT}, asked AS (
+        SELECT DISTINCT request_id, {sql.WEEKDAYS}[weekday_number] AS weekday, pickup_hour AS hour,
+               pickup_id, dropoff_id, pickup_minute // 15 * 15 AS start_minute
+        FROM minute_requests WHERE {sql.VALID} AND pickup_minute BETWEEN 0 AND 59),
+    quarters AS (
+        SELECT {sql.KEY}, minute(pickup_datetime) // 15 * 15 AS start_minute, {sql.COUNTED_MEANS}
+        FROM keyed GROUP BY ALL)
+    SELECT request_id, asked.start_minute,
+           CASE WHEN quarters.trip_count > 0 THEN 'quarter_hour' WHEN built.trip_count > 0 THEN 'hour'
+                ELSE 'none' END AS basis,
+           coalesce(quarters.trip_count, built.trip_count, 0) AS trip_count,
+           coalesce(quarters.average_duration, built.average_duration) AS duration,
+           coalesce(quarters.average_amount, built.average_amount) AS amount
+    FROM asked LEFT JOIN quarters USING ({sql.KEY}, start_minute) LEFT JOIN built USING ({sql.KEY})"""
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged request with the first of its values that is missing or out of range."""
     return requests.validate_requests(DataFolder(spark, data_dir).requests())

@@ -37,14 +37,16 @@ def audit_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_INDEX_FILES_SQL = f"""
     WITH {sql.TUPLES}, {sql.PAIRS}, lines AS (
-        SELECT 'tuple' AS form, * FROM index_tuple_lines NATURAL LEFT JOIN tuple_records
-        UNION ALL SELECT 'pair', * FROM index_pair_lines NATURAL LEFT JOIN pair_records),
+        SELECT 'tuple' AS form, * FROM index_tuple_lines NATURAL LEFT JOIN tuple_all_records
+        UNION ALL SELECT 'pair', * FROM index_pair_lines NATURAL LEFT JOIN pair_all_records),
     numbered AS (
-        SELECT *, row_number() OVER (PARTITION BY form, {sql.KEY} ORDER BY file_name, line_no) AS occurrence
+        SELECT *, row_number() OVER (
+            PARTITION BY form, weekday, hour, zone_digits ORDER BY file_name, line_no) AS occurrence
         FROM lines)
     SELECT form, file_name, count(*) AS total_lines, count(weekday) AS record_lines,
            count(weekday) FILTER (average_duration ISNULL OR average_amount ISNULL) AS null_means,
-           count(*) FILTER (pickup_id NOT BETWEEN 1 AND 265 OR dropoff_id NOT BETWEEN 1 AND 265) AS bad_zones,
+           count(weekday) FILTER (
+               (pickup_id BETWEEN 1 AND 265 AND dropoff_id BETWEEN 1 AND 265) IS NOT TRUE) AS bad_zones,
            count(weekday) FILTER (occurrence > 1) AS repeated_keys
     FROM numbered GROUP BY form, file_name"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripatlas.functions import clock
 from tripatlas.functions.sql import register_sql_functions
-from tripatlas.operators import distributions, index, trip_quality
+from tripatlas.operators import distributions, index
 from tripatlas.plans import builds
 from tripatlas.queries import shared_sql as sql
 from tripatlas.schema import KEY, MEASURES
@@ -110,7 +110,7 @@ BUILD_INDEX_CLEAN_SQL = f"""
 
 def build_index_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of the fares that stood, with each refund and the charge it cancels left out."""
-    return index.counted_means(index.totals_by(trip_quality.drop_refunded(DataFolder(spark, data_dir).trips())))
+    return index.build_net_index(DataFolder(spark, data_dir).trips())
 
 
 BUILD_INDEX_NET_SQL = f"""

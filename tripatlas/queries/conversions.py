@@ -1,7 +1,6 @@
 """Reading, writing and converting saved indexes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripatlas.functions import parsing
 from tripatlas.operators import index, lookup
@@ -19,7 +18,7 @@ def read_index_tuple(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, TUPLE)
 
 
-READ_INDEX_TUPLE_SQL = f"WITH {sql.TUPLES} SELECT file_name, line_no, {sql.INDEX_COLUMNS} FROM tuple_records"
+READ_INDEX_TUPLE_SQL = f"WITH {sql.TUPLES} SELECT file_name, line_no, {sql.INDEX_COLUMNS} FROM tuple_all_records"
 
 
 def read_index_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def read_index_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, PAIR)
 
 
-READ_INDEX_PAIR_SQL = f"WITH {sql.PAIRS} SELECT file_name, line_no, {sql.INDEX_COLUMNS} FROM pair_records"
+READ_INDEX_PAIR_SQL = f"WITH {sql.PAIRS} SELECT file_name, line_no, {sql.INDEX_COLUMNS} FROM pair_all_records"
 
 
 def write_index_tuple(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def filter_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_text.filter_index_lines(DataFolder(spark, data_dir).index_lines(PAIR), PAIR)
 
 
-FILTER_INDEX_LINES_SQL = f"WITH {sql.PAIRS} SELECT file_name, line_no, line_text FROM pair_records"
+FILTER_INDEX_LINES_SQL = f"WITH {sql.PAIRS} SELECT file_name, line_no, line_text FROM pair_all_records"
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +93,8 @@ def format_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of the typed trips as pairs of a JSON key and a JSON value, as key-value stores take them."""
-    nested = index.nest_index(index.build_index(DataFolder(spark, data_dir).trips()))
-    return nested.select(*(F.to_json(name).alias(name) for name in nested.columns))
+    """The index of the typed trips as a key struct and a value struct, for key-value consumers."""
+    return index.nest_index(index.build_index(DataFolder(spark, data_dir).trips()))
 
 
 def _load(spark: SparkSession, data_dir: str, form: TextForm) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripatlas.operators import distributions, rollups, traffic
+from tripatlas.operators import distributions, occupancy, rollups, traffic
 from tripatlas.queries import shared_sql as sql
 from tripatlas.sources.data_folder import DataFolder
 
@@ -198,3 +198,23 @@ ZONE_FLOW_BALANCE_SQL = f"""
            count(*) FILTER (cabs < 0) AS departures, count(*) FILTER (cabs > 0) AS arrivals,
            CAST(sum(cabs) AS BIGINT) AS net_arrivals
     FROM moves GROUP BY ALL"""
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cabs are occupied at once in each hour, at the peak and on average, to size a fleet."""
+    return occupancy.trips_under_way(DataFolder(spark, data_dir).trips())
+
+
+TRIPS_UNDER_WAY_SQL = f"""
+    WITH {sql.KEYED}, ends AS (
+        SELECT unnest([pickup_datetime, dropoff_datetime, date_trunc('hour', pickup_datetime)]) AS moment,
+               unnest([1, -1, 0]) AS step
+        FROM keyed WHERE dropoff_datetime > pickup_datetime),
+    levels AS (
+        SELECT moment, date_trunc('hour', moment) AS hour_start, count(*) FILTER (step = 1) AS pickups,
+               sum(sum(step)) OVER (ORDER BY moment) AS under_way, lead(moment) OVER (ORDER BY moment) AS next_moment
+        FROM ends GROUP BY moment)
+    SELECT hour_start, CAST(sum(pickups) AS BIGINT) AS pickups, CAST(max(under_way) AS BIGINT) AS peak_trips,
+           sum(under_way * (epoch_us(least(next_moment, hour_start + INTERVAL 1 HOUR)) - epoch_us(moment))) / 36e8
+               AS average_trips
+    FROM levels GROUP BY hour_start HAVING sum(pickups) > 0"""

@@ -34,11 +34,11 @@ KEYED = f"""keyed AS (
 
 BUILT = f"{KEYED}, built AS (SELECT {KEY}, {COUNTED_MEANS} FROM keyed GROUP BY ALL)"
 
-_VALID = """coalesce(weekday_number BETWEEN 1 AND 7 AND pickup_hour BETWEEN 0 AND 23
+VALID = """coalesce(weekday_number BETWEEN 1 AND 7 AND pickup_hour BETWEEN 0 AND 23
     AND pickup_id BETWEEN 1 AND 265 AND dropoff_id BETWEEN 1 AND 265, false)"""
 
 ASKED = f"""checked AS (
-    SELECT DISTINCT *, {_VALID} AS valid, {WEEKDAYS}[weekday_number] AS weekday, pickup_hour AS hour
+    SELECT DISTINCT *, {VALID} AS valid, {WEEKDAYS}[weekday_number] AS weekday, pickup_hour AS hour
     FROM requests),
 asked AS (SELECT * FROM checked WHERE valid)"""
 
@@ -71,7 +71,7 @@ body AS (SELECT * FROM parsed WHERE line_text <> '' AND NOT is_header)"""
 
 
 def _records(form: str, layout: str) -> str:
-    """Defines <form>_records, every record of that saved index, and <form>_index, the first of each key."""
+    """Defines <form>_all_records; <form>_records, those whose zones fit; and <form>_index, the first of each key."""
     key = r"\(''([a-z]+)'', ''(\d\d)'', ''(-?\d+)'', ''(-?\d+)''\)"
     mean = r"(np\.float64\([^,()]+\)|[^,()]+)"
     pattern = "^" + layout.format(key=key, means=rf"\({mean}, {mean}\)") + r"\s*$"
@@ -83,13 +83,16 @@ def _records(form: str, layout: str) -> str:
     return f"""{form}_parts AS (
     SELECT *, regexp_extract(line_text, '{pattern}', ['w', 'h', 'p', 'd', 'minutes', 'money']) AS part
     FROM index_{form}_lines),
-{form}_records AS (
+{form}_all_records AS (
     SELECT file_name, line_no, line_text, part['w'] AS weekday, try_cast(part['h'] AS INTEGER) AS hour,
            try_cast(part['p'] AS BIGINT) AS pickup_id, try_cast(part['d'] AS BIGINT) AS dropoff_id,
            {finite("part['minutes']")} AS average_duration,
-           {finite("part['money']")} AS average_amount
+           {finite("part['money']")} AS average_amount,
+           [regexp_replace(zone, '^-?0+$|^(-?)0+', '\\1') FOR zone IN [part['p'], part['d']]] AS zone_digits
     FROM {form}_parts
-    WHERE list_contains({WEEKDAYS}, weekday) AND hour < 24 AND pickup_id NOTNULL AND dropoff_id NOTNULL),
+    WHERE list_contains({WEEKDAYS}, weekday) AND hour < 24),
+{form}_records AS (
+    SELECT * EXCLUDE (zone_digits) FROM {form}_all_records WHERE pickup_id NOTNULL AND dropoff_id NOTNULL),
 {form}_index AS (
     SELECT {INDEX_COLUMNS}, true AS saved FROM {form}_records
     QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY file_name, line_no) = 1)"""

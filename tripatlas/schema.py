@@ -31,4 +31,5 @@ REQUESTS_SCHEMA = (
     "request_id bigint, weekday_number int, pickup_hour int, "
     "pickup_id bigint, dropoff_id bigint, requested_at timestamp_ntz"
 )
+MINUTE_REQUESTS_SCHEMA = f"{REQUESTS_SCHEMA}, pickup_minute int"
 ZONES_SCHEMA = "zone_id bigint, district string, zone_name string, service_area string"

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripatlas.schema import LINES_SCHEMA, REQUESTS_SCHEMA, TRIPS_SCHEMA, ZONES_SCHEMA
+from tripatlas.schema import LINES_SCHEMA, MINUTE_REQUESTS_SCHEMA, REQUESTS_SCHEMA, TRIPS_SCHEMA, ZONES_SCHEMA
 from tripatlas.sources.index_text import TUPLE, TextForm, first_per_key, parse_records
 from tripatlas.sources.tables import read_stream, read_table
 from tripatlas.sources.text_lines import write_lines
@@ -16,6 +16,7 @@ from tripatlas.storage.workspace import new_path, scratch_folder
 TABLES = {
     "trips": TRIPS_SCHEMA,
     "requests": REQUESTS_SCHEMA,
+    "minute_requests": MINUTE_REQUESTS_SCHEMA,
     "zones": ZONES_SCHEMA,
     "trip_lines": LINES_SCHEMA,
     "index_tuple_lines": LINES_SCHEMA,
@@ -34,6 +35,9 @@ class DataFolder:
     def requests(self) -> DataFrame:
         return self._table("requests")
 
+    def minute_requests(self) -> DataFrame:
+        return self._table("minute_requests")
+
     def zones(self) -> DataFrame:
         return self._table("zones")
 

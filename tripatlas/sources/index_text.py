@@ -42,9 +42,15 @@ def filter_index_lines(lines: DataFrame, form: TextForm) -> DataFrame:
 
 
 def parse_records(lines: DataFrame, form: TextForm) -> DataFrame:
+    """``parse_all_records`` without those that have no key, because a zone is too large."""
+    return parse_all_records(lines, form).where(none_null(*ROUTE))
+
+
+def parse_all_records(lines: DataFrame, form: TextForm, *, zones_as: str = "bigint") -> DataFrame:
     """Replace ``line_text`` by the key and means it holds, skipping lines that are not records.
 
-    Zones are read as integers, so ``041`` is 41. A mean that is no finite number is null.
+    Zones are read as integers, so ``041`` is 41, and one that does not fit is null; ``zones_as="string"`` gives
+    them as written. A mean that is no finite number is null.
     """
     # Cut at its quotes, a record has the key in pieces 1, 3, 5 and 7, and both means in the rest.
     pieces = F.col("pieces")
@@ -53,12 +59,12 @@ def parse_records(lines: DataFrame, form: TextForm) -> DataFrame:
         *(name for name in LINE_ID if name in lines.columns),
         F.get(pieces, 1).alias("weekday"),
         F.get(pieces, 3).try_cast("int").alias("hour"),
-        F.get(pieces, 5).try_cast("bigint").alias("pickup_id"),
-        F.get(pieces, 7).try_cast("bigint").alias("dropoff_id"),
+        F.get(pieces, 5).try_cast(zones_as).alias("pickup_id"),
+        F.get(pieces, 7).try_cast(zones_as).alias("dropoff_id"),
         _innermost(F.substring_index(both_means, ",", 1)).alias("average_duration"),
         _innermost(F.substring_index(both_means, ",", -1)).alias("average_amount"),
     )
-    return records.where(none_null(*ROUTE)).withColumns({name: parse_finite(name) for name in MEANS})
+    return records.withColumns({name: parse_finite(name) for name in MEANS})
 
 
 def first_per_key(records: DataFrame) -> DataFrame:
