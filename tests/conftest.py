@@ -11,7 +11,7 @@ from tripatlas.sources.data_folder import DataFolder
 def spark(tmp_path_factory):
     """A session in a time zone with clock changes, which no result may depend on."""
     session = open_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

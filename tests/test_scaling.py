@@ -1,6 +1,7 @@
 """The skew helpers give plain results and really do spread a hot key."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -20,8 +21,9 @@ def fixed_partitions(configure):
 
 
 def largest_share(rows):
-    sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    """The share of the rows that one task produces. All columns are fetched, so that no step is pruned."""
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -40,7 +42,8 @@ def test_a_lookup_table_is_measured_with_its_text(spark):
     assert LookupTable.of(table, ["id"]).size_bytes == 10 * (24 + 1000)
 
 
-def test_running_totals_cross_blocks(spark, fixed_partitions):
+def test_running_totals_cross_blocks(spark, configure, fixed_partitions):
+    configure(HOT_KEY_ROWS.name, 100)
     chance = random.Random(2)
     rows = [("hot" if at % 10 else "cold", at, chance.randint(-5, 9)) for at in range(-500, 1500)]
     frame = spark.createDataFrame(rows, "name string, at int, value int")
