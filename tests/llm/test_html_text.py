@@ -30,7 +30,10 @@ LAYOUTS = {
     "comments inside": f'<article>{TITLE}{BODY}<section id="readerComments">{COMMENTS}</section></article>',
     "own header": f"<article><header>{TITLE}<p>By someone</p></header>{BODY}<footer>Tags</footer></article>",
     "wrapped in a form": f'<form><div class="sidebar-layout">{MENU}<div>{TITLE}{BODY}</div></div></form>',
-    "parts with adverts": TITLE + '<div class="ad">Buy</div>'.join(f'<div class="t">{line}</div>' for line in LINES[1:]),
+    "with adverts": TITLE + '<div class="ad">Buy</div>'.join(f'<div class="t">{line}</div>' for line in LINES[1:]),
+    "divs as paragraphs": f"<div>{MENU}</div><div>{TITLE}{BODY.replace('p>', 'div>')}</div><div>Copyright</div>",
+    "lead and sections": f"{MENU}<div>{TITLE}<p>{LINES[1]}</p><section><p>{LINES[2]}<p>{LINES[3]}</section><p>End.",
+    "ends in a table": f"{MENU}<div>{TITLE}{BODY.replace('<p>End.</p>', '<table><tr><td>End.</table>')}</div>",
     "line breaks": f"<div>{MENU}</div><div>{TITLE}{'<br> <br/>'.join(LINES[1:])}</div>",
     "unclosed": f'<p class="notice">We use cookies<div>{TITLE}{BODY.replace("</p>", "")}<a href="/cut',
     "hidden": f'<div>{TITLE}<script>x("</p>")</script><p hidden>no</p><!-- no --><![odd]>{BODY}<button>Go</button>',
@@ -53,7 +56,7 @@ def test_smoothing_and_clustering():
     assert cluster_threshold(np.array([9, 0, 1, 7, 2, 8.0])) == 7
 
 
-@given(st.lists(st.sampled_from([*"<>/&# \"!-[x", "<p>", "</p>", "<div>", "</div>", "<main>", "<td>", "<h1>", "<svg>"])))
+@given(st.lists(st.sampled_from([*'<>/&# "!-[x', *"<p> </p> <div> </div> <main> <td> <h1> <svg>".split()])))
 @settings(max_examples=300, deadline=None)
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
@@ -79,6 +82,7 @@ def test_odd_pages(spark):
         "<div>" * 20_000 + "deep": "deep",
         "<p>line" * 30_000: "\n".join(["line"] * 30_000),
     }
-    table = spark.createDataFrame([(None, None, page, "clash") for page in pages] * 2, "page_id int, url string, html string, text string")
+    rows = [(None, None, page, "clash") for page in pages] * 2
+    table = spark.createDataFrame(rows, "page_id int, url string, html string, text string")
     assert_rows(extract_pages(table), [(None, None, text) for text in pages.values()] * 2)
     assert extract_pages(table.limit(0)).collect() == []

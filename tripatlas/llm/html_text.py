@@ -21,6 +21,7 @@ from tripatlas.llm.html_lines import HEADINGS, Block, Line, read_lines
 _MENU_LINK_SHARE = 0.8
 # How much more the text counts in the region that follows the page's headline.
 _HEADLINE_WEIGHT = 4
+_WHOLE_PAGE = ("html", "body")
 
 
 def extract_pages(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -115,8 +116,16 @@ def _content_region(lines: list[Line], blocks: list[Block], readable: np.ndarray
     best = max(weights, key=weights.get)
 
     own = [number for number, region in enumerate(regions) if region == best]
-    reach = range(homes[lines[own[0]].block].first, homes[lines[own[-1]].block].stop)
-    members = own + [number for number in dense_lines.tolist() if number in reach]
+    home = homes[lines[own[0]].block]
+    reach = range(home.first, homes[lines[own[-1]].block].stop)
+    if home.stop - home.first == 1 and not home.classes and (home.parent or home).tag in _WHOLE_PAGE:
+        # Bare one-line elements of the page itself have nothing in common but their density.
+        own = []
+    # The element that holds the headline may have a lead before the region, or a conclusion after it.
+    story = homes[lines[headline].block] if headline < reach.start else home
+    if story.tag not in _WHOLE_PAGE and reach.stop <= story.stop:
+        own += [number for number in range(story.first, story.stop) if homes[lines[number].block] is story]
+    members = own + [number for number in reach if dense[number] or lines[number].block.tag == "td"]
     first = min(members)
     # The title often stands just outside the element that holds the paragraphs.
     for number in np.flatnonzero(readable[:first])[::-1]:
@@ -136,6 +145,6 @@ def _homes(blocks: list[Block]) -> dict[Block, Block]:
 
 
 def _region_name(home: Block) -> Hashable:
-    """Sections, or siblings of one class, are parts of one text. Other containers each stand alone."""
-    is_part = home.tag == "section" or (home.tag != "article" and home.classes)
+    """Siblings are parts of one text if they are sections, or share a class, or are single lines."""
+    is_part = home.tag != "article" and (home.tag == "section" or home.classes or home.stop - home.first == 1)
     return (home.parent, home.tag, home.classes) if is_part else home
