@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return those documents' columns, whatever they are. Each treats nulls, repeats and empty tables as its operator does.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tripatlas.llm.exact_dedup import drop_exact_duplicates
 from tripatlas.llm.personal_data import sanitise_documents
 from tripatlas.llm.queries import TOXIC_FROM, read_table, sequence_layout, toxicity_model
 from tripatlas.llm.simhash import drop_near_duplicates
+from tripatlas.session import open_session
 from tripatlas.sources.tables import write_table
 from tripatlas.storage.workspace import new_path, step_tables
 
@@ -52,11 +55,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next.
+
+    The cleaned ``documents`` and their ``layout`` stay in the new folder ``target``, and the layout is returned.
+    """
+    target = target or new_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (name, last) = STAGES
+    *filters, clean, pack = (stage for _, stage in STAGES)
     with step_tables(spark) as steps:
-        for _, stage in cleaning:
+        for stage in filters:
             docs = steps.save(stage(spark, docs, sf_dir))
-        return write_table(last(spark, docs, sf_dir), new_path(spark, name))
+        docs = write_table(clean(spark, docs, sf_dir), f"{target}/documents")
+    return write_table(pack(spark, docs, sf_dir), f"{target}/layout")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("target", help="new folder for the cleaned documents and their layout in sequences")
+    options = parser.parse_args()
+    run(open_session(), options.source, options.target)

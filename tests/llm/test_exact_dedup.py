@@ -28,7 +28,8 @@ def test_real_odd_and_much_copied_documents_match_the_sql(spark, tiny_dir, tmp_p
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(5, "a b"), (4, "ab"), (6, "a\nb"), (7, "c"), (7, "c"), (7, "d"), (None, "c"), (None, "e"), (9, None), (8, "")]
+    rows = [(5, "a b"), (4, "ab"), (6, "a\nb"), (7, "c"), (7, "c"), (7, "d")]
+    rows += [(None, "c"), (None, "e"), (9, None), (8, "")]
     expected = [(5, "a b"), (7, "c"), (7, "d"), (None, "e"), (8, "")]
     assert_rows(drop_exact_duplicates(frame(spark, rows), batches=3), [(*row, *CLASHING) for row in expected])
 

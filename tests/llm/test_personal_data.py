@@ -41,7 +41,7 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
-@given(st.lists(st.sampled_from([*"a@._+- (0é😀", "b.c", "a@b.c", "256", "1.2", "0255.", "4111 1111", "+1"])).map("".join))
+@given(st.lists(st.sampled_from([*"a@._+- (0é😀", *"b.c,a@b.c,256,1.2,0255.,4111 1111,+1".split(",")])).map("".join))
 @settings(max_examples=800, deadline=None)
 def test_the_patterns_match_as_plain_regular_expressions_do(text):
     texts = [text, f"{text}a@b.c_d@e.f{text}", f"{text}1.2.3.4.5.6.7.8{text}", f"{text}+4111-1111-1111-1111{text}"]

@@ -60,9 +60,8 @@ def test_bare_keys_are_discovered_and_ordinary_tokens_are_not(spark):
     alphabets = [ENCODINGS[name] for name in ("upper hex", "base36", "base62", "base64", "base64url")] * 40
     keys = ["".join(draw.choices(alphabet, k=draw.choice([32, 40, 64]))) for alphabet in alphabets]
     rows = [(number, f"é😀 {prose(number, 9)} ({key}) {ORDINARY_TOKENS}") for number, key in enumerate(keys)]
-    found = [
-        rows[row.doc_id][1][span.start : span.end] for row in find_secrets(frame(spark, rows)).collect() for span in row.spans
-    ]
+    scanned = find_secrets(frame(spark, rows)).collect()
+    found = [rows[row.doc_id][1][span.start : span.end] for row in scanned for span in row.spans]
     assert set(found) <= set(keys)
     assert len(found) >= 0.95 * len(keys)
 

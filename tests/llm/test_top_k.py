@@ -41,12 +41,14 @@ def test_many_blocks_with_ties_repeats_and_odd_vectors(spark):
     quantised = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]
     expected = []
     for query_id, asked in dict(quantised).items():
-        ranked = sorted((-sum(map(int.__mul__, asked, other)), vec_id) for vec_id, other in quantised if vec_id != query_id)
+        others = [row for row in quantised if row[0] != query_id]
+        ranked = sorted((-sum(map(int.__mul__, asked, other)), vec_id) for vec_id, other in others)
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:3], 1)]
     assert_rows(BitSlicedIndex.build(vectors, block_rows=20).search(vectors, 3, block_queries=25), expected)
 
 
 def test_few_vectors_huge_scores_and_none(spark):
     vectors = spark.createDataFrame([(1, [1e12], "", ""), (2, [1e12], "", ""), (3, [2e12], "", "")], SCHEMA)
-    assert_rows(BitSlicedIndex.build(vectors).search(vectors.where("vec_id = 1"), 5), [(1, 1, 3, None), (1, 2, 2, None)])
+    hits = BitSlicedIndex.build(vectors).search(vectors.where("vec_id = 1"), 5)
+    assert_rows(hits, [(1, 1, 3, None), (1, 2, 2, None)])
     assert BitSlicedIndex.build(vectors.limit(0)).search(vectors, 5).collect() == []

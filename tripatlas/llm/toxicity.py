@@ -90,7 +90,7 @@ class ToxicityModel:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """A ``text`` for each ``family`` of copies in the sample, its ``label``, and a first ``guess`` where it has none."""
+    """A ``text`` for each ``family`` of copies in the sample, its ``label``, and a first ``guess`` at it."""
 
     def first_ids(table: DataFrame, label: Column) -> DataFrame:
         by_id = table.where(F.isnotnull("doc_id")).groupBy(doc_id()).agg(F.max(label).alias("label"))
