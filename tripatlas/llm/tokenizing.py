@@ -2,18 +2,23 @@
 
 import os
 import re
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from array import array
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache, partial
 from pathlib import Path
-from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tripatlas.llm.batches import binary_array, offsets_of
+
 # A sequence of ids is held as bytes: little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-_BEFORE_WORD = re.compile(r" (?=\S)")
+# The bytes with which a white-space character can begin in UTF-8.
+_MAY_BE_BLANK = np.isin(np.arange(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
 # Latin, Greek and Cyrillic letters. None of them combines with its neighbour when text is normalised.
 _LETTERS = [chr(code) for code in range(0x530) if chr(code).isalpha()]
 # A tokenizer must give the same ids for this text word by word as whole, or it is only given whole texts.
@@ -36,17 +41,16 @@ def read_definition(path: str) -> str:
 
 def encode_texts(definition: str, texts: Sequence[str], end_id: int | None = None) -> list[bytes]:
     """The ids of each whole text, then ``end_id`` if given. Special tokens spelt out in a text are plain text."""
-    encode = _encoder(definition)
     end = _as_bytes([] if end_id is None else [end_id])
-    return [encode(text) + end for text in texts]
+    return [ids + end for ids in _encoder(definition)(texts)]
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[str], bytes]:
+def _encoder(definition: str) -> Callable[[Sequence[str]], Iterable[bytes]]:
     # Spark already runs a worker on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = _Encoder(Tokenizer.from_str(definition))
-    return encoder.by_words if encoder.by_words(_TRIAL) == encoder.whole(_TRIAL) else encoder.whole
+    return encoder.by_words if encoder.by_words([_TRIAL]) == [encoder.whole(_TRIAL)] else partial(map, encoder.whole)
 
 
 class _Encoder:
@@ -57,30 +61,38 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._words = _Memo(self._word_after_space, _MOST_WORDS)
+        self._words = _Memo(self._word, _MOST_WORDS)
         self._fragments = _Memo(self.whole, _MOST_FRAGMENTS)
         # How the model gets to see a space and each letter. A word of letters can then go straight to it.
-        self._space = "".join(self._pieces(" a")).removesuffix("a")
         inside_word = {letter: self._pieces(f"a{letter}a") for letter in _LETTERS}
         self._spelling = {ord(letter): pieces[0][1:-1] for letter, pieces in inside_word.items() if len(pieces) == 1}
         letters = "".join(map(chr, self._spelling))
+        self._spelling[ord(" ")] = "".join(self._pieces(" a")).removesuffix("a")
         has_added_words = any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
-        self._leading_letters = re.compile("(?!)" if has_added_words else rf"[a{letters}]++(?=[.,:;!?\n]|\Z)")
+        self._leading_letters = re.compile("(?!)" if has_added_words else rf" [a{letters}]++(?=[.,:;!?\n]|\Z)")
 
     def whole(self, text: str) -> bytes:
         return _as_bytes(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
-    def by_words(self, text: str) -> bytes:
-        first, *words = _BEFORE_WORD.split(text)
-        return self._fragments[first] + b"".join(map(self._words.__getitem__, words))
-
-    def _word_after_space(self, word: str) -> bytes:
+    def by_words(self, texts: Sequence[str]) -> list[bytes]:
+        encoded = [text.encode() for text in texts]
+        data, bounds = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_BLANK.take(data[1:])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._words.__getitem__, distinct)), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), ids), b"").to_pylist()
+
+    def _word(self, word: str) -> bytes:
         letters = self._leading_letters.match(word)
         if not letters:
-            return self.whole(f" {word}")
+            return self.whole(word)
         if rest := word[letters.end() :]:
             return self._words[letters[0]] + self._fragments[rest]
-        return _as_bytes([token.id for token in self._model.tokenize(self._space + word.translate(self._spelling))])
+        return _as_bytes([token.id for token in self._model.tokenize(word.translate(self._spelling))])
 
     def _pieces(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -107,4 +119,4 @@ class _Memo(dict[str, bytes]):
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
