@@ -16,7 +16,7 @@ from tripatlas.scaling.joins import LookupTable
 from tripatlas.schema import LINE_ID, TRIP_VALUES
 from tripatlas.sources.text_lines import file_id, mark_file_headers, mark_headers, read_lines, scan_splits, scan_text
 from tripatlas.storage.files import publishing
-from tripatlas.storage.workspace import materialize
+from tripatlas.storage.workspace import materialize, materialize_and_measure
 
 # The fields of a trip line, in order. Only the five in _PARSERS are ever read.
 FIELDS = (
@@ -117,10 +117,10 @@ def total_trip_files(
     usable = parse_lines(lines).where(OPTIONAL_AMOUNT.fault().isNull())
     watched = usable.select(*values, F.when(F.col("opens_file"), in_its_file).alias("header"))
     # At most eight bytes a file, far less than Spark's own listing of them.
-    totals = total(watched.observe(seen, F.collect_set("header").alias("headers")))
-    # Spark reports an observation that lies behind a SQL view only to a DataFrame derived from the statement's.
-    totals = materialize(totals.select("*"))
-    if not (headers := seen.get.get("headers")):
+    watched = watched.observe(seen, F.collect_set("header").alias("headers"))
+    totals, measured = materialize_and_measure(total(watched), size=F.count("*"))
+    # Spark drops the observation from a plan that turns out empty, and then no header was counted either.
+    if not measured["size"] or not (headers := seen.get["headers"]):
         return totals
     skipped = LookupTable.of(spark.createDataFrame(zip(headers), "header bigint"), ["header"])
     return materialize(total(skipped.join_to(usable.select(*values, in_its_file.alias("header")), "left_anti")))
