@@ -1,34 +1,12 @@
 """Results stay the same when shuffle output disappears, as it does when executors are lost."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from tests.comparison import assert_rows
+from tests.faults import losing_shuffle_output
 from tripatlas.queries.catalog import all_queries
 
 
-@contextmanager
-def losing_shuffle_output(spark, every_seconds=0.4):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose():
-        # Spark gives a stage four attempts, so three losses can never exhaust them.
-        for _ in range(3):
-            finished.wait(every_seconds)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
-
-
 @pytest.mark.parametrize("name", ["ingest_trips", "sample_trip_lines", "refunded_trips", "earliest_arrival"])
 def test_results_survive_lost_shuffle_output(spark, odd_dir, name):
     run = all_queries()[name].run
