@@ -8,6 +8,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpora import CLASHING, ODD_ROWS, frame, prose, stored_rows
 from tripatlas.llm import queries
 from tripatlas.llm.label_model import LabelModel, sigmoid
+from tripatlas.llm.lexicon_mining import mine_lexicons
 from tripatlas.llm.linear import Sparse, fit_logistic
 from tripatlas.llm.toxicity import ToxicityModel
 
@@ -37,6 +38,14 @@ def test_logistic_regression_recovers_its_weights():
     assert weights == pytest.approx([2, -1, 0], abs=0.01)
 
 
+def test_mining_takes_the_longest_of_equal_stems_and_goes_on_to_the_next_stem():
+    terms = ["gru*", "grub*", "grubn*", "grubnit", "zan*", "the"]
+    rows = [[3, 3, 3, n % 2, 1, 2] for n in range(20)] + [[0, 0, 0, 0, 0, 2]] * 200
+    counts = Sparse((220, 0), *np.zeros((3, 0), int)).beside(np.array(rows))
+    mined = mine_lexicons(terms, counts, (np.arange(220) < 20).astype(int), np.zeros(220, bool))
+    assert [np.compress(mask, terms).tolist() for mask in mined.values()] == [["grubn*", "zan*"], [], []]
+
+
 def test_held_out_documents_are_classified(spark, small_dir):
     labels = dict(stored_rows(small_dir, "labels", ("doc_id", "toxic")))
     rows = queries.score_toxicity(spark, small_dir).collect()

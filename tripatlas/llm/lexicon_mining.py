@@ -18,7 +18,7 @@ _MOST_USES = 3
 # The log-likelihood that a term must gain to be more than the luckiest of some ten thousand.
 _LEAST_GAIN = 9.0
 # Abusive texts use several terms, so the toxic documents are explained this many times over, by different ones.
-_COVERS = 3
+_COVERS = 4
 # The mined lexicons, each with the least share of a term's documents that must be toxic.
 _TIERS = {"mined sure": 0.97, "mined likely": 0.8, "mined possible": 0.0}
 
@@ -68,7 +68,9 @@ def mine_lexicons(
             if gains.max() < _LEAST_GAIN:
                 break
             # Of equally good stems, the longest is the least likely to match harmless words elsewhere.
-            best = max(np.flatnonzero(gains == gains.max()), key=lambda column: len(terms[column]))
+            tied = np.flatnonzero(gains == gains.max())
+            best = max(tied, key=lambda column: len(terms[column]))
+            free[[column for column in tied if terms[best].startswith(terms[column].rstrip("*"))]] = False
             # A stem takes the place of the terms that it covers, so that no word counts twice.
             covered = np.char.startswith(terms, terms[best][:-1]) if terms[best].endswith("*") else best
             tiers[covered], free[covered] = "", False

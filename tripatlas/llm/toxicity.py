@@ -92,9 +92,8 @@ class ToxicityModel:
 def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """A ``text`` for each ``family`` of copies in the sample, its ``label``, and a first ``guess`` at it."""
 
-    def first_ids(table: DataFrame, label: Column) -> DataFrame:
-        by_id = table.where(F.isnotnull("doc_id")).groupBy(doc_id()).agg(F.max(label).alias("label"))
-        return by_id.orderBy(F.xxhash64("doc_id")).limit(rows)
+    def first_ids(table: DataFrame) -> DataFrame:
+        return table.where(F.isnotnull("doc_id")).orderBy(F.xxhash64("doc_id")).limit(rows)
 
     seeds = Panel.seeded()
 
@@ -104,9 +103,10 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
         guess = np.where(label == _UNKNOWN, abuse, label) > 0
         return {"family": families, "label": label, "guess": guess, "text": batch["text"]}
 
-    labelled = first_ids(labels.where(F.isnotnull("toxic")), (F.col("toxic").cast("int") > 0).cast("int"))
+    is_toxic = (F.max(F.col("toxic").cast("int")) > 0).cast("int").alias("label")
+    labelled = labels.where(F.isnotnull("toxic")).groupBy(doc_id()).agg(is_toxic)
     # At most twice `rows` ids, which bounds the broadcast and the shuffles of text below.
-    chosen = labelled.union(first_ids(docs, F.lit(_UNKNOWN)))
+    chosen = first_ids(labelled).union(first_ids(docs.select(doc_id(), F.lit(_UNKNOWN))))
     texts = (
         texts_of(docs)
         .join(F.broadcast(chosen), "doc_id")
