@@ -87,10 +87,11 @@ def test_links_connect_what_near_pairs_do(spark, configure, distance, tile_side)
     assert set(found.values()) == set(expected.values())
 
 
-def test_components_of_a_chain_and_a_hub(spark, configure):
+@pytest.mark.parametrize("links_per_task", [25, 1000])
+def test_components_of_a_chain_and_a_hub(spark, configure, links_per_task):
     configure("spark.tripatlas.hotKeyRows", 40)
     links = [(n, n + 1) for n in range(60)] + [(-1, -n) for n in range(2, 300)] + [(500, 501), (501, 500)]
-    rows = connected_components(spark.createDataFrame(links, "node bigint, other bigint")).collect()
+    rows = connected_components(spark.createDataFrame(links, "node bigint, other bigint"), links_per_task).collect()
     found = grouped(rows, lambda row: row.root, lambda row: row.node).values()
     assert sorted(map(sorted, found)) == [list(range(-299, 0)), list(range(61)), [500, 501]]
 

@@ -1,40 +1,86 @@
 """Connected components of an undirected graph, by repeated contraction."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripatlas.llm.batches import Columns, map_batches
 from tripatlas.scaling.joins import HotKeys
 from tripatlas.storage.workspace import materialize, step_tables
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` at either end of a link of ``node`` and ``other``: a ``root`` that names its component.
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """For each ``node`` that a link of ``node`` and ``other`` joins to another: a ``root`` that names its component.
 
-    In each step a node takes the name of the neighbour, or itself, that comes first in a fresh random order.
-    Nodes that then share a name become one. The graph shrinks by a constant factor, so even a long chain takes
-    few steps, and every step is a written table.
+    Each step puts the nodes in a fresh random order. Tasks reduce their even shares of the links to stars. Then
+    every node takes the name of the neighbour, or itself, that comes first, and nodes that share a name become one.
+    The graph shrinks by a constant factor, so even a long chain takes few steps, and every step is a written table.
     """
     with step_tables(links.sparkSession) as steps:
-        links, renamings = steps.save(_tidy(links)), []
-        while True:
+        links, left = steps.save_and_measure(_tidy(links), links=F.count("*"))
+        renamings: list[tuple[DataFrame, HotKeys]] = []
+        while left["links"] or not renamings:
+            step = len(renamings)
+            shares = links.repartition(max(1, math.ceil(left["links"] / links_per_task)))
+            ranked = shares.select("*", *(_rank(end, step).alias(f"{end}_rank") for end in ("node", "other")))
+            links = steps.save(map_batches(ranked, _stars, "node bigint, other bigint"))
+
             ends = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
             arcs = links.select(ends).select("node", F.explode(F.array("node", "other")).alias("other"))
-            first = F.min_by("other", F.xxhash64("other", F.lit(len(renamings))))
+            first = F.min_by("other", _rank("other", step))
             names = steps.save(arcs.groupBy("node").agg(first.alias("root"), F.count("*").alias("count")))
             hubs, names = HotKeys.among(names, ["node"]), names.drop("count")
             renamings.append((names, hubs))
+
             for _ in ("one end", "the other end"):
                 renamed = hubs.join(links, names, ["node"])
                 links = renamed.select(F.col("other").alias("node"), F.col("root").alias("other"))
             links, left = steps.save_and_measure(_tidy(links), links=F.count("*"))
-            if not left["links"]:
-                break
-        roots, _ = renamings.pop()
-        for names, hubs in reversed(renamings):
-            # Only a hub's name can be taken by many nodes.
-            later = hubs.join(names, roots.toDF("root", "final"), ["root"], "left")
-            roots = later.select("node", F.coalesce("final", "root").alias("root"))
-        return materialize(roots)
+        return materialize(_final_names(renamings))
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find for many pairs at once. ``roots`` gives each element the smallest one of its set."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def star_links(nodes: np.ndarray, roots: np.ndarray) -> Columns:
+    """A link from each node to its root, unless it is one."""
+    linked = roots != np.arange(len(nodes))
+    return {"node": nodes[linked], "other": nodes[roots[linked]]}
+
+
+def _rank(node: str, step: int) -> Column:
+    """A node's place in a step's order. No two bigints have the same hash."""
+    return F.xxhash64(node, F.lit(step))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if parts := list(batches):
+        links = pa.Table.from_batches(parts)
+        ranks = np.concatenate([links["node_rank"], links["other_rank"]])
+        _, first_seen, numbers = np.unique(ranks, return_index=True, return_inverse=True)
+        nodes = np.concatenate([links["node"], links["other"]])[first_seen]
+        yield star_links(nodes, unite(np.arange(len(nodes)), *np.split(numbers, 2)))
+
+
+def _final_names(renamings: list[tuple[DataFrame, HotKeys]]) -> DataFrame:
+    """Follow each node's names through all steps, from the last and smallest table back to the first."""
+    *earlier, (roots, _) = renamings
+    for names, hubs in reversed(earlier):
+        # Only a hub's name can be taken by many nodes.
+        later = hubs.join(names, roots.toDF("root", "final"), ["root"], "left")
+        roots = later.select("node", F.coalesce("final", "root").alias("root"))
+    return roots
 
 
 def _tidy(links: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripatlas.llm.batches import Columns, even_ranges, map_batches, offsets_of, spread_ranges
+from tripatlas.llm.components import star_links, unite
 from tripatlas.llm.pigeonhole import BITS, SearchPlan, extract, group_bits, partition_count, pieces_of
 from tripatlas.scaling.joins import LookupTable
 
@@ -120,19 +121,8 @@ def _verify(rows: pa.RecordBatch, distance: int) -> Columns:
         number, entry = spread_ranges(first_entry[start:stop], n_entries[start:stop])
         probe = probes[start:stop][number]
         near = np.bitwise_count(values[probe] ^ values[entry]) <= distance
-        roots = _unite(roots, node_of[probe[near]], node_of[entry[near]])
-    linked = roots != np.arange(len(nodes))
-    return {"node": nodes[linked].view(np.int64), "other": nodes[roots[linked]].view(np.int64)}
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Union-find for many pairs at once."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+        roots = unite(roots, node_of[probe[near]], node_of[entry[near]])
+    return star_links(nodes.view(np.int64), roots)
 
 
 def _unsigned(batch: pa.RecordBatch) -> np.ndarray:
