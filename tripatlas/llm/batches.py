@@ -16,7 +16,7 @@ from tripatlas.storage.shipping import ship_package
 Columns = Mapping[str, Any]
 
 # Working arrays take some tens of bytes for each byte of text. A longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def map_batches(
@@ -30,6 +30,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+        # Workers outlive their tasks, and Arrow would keep what the hungriest of them needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, result_type)
 

@@ -23,9 +23,9 @@ _MAY_BE_BLANK = np.isin(np.arange(256), [chr(code).encode()[0] for code in range
 _LETTERS = [chr(code) for code in range(0x530) if chr(code).isalpha()]
 # A tokenizer must give the same ids for this text word by word as whole, or it is only given whole texts.
 _TRIAL = "It's one of the 12345 camelCase words,\nand  so on.\n\n Über   l'été: ΟΔΟΣ да? \t x. (y)\n\n日本 z!  "
-# These keep a worker's memory of words under about 150 MB.
-_MOST_WORDS = 700_000
-_MOST_FRAGMENTS = 150_000
+# These keep a worker's memory of words under about 80 MB.
+_MOST_WORDS = 500_000
+_MOST_FRAGMENTS = 40_000
 _LONGEST_KEPT = 48
 
 
