@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import time, timedelta
 from itertools import combinations
+from unittest.mock import create_autospec
 
 import pytest
 
@@ -13,8 +14,9 @@ from tripatlas.graphs.journeys import cheapest_connections, earliest_arrival
 from tripatlas.graphs.rank import zone_rank
 from tripatlas.operators.requests import requested_keys
 from tripatlas.queries import networks
-from tripatlas.session import MATRIX_ZONES
+from tripatlas.session import LINKS_PER_TASK
 from tripatlas.sources.data_folder import DataFolder
+from tripatlas.storage.workspace import StepTables
 
 
 def test_cheapest_connections_match_dijkstra(spark, data):
@@ -48,8 +50,8 @@ def test_zone_rank_matches_power_iteration(spark, data):
 
 @pytest.fixture
 def tangle(spark, configure):
-    """Cycles, a tail and a loop in an hour with too many zones for a matrix, and one small hour."""
-    configure(MATRIX_ZONES.name, 2)
+    """Cycles, a tail and a loop in an hour with too many links for a task, and one small hour."""
+    configure(LINKS_PER_TASK.name, 2)
     links = [(5, 6), (5, 6), (6, 7), (7, 5), (1, 5), (7, 3), (3, 4), (4, 3), (4, 2), (9, 9), (-1, 1)]
     return trips_frame(spark, [*(ride(*link) for link in links), ride(1, 2, MONDAY + timedelta(hours=1))])
 
@@ -59,11 +61,30 @@ def test_large_hours_are_ranked_with_joins(tangle):
 
 
 def test_a_city_is_ranked_alike_with_joins(spark, tiny_dir, configure):
-    configure(MATRIX_ZONES.name, 0)
+    configure(LINKS_PER_TASK.name, 0)
     trips = DataFolder(spark, tiny_dir).trips()
     assert_rows(zone_rank(trips), brute_force.zone_rank(trips.dropna().collect(), 0.85))
 
 
+def test_thousands_of_stray_zones_need_no_joins(spark, monkeypatch):
+    monkeypatch.delattr(StepTables, "save")
+    ring, tail = range(3000), range(3000, 5000)
+    links = [(zone, (zone + 1) % len(ring)) for zone in ring] + [(zone - 1, zone) for zone in tail]
+    trips = trips_frame(spark, [ride(*link) for link in links])
+    assert_rows(zone_rank(trips), brute_force.zone_rank(trips.collect(), 0.85))
+    expected = [("monday", 0, zone, 0, len(ring)) for zone in ring] + [("monday", 0, zone, zone, 1) for zone in tail]
+    assert_rows(zone_components(trips), expected)
+
+
+def test_circling_cabs_are_extrapolated_after_two_tables(spark, configure, monkeypatch):
+    configure(LINKS_PER_TASK.name, 0)
+    walked = create_autospec(StepTables.save_and_measure, side_effect=StepTables.save_and_measure)
+    monkeypatch.setattr(StepTables, "save_and_measure", walked)
+    trips = trips_frame(spark, [ride(*link) for link in [(9, 1), (1, 2), (2, 1), (9, 3), (3, 4), (4, 5), (5, 3)]])
+    assert_rows(zone_rank(trips), brute_force.zone_rank(trips.collect(), 0.85))
+    assert walked.call_count == 3
+
+
 def test_large_hours_find_components_with_joins(tangle):
     components = [(0, [5, 6, 7]), (0, [3, 4]), (0, [1]), (0, [2]), (0, [9]), (0, [-1]), (1, [1]), (1, [2])]
     expected = [("monday", hour, zone, zones[0], len(zones)) for hour, zones in components for zone in zones]
@@ -71,7 +92,7 @@ def test_large_hours_find_components_with_joins(tangle):
 
 
 def test_components_with_joins_on_odd_rows(spark, odd_dir, configure):
-    configure(MATRIX_ZONES.name, 0)
+    configure(LINKS_PER_TASK.name, 0)
     assert_matches_sql(networks.zone_components(spark, odd_dir), networks.ZONE_COMPONENTS_SQL, odd_dir)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripatlas.functions.clock import hour_of_week
 from tripatlas.operators.index import totals_by
 from tripatlas.schema import KEY, ROUTE, SLOT
-from tripatlas.session import MATRIX_ZONES
+from tripatlas.session import LINKS_PER_TASK
 from tripatlas.storage.workspace import StepTables, materialize, step_tables
 
 NODE = (*SLOT, "zone_id")
@@ -44,12 +44,12 @@ def solve_hourly_graphs(
 ) -> DataFrame:
     """Reduce trips to counted links, and solve each hour's graph in the way that its size allows.
 
-    An hour normally has a few hundred zones and is solved ``in_task``. But zone ids are not enforced, so
-    they are counted first, and hours above ``spark.tripatlas.matrixZones`` are solved ``with_joins``.
+    An hour of 265 zones has at most 70,225 links and is solved ``in_task``. But zone ids are not enforced, so
+    the links are counted first, and hours above ``spark.tripatlas.linksPerTask`` are solved ``with_joins``.
     """
     links = materialize(totals_by(trips).select(*KEY, "trip_count"))
-    sizes = nodes_of(links).groupBy(hour_of_week().alias("week_hour")).count()
-    too_large = sizes.where(F.col("count") > MATRIX_ZONES.get(trips.sparkSession))
+    sizes = links.groupBy(hour_of_week().alias("week_hour")).count()
+    too_large = sizes.where(F.col("count") > LINKS_PER_TASK.get(trips.sparkSession))
     large_hours = [row.week_hour for row in too_large.collect()]
     if not large_hours:
         return apply_per_hour(links, in_task, schema)

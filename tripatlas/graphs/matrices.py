@@ -1,6 +1,7 @@
-"""What a task does with the small graph of one weekday and hour, held as a matrix of zones by zones."""
+"""What a task does with the small graph of one weekday and hour, a sparse or dense matrix of zones by zones."""
 
 import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,27 +11,35 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def long_run_shares(links: pd.DataFrame, damping: float) -> pd.DataFrame:
-    """PageRank, solved exactly: jumps land evenly, so the shares are proportional to (I - d P')^-1 1."""
-    zones, trips = _matrix(links, "trip_count", absent=0)
-    follow = trips / np.maximum(trips.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.solve(np.eye(len(zones)) - damping * follow.T, np.ones(len(zones)))
+def long_run_shares(links: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
+    """PageRank: start a cab in every zone, and add up visits until fewer than ``tolerance`` are still to come."""
+    zones = _zones(links)
+    origin, target = _cells(zones, links)
+    trips = links["trip_count"].to_numpy()
+    chance = damping * trips / np.bincount(origin, trips)[origin]
+    visits, riding = np.ones((2, len(zones)))
+    while riding.sum() * damping / (1 - damping) >= tolerance:
+        riding = np.bincount(target, riding[origin] * chance, len(zones))
+        visits += riding
     return _zone_rows(links, zones, score=visits / visits.sum())
 
 
 def strong_components(links: pd.DataFrame) -> pd.DataFrame:
-    """Strongly connected components, from the transitive closure."""
-    zones, trips = _matrix(links, "trip_count", absent=0)
-    reaches = (trips > 0) | np.eye(len(zones), dtype=bool)
-    for via in range(len(zones)):
-        reaches[reaches[:, via].copy()] |= reaches[via]
-    mutual = reaches & reaches.T
-    return _zone_rows(links, zones, component_id=zones[mutual.argmax(axis=1)], component_size=mutual.sum(axis=1))
+    """Strongly connected components by Kosaraju's two searches, in time linear in the links."""
+    zones = _zones(links)
+    origin, target = _cells(zones, links)
+    finished = [zone for tree in _depth_first_trees(origin, target, range(len(zones))) for zone in tree]
+    smallest, size = np.empty((2, len(zones)), np.int64)
+    for members in _depth_first_trees(target, origin, finished[::-1]):
+        smallest[members], size[members] = min(members), len(members)
+    return _zone_rows(links, zones, component_id=zones[smallest], component_size=size)
 
 
 def cheapest_chains(routes: pd.DataFrame) -> pd.DataFrame:
     """Floyd-Warshall over ``direct_amount``; returns the ``asked`` routes with their least ``amount``."""
-    zones, cost = _matrix(routes.fillna({"direct_amount": np.inf}), "direct_amount", absent=np.inf)
+    zones = _zones(routes)
+    cost = np.full((len(zones), len(zones)), np.inf)
+    cost[_cells(zones, routes)] = routes["direct_amount"].fillna(np.inf)
     for via in range(len(zones)):
         np.minimum(cost, cost[:, via, None] + cost[via], out=cost)
     asked = routes[routes["asked"]].drop(columns="asked")
@@ -38,11 +47,30 @@ def cheapest_chains(routes: pd.DataFrame) -> pd.DataFrame:
     return asked.assign(amount=np.where(np.isfinite(least), least, np.nan))
 
 
-def _matrix(routes: pd.DataFrame, column: str, absent: float) -> tuple[np.ndarray, np.ndarray]:
-    zones = np.union1d(routes["pickup_id"], routes["dropoff_id"])
-    matrix = np.full((len(zones), len(zones)), absent, dtype=float)
-    matrix[_cells(zones, routes)] = routes[column]
-    return zones, matrix
+def _depth_first_trees(origin: np.ndarray, target: np.ndarray, order: Sequence[int]) -> Iterator[list[int]]:
+    """Search from each zone in ``order`` that is still unseen, and list the new zones as the search leaves them."""
+    by_origin = np.argsort(origin)
+    ahead = target[by_origin]
+    bounds = np.searchsorted(origin[by_origin], np.arange(len(order) + 1))
+    next_link, seen = bounds[:-1].copy(), bytearray(len(order))
+    for start in order:
+        if seen[start]:
+            continue
+        seen[start] = True
+        path, finished = [start], []
+        while path:
+            link = next_link[path[-1]]
+            next_link[path[-1]] += 1
+            if link == bounds[path[-1] + 1]:
+                finished.append(path.pop())
+            elif not seen[zone := int(ahead[link])]:
+                seen[zone] = True
+                path.append(zone)
+        yield finished
+
+
+def _zones(routes: pd.DataFrame) -> np.ndarray:
+    return np.union1d(routes["pickup_id"], routes["dropoff_id"])
 
 
 def _cells(zones: np.ndarray, routes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,10 @@
 """Where cabs end up when they follow fare after fare: PageRank for each weekday and hour."""
 
 from functools import partial
+from itertools import cycle
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripatlas.graphs.hourly import NODE, NODE_SCHEMA, nodes_of, solve_hourly_graphs
@@ -11,10 +12,12 @@ from tripatlas.graphs.matrices import long_run_shares
 from tripatlas.schema import KEY, SLOT
 from tripatlas.storage.workspace import StepTables
 
-# The walk ends when a saved table adds less than this share to every zone's visits, allowing for all later steps.
+# The walk ends when all later steps together would change the visits by less than this share.
 _TOLERANCE = 1e-9
-# Steps in between are recomputed if an executor is lost.
-_STEPS_PER_TABLE = 8
+# Steps in between are recomputed if an executor is lost. Cabs that circle two or three zones end every table where
+# they began it, which lets their remaining visits be extrapolated exactly.
+_STEPS_PER_TABLE = 6
+_ORIGIN = [*SLOT, "pickup_id"]
 
 
 def zone_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -27,7 +30,7 @@ def zone_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
 
     def in_task(links: pd.DataFrame) -> pd.DataFrame:
-        return long_run_shares(links, damping)
+        return long_run_shares(links, damping, _TOLERANCE)
 
     with_joins = partial(_rank_with_joins, damping=damping)
     return solve_hourly_graphs(trips, in_task, with_joins, f"{NODE_SCHEMA}, score double")
@@ -38,28 +41,54 @@ def _rank_with_joins(links: DataFrame, steps: StepTables, damping: float) -> Dat
 
     Rides within a zone are summed as a geometric series, so only rides between zones take steps.
     """
-    origin, stays = [*SLOT, "pickup_id"], F.col("pickup_id") == F.col("dropoff_id")
+    stays = F.col("pickup_id") == F.col("dropoff_id")
     staying = F.sum(F.when(stays, F.col("trip_count")).otherwise(0)) / F.sum("trip_count")
     origins = steps.save(
-        links.groupBy(*origin).agg(F.sum("trip_count").alias("leaving"), (1 / (1 - damping * staying)).alias("stops"))
+        links.groupBy(_ORIGIN).agg(F.sum("trip_count").alias("leaving"), (1 / (1 - damping * staying)).alias("stops"))
     )
     chance = F.col("stops") * F.col("trip_count") / F.col("leaving") * damping
-    fares = steps.save(links.where(~stays).join(origins, origin).select(*KEY, chance.alias("chance")))
-    zones = steps.save(nodes_of(links).withColumn("arrivals", F.lit(1.0)))
-    fading = damping**_STEPS_PER_TABLE
-    while True:
-        starts = zones.select(*NODE, F.lit(1.0).alias("arrivals"), F.col("arrivals").alias("before"))
-        for _ in range(_STEPS_PER_TABLE):
-            moves = fares.join(zones.withColumnRenamed("zone_id", "pickup_id").hint("shuffle_hash"), origin).select(
-                *SLOT, "dropoff_id", F.col("arrivals") * F.col("chance"), F.lit(0.0)
-            )
-            zones = starts.union(moves).groupBy(*NODE).sum("arrivals", "before").toDF(*starts.columns)
-        zones, step = steps.save_and_measure(zones, gain=F.max(1 - F.col("before") / F.col("arrivals")))
-        if step["gain"] * fading / (1 - fading) < _TOLERANCE:
-            break
+    fares = steps.save(links.where(~stays).join(origins, _ORIGIN).select(*KEY, chance.alias("chance")))
+    zones = _all_arrivals(steps.save(nodes_of(links)), fares, steps, damping)
     zones = zones.join(origins.withColumnRenamed("pickup_id", "zone_id"), list(NODE), "left").withColumn(
         "visits", F.col("arrivals") * F.coalesce("stops", F.lit(1.0))
     )
     # At most 168 rows.
     totals = F.broadcast(zones.groupBy(*SLOT).agg(F.sum("visits").alias("all_visits")))
     return zones.join(totals, list(SLOT)).select(*NODE, (F.col("visits") / F.col("all_visits")).alias("score"))
+
+
+def _all_arrivals(nodes: DataFrame, fares: DataFrame, steps: StepTables, damping: float) -> DataFrame:
+    """Walk on until each zone's ``arrivals`` settle, and skip ahead after every second table.
+
+    Only the change that plain steps make decides when to stop, so a poor extrapolation costs time but no accuracy.
+    """
+    zones, fading = nodes.withColumns({"arrivals": F.lit(1.0), "gain": F.lit(0.0)}), damping**_STEPS_PER_TABLE
+    for skips_ahead in cycle((False, True)):
+        zones, table = steps.save_and_measure(_walk(zones, fares), gain=F.max(F.abs("gain") / F.col("arrivals")))
+        if table["gain"] * fading / (1 - fading) < _TOLERANCE:
+            return zones
+        if skips_ahead:
+            zones = zones.withColumn("arrivals", _extrapolated(fading))
+
+
+def _walk(zones: DataFrame, fares: DataFrame) -> DataFrame:
+    """The ``arrivals`` after one table's steps, with the ``gain`` of those steps and the ``earlier_gain``."""
+    starts = zones.select(*NODE, F.lit(1.0).alias("arrivals"), F.col("arrivals").alias("before"), "gain")
+    for _ in range(_STEPS_PER_TABLE):
+        moves = fares.join(zones.withColumnRenamed("zone_id", "pickup_id").hint("shuffle_hash"), _ORIGIN).select(
+            *SLOT, "dropoff_id", F.col("arrivals") * F.col("chance"), F.lit(0.0), F.lit(0.0)
+        )
+        zones = starts.union(moves).groupBy(*NODE).sum("arrivals", "before", "gain").toDF(*starts.columns)
+    return zones.select(
+        *NODE, "arrivals", (F.col("arrivals") - F.col("before")).alias("gain"), F.col("gain").alias("earlier_gain")
+    )
+
+
+def _extrapolated(fading: float) -> Column:
+    """A zone's arrivals if its gains went on shrinking at their latest ratio (Aitken's method).
+
+    No lasting ratio exceeds ``fading``. The second limit ensures that two tables and a skip always shrink the error.
+    """
+    ratio = F.greatest(F.try_divide("gain", "earlier_gain"), F.lit(0.0))
+    ratio = F.least(ratio, F.lit(min(fading, (1 - fading) / (1 + fading))))
+    return F.greatest(F.col("arrivals") + F.col("gain") * ratio / (1 - ratio), F.lit(1.0))

@@ -25,8 +25,8 @@ BROADCAST_BYTES = Setting("spark.tripatlas.broadcastBytes", 128 << 20)
 HOT_KEY_ROWS = Setting("spark.tripatlas.hotKeyRows", 50_000)
 # How many lines of one text file are written by the same task.
 LINES_PER_PIECE = Setting("spark.tripatlas.linesPerPiece", 100_000)
-# The most zones that one hour's graph may have to be solved as a matrix inside a task.
-MATRIX_ZONES = Setting("spark.tripatlas.matrixZones", 1024)
+# The most links between zones that one hour's graph may have to be solved inside a task.
+LINKS_PER_TASK = Setting("spark.tripatlas.linksPerTask", 1 << 20)
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
