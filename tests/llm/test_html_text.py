@@ -19,6 +19,8 @@ BODY = "".join(f"<p>{line}</p>" for line in LINES[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 TEASERS = "".join(f"<div><span><b>Tip</b></span> <i>{prose(n, 4)}</i></div>" for n in range(5))
 COMMENTS = "".join(f"<div><b>reader{n}</b><p>{prose(n, 120)}</p></div>" for n in range(6))
+COMMENT_ARTICLES = COMMENTS.replace("div>", "article>")
+MARKED_COMMENTS = f'<div id="comments">{COMMENTS}</div>'
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{TITLE}{BODY}</article>"
@@ -37,6 +39,19 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div>{TITLE}{'<br> <br/>'.join(LINES[1:])}</div>",
     "unclosed": f'<p class="notice">We use cookies<div>{TITLE}{BODY.replace("</p>", "")}<a href="/cut',
     "hidden": f'<div>{TITLE}<script>x("</p>")</script><p hidden>no</p><!-- no --><![odd]>{BODY}<button>Go</button>',
+    "hidden from readers": f'<article>{TITLE}{BODY}<div aria-hidden="true">{prose(5)}</div></article>',
+    "header of a post": f'<div class="post"><div class="post-header">{TITLE}</div><div>{BODY}</div></div>',
+    "site name as h1": f"<div><h1>Site</h1><p>{prose(9, 40)}</p>{MENU}</div><div>{TITLE}{BODY}</div>",
+    "comments as articles": f"<main><article>{TITLE}{BODY}</article><section>{COMMENT_ARTICLES}</section></main>",
+    "comments as nested articles": f"<article>{TITLE}{BODY}<section>{COMMENT_ARTICLES}</section></article>",
+    "article in an article": f"<article>{TITLE}<article>{BODY}</article></article>",
+    "comments under a heading": f"<div>{TITLE}{BODY}<h3>6 Kommentare</h3>{COMMENTS}</div>",
+    "comments by label": f'<article>{TITLE}{BODY}<section aria-label="Comments">{COMMENTS}</section></article>',
+    "comments by microdata": f'<article>{TITLE}{BODY}<div itemprop="comment">{prose(5)}</div></article>',
+    "inline advert": f'<article>{TITLE}<ins class="adslot">Buy now</ins>{BODY}</article>',
+    "classes of state": f'<article class="comments-open">{TITLE}<div class="social-enabled">{BODY}</div></article>',
+    "wrappers beside long comments": f'<form><div class="sidebar-layout">{TITLE}{BODY}</div></form>{MARKED_COMMENTS}',
+    "form without an h1": f"<form><div>{MENU}</div><div>{TITLE.replace('h1', 'h2')}{BODY}</div></form>",
 }
 
 
@@ -45,6 +60,12 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<html><head><title>T</title></head><body>{LAYOUTS[layout]}").split("\n") == LINES
 
 
+def test_comments_end_at_the_next_heading_and_a_discussion_is_no_comment():
+    kept = f'<h2>Responses</h2><p>{prose(5)}</p><section id="discussion"><h2>Discussion</h2><p>{prose(6)}</section>'
+    page = f"<article>{TITLE}{BODY}<h2>Comments (6)</h2><h3>Newest</h3>{COMMENTS}{kept}</article>"
+    assert main_text(page).split("\n") == [*LINES, "Responses", prose(5), "Discussion", prose(6)]
+
+
 def test_references_inline_markup_and_white_space():
     page = '<p> a&amp;b &lt;i&gt;&nbsp;\n c<b>d</b>e &#x1F600;<br>f <a href="/">g</a></p><pre>x\n\ty</pre>'
     assert main_text(page) == "a&b <i> cde 😀 f g\nx y"
@@ -54,6 +75,7 @@ def test_smoothing_and_clustering():
     assert smooth(np.full(4, 2.0), 1.5) == pytest.approx(2)
     assert smooth(np.eye(21)[10], 1)[8:13] == pytest.approx([0.054, 0.242, 0.399, 0.242, 0.054], abs=1e-3)
     assert cluster_threshold(np.array([9, 0, 1, 7, 2, 8.0])) == 7
+    assert cluster_threshold(np.array([9, 6, 7, 8.0])) == 6
 
 
 @given(st.lists(st.sampled_from([*'<>/&# "!-[x', *"<p> </p> <div> </div> <main> <td> <h1> <svg>".split()])))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+WHOLE_PAGE = ("html", "body")
 # Elements that group blocks, and all elements that break the flow of text.
 _CONTAINERS = frozenset("article aside body center dialog div footer form header html main menu nav section td".split())
 _BLOCKS = (
@@ -28,18 +29,21 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Furniture is what surrounds an article. A page declares it by these tags, roles, and words in a class or id.
+# Furniture is what surrounds an article. A page declares it by these tags, roles, and words in an element's names.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disclaimer footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice notices pager pagination popup promo recommended related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adsense adslot advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer disqus footer gdpr header login
+    masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo recommended related
+    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes that describe a state or a subject, such as "has-sidebar" or "tag-cookies", and not the element's part.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Classes that describe a state or a subject, such as "comments-open" or "tag-cookies", and not the element's part.
+_DESCRIPTION = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|comments[-_](?:open|closed)|\S*[-_](?:enabled|disabled|free))(?!\S)"
+)
+_STORY_CLASS = re.compile(r"(?<!\S)(?:article|entry|post|story)(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses numbers of thousands of digits. Nine are as far beyond any character.
 _ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{100})0*([0-9]*)")
@@ -60,6 +64,11 @@ class Block:
     def is_container(self) -> bool:
         return self.tag in _CONTAINERS
 
+    @property
+    def is_story(self) -> bool:
+        """Whether the page calls this its article or a part of it."""
+        return self.tag in ("article", "main") or bool(self.tag not in WHOLE_PAGE and _STORY_CLASS.search(self.classes))
+
 
 @dataclass(frozen=True, slots=True)
 class Line:
@@ -68,6 +77,10 @@ class Line:
     link_share: float
     block: Block
 
+    @property
+    def unlinked_chars(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """A page's visible lines and its blocks, both in page order. The first block stands for the whole page."""
@@ -171,12 +184,19 @@ class _LineReader(HTMLParser):
 
 def _furniture_marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     marks = _FURNITURE_TAGS & {tag}
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in (*WHOLE_PAGE, "main"):
         return marks
     names = _DESCRIPTION.sub("", attributes.get("class", ""))
     if tag not in HEADINGS:
         # A heading's id is usually made from its text.
         names += f" {attributes.get('id', '')}"
+    if tag in _CONTAINERS:
+        names += f" {attributes.get('itemprop', '')}"
+        # A label of several words is a title rather than a name.
+        if attributes.get("aria-label", "").isalpha():
+            names += f" {attributes['aria-label']}"
+        if attributes.get("aria-hidden") == "true":
+            marks |= {"hidden"}
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     return marks | (_FURNITURE_WORDS & words) | (_FURNITURE_ROLES & {attributes.get("role")})
 

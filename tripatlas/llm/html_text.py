@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from tripatlas.llm.batches import Columns, map_texts, offsets_of
 from tripatlas.llm.documents import whole_text
-from tripatlas.llm.html_lines import HEADINGS, Block, Line, read_lines
+from tripatlas.llm.html_furniture import readable_lines
+from tripatlas.llm.html_lines import HEADINGS, WHOLE_PAGE, Block, Line, read_lines
 
-# Outside paragraphs and headings, a line with more of its text in links than this is a menu entry.
-_MENU_LINK_SHARE = 0.8
-# How much more the text counts in the region that follows the page's headline.
+# How much more the text counts in a region that follows a headline.
 _HEADLINE_WEIGHT = 4
-_WHOLE_PAGE = ("html", "body")
 
 
 def extract_pages(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -44,11 +42,11 @@ def extract_pages(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 def main_text(html: str, smoothing: float = 1.0) -> str:
     lines, blocks = read_lines(html)
-    readable = _readable(lines, blocks)
+    readable = readable_lines(lines, blocks)
     if not readable.any():
         return ""
     # Text in links and furniture counts for nothing. On a log scale one huge paragraph is no cluster of its own.
-    ratios = np.log1p([len(line.text) * (1 - line.link_share) / max(line.tags, 1) for line in lines]) * readable
+    ratios = np.log1p([line.unlinked_chars / max(line.tags, 1) for line in lines]) * readable
     smoothed = smooth(ratios, smoothing)
     dense = readable & (smoothed >= min(cluster_threshold(smoothed), smoothed[readable].max()))
     first, stop = _content_region(lines, blocks, readable, dense)
@@ -63,67 +61,29 @@ def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The smallest value of the high cluster, in the split into two that leaves the least variance within them."""
-    ordered = np.sort(values)
-    if len(ordered) < 2:
-        return ordered[0]
-    low = np.arange(1, len(ordered))
-    between = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (low * low[::-1])
-    return ordered[between.argmax() + 1]
-
-
-def _readable(lines: list[Line], blocks: list[Block]) -> np.ndarray:
-    """Which lines are neither in furniture nor menu entries."""
-    sizes = offsets_of([len(line.text) for line in lines])
-    headlines = offsets_of([line.block.tag == "h1" for line in lines])
-    main = next((block for block in blocks if block.tag == "main" and block.first < block.stop), None)
-
-    def wraps_content(block: Block) -> bool:
-        """Whole pages are put in a form, or in an element with a class such as "sidebar-layout"."""
-        if main and block.first <= main.first and main.stop <= block.stop:
-            return True
-        most_text = 2 * (sizes[block.stop] - sizes[block.first]) > sizes[-1]
-        return most_text and headlines[block.stop] > headlines[block.first] and "header" not in block.furniture
-
-    marks: dict[Block | None, frozenset[str]] = {None: frozenset()}
-    in_story: dict[Block | None, bool] = {None: False}
-    for block in blocks:
-        own = frozenset() if block.furniture and wraps_content(block) else block.furniture
-        marks[block] = marks[block.parent] | own
-        in_story[block] = in_story[block.parent] or block.tag in ("article", "main")
-
-    def is_readable(line: Line) -> bool:
-        block = line.block
-        if block.tag in HEADINGS:
-            # An article's own header holds its title.
-            return not marks[block] or (marks[block] == {"header"} and in_story[block])
-        return not marks[block] and (block.tag == "p" or line.link_share <= _MENU_LINK_SHARE)
-
-    return np.array([is_readable(line) for line in lines], bool)
+    """The smallest value of the high cluster, in the split into two that leaves the least squared error.
+
+    The low cluster's centre is held at zero, so a page that is all content is not split in the middle.
+    """
+    falling = np.sort(values)[::-1]
+    return falling[(np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1)).argmax()]
 
 
 def _content_region(lines: list[Line], blocks: list[Block], readable: np.ndarray, dense: np.ndarray) -> tuple[int, int]:
     """The range of lines of the element, or row of like elements, that holds the most dense text."""
     homes = _homes(blocks)
     regions = [_region_name(homes[line.block]) for line in lines]
-    dense_lines = np.flatnonzero(dense)
-    weights: Counter[Hashable] = Counter()
-    for number in dense_lines:
-        weights[regions[number]] += len(lines[number].text)
-    headline = next((number for number in np.flatnonzero(readable) if lines[number].block.tag == "h1"), len(lines))
-    for number in dense_lines[dense_lines > headline][:1]:
-        weights[regions[number]] *= _HEADLINE_WEIGHT
-    best = max(weights, key=weights.get)
-
+    headlines = [number for number in np.flatnonzero(readable) if lines[number].block.tag == "h1"]
+    best, headline = _best_region(lines, regions, headlines, np.flatnonzero(dense))
     own = [number for number, region in enumerate(regions) if region == best]
     home = homes[lines[own[0]].block]
     reach = range(home.first, homes[lines[own[-1]].block].stop)
-    if home.stop - home.first == 1 and not home.classes and (home.parent or home).tag in _WHOLE_PAGE:
+    if home.stop - home.first == 1 and not home.classes and (home.parent or home).tag in WHOLE_PAGE:
         # Bare one-line elements of the page itself have nothing in common but their density.
         own = []
     # The element that holds the headline may have a lead before the region, or a conclusion after it.
     story = homes[lines[headline].block] if headline < reach.start else home
-    if story.tag not in _WHOLE_PAGE and reach.stop <= story.stop:
+    if story.tag not in WHOLE_PAGE and reach.stop <= story.stop:
         own += [number for number in range(story.first, story.stop) if homes[lines[number].block] is story]
     members = own + [number for number in reach if dense[number] or lines[number].block.tag == "td"]
     first = min(members)
@@ -135,6 +95,28 @@ def _content_region(lines: list[Line], blocks: list[Block], readable: np.ndarray
     return first, max(members) + 1
 
 
+def _best_region(
+    lines: list[Line], regions: list[Hashable], headlines: list[int], dense_lines: np.ndarray
+) -> tuple[Hashable, int]:
+    """The region with the most dense text, and its headline's line. An ``article`` with a headline beats any other."""
+    weights: Counter[Hashable] = Counter()
+    for number in dense_lines:
+        weights[regions[number]] += len(lines[number].text)
+    headline_of: dict[Hashable, int] = {}
+    for headline, following in zip(headlines, np.searchsorted(dense_lines, headlines, side="right"), strict=True):
+        if following < len(dense_lines):
+            headline_of.setdefault(regions[dense_lines[following]], headline)
+
+    def merit(region: Hashable) -> tuple[bool, int]:
+        if region not in headline_of:
+            return False, weights[region]
+        is_article = isinstance(region, Block) and region.tag == "article" and regions[headline_of[region]] is region
+        return is_article, weights[region] * _HEADLINE_WEIGHT
+
+    best = max(weights, key=merit)
+    return best, headline_of.get(best, min(headlines, default=len(lines)))
+
+
 def _homes(blocks: list[Block]) -> dict[Block, Block]:
     """For each block the outermost article around it, or else the nearest container."""
     homes = {blocks[0]: blocks[0]}
