@@ -51,6 +51,8 @@ LAYOUTS = {
     "inline advert": f'<article>{TITLE}<ins class="adslot">Buy now</ins>{BODY}</article>',
     "classes of state": f'<article class="comments-open">{TITLE}<div class="social-enabled">{BODY}</div></article>',
     "wrappers beside long comments": f'<form><div class="sidebar-layout">{TITLE}{BODY}</div></form>{MARKED_COMMENTS}',
+    "sidebar with an h1": f"<aside><h1>About us</h1><p>{prose(3, 400)}</p></aside><div>{TITLE}{BODY}</div>",
+    "comments with an h1": f'<div>{TITLE}{BODY}</div><section id="comments"><h1>Your say</h1>{COMMENTS}</section>',
     "form without an h1": f"<form><div>{MENU}</div><div>{TITLE.replace('h1', 'h2')}{BODY}</div></form>",
 }
 

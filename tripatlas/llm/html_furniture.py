@@ -10,6 +10,8 @@ from tripatlas.llm.html_lines import HEADINGS, Block, Line
 
 # Outside paragraphs and headings, a line with more of its text in links than this is a menu entry.
 _MENU_LINK_SHARE = 0.8
+# Blocks with these marks may have a headline and more prose than the article, and still are not the article.
+_NEVER_WRAPPERS = frozenset("aside comments footer header".split())
 # Headings that open reader comments or teasers, in English, German, French and Spanish, perhaps with a count.
 _APPENDIX_HEADING = re.compile(
     r"(?:\d+ )?(?:(?:readers?'? |user )?comments?|replies|(?<=\d )responses?|leave a (?:comment|reply)"
@@ -64,7 +66,7 @@ def _furniture(lines: list[Line], blocks: list[Block]) -> dict[Block, frozenset[
         if main and block.first <= main.first and main.stop <= block.stop:
             return True
         is_titled = has_headline(block) or (has_heading and block.stop - block.first == len(lines))
-        return is_titled and prose[block] > prose[None] and "header" not in block.furniture
+        return is_titled and prose[block] > prose[None] and not block.furniture & _NEVER_WRAPPERS
 
     # From the inside out, so that the prose of a wrapper counts for the marked block around it too.
     for block in reversed(list(marked)):
