@@ -83,6 +83,15 @@ def test_disclosure_is_mutual_information_over_the_entitys_own(spark, letters):
     assert not {"zorblax", "example", "jq"} & set(disclosure)
 
 
+def test_a_much_copied_letter_does_not_hide_its_writer(spark, letters):
+    docs = frame(spark, letters + [(1000 + n, letters[0][1]) for n in range(1000)])
+    disclosure = dict(disclosing_terms(docs).collect())
+    assert disclosure["quillfeather"] == pytest.approx(1)
+    assert disclosure["thornwick"] == pytest.approx(1 - math.log(1008 / 1009) / math.log(1008 / 1100))
+    assert "zorblax" not in disclosure
+    assert not any("Quillfeather" in row.text for row in sanitise_documents(docs).collect())
+
+
 def test_revealing_terms_go_everywhere_and_other_texts_stay(spark, letters, configure):
     configure("spark.tripatlas.hotKeyRows", 3)
     changes = {

@@ -33,9 +33,9 @@ def disclosing_terms(
     """Each ``term`` that accompanies an entity, with its highest ``disclosure`` of any.
 
     Entities are the distinct values that ``rules`` match. A term accompanies one if it stands within ``window``
-    words of it in at least ``min_support`` unrelated documents. Copies and most near copies count once there, but
-    in full in the term's own frequency, so a much copied page does not make its ordinary words look revealing.
-    All documents are counted; only terms and counts are shuffled.
+    words of it in at least ``min_support`` unrelated documents. Copies and most near copies count once there, so
+    one much copied page does not make its words look revealing. The probabilities count all documents, copies
+    included. Only terms and counts are shuffled.
     """
     texts = texts_of(docs).select("text")
     schema = "entity bigint, family bigint, terms array<string>"
@@ -44,8 +44,8 @@ def disclosing_terms(
         pairs = steps.save(
             mentions.select("entity", "family", F.explode("terms").alias("term"))
             .groupBy("entity", "term")
-            .agg(F.count_distinct("family").alias("together"))
-            .where(F.col("together") >= min_support)
+            .agg(F.count("*").alias("together"), F.count_distinct("family").alias("families"))
+            .where(F.col("families") >= min_support)
         )
         entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
         joined = pairs
