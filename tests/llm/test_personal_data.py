@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 import time
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
@@ -16,6 +17,7 @@ from tripatlas.llm import queries
 from tripatlas.llm.disclosure import disclosing_terms
 from tripatlas.llm.identifiers import RULES
 from tripatlas.llm.personal_data import Policy, sanitise, sanitise_documents
+from tripatlas.llm.shingles import family_of
 from tripatlas.llm.spans import Span, match_rules
 
 
@@ -92,6 +94,43 @@ def test_a_much_copied_letter_does_not_hide_its_writer(spark, letters):
     assert not any("Quillfeather" in row.text for row in sanitise_documents(docs).collect())
 
 
+@pytest.fixture(scope="module")
+def columns(letters):
+    """The letters, and texts with a name in the byline and its address 300 words on."""
+    signed = [f"Marrowgate of Inkwold. {prose(n, 300)} {'Inkwold' * (n % 2)} mg@example.org" for n in range(200, 208)]
+    return letters + list(enumerate(signed, 200))
+
+
+def test_a_name_far_from_its_address_is_removed(spark, columns):
+    texts = [row.text for row in sanitise_documents(frame(spark, columns)).where("doc_id >= 200").collect()]
+    expected = [f"[removed] of [removed]. {prose(n, 300)} {'[removed]' * (n % 2)} [email]" for n in range(200, 208)]
+    # One word of the filler also stands in three of these texts and in no other.
+    assert sorted(texts) == sorted(text.replace("zibasul", "[removed]") for text in expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_pruning_loses_no_term_that_counting_every_pair_finds(spark, columns, configure, broadcast_bytes):
+    configure("spark.tripatlas.broadcastBytes", broadcast_bytes)
+    configure("spark.tripatlas.hotKeyRows", 5)
+    rows = columns + columns[:2] * 3 + [(None, f"mg@example.org {prose(300)} Inkwold jq@example.org jq@example.org")]
+    with_term, with_entity = defaultdict(set), defaultdict(set)
+    for number, (_, text) in enumerate(rows):
+        for term in re.findall("[a-z0-9]+", text.lower()):
+            with_term[term].add(number)
+        for _, start, end in plain_spans(text):
+            with_entity[text[start:end]].add(number)
+    expected = {}
+    for term in with_term.keys() - {"jq", "mg", "example", "org"}:
+        for holders in with_entity.values():
+            both = holders & with_term[term]
+            if len({family_of(rows[number][1]) for number in both}) >= 3:
+                score = 1 - math.log(len(both) / len(with_term[term])) / math.log(len(holders) / (len(rows) + 1))
+                expected[term] = max(score, expected.get(term, score))
+    found = dict(disclosing_terms(frame(spark, rows), at_least=0.3).collect())
+    assert 4 < len(found) < len(expected)
+    assert found == pytest.approx({term: score for term, score in expected.items() if score >= 0.3})
+
+
 def test_revealing_terms_go_everywhere_and_other_texts_stay(spark, letters, configure):
     configure("spark.tripatlas.hotKeyRows", 3)
     changes = {

@@ -5,56 +5,66 @@ mutual information ``log p(c | t) - log p(c)``. The ratio of the two is the term
 every document with the term has the entity, as with a rare surname beside its owner's address.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tripatlas.llm.batches import Columns, map_texts, spread_ranges
+from tripatlas.llm.batches import Columns, map_batches, map_texts, spread_ranges, text_slices
 from tripatlas.llm.documents import texts_of
 from tripatlas.llm.identifiers import RULES
 from tripatlas.llm.shingles import SEED, family_of
 from tripatlas.llm.spans import Rule, Span, match_rules
 from tripatlas.llm.words import Words, count_pairs
-from tripatlas.scaling.joins import HotKeys
-from tripatlas.storage.workspace import materialize, step_tables
+from tripatlas.scaling.joins import HotKeys, LookupTable
+from tripatlas.storage.workspace import StepTables, materialize, step_tables
 
 _SCREEN_BITS = 1 << 24
 
 
 def disclosing_terms(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, window: int = 12, min_support: int = 3
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_support: int = 3, at_least: float = -math.inf
 ) -> DataFrame:
-    """Each ``term`` that accompanies an entity, with its highest ``disclosure`` of any.
+    """Each ``term`` that accompanies an entity, with its highest ``disclosure`` of any, if that is ``at_least``.
 
-    Entities are the distinct values that ``rules`` match. A term accompanies one if it stands within ``window``
-    words of it in at least ``min_support`` unrelated documents. Copies and most near copies count once there, so
-    one much copied page does not make its words look revealing. The probabilities count all documents, copies
-    included. Only terms and counts are shuffled.
+    Entities are the distinct values that ``rules`` match. A term accompanies one if it stands anywhere in at least
+    ``min_support`` unrelated documents that hold it. Copies and most near copies count once there, so one much
+    copied page does not make its words look revealing. The probabilities count all documents, copies included.
+    Only terms and counts are shuffled, and only pairs that cannot be in the result are left uncounted.
     """
     texts = texts_of(docs).select("text")
-    schema = "entity bigint, family bigint, terms array<string>"
+    # One more document than there are leaves some information in an entity that all of them have.
+    information = -F.log(F.col("with_entity") / (texts.count() + 1))
+
+    def disclosure(together: Column) -> Column:
+        return (F.log(together / F.col("with_term")) + information) / information
+
     with step_tables(docs.sparkSession) as steps:
-        mentions = steps.save(map_texts(texts, lambda batch: _mentions(batch["text"], rules, window), schema))
-        pairs = steps.save(
-            mentions.select("entity", "family", F.explode("terms").alias("term"))
-            .groupBy("entity", "term")
+        schema = "family bigint, entities array<bigint>, terms array<string>"
+        scanned = map_texts(texts, lambda batch: _holders(batch["text"], rules), schema)
+        holders = steps.save(scanned.withColumn("holder", F.monotonically_increasing_id()))
+        supported = steps.save(_supported_entities(holders, min_support, steps))
+        contexts = steps.save(holders.drop("entities").join(supported, "holder"))
+        words = contexts.select("holder", "family", "entities", F.explode("terms").alias("term"))
+        sizes = steps.save(words.groupBy("term").count().where(F.col("count") >= min_support))
+        frequencies = LookupTable.of(_document_frequencies(texts, TermScreen.of(sizes)), ["term"])
+        pairs = (
+            frequencies.join_to(words, sizes=sizes)
+            .select("family", "term", "with_term", F.inline("entities"))
+            # At best, the rarer of the two never occurs without the other.
+            .where(disclosure(F.least("with_entity", "with_term")) >= at_least)
+            .groupBy("entity", "with_entity", "term", "with_term")
             .agg(F.count("*").alias("together"), F.count_distinct("family").alias("families"))
             .where(F.col("families") >= min_support)
         )
-        entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-        joined = pairs
-        for key, counts in (("entity", entities), ("term", _document_frequencies(texts, TermScreen.of(pairs)))):
-            joined = HotKeys.among(pairs.groupBy(key).count(), [key]).join(joined, counts, [key])
-        # One more document than there are leaves some information in an entity that all of them have.
-        information = -F.log(F.col("with_entity") / (texts.count() + 1))
-        revealed = F.log(F.col("together") / F.col("with_term")) + information
-        return materialize(joined.groupBy("term").agg(F.max(revealed / information).alias("disclosure")))
+        highest = pairs.groupBy("term").agg(F.max(disclosure(F.col("together"))).alias("disclosure"))
+        return materialize(highest.where(F.col("disclosure") >= at_least))
 
 
 @dataclass(frozen=True)
@@ -100,29 +110,34 @@ def outside_spans(words: Words, spans: Sequence[Sequence[Span]]) -> np.ndarray:
     return outside
 
 
-def _mentions(texts: pa.Array, rules: Sequence[Rule], window: int) -> Columns:
-    """A row for each document and entity in it, with the distinct terms near any of its mentions."""
+def _holders(texts: pa.Array, rules: Sequence[Rule]) -> Columns:
+    """A row for each document that has entities, with those and the distinct terms of all the rest of its text."""
     found = {row: spans for row, spans in enumerate(match_rules(texts, rules)) if spans}
     holders, spans = [texts[row].as_py() for row in found], list(found.values())
-    numbers: dict[tuple[int, int], int] = {}
-    named = ((row, _entity(text, span)) for row, text in enumerate(holders) for span in spans[row])
-    number_of_span = np.array([numbers.setdefault(key, len(numbers)) for key in named], np.int64)
-
     words = Words.of(holders)
-    row, first, stop = touching_words(words, spans)
-    first = np.maximum(first - window, np.searchsorted(words.row, row))
-    stop = np.minimum(stop + window, np.searchsorted(words.row, row, side="right"))
-    span, word = spread_ranges(first, stop - first)
-    context = outside_spans(words, spans)[word]
-    number, term, _ = count_pairs(number_of_span[span[context]], words.term[word[context]])
-    families = [family_of(text) for text in holders]
+    context = outside_spans(words, spans)
+    row, term, _ = count_pairs(words.row[context], words.term[context])
     return {
-        "entity": [entity for _, entity in numbers],
-        "family": [families[row] for row, _ in numbers],
-        "terms": pa.ListArray.from_arrays(np.searchsorted(number, np.arange(len(numbers) + 1)), words.terms.take(term)),
+        "family": [family_of(text) for text in holders],
+        "entities": [sorted({_entity(text, span) for span in own}) for text, own in zip(holders, spans, strict=True)],
+        "terms": pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(holders) + 1)), words.terms.take(term)),
     }
 
 
+def _supported_entities(holders: DataFrame, min_support: int, steps: StepTables) -> DataFrame:
+    """For each ``holder`` that has any, its ``entities`` that enough families share, with their document counts."""
+    mentions = holders.select("holder", "family", F.explode("entities").alias("entity"))
+    counts = steps.save(
+        mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), F.count_distinct("family").alias("families"))
+    )
+    return (
+        HotKeys.among(counts, ["entity"], "with_entity")
+        .join(mentions, counts.where(F.col("families") >= min_support), ["entity"])
+        .groupBy("holder")
+        .agg(F.sort_array(F.collect_list(F.struct("entity", "with_entity"))).alias("entities"))
+    )
+
+
 def _entity(text: str, span: Span) -> int:
     """A 63-bit hash of a matched value, whatever its case and the grouping of its digits."""
     value = "".join(character for character in text[span.start : span.end].lower() if character not in " ()-")
@@ -130,9 +145,14 @@ def _entity(text: str, span: Span) -> int:
 
 
 def _document_frequencies(texts: DataFrame, screen: TermScreen) -> DataFrame:
+    def distinct_terms(part: pa.RecordBatch) -> pa.Array:
+        words = screen.words_of(part["text"])
+        return words.terms.take(count_pairs(words.term, words.row)[0])
+
     def count(batch: pa.RecordBatch) -> Columns:
-        words = screen.words_of(batch["text"])
-        term, documents = np.unique(count_pairs(words.term, words.row)[0], return_counts=True)
-        return {"term": words.terms.take(term), "count": documents}
+        # Most terms recur in every slice, so the slices of a batch are added up before they leave Python.
+        totals = pa.chunked_array(map(distinct_terms, text_slices([batch])), pa.string()).value_counts()
+        return {"term": totals.field("values"), "count": totals.field("counts")}
 
-    return map_texts(texts, count, "term string, count bigint").groupBy("term").agg(F.sum("count").alias("with_term"))
+    counts = map_batches(texts, lambda batches: map(count, batches), "term string, count bigint")
+    return counts.groupBy("term").agg(F.sum("count").alias("with_term"))

@@ -30,12 +30,11 @@ _SUSPECTS = "array<struct<term: string, start: int, end: int>>"
 
 @dataclass(frozen=True)
 class Policy:
-    """What is protected and how strictly. See ``disclosure.disclosing_terms`` for the last two."""
+    """What is protected and how strictly. See ``disclosure.disclosing_terms`` for ``min_support``."""
 
     rules: Sequence[Rule] = RULES
     generalise_at: float = 0.93
     remove_at: float = 0.99
-    window: int = 12
     min_support: int = 3
 
 
@@ -44,9 +43,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span's kind is that of one of the policy's rules, or ``generalised`` or ``removed`` for a revealing term.
     """
-    risky = disclosing_terms(docs, policy.rules, policy.window, policy.min_support).where(
-        F.col("disclosure") >= min(policy.generalise_at, policy.remove_at)
-    )
+    risky = disclosing_terms(docs, policy.rules, policy.min_support, min(policy.generalise_at, policy.remove_at))
     screen = TermScreen.of(risky)
 
     def scan(batch: pa.RecordBatch) -> Columns:
