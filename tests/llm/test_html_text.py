@@ -62,6 +62,31 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<html><head><title>T</title></head><body>{LAYOUTS[layout]}").split("\n") == LINES
 
 
+MORE = [prose(20), prose(21, 40), "Last."]
+SEQUEL = "".join(f"<p>{line}</p>" for line in MORE)
+SPLIT_LAYOUTS = {
+    "no classes": f"<main>{TITLE}<div>{BODY}</div><div>{SEQUEL}</div></main>",
+    "unlike classes": f'<div>{TITLE}<div class="a">{BODY}</div><div class="b">{SEQUEL}</div></div><div>{BODY}</div>',
+    "around an advert": f'<main>{TITLE}<div>{BODY}</div><div class="ad">Buy</div><div>{SEQUEL}</div></main>',
+    "at unlike depths": f"<div>{TITLE}<div><div>{BODY}</div></div><section>{SEQUEL}</section></div>",
+    "inside the first part": f"<div>{TITLE}{BODY}<div>{SEQUEL}</div></div>",
+    "wrapped headline": f"<div><div>{TITLE}</div><div>{BODY}</div><div>{SEQUEL}</div></div>",
+    "headline in the first part": f"<main><div>{TITLE}{BODY}</div><div>{SEQUEL}</div></main>",
+    "in the page itself": f"{TITLE}<div>{BODY}</div><div>{SEQUEL}</div><div>Copyright</div><div>{BODY}</div>",
+    "before teasers": f"<main>{TITLE}<div>{BODY}</div><div>{SEQUEL}</div><div>{TEASERS}</div></main>",
+    "before comments": f"<main>{TITLE}<div>{BODY}</div><div>{SEQUEL}</div><div>{COMMENTS}</div></main>",
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_split_over_unlike_elements_is_kept_whole(layout):
+    assert main_text(f"<html><body>{MENU}{SPLIT_LAYOUTS[layout]}").split("\n") == LINES + MORE
+
+
+def test_short_parts_of_equal_length_are_all_kept():
+    assert main_text("<main><h1>T</h1><div><p>A</p><p>B</p></div><div><p>C</p><p>D</p></div></main>") == "T\nA\nB\nC\nD"
+
+
 def test_comments_end_at_the_next_heading_and_a_discussion_is_no_comment():
     kept = f'<h2>Responses</h2><p>{prose(5)}</p><section id="discussion"><h2>Discussion</h2><p>{prose(6)}</section>'
     page = f"<article>{TITLE}{BODY}<h2>Comments (6)</h2><h3>Newest</h3>{COMMENTS}{kept}</article>"

@@ -2,11 +2,13 @@
 
 Content has much text for little markup. Each line's ratio is smoothed with those of its neighbours, and the
 lines are split into a high and a low cluster. The high lines choose the content region, which is then taken to
-the edges of its element, so that the article's short lines stay with it.
+the edges of its element, so that the article's short lines stay with it, and over the other dense regions under
+the same headline.
 """
 
 from collections import Counter
 from collections.abc import Hashable
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +72,7 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _content_region(lines: list[Line], blocks: list[Block], readable: np.ndarray, dense: np.ndarray) -> tuple[int, int]:
-    """The range of lines of the element, or row of like elements, that holds the most dense text."""
+    """The range of lines of the element, or row of like elements, with the most dense text, and of its neighbours."""
     homes = _homes(blocks)
     regions = [_region_name(homes[line.block]) for line in lines]
     headlines = [number for number in np.flatnonzero(readable) if lines[number].block.tag == "h1"]
@@ -86,6 +88,9 @@ def _content_region(lines: list[Line], blocks: list[Block], readable: np.ndarray
     if story.tag not in WHOLE_PAGE and reach.stop <= story.stop:
         own += [number for number in range(story.first, story.stop) if homes[lines[number].block] is story]
     members = own + [number for number in reach if dense[number] or lines[number].block.tag == "td"]
+    if headline < reach.stop and (holder := _holder(lines, homes, headline, reach)):
+        following = [number for number in range(headline, holder.stop) if readable[number]]
+        members += _other_parts(lines, homes, dense, reach, following, holder.tag in WHOLE_PAGE)
     first = min(members)
     # The title often stands just outside the element that holds the paragraphs.
     for number in np.flatnonzero(readable[:first])[::-1]:
@@ -95,6 +100,41 @@ def _content_region(lines: list[Line], blocks: list[Block], readable: np.ndarray
     return first, max(members) + 1
 
 
+def _holder(lines: list[Line], homes: dict[Block, Block], headline: int, reach: range) -> Block | None:
+    """The element that holds both the headline and the chosen region, unless the headline heads some other text."""
+    around = [homes[lines[headline].block]]
+    while around[-1].parent:
+        around.append(homes[around[-1].parent])
+    texts_before = offsets_of([line.block.tag not in HEADINGS for line in lines])
+    headed = next((block for block in around if texts_before[block.stop] > texts_before[block.first]), None)
+    shared = [block for block in around if block.first <= reach.start and reach.stop <= block.stop]
+    holder = headed if headed in shared else None
+    if holder and headline < reach.start:
+        return holder
+    # A headline inside one part heads the parts beside it only if the page calls them one story.
+    return next((block for block in shared if block.is_story), holder)
+
+
+def _other_parts(
+    lines: list[Line], homes: dict[Block, Block], dense: np.ndarray, reach: range, following: list[int], in_page: bool
+) -> list[int]:
+    """Of the lines ``following`` a headline, those of the dense elements outside the chosen region."""
+    usual_length = np.mean([len(lines[number].text) for number in reach if dense[number]])
+
+    def is_part(home: Block) -> bool:
+        # A short bare line, alone or over one other, is a teaser, an imprint or the name over a reader's comment.
+        opening = lines[home.first]
+        is_note = home.stop - home.first <= 2 and opening.block.is_container and 2 * len(opening.text) < usual_length
+        return home.tag not in ("article", *WHOLE_PAGE) and not is_note
+
+    home_of = {number: homes[lines[number].block] for number in following if number not in reach}
+    parts = set(filter(is_part, {home for number, home in home_of.items() if dense[number]}))
+    texts = (number for number in home_of if lines[number].block.tag not in HEADINGS)
+    # No element marks the end of a text that stands in the page itself, so the first line of anything else does.
+    select = takewhile if in_page else filter
+    return list(select(lambda number: home_of[number] in parts, texts))
+
+
 def _best_region(
     lines: list[Line], regions: list[Hashable], headlines: list[int], dense_lines: np.ndarray
 ) -> tuple[Hashable, int]:
