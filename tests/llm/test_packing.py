@@ -47,6 +47,13 @@ def test_the_program_solves_the_worst_case_of_best_fit_decreasing():
     assert sum(plan_sequences(demand).values()) <= 901
 
 
+def test_the_program_is_used_where_no_sequence_can_be_nearly_full():
+    demand = np.zeros(2049, np.int64)
+    demand[[1040, 560, 520, 450]] = 600, 600, 600, 1200
+    # No sequence holds more than 2,020 tokens, and best fit alone needs 1,050.
+    assert sum(plan_sequences(demand).values()) <= 901
+
+
 def test_the_relaxation_and_its_rounding_come_close_to_the_lower_bound():
     lengths = np.random.default_rng(1).lognormal(6.3, 1, 200_000).astype(np.int64) % 2048 + 1
     demand = np.bincount(lengths, minlength=2049)

@@ -3,8 +3,8 @@
 A *configuration* is a choice of lengths that fit one sequence. The program asks how often to use each, so that
 every length's demand is covered by the fewest sequences. It is solved by multiplicative weights: a length's price
 rises while it is short of cover, and a configuration's use rises while its lengths are worth more than a
-sequence. A knapsack over the prices supplies new configurations. The uses are then rounded, and what that
-leaves is placed by best fit.
+sequence. A knapsack over the prices supplies new configurations. The uses are then rounded, once for the nearly
+full configurations and once for all. Best fit places what each rounding leaves, and the shorter plan is kept.
 
 Time and memory depend on the capacity, not on how many pieces the histogram counts.
 """
@@ -27,7 +27,7 @@ _DAMPING = 0.7
 _NEARLY_EQUAL = 6e-3
 # A configuration that covers less than this share of each of its lengths is forgotten.
 _NEGLIGIBLE = 2e-3
-# Cheap lengths converge slowly, so rounding leaves sequences with more than this share empty to best fit.
+# Cheap lengths converge slowly, so one rounding leaves sequences with more than this share empty to best fit.
 _LOOSE = 0.01
 
 
@@ -44,9 +44,12 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
 
     The capacity is ``len(demand) - 1``, and ``demand[0]`` must be 0.
     """
-    left = demand.tolist()
-    plan = _round(solve_relaxation(demand).uses, left)
-    return _best_fit(plan, left)
+    uses, plans = solve_relaxation(demand).uses, []
+    tight = {key: use for key, use in uses.items() if _filled(key) >= (1 - _LOOSE) * (len(demand) - 1)}
+    for chosen in (tight, uses):
+        left = demand.tolist()
+        plans.append(_best_fit(_round(chosen, left), left))
+    return min(plans, key=Counter.total)
 
 
 def solve_relaxation(demand: np.ndarray) -> Relaxation:
@@ -124,11 +127,10 @@ def _entries(configurations: list[Configuration]) -> np.ndarray:
 
 def _round(uses: dict[Configuration, float], left: list[int]) -> Counter[Configuration]:
     """Round the uses down, and further if need be to what is ``left``, from which their pieces are taken."""
-    capacity = len(left) - 1
     plan: Counter[Configuration] = Counter()
     for configuration in sorted(uses, key=lambda key: (-_filled(key), -uses[key])):
         count = min(int(uses[configuration]), *(left[length] // copies for length, copies in configuration))
-        if count and _filled(configuration) >= (1 - _LOOSE) * capacity:
+        if count:
             plan[configuration] = count
             for length, copies in configuration:
                 left[length] -= count * copies
