@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_rows
-from tests.llm.corpora import CLASHING, ODD_ROWS, folder_of, frame, sql_rows, stored_rows
+from tests.counters import stages_of
+from tests.llm.corpora import CLASHING, ODD_ROWS, folder_of, frame, prose, sql_rows, stored_rows
 from tripatlas.llm import queries
 from tripatlas.llm.exact_dedup import deduplicate_batch, drop_exact_duplicates, exact_duplicates
 from tripatlas.llm.fuse_filter import FuseFilter
-from tripatlas.llm.snapshots import Snapshot
+from tripatlas.llm.snapshots import ContentStore, Snapshot
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 10, 1000, 200_000])
@@ -60,5 +61,36 @@ def test_equal_digests_need_equal_bytes_and_contents_stay_in_their_buckets(spark
     assert_rows(matches, [(b"1", (1,), (3,))])
 
 
+def test_equal_digests_need_equal_bytes_in_stores_too(spark, tmp_path):
+    def seal(name, rows):
+        entries = spark.createDataFrame(rows, "digest binary, content binary, n int")
+        store = ContentStore.write(entries, str(tmp_path / f"{name}'s contents"))
+        return Snapshot.seal(store.rows, str(tmp_path / name), store)
+
+    # The digests are made up, so that two of them collide.
+    known = seal("known", [(b"2", b"this", 2), (b"1", b"same", 1)])
+    incoming = seal("incoming", [(b"1", b"same", 3), (b"2", b"that", 4), (b"3", b"new", 5)])
+    assert_rows(known.matches(incoming), [(b"1", (1,), (3,))])
+
+
+def test_texts_that_pass_no_filter_are_not_shuffled(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(n, prose(n % 290, 4_000)) for n in range(300)]
+    folder = folder_of(spark, tmp_path, rows)
+    expected = sql_rows(queries.EXACT_COPIES_SQL, folder, "documents")
+    stages = stages_of(spark, lambda: assert_rows(queries.exact_copies(spark, folder), expected))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(len(text) for _, text in rows) / 5
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_nulls_blanks_and_repeats_are_grouped_alike_in_any_number_of_batches(spark, batches):
+    rows = [(1, None), (2, ""), (3, " "), (None, None), (7, "c"), (7, "c"), (7, "d"), (8, "d"), (None, "e")]
+    blank = [(1, 3, 4, False), (2, 3, 4, False), (3, 3, 4, True), (None, 3, 4, False)]
+    others = [(7, 7, 2, True), (7, 7, 2, False), (7, 7, 2, True), (8, 7, 2, False), (None, None, 1, True)]
+    described = exact_duplicates(frame(spark, rows), batches)
+    assert described.sparkSession is spark
+    assert_rows(described.drop("text_sha256"), blank + others)
+
+
 def test_no_documents_have_no_copies(spark):
     assert exact_duplicates(frame(spark, [])).collect() == []

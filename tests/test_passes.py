@@ -1,11 +1,11 @@
 """How often the heavy jobs read their input, by Spark's own count of records, and what Parquet is told to skip."""
 
 import re
-import uuid
 from datetime import datetime
 
 import pytest
 
+from tests.counters import stages_of
 from tests.samples import line, ride, trips_frame, write_files
 from tripatlas.functions.clock import in_months
 from tripatlas.plans import builds, loads
@@ -20,14 +20,7 @@ TRIPS = 200_000
 
 def records(spark, job):
     """The records that a job reads from files, and those that it shuffles."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "measured")
-    job()
-    context.setJobGroup("", "")
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    ids = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
-    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    stages = stages_of(spark, job)
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
 
 

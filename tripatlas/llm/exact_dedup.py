exact_copies: work from stored digests instead of moving texts

Symptom: Finding exact copies, alone or as the pipeline's exact_dedup stage, shuffled more than it read: exact_copies wrote and read 592 MB for 0.51 GB of documents.
Evidence: 511 MB came from the two stages that moved every distinct text into a snapshot's buckets, though only 6,469 of the second batch's 121,471 digests passed the filters and needed a byte check.
Fix: Each task writes its normalised texts and their digests where it read them. Grouping and the final report use those digests, and a text is fetched by address only when it passes a filter. Nothing is broadcast, and snapshots kept by deduplicate_batch keep their format.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 488 -> 458 s, shuffle 0.75 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.91 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 1697 -> 1264 s, shuffle 7.45 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 24.05 -> 18.80 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 204 -> 136 MB; with hot keys, at 0.6 GB of input CPU 385 -> 438 s, shuffle 0.29 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.64 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -4,11 +4,13 @@ Texts are equal if they are once ASCII white space is deleted. A null text is em
 texts form one group. Of a group, the row with the longest original text stays, then the one with the smallest
 id; null ids come last. Of rows that repeat both id and text, one stays.
 
-A batch's own copies are grouped before anything is shuffled. Its distinct texts are then shuffled once, to be
-sealed as a snapshot, and screened against each earlier one.
+A batch's own copies are grouped before anything is shuffled. It is then sealed as a snapshot and screened against
+each earlier one. Sealing a snapshot that is kept shuffles its distinct texts once. Between the batches of one corpus,
+a text is shuffled only if its digest passes a filter, to have its bytes compared.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import combinations
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripatlas.llm.documents import doc_id, keep_rows, row_key, texts_of, whole_text
-from tripatlas.llm.snapshots import Snapshot
+from tripatlas.llm.snapshots import ContentStore, Snapshot
 from tripatlas.scaling.joins import HotKeys
 from tripatlas.storage.workspace import materialize, scratch_folder
 
@@ -40,42 +42,54 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     The corpus is taken in ``batches`` parts, which bounds the size of any one shuffle and does not change the
     result. An empty table gives no rows.
     """
-    members = docs.select(doc_id(), row_key(), _batch(batches), _digest(_content()))
-    return _describe(members, _corpus_groups(docs, batches), ["batch", "digest"])
+    with _sealed_batches(docs, batches) as sealed:
+        stored = (batch.store.rows.withColumn("batch", F.lit(n)) for n, batch in enumerate(sealed))
+        members = reduce(DataFrame.union, stored).select("claim.doc_id", "claim.row_key", "batch", "digest")
+        return _describe(materialize(members), _corpus_groups(sealed), ["batch", "digest"])
 
 
 def drop_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     """The rows that stay, with all their columns."""
-    return keep_rows(docs, _corpus_groups(docs, batches).select("keeper.row_key"))
+    with _sealed_batches(docs, batches) as sealed:
+        return keep_rows(docs, _corpus_groups(sealed).select("keeper.row_key"))
 
 
-def _corpus_groups(docs: DataFrame, batches: int) -> DataFrame:
-    """For each batch and each digest in it, the ``copies`` and the ``keeper`` of that text in the whole corpus."""
+@contextmanager
+def _sealed_batches(docs: DataFrame, batches: int) -> Iterator[list[Snapshot]]:
+    """A snapshot of each batch with its contents in a store, until the block ends."""
     if batches < 1:
         raise ValueError("batches must be at least 1")
     with scratch_folder(docs.sparkSession, "snapshots") as folder:
-        sealed = [_seal(texts_of(docs).where(_batch(batches) == n), f"{folder}/{n}") for n in range(batches)]
-        parts = [batch.entries.drop("content").withColumn("batch", F.lit(n)) for n, batch in enumerate(sealed)]
-        for earlier, later in combinations(range(batches), 2):
-            # Each of the two batches learns what the other has of the text.
-            told = F.stack(F.lit(2), F.lit(later), "known", F.lit(earlier), "new").alias("batch", "other")
-            matches = sealed[earlier].matches(sealed[later])
-            parts.append(matches.select("digest", told).select("digest", "other.*", "batch"))
-        return materialize(_add_up(parts, ["batch", "digest"]))
+        yield [
+            _seal(texts_of(docs).where(_batch(batches) == n), f"{folder}/{n}", f"{folder}/contents-{n}")
+            for n in range(batches)
+        ]
+
+
+def _corpus_groups(sealed: Sequence[Snapshot]) -> DataFrame:
+    """For each batch and each digest in it, the ``copies`` and the ``keeper`` of that text in the whole corpus."""
+    parts = [batch.entries.drop("address").withColumn("batch", F.lit(n)) for n, batch in enumerate(sealed)]
+    for earlier, later in combinations(range(len(sealed)), 2):
+        # Each of the two batches learns what the other has of the text.
+        told = F.stack(F.lit(2), F.lit(later), "known", F.lit(earlier), "new").alias("batch", "other")
+        matches = materialize(sealed[earlier].matches(sealed[later]))
+        parts.append(matches.select("digest", told).select("digest", "other.*", "batch"))
+    return materialize(_add_up(parts, ["batch", "digest"]))
 
 
-def _seal(docs: DataFrame, path: str) -> Snapshot:
+def _seal(docs: DataFrame, path: str, store_path: str | None = None) -> Snapshot:
+    """With a ``store_path``, the contents are written there unshuffled, and the entries hold their addresses."""
     # The smallest of these marks the row that stays.
     claim = F.struct(
         (-F.length(whole_text())).alias("shortness"), F.isnull("doc_id").alias("lacks_id"), doc_id(), row_key()
     )
-    entries = (
-        docs.select(_content().alias("content"), claim.alias("claim"))
-        .withColumn("digest", _digest(F.col("content")))
-        .groupBy("digest")
-        .agg(F.first("content").alias("content"), F.count("*").alias("copies"), F.min("claim").alias("keeper"))
+    rows = docs.select(_content().alias("content"), claim.alias("claim")).select("*", _digest(F.col("content")))
+    store = ContentStore.write(rows, store_path) if store_path else None
+    rows, held = (store.rows, "address") if store else (rows, "content")
+    entries = rows.groupBy("digest").agg(
+        F.first(held).alias(held), F.count("*").alias("copies"), F.min("claim").alias("keeper")
     )
-    return Snapshot.seal(entries, path)
+    return Snapshot.seal(entries, path, store)
 
 
 def _add_up(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 A snapshot's folder has the table ``entries``, in buckets by SHA-256 digest; the table ``filters``, with a binary
 fuse filter for each shard of the digests; and the note ``_sealed``, which is written last.
+
+Bringing the contents into those buckets shuffles them all, which pays if batch after batch is held against the
+snapshot. One that lasts for a single job leaves them in a ``ContentStore``, and fetches those that pass a filter.
 """
 
 import json
@@ -17,35 +20,71 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripatlas.functions.columns import place_in_partition
 from tripatlas.llm.fuse_filter import FINGERPRINT, FuseFilter
-from tripatlas.session import shuffle_partitions
+from tripatlas.session import session_with, shuffle_partitions
 from tripatlas.storage import files
 from tripatlas.storage.shipping import ship_package
 
 _FILTERS = "shard bigint, seed bigint, segment_length bigint, slots binary"
+_CONTENTS = "task int, place bigint, content binary"
+_ADDRESS = ("task", "place")
 # The digests that one task puts in a filter or holds against it. A filter of that many takes 1.2 MB.
 _DIGESTS_PER_TASK = 500_000
+# Without this, Spark shuffles a table that is in buckets by only a part of the join key.
+_JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+@dataclass(frozen=True)
+class ContentStore:
+    """A table in buckets by the task that wrote each row, so every task writes one file and none shuffles.
+
+    ``rows`` has an ``address`` instead of the ``content``, which stays in the store until it is fetched.
+    """
+
+    rows: DataFrame
+    contents: DataFrame
+
+    @classmethod
+    def write(cls, rows: DataFrame, path: str) -> Self:
+        spark = rows.sparkSession
+        path, buckets = files.qualified(spark, path), shuffle_partitions(spark)
+        placed = rows.withColumns({"task": F.spark_partition_id(), "place": place_in_partition()})
+        _write_buckets(placed, path, "task", buckets)
+        stored = spark.read.schema(placed.drop("content").schema).parquet(path)
+        contents = _read_buckets(session_with(spark, _JOIN_WITHIN_BUCKETS), path, _CONTENTS, "task", buckets)
+        return cls(stored.withColumn("address", F.struct(*_ADDRESS)).drop(*_ADDRESS), contents)
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Replace each ``address`` by its content. The addresses go to the buckets, whose rows stream past them.
+
+        That plan needs the session which the result belongs to, so compute it before adding it to another query.
+        """
+        addresses = wanted.select("*", "address.*").hint("shuffle_hash")
+        return self.contents.join(addresses, list(_ADDRESS)).drop("address", *_ADDRESS)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """``entries`` has ``size`` rows: a unique ``digest``, the ``content`` that has it, and any other columns."""
+    """``entries`` has ``size`` rows: a unique ``digest``, the ``content`` that has it, and any other columns.
+
+    If there is a ``store``, they have the content's ``address`` in it instead.
+    """
 
     entries: DataFrame
     filters: DataFrame
     size: int
     shards: int
+    store: ContentStore | None = None
 
     @classmethod
-    def seal(cls, entries: DataFrame, path: str) -> Self:
+    def seal(cls, entries: DataFrame, path: str, store: ContentStore | None = None) -> Self:
         """Write a snapshot to a new folder. Entries that were just grouped by digest are in their buckets already."""
         spark = entries.sparkSession
         if files.exists(spark, path):
             raise FileExistsError(f"{path} already exists, and a snapshot never changes")
         path, buckets, written = files.qualified(spark, path), shuffle_partitions(spark), Observation()
-        with _catalog_entry(spark) as name:
-            writer = entries.observe(written, F.count("*").alias("rows")).write.format("parquet")
-            writer.bucketBy(buckets, "digest").option("path", f"{path}/entries").saveAsTable(name)
+        _write_buckets(entries.observe(written, F.count("*").alias("rows")), f"{path}/entries", "digest", buckets)
         size = written.get["rows"]
         shards = max(buckets, math.ceil(size / _DIGESTS_PER_TASK))
         ship_package(spark)
@@ -53,22 +92,17 @@ class Snapshot:
         digests.groupBy("shard").applyInArrow(_build_filter, _FILTERS).write.parquet(f"{path}/filters")
         note = {"schema": entries.schema.toNullable().toDDL(), "buckets": buckets, "size": size, "shards": shards}
         files.write_note(spark, f"{path}/_sealed", json.dumps(note))
-        return cls.open(spark, path)
+        return cls.open(spark, path, store)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
+    def open(cls, spark: SparkSession, path: str, store: ContentStore | None = None) -> Self:
         path = files.qualified(spark, path)
         if not files.exists(spark, f"{path}/_sealed"):
             raise FileNotFoundError(f"{path} is not a finished snapshot")
         note = json.loads(files.read_note(spark, f"{path}/_sealed"))
-        location = f"{path}/entries".replace("\\", "\\\\").replace("'", "\\'")
-        with _catalog_entry(spark) as name:
-            spark.sql(
-                f"CREATE TABLE {name} ({note['schema']}) USING parquet "
-                f"CLUSTERED BY (digest) INTO {note['buckets']} BUCKETS LOCATION '{location}'"
-            )
-            entries = spark.table(name)
-        return cls(entries, spark.read.schema(_FILTERS).parquet(f"{path}/filters"), note["size"], note["shards"])
+        entries = _read_buckets(spark, f"{path}/entries", note["schema"], "digest", note["buckets"])
+        filters = spark.read.schema(_FILTERS).parquet(f"{path}/filters")
+        return cls(entries, filters, note["size"], note["shards"], store)
 
     def screen(self, incoming: Self) -> DataFrame:
         """The digests of ``incoming`` that this snapshot may hold. They go to the filters, which are not broadcast."""
@@ -83,19 +117,39 @@ class Snapshot:
         """Contents that both hold, byte for byte: the ``digest``, and the other columns as ``known`` and ``new``.
 
         Only the digests that pass the filters are shuffled. Contents are read in their buckets, and stay there
-        if the two snapshots have as many.
+        if the two snapshots have as many. Of a store's contents, only those of such digests are shuffled.
         """
 
         def side(entries: DataFrame, name: str) -> DataFrame:
             others = F.struct(*entries.drop("digest", "content").columns)
             return entries.select("digest", F.col("content").alias(f"{name}_content"), others.alias(name))
 
-        positives = incoming.entries.join(self.screen(incoming).hint("shuffle_hash"), "digest", "left_semi")
+        positives = self.screen(incoming)
         # Spark would make a plain equality a second join key, and then shuffle both tables in spite of their buckets.
         same_bytes = F.col("new_content").between(F.col("known_content"), F.col("known_content"))
-        pairs = side(positives, "new").join(side(self.entries, "known"), "digest")
+        pairs = side(incoming._among(positives), "new").join(side(self._among(positives), "known"), "digest")
         return pairs.where(same_bytes).select("digest", "known", "new")
 
+    def _among(self, digests: DataFrame) -> DataFrame:
+        """The entries that have one of these digests, with their contents."""
+        entries = self.entries.join(digests.hint("shuffle_hash"), "digest", "left_semi")
+        return self.store.fetch(entries) if self.store else entries
+
+
+def _write_buckets(rows: DataFrame, path: str, column: str, buckets: int) -> None:
+    with _catalog_entry(rows.sparkSession) as name:
+        rows.write.format("parquet").bucketBy(buckets, column).option("path", path).saveAsTable(name)
+
+
+def _read_buckets(spark: SparkSession, path: str, schema: str, column: str, buckets: int) -> DataFrame:
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet "
+            f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
