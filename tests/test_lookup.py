@@ -8,6 +8,7 @@ from tripatlas.operators import estimates
 from tripatlas.operators.index import build_minute_index
 from tripatlas.operators.lookup import lookup, lookup_batch, lookup_in_sql, lookup_minute
 from tripatlas.operators.requests import Request, validate_requests
+from tripatlas.session import HOT_KEY_ROWS
 
 
 def asking(spark, *questions):
@@ -98,3 +99,18 @@ def test_a_trip_is_known_from_the_moment_it_is_received(spark):
     requests = requests_frame(spark, numbered((1, 0, 41, 24, moment) for moment in moments))
     answers = estimates.lookup_as_of(trips, requests).drop("amount")
     assert_rows(answers, [(1, 0, None), (2, 1, 10.0), (3, 1, 10.0), (4, 2, 15.0)])
+
+
+@pytest.mark.parametrize("hot_key_rows", [2, 1_000])
+@pytest.mark.parametrize("loaded_together", [3, 39])
+def test_null_times_repeats_and_shared_moments_as_of_a_request(spark, configure, hot_key_rows, loaded_together):
+    configure(HOT_KEY_ROWS.name, hot_key_rows)
+    load, later = MONDAY + timedelta(days=1), MONDAY + timedelta(days=2)
+    undated = (*ride(minutes=50, amount=50)[:-1], None)
+    rides = [ride(received=load)] * loaded_together + [undated, ride(amount=None), ride(pickup_id=None)]
+    asked = numbered((1, 0, 41, 24, moment) for moment in (MONDAY, load, load, later, None))
+    asked += [asked[1], (6, 2, 0, 41, 24, load), (7, 1, 0, None, 24, load)]
+    count = loaded_together + 1
+    loaded = (count, 10 + 40 / count, 10 + 40 / count)
+    answers = estimates.lookup_as_of(trips_frame(spark, rides), requests_frame(spark, asked))
+    assert_rows(answers, [(1, 1, 50.0, 50.0), (2, *loaded), (3, *loaded), (4, *loaded), (6, 0, None, None)])

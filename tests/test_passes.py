@@ -4,10 +4,13 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.comparison import assert_rows
 from tests.counters import stages_of
-from tests.samples import line, ride, trips_frame, write_files
+from tests.samples import line, requests_frame, ride, trips_frame, write_files
 from tripatlas.functions.clock import in_months
+from tripatlas.operators.estimates import lookup_as_of
 from tripatlas.plans import builds, loads
 from tripatlas.plans.maintenance import IncrementalIndex
 from tripatlas.queries.catalog import all_queries
@@ -64,6 +67,20 @@ def test_passes_over_trips_with_the_plans_for_large_data(spark, crowded_dir, con
         assert shuffled < TRIPS / 10
 
 
+@pytest.mark.parametrize(
+    ("hot_key_rows", "moments"),
+    [(2 * TRIPS, TRIPS), (20_000, TRIPS), (20_000, TRIPS * 4 // 5), (2 * TRIPS, 1_000)],
+    ids=["ordinary key", "hot key", "one crowded moment", "bulk load"],
+)
+def test_a_timeline_is_shuffled_once_or_merged_first(spark, crowded_dir, configure, hot_key_rows, moments):
+    configure(HOT_KEY_ROWS.name, hot_key_rows)
+    delay = F.make_dt_interval(secs=F.least("trip_id", F.lit(moments)))
+    trips = DataFolder(spark, crowded_dir).trips().withColumn("received_at", F.col("received_at") + delay)
+    requests = requests_frame(spark, [(1, 1, 0, 264, 263, datetime(2019, 1, 1))])
+    _, shuffled = records(spark, lambda: assert_rows(lookup_as_of(trips, requests), [(1, TRIPS, 10.0, 10.0)]))
+    assert shuffled < moments + TRIPS / 10
+
+
 def test_months_reach_parquet_as_ranges_of_time(spark, tiny_dir, tmp_path, configure):
     configure("spark.sql.maxMetadataStringLength", 2000)
 

@@ -72,3 +72,8 @@ def test_reports_shuffle_no_more_than_they_must(spark, tiny_dir, plan_of, name,
     plan = plan_of(all_queries()[name].run(spark, tiny_dir))
     assert shuffles(plan) <= most
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
+
+
+def test_answers_that_grow_with_the_requests_are_not_broadcast(spark, tiny_dir, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "Broadcast" not in plan_of(all_queries()["lookup_as_of"].run(spark, tiny_dir))

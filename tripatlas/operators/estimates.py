lookup_as_of: shuffle the timeline once, by key number

Symptom: lookup_as_of wrote and read 177 MB of shuffle for 0.09 GB of trips and requests, and broadcast a 120 MB table of answers that grows with the requests.
Evidence: The timeline was shuffled twice, 72 MB to merge equal moments and 79 MB for the running totals, and the merge only brought 2,847,626 rows down to 2,846,737.
Fix: Trips and questions go straight to the running totals, with one key number in place of four columns. Equal moments are merged first only for bulk loads and overfull minutes of hot keys. The answers are joined on that number by a shuffle, not broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 915 -> 650 s, shuffle 3.22 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.94 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 511 -> 470 MB; at 6 GB of input CPU 4087 -> 2440 s, shuffle 21.59 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 5.63 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 824 -> 631 s, shuffle 2.49 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.93 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -12,11 +12,11 @@ from tripatlas.functions.columns import or_zero, route_in_range
 from tripatlas.functions.totals import MEAN_TOLERANCE, TOTALS, means, summed_totals
 from tripatlas.operators.index import build_index, measured_trips, minute_totals, totals_by
 from tripatlas.operators.requests import requested_keys, valid_requests, valid_rows
-from tripatlas.operators.sketches import mark_summarized, summarize_keys
+from tripatlas.operators.sketches import key_number, mark_summarized, summarize_keys
 from tripatlas.scaling.joins import LookupTable
 from tripatlas.scaling.ordered import running_totals
 from tripatlas.schema import HOURS_PER_WEEK, KEY, MEANS, MEASURES, ROUTE, SLOT
-from tripatlas.storage.workspace import materialize
+from tripatlas.storage.workspace import materialize, materialize_and_measure
 
 # What each basis of a fallback answer keeps of the key, from the first choice to the last.
 _FALLBACKS = {"key": KEY, "route_hour": ("hour", *ROUTE), "route": ROUTE}
@@ -125,27 +125,41 @@ def lookup_quarter_hour_batch(trips: DataFrame, requests: DataFrame) -> DataFram
 def lookup_as_of(trips: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each valid request from the trips of its key that had been received when it was asked.
 
-    Trips and requests are merged into one timeline per key, with a row per distinct moment, and totals run
+    Trips and questions are shuffled once, under their key's number, into one timeline per key, and totals run
     along it minute by minute. No request is ever paired with a trip, and a bitmap leaves out the trips of keys
     that nobody asked for before anything is shuffled.
     """
     asked_keys = summarize_keys(valid_rows(requests))
     marked = mark_summarized(asked_keys, measured_trips(trips).where(route_in_range()), "asked")
-    arrivals = marked.where("asked").select(*KEY, "received_at", F.lit(1), *MEASURES)
-    questions = valid_rows(requests).select(*KEY, "requested_at", F.lit(0), F.lit(0), F.lit(0))
-    events = arrivals.union(questions).toDF(*KEY, "moment", *TOTALS)
-    timeline = events.groupBy(*KEY, "moment").agg(
-        *summed_totals(), F.bool_or(F.col("trip_count") == 0).alias("asked")
+    arrivals = marked.where("asked").select(key_number(), "received_at", F.lit(False), F.lit(1), *MEASURES)
+    askers = materialize(valid_rows(requests).groupBy(key_number().alias("key"), "requested_at").count())
+    questions = askers.select("key", "requested_at", F.lit(True), F.lit(0), F.lit(0), F.lit(0))
+    timeline, found = materialize_and_measure(
+        arrivals.union(questions).toDF("key", "moment", "asked", *TOTALS),
+        events=F.count("*"),
+        moments=F.approx_count_distinct(F.xxhash64("key", "moment", "asked"), rsd=0.02),
     )
-    known = running_totals(materialize(timeline), KEY, "moment", minute_start("moment"), TOTALS)
-    answers = known.where("asked").select(
-        *KEY, F.col("moment").alias("requested_at"), "trip_count", *means(MEASURES)
-    )
-    return _hand_out(answers, requests, "requested_at")
+    # Trips loaded in bulk share their moments. Merging them is worth a shuffle if it leaves far fewer rows to sort.
+    if found["moments"] < 0.75 * found["events"]:
+        timeline = materialize(_merge_moments(timeline))
+    # Within a moment, trips come before the question.
+    known = running_totals(timeline, ["key"], ["moment", "asked"], minute_start("moment"), TOTALS, _merge_moments)
+    answers = known.where("asked").select("key", F.col("moment").alias("requested_at"), "trip_count", *means(MEASURES))
+    return _hand_out(answers, requests, "requested_at", askers=askers)
+
+
+def _merge_moments(timeline: DataFrame) -> DataFrame:
+    """Add up the rows that differ only in their totals."""
+    return timeline.groupBy(*timeline.drop(*TOTALS).columns).agg(*summed_totals())
 
 
-def _hand_out(answers: DataFrame, requests: DataFrame, *extra_key: str) -> DataFrame:
-    """Give each valid request the answer to its question, if there is one."""
-    question = [*KEY, *extra_key]
-    asking = valid_requests(requests, *extra_key)
-    return LookupTable.of(answers, question).join_to(asking).drop(*question)
+def _hand_out(answers: DataFrame, requests: DataFrame, *extra_key: str, askers: DataFrame | None = None) -> DataFrame:
+    """Give each valid request the answer to its question, if there is one.
+
+    ``answers`` has the key's columns, or its number as ``key``. With an ``extra_key`` they grow with the requests and
+    are never broadcast. ``askers`` may give the ``count`` of requests for each question, which saves counting them.
+    """
+    question = [name for name in (*KEY, "key", *extra_key) if name in answers.columns]
+    asking = valid_requests(requests, *extra_key).withColumn("key", key_number()).select("request_id", *question)
+    table = LookupTable.of(answers, question)
+    return (table.unbounded() if extra_key else table).join_to(asking, sizes=askers).drop(*question)

@@ -59,7 +59,7 @@ def approx_hot_requests(requests: DataFrame, share: float = 1 / 2000) -> DataFra
     candidates = math.ceil(2 / share)
     partial = (
         valid_rows(requests)
-        .select(_key_number().alias("key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .select(key_number().alias("key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("rows"),
@@ -101,7 +101,7 @@ def mark_summarized(summary: DataFrame, keyed: DataFrame, name: str) -> DataFram
     return screened.select(*keyed.columns, is_set.alias(name))
 
 
-def _key_number() -> Column:
+def key_number() -> Column:
     """Numbers the keys that a valid request can name, from 0 and without gaps."""
     pickup, dropoff = (F.col(zone) - FIRST_ZONE for zone in ROUTE)
     return (hour_of_week() * _ZONES + pickup) * _ZONES + dropoff
@@ -116,6 +116,6 @@ def _key_columns(number: Column) -> list[Column]:
 
 
 def _bitmap_position() -> tuple[Column, Column]:
-    number = _key_number()
+    number = key_number()
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % 64).cast("int"))
     return whole_quotient(number, 64), bit

@@ -1,5 +1,6 @@
 """Joining a large, skewed table to a table with one row per key."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
@@ -73,6 +74,10 @@ class LookupTable:
         key = tuple(names.get(column, column) for column in self.key)
         return type(self)(self.rows.withColumnsRenamed(names), key, self.size_bytes)
 
+    def unbounded(self) -> Self:
+        """The same table, never to be broadcast, for one that grows with the facts."""
+        return type(self)(self.rows, self.key, sys.maxsize)
+
     def join_to(self, facts: DataFrame, how: JoinType = "inner", sizes: DataFrame | None = None) -> DataFrame:
         """``facts`` joined to this table.
 

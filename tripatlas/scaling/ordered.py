@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripatlas.functions.columns import signed_log, whole_quotient
 from tripatlas.scaling.joins import LookupTable, mark_hot_keys
+from tripatlas.session import HOT_KEY_ROWS
 
 # Percentile blocks grow with the values, each about 6% wide, so all bigints need under 1,500 of them.
 _BLOCKS_PER_E_FOLD = 16
@@ -25,22 +26,29 @@ def id_block(unique_id: str) -> Column:
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: str, block: Column, columns: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: str | Sequence[str],
+    block: Column,
+    columns: Sequence[str],
+    merge_ties: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Replace each of ``columns`` by its sum over the group's rows up to and including this one.
 
-    ``order`` must be unique within a group. Only hot groups are cut into blocks.
+    ``order`` must be unique within a group, unless ``merge_ties`` can add up the rows that tie. Those count in any
+    order, and are merged only where they make a block too large for a task. Only hot groups are cut into blocks.
     """
     blocked = mark_hot_keys(rows, group).withColumn("_block", F.when(F.col("is_hot"), block))
     place = [*group, "_block"]
-    subtotals = blocked.where("is_hot").groupBy(*place).agg(*(F.sum(name).alias(name) for name in columns))
-    offsets = subtotals.select(
-        *place, *(_in_earlier_blocks(name, group).alias(f"_before_{name}") for name in columns)
-    )
-    within = _so_far(place, [order])
+    sums = (F.sum(name).alias(name) for name in columns)
+    subtotals = blocked.where("is_hot").groupBy(*place).agg(F.count("*").alias("_size"), *sums)
+    before = (_in_earlier_blocks(name, group).alias(f"_before_{name}") for name in columns)
+    offsets = LookupTable.of(subtotals.select(*place, "_size", *before), place)
+    if merge_ties:
+        blocked = _in_crowded_blocks(blocked, offsets, merge_ties)
+    within = _so_far(place, [order] if isinstance(order, str) else order)
     totals = {name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(within) for name in columns}
-    joined = LookupTable.of(offsets, place).join_to(blocked, "left")
-    return joined.withColumns(totals).select(rows.columns)
+    return offsets.join_to(blocked, "left").withColumns(totals).select(rows.columns)
 
 
 def first_rows(
@@ -103,6 +111,15 @@ def exact_percentiles(histogram: DataFrame, group: Sequence[str], percents: Sequ
     )
 
 
+def _in_crowded_blocks(rows: DataFrame, blocks: LookupTable, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change`` to the rows of the blocks whose ``_size`` is too much for one task."""
+    too_many = F.col("_size") > HOT_KEY_ROWS.get(rows.sparkSession)
+    crowded = LookupTable.of(blocks.rows.where(too_many).select(*blocks.key), blocks.key)
+    if not crowded.size_bytes:
+        return rows
+    return crowded.join_to(rows, "left_anti").unionByName(change(crowded.join_to(rows, "left_semi")))
+
+
 def _block_positions(rows: DataFrame, group: Sequence[str], size: Column) -> DataFrame:
     """For each block its ``_size``, the size of the blocks ``_before`` it and the group's ``_total``."""
     whole_group = _so_far(group, ["_block"]).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
